@@ -2,6 +2,10 @@
 
 from collections.abc import Iterable
 
+from gridseer.schema import PLACEHOLDER
+
+HAS_PLACEHOLDER_KEY = f"{PLACEHOLDER} IN (mtr_no, stdr_tm, admd_cd) OR day_nm = '{PLACEHOLDER}'"
+
 
 def all_present(columns: Iterable[str]) -> str:
     """None of the columns is null."""

@@ -65,24 +65,15 @@ def to_day(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 
-def day_text(day: Column) -> Column:
-    """A date column as ``yyyyMMdd`` text."""
-    return F.date_format(day, "yyyyMMdd")
+def day_number(text: str) -> str:
+    """SQL for a ``yyyyMMdd`` text as an integer. Spark hash-aggregates numbers but must sort for text."""
+    return f"try_cast({text} AS int)"
 
 
-def day_number(text: str) -> Column:
-    """A valid ``yyyyMMdd`` column as an integer. Spark hash-aggregates numbers but must sort for text."""
-    return F.col(text).cast("int")
-
-
-def day_from_number(number: Column) -> Column:
-    """The date behind a ``day_number``."""
-    return to_day(F.lpad(number.cast("string"), 8, "0"))
-
-
-def midpoint(first: Column, last: Column) -> Column:
-    """The day halfway between two dates, rounded down."""
-    return F.date_add(first, F.floor(F.datediff(last, first) / 2).cast("int"))
+def day_from_number(number: str) -> str:
+    """SQL for the date behind a ``day_number``; null if there is none."""
+    parts = f"{number} DIV 10000, {number} DIV 100 % 100, {number} % 100"
+    return f"try_cast(format_string('%04d-%02d-%02d', {parts}) AS date)"
 
 
 def weekday_name(day: Column) -> Column:

@@ -15,11 +15,6 @@ def key_hash(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in columns)})")
 
 
-def hash_at_share(share: float) -> int:
-    """The 64-bit value below which the given share of all hashes lies."""
-    return max(-(2**63), min(int(share * 2**64) - 2**63, 2**63 - 1))
-
-
-def md5_number(text: Column) -> Column:
-    """The first eight hex digits of the text's MD5 as a number, which any other tool can reproduce."""
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+def md5_number(text: str) -> str:
+    """SQL for the first eight hex digits of a text's MD5 as a number, which any other tool can reproduce."""
+    return f"bigint(conv(substr(md5({text}), 1, 8), 16, 10))"

@@ -1,0 +1,116 @@
+"""Pool model rows into weighted points, so that trees are grown from a table that does not grow with the data.
+
+A tree only asks which bin each input falls in, and under squared error it only needs the count and the label
+sum of the rows that share all their bins. One aggregation finds those for all segments and folds. MLlib then
+passes over the points, once per level of every tree, and grows the boosted trees it would from the binned rows.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Transformer
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridseer.models.moments import Moments
+from gridseer.operators.folds import is_tested
+from gridseer.operators.joins import join_local
+from gridseer.schema import SEGMENT
+from gridseer.settings import BLOCK_ROWS
+from gridseer.storage.scratch import stage
+from gridseer.targets import INPUT_COLUMNS, TARGET_BY_NAME, Segment
+
+N_BINS = 32
+BIN_COLUMNS = tuple(f"{name}_bin" for name in INPUT_COLUMNS)
+
+
+@dataclass(frozen=True)
+class Points:
+    """For every occupied combination of bins, the weight and mean label on each side of each fold."""
+
+    table: DataFrame
+    sizes: Mapping[Segment, int]
+    encoders: Mapping[Segment, tuple[Bucketizer, VectorAssembler]]
+
+    @classmethod
+    def pool(cls, rows: DataFrame, folds: Sequence[int], n_bins: int = N_BINS) -> "Points":
+        """Pool weighted model rows that have ``test_folds``, in two passes."""
+        cuts = find_cuts(rows, n_bins)
+        aggregates = []
+        for fold in folds:
+            for side, belongs in (("train", f"NOT {is_tested(fold)}"), ("test", is_tested(fold))):
+                weight = f"IF({belongs}, double(copies), NULL)"
+                aggregates.append(F.expr(f"sum({weight}) AS {side}_weight_{fold}"))
+                aggregates.append(F.expr(f"sum({weight} * label) AS {side}_sum_{fold}"))
+        table = stage(_with_bins(rows, cuts, n_bins).groupBy(*SEGMENT, *BIN_COLUMNS).agg(*aggregates), SEGMENT)
+        counts = table.groupBy(*SEGMENT).count().collect()
+        sizes = {Segment(region, TARGET_BY_NAME[name]): n for region, name, n in counts}
+        return cls(table, sizes, {segment: _encoders(edges) for segment, edges in cuts.items()})
+
+    def of(self, segment: Segment, fold: int) -> DataFrame:
+        """One fold's points: ``features``, and each side's weight and label, which are null if it has no rows."""
+        sides = []
+        for side in ("train", "test"):
+            weight = f"{side}_weight_{fold}"
+            sides += [f"{weight} AS {side}_weight", f"{side}_sum_{fold} / {weight} AS {side}_label"]
+        n_tasks = math.ceil(self.sizes[segment] / BLOCK_ROWS.get(self.table.sparkSession))
+        points = self.table.where(segment.condition).selectExpr(*BIN_COLUMNS, *sides).coalesce(n_tasks)
+        return self.encoders[segment][1].copy().transform(points)
+
+    def encoding_stages(self, segment: Segment) -> list[Transformer]:
+        """The pipeline stages that turn a model row's inputs into the ``features`` of its point."""
+        return [encoder.copy() for encoder in self.encoders[segment]]
+
+
+def squared_error(side: str, rows: Moments) -> Column:
+    """The sum of squared errors on one side's rows, as an aggregate of points that have a ``prediction``.
+
+    A point's rows scatter around its label whatever is predicted. That part of the error is the scatter of
+    all labels less the scatter between the points.
+    """
+    if not rows.n:
+        return F.lit(0.0)
+    between = f"sum({side}_weight * pow({side}_label - double('{rows.mean[0]}'), 2))"
+    missed = f"sum({side}_weight * pow({side}_label - prediction, 2))"
+    return F.expr(f"greatest(double('{rows.scatter[0, 0]}') - {between}, 0) + {missed}")
+
+
+def find_cuts(rows: DataFrame, n_bins: int) -> dict[Segment, list[list[float]]]:
+    """For each segment and input, the values at which a new bin begins.
+
+    The cuts are quantiles that lie closer together towards both ends. Bins of equal frequency would lump
+    the long tail of the counts, where most of their squared error is, into one.
+    """
+    levels = ", ".join(f"{(1 - math.cos(math.pi * cut / n_bins)) / 2}D" for cut in range(1, n_bins))
+    quantiles = [F.expr(f"percentile_approx({name}, array({levels}), 2000)") for name in INPUT_COLUMNS]
+    return {
+        Segment(region, TARGET_BY_NAME[name]): [sorted(set(values)) for values in inputs if values]
+        for region, name, *inputs in rows.groupBy(*SEGMENT).agg(*quantiles).collect()
+    }
+
+
+def _with_bins(rows: DataFrame, cuts: Mapping[Segment, list[list[float]]], n_bins: int) -> DataFrame:
+    """Bin all segments in one pass, each by its own cuts, with a binary search that halves its step."""
+    listed = [(*segment.key, edges) for segment, edges in cuts.items()]
+    binned = join_local(rows, listed, "thing_cd bigint, target_nm string, cuts array<array<double>>", SEGMENT)
+    binned = binned.withColumns(dict.fromkeys(BIN_COLUMNS, F.lit(0)))
+    for power in reversed(range((n_bins - 1).bit_length())):
+        step = 2**power
+        binned = binned.withColumns(
+            {
+                found: F.expr(f"{found} + IF({name} >= get(get(cuts, {place}), {found} + {step - 1}), {step}, 0)")
+                for place, (name, found) in enumerate(zip(INPUT_COLUMNS, BIN_COLUMNS, strict=True))
+            }
+        )
+    return binned
+
+
+def _encoders(cuts: Sequence[Sequence[float]]) -> tuple[Bucketizer, VectorAssembler]:
+    inputs, bins = list(INPUT_COLUMNS[: len(cuts)]), list(BIN_COLUMNS[: len(cuts)])
+    splits = [[-math.inf, *edges, math.inf] for edges in cuts]
+    return (
+        Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=bins),
+        VectorAssembler(inputCols=bins, outputCol="features"),
+    )

@@ -1,32 +1,38 @@
 """Attach per-cell aggregates to rows with one shuffle, however unevenly the rows are spread over cells.
 
-Nearly every feature is an aggregate within one cell. Once the rows are partitioned by cell, any number of
-such aggregates are windows that need no further shuffle. A window holds its cell in one task, though, so a
+Nearly every feature is an aggregate within one cell. Once the rows are partitioned and sorted by cell, any
+number of such aggregates take one streaming pass. That pass holds a whole cell in memory, though, so a
 census first finds the *crowded* cells. Their rows stay spread out and get the same aggregates by grouping
 and joining, which combines before it shuffles.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridseer.functions.batches import Grouping, whole_runs, with_aggregates
+from gridseer.functions.conditions import HAS_PLACEHOLDER_KEY
 from gridseer.functions.dates import day_number
+from gridseer.functions.hashing import SEED
 from gridseer.operators.joins import join_lookup
 from gridseer.operators.split import split_date
-from gridseer.schema import PLACEHOLDER
+from gridseer.session import spread
 from gridseer.settings import CROWDED_CELL_ROWS
 from gridseer.storage.scratch import stage
 
-# ``cell`` is ``mtr_no`` with nulls filled, so rows stay together when their keys are filled later. It comes
-# first because Spark sorts fastest on a leading column with many values.
-CELL_KEY = ("cell", "thing_cd")
-_CELL = f"coalesce(mtr_no, {PLACEHOLDER})"
+# Rows without a cell number share no statistics, so they are scattered; only repeats of a key stay together.
+_CELL = "xxhash64(thing_cd, coalesce(mtr_no, xxhash64(stdr_de, stdr_tm, admd_cd)))"
 
 # Crowded cells are remembered by hash bucket, which bounds the list. An ordinary cell that shares a
 # bucket with one merely takes the slower route.
-_BUCKET = "pmod(hash(cell), 4096)"
+_BUCKETS = 4096
+
+# Cell sizes are estimated from a draw that sees a cell at the limit this many times. Counting every row
+# would shuffle a record per cell and input file. A misjudged cell gets the same results by the other route.
+_SIGHTINGS_AT_LIMIT = 100
 
 
 @dataclass(frozen=True)
@@ -36,28 +42,39 @@ class Census:
     split_dates: Mapping[int, str]
     n_districts: int
     crowded_buckets: frozenset[int]
+    has_placeholder_keys: bool
+    """Whether some key is -1 already in the source, and so may come to equal a null key that is filled."""
+
+    def is_crowded(self) -> Column:
+        """True for the rows of crowded cells."""
+        return F.expr(f"pmod({_CELL}, {_BUCKETS})").isin(sorted(self.crowded_buckets))
 
 
 def take_census(rows: DataFrame) -> Census:
     """Find each region's split date, count the districts, and spot the crowded cells."""
-    by_cell, by_district = ["thing_cd", "cell"], ["thing_cd", "admd_cd"]
-    groups = (
-        rows.withColumns({"cell": F.expr(_CELL), "day": day_number("stdr_de")})
-        .groupingSets([by_cell, by_district], "thing_cd", "cell", "admd_cd")
-        .agg(
-            F.expr("grouping(cell) = 1 AS is_district"),
-            F.expr("count(*) AS n_rows"),
-            F.expr("min(day) AS first_day"),
-            F.expr("max(day) AS last_day"),
-        )
+    limit = CROWDED_CELL_ROWS.get(rows.sparkSession)
+    share = _SIGHTINGS_AT_LIMIT / max(limit, _SIGHTINGS_AT_LIMIT)
+    sighted = rows.selectExpr(
+        "thing_cd",
+        "admd_cd",
+        f"IF(rand({SEED}) < {share}D, {_CELL}, NULL) AS cell",
+        f"{day_number('stdr_de')} AS day",
+        f"{HAS_PLACEHOLDER_KEY} AS placeholder",
+    )
+    groups = sighted.groupingSets([["thing_cd", "cell"], ["thing_cd", "admd_cd"]], "thing_cd", "cell", "admd_cd").agg(
+        F.expr("grouping(cell) = 1 AS is_district"),
+        F.expr(f"count(*) > {limit * share}D AS is_large"),
+        F.expr("min(day) AS first_day"),
+        F.expr("max(day) AS last_day"),
+        F.expr("bool_or(placeholder) AS placeholder"),
     )
-    is_crowded = f"NOT is_district AND n_rows > {CROWDED_CELL_ROWS.get(rows.sparkSession)}"
     regions = (
         groups.groupBy("thing_cd")
         .agg(
-            split_date(F.min("first_day"), F.max("last_day")).alias("split_date"),
+            F.expr(f"{split_date('min(first_day)', 'max(last_day)')} AS split_date"),
             F.expr("count_if(is_district) AS n_districts"),
-            F.expr(f"collect_set(IF({is_crowded}, {_BUCKET}, NULL)) AS buckets"),
+            F.expr(f"collect_set(IF(is_large, pmod(cell, {_BUCKETS}), NULL)) AS buckets"),
+            F.expr("bool_or(placeholder) AS placeholder"),
         )
         .collect()
     )
@@ -65,78 +82,66 @@ def take_census(rows: DataFrame) -> Census:
         split_dates={region.thing_cd: region.split_date for region in regions},
         n_districts=sum(region.n_districts for region in regions),
         crowded_buckets=frozenset(bucket for region in regions for bucket in region.buckets),
+        has_placeholder_keys=any(region.placeholder for region in regions),
     )
 
 
-@dataclass(frozen=True)
-class Grouping:
-    """SQL aggregates, by output name, over the rows of a cell that agree in ``keys``. Nulls agree too."""
-
-    keys: tuple[str, ...]
-    aggregates: Mapping[str, str]
-    finer: "Grouping | None" = None
-    """A grouping by further keys, which is computed in the same sort and the same pass."""
+def aggregate_columns(grouping: Grouping) -> list[Column]:
+    """The grouping's aggregates as Spark expressions."""
+    return [
+        F.expr(f"{function}({f'IF({where}, {column}, NULL)' if where else column}) AS {name}")
+        for name, (function, column, where) in grouping.aggregates.items()
+    ]
 
 
 @dataclass(frozen=True)
 class CellRows:
-    """A table in two parts: ordinary cells, partitioned by cell, and crowded cells, if there are any."""
+    """A table in two parts: ordinary cells, and crowded cells, if there are any."""
 
     ordinary: DataFrame
     crowded: DataFrame | None
+    groupings: tuple[Grouping, ...] = ()
+    """Already joined to the crowded part; the ordinary part gets them all at once in ``select``."""
 
     @classmethod
     def split(cls, rows: DataFrame, census: Census) -> "CellRows":
-        """Add the ``cell`` column and part the rows as their census advises."""
-        rows = rows.withColumn("cell", F.expr(_CELL))
+        """Part the rows as their census advises."""
         if not census.crowded_buckets:
-            return cls(rows.repartition(*CELL_KEY), None)
-        is_crowded = F.expr(_BUCKET).isin(sorted(census.crowded_buckets))
-        return cls(rows.where(~is_crowded).repartition(*CELL_KEY), stage(rows.where(is_crowded)))
-
-    def transform(
-        self,
-        step: Callable[[DataFrame], DataFrame],
-        crowded_step: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> "CellRows":
-        """Apply a step to both parts, or a step of its own to each."""
-        crowded = None if self.crowded is None else (crowded_step or step)(self.crowded)
-        return CellRows(step(self.ordinary), crowded)
+            return cls(rows, None)
+        return cls(rows.where(~census.is_crowded()), stage(spread(rows.where(census.is_crowded()))))
 
     def attach(self, groupings: Sequence[Grouping]) -> "CellRows":
-        """Add each grouping's aggregates to every row."""
-        return self.transform(lambda rows: _by_window(rows, groupings), lambda rows: _by_join(rows, groupings))
+        """Add aggregates to every row. Their keys must include ``thing_cd`` and ``mtr_no``."""
+        crowded = None if self.crowded is None else stage(_by_join(self.crowded, groupings))
+        return replace(self, crowded=crowded, groupings=(*self.groupings, *groupings))
 
-    def settle(self) -> "CellRows":
-        """Stage the crowded part, which the next ``attach`` reads once per grouping."""
-        return self.transform(lambda rows: rows, stage)
+    def select(self, columns: Sequence[str], where: str | None = None) -> DataFrame:
+        """Both parts as one table again, limited to the rows where the boolean column ``where`` is true."""
+        ordinary = _by_batch(self.ordinary, self.groupings, list(columns), where)
+        if self.crowded is None:
+            return ordinary
+        return ordinary.union(self.crowded.where(where or "true").selectExpr(*columns))
 
-    def rows(self) -> DataFrame:
-        """Both parts as one table again."""
-        return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
 
+def _by_batch(rows: DataFrame, groupings: Sequence[Grouping], columns: list[str], where: str | None) -> DataFrame:
+    def enrich(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in whole_runs(batches, "cell"):
+            enriched = with_aggregates(cells, groupings).select(columns)
+            yield enriched.filter(cells[where]) if where else enriched
 
-def _by_window(rows: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
+    types = dict(rows.dtypes)
     for grouping in groupings:
-        window = f"PARTITION BY {', '.join((*CELL_KEY, *grouping.keys))}"
-        frames = [(grouping, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")]
-        if grouping.finer:
-            window += f" ORDER BY {', '.join(key for key in grouping.finer.keys if key not in grouping.keys)}"
-            frames.append((grouping.finer, "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"))
-        columns = [
-            f"{aggregate} OVER ({window} {frame}) AS {name}"
-            for level, frame in frames
-            for name, aggregate in level.aggregates.items()
-        ]
-        rows = rows.selectExpr("*", *columns)
-    return rows
+        for name, (function, column, _) in grouping.aggregates.items():
+            types[name] = {"mean": "double", "count": "bigint", "max": types[column]}[function]
+    by_cell = rows.selectExpr("*", f"{_CELL} AS cell").repartition("cell").sortWithinPartitions("cell")
+    return by_cell.mapInArrow(enrich, ", ".join(f"{name} {types[name]}" for name in columns))
 
 
 def _by_join(rows: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
     joined = rows
-    for level in [level for grouping in groupings for level in (grouping, grouping.finer) if level]:
-        group = F.struct(*CELL_KEY, *level.keys).alias("group_key")
-        aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in level.aggregates.items()]
-        lookup = rows.groupBy(group).agg(*aggregates)
+    for grouping in groupings:
+        group = F.struct(*grouping.keys).alias("group_key")
+        members = rows if grouping.nulls_match else rows.dropna(subset=list(grouping.keys))
+        lookup = members.groupBy(group).agg(*aggregate_columns(grouping))
         joined = join_lookup(joined.select("*", group), lookup, ["group_key"]).drop("group_key")
     return joined

@@ -4,39 +4,37 @@ Repeats are carried as counts for as long as possible and spelled out only where
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridseer.settings import BLOCK_ROWS
 
 
 def expand(weighted: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, where it is."""
-    return _rows_of_blocks(_blocks(weighted)).drop("copy_no")
+    """Repeat each row ``copies`` times, where it is, and count its copies from 0 in ``copy_no``."""
+    return expand_blocks(cut_into_blocks(weighted))
 
 
-def number_copies(weighted: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times and tell equal rows apart by ``copy_no``, counted from 0.
-
-    Equal rows are pooled by an aggregate and dealt out again in blocks, so no task holds all copies of one.
-    """
-    columns = [name for name in weighted.columns if name != "copies"]
-    pooled = weighted.groupBy(*columns).agg(F.sum("copies").alias("copies"))
-    return _rows_of_blocks(spread(_blocks(pooled), *columns, "first_copy"))
-
-
-def spread(blocks: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply. Adaptive execution would merge them by their present size."""
-    spark = blocks.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return blocks.repartition(partitions, *keys)
-
-
-def _blocks(weighted: DataFrame) -> DataFrame:
+def cut_into_blocks(weighted: DataFrame) -> DataFrame:
+    """One row for each block of a row's copies, with the number of the block's ``first_copy``."""
     size = BLOCK_ROWS.get(weighted.sparkSession)
     return weighted.selectExpr("*", f"explode(sequence(0L, copies - 1, {size}L)) AS first_copy")
 
 
-def _rows_of_blocks(blocks: DataFrame) -> DataFrame:
+def expand_blocks(blocks: DataFrame) -> DataFrame:
+    """One row for each copy in the blocks, with its ``copy_no``."""
     size = BLOCK_ROWS.get(blocks.sparkSession)
     numbers = f"explode(sequence(first_copy, least(first_copy + {size}, copies) - 1)) AS copy_no"
     return blocks.selectExpr("*", numbers).drop("first_copy", "copies")
+
+
+def split_into_powers(weighted: DataFrame) -> DataFrame:
+    """Rewrite the rows so that every ``copies`` is a power of two: 5 copies become rows of 1 and 4.
+
+    Spark's covariances and quantile sketches take no weights. They can be computed for each value of
+    ``copies`` and then combined, and this keeps those values few.
+    """
+    others = [name for name in weighted.columns if name != "copies"]
+    return (
+        weighted.selectExpr("*", "explode(sequence(0, length(bin(copies)) - 1)) AS power")
+        .where("bit_get(copies, power) = 1")
+        .selectExpr(*others, "shiftleft(1L, power) AS copies")
+    )

@@ -1,164 +1,93 @@
 """Give rows their features from history, falling back from the most specific key to the district.
 
-Observations are a sample, so history seldom has a cell at the very slot and weekday that is asked for. A
-*tier* is a set of keys; it offers the means of the cell statistics over the history rows that agree with
-the row in those keys. Each target takes all its features from the first tier whose probe has a value.
+The rows that ask and the history rows share one shuffle by cell. The four tiers within a cell are then
+aggregates over the cell's own rows, so no lookup tables are built for them. Only the district is joined.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridseer.functions.batches import Aggregate, Grouping
 from gridseer.functions.conditions import all_present
-from gridseer.operators.cells import CellRows, Census, Grouping
+from gridseer.operators.cells import CellRows, Census
 from gridseer.operators.joins import join_lookup
 from gridseer.operators.statistics import KEYS_OF_STATISTIC, attach_statistics
-from gridseer.schema import LOOKUP_KEYS, PLACEHOLDER
-from gridseer.storage.scratch import stage
-from gridseer.targets import FEATURES, TARGETS, Target
-
-
-@dataclass(frozen=True)
-class Tier:
-    """One level of the fallback. All keys are taken within the region."""
-
-    number: int
-    keys: tuple[str, ...]
-
-
-SLOT_WEEKDAY_TIER = Tier(1, ("mtr_no", "stdr_tm", "day_nm"))
-SLOT_TIER = Tier(2, ("mtr_no", "stdr_tm"))
-WEEKDAY_TIER = Tier(3, ("mtr_no", "day_nm"))
-CELL_TIER = Tier(4, ("mtr_no",))
-DISTRICT_TIER = Tier(5, ("admd_cd",))
-
-TIERS_WITHIN_CELL = (SLOT_WEEKDAY_TIER, SLOT_TIER, WEEKDAY_TIER, CELL_TIER)
-TIERS = (*TIERS_WITHIN_CELL, DISTRICT_TIER)
-
-
-@dataclass(frozen=True)
-class Rules:
-    """Which labels the statistics may see, and which probe values count as missing."""
-
-    stats_scope: Literal["all", "history"] = "all"
-    """With ``all`` the statistics cover later rows too, so features have seen the labels they predict."""
-    placeholder_misses: bool = True
-    """Whether a probe of exactly -1 passes a row on to the next tier, as a null does."""
-
-    def __post_init__(self) -> None:
-        if self.stats_scope not in ("all", "history"):
-            raise ValueError(f"stats_scope must be 'all' or 'history', not {self.stats_scope!r}")
-
-    def accepts(self, probe: str) -> str:
-        """The SQL condition under which a probe value makes a match."""
-        return f"{probe} != {PLACEHOLDER}" if self.placeholder_misses else f"{probe} IS NOT NULL"
-
-
-STANDARD = Rules()
-LEAK_FREE = Rules(stats_scope="history", placeholder_misses=False)
-
-
-def with_statistics(rows: DataFrame, is_history: Column, census: Census, rules: Rules = STANDARD) -> CellRows:
-    """The rows with the flag ``is_history`` and the cell statistics that the tiers average."""
-    cells = CellRows.split(rows, census).transform(lambda part: part.withColumn("is_history", is_history))
-    return attach_statistics(cells, "is_history" if rules.stats_scope == "history" else None)
-
-
-def tier_means(history: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFrame:
-    """The lookup tables of the tiers, stacked. Keys outside a row's tier are null.
-
-    Means are over history rows, so a busy cell weighs more in its district than a quiet one.
-    """
-    entries = []
-    for tier in tiers:
-        keys = [key if key in tier.keys else f"IF(false, {key}, NULL)" for key in LOOKUP_KEYS]
-        entries += [f"IF({all_present(tier.keys)}, {tier.number}, NULL)", *keys]
-    stacked = f"stack({len(tiers)}, {', '.join(entries)}) AS (tier, {', '.join(LOOKUP_KEYS)})"
-    return (
-        history.selectExpr("thing_cd", stacked, *FEATURES)
-        .where("tier IS NOT NULL")
-        .groupBy("thing_cd", "tier", *LOOKUP_KEYS)
-        .agg(F.count("*").alias("n_rows"), *(F.expr(f"avg({name}) AS {name}") for name in FEATURES))
-    )
-
-
-def match_history(rows: DataFrame, is_history: Column, census: Census, rules: Rules = STANDARD) -> CellRows:
-    """Look up features for the rows that are not history, among those that are.
+from gridseer.operators.tiers import (
+    CELL_TIER,
+    DISTRICT_TIER,
+    STANDARD,
+    TIERS,
+    TIERS_WITHIN_CELL,
+    Rules,
+    Tier,
+    offer,
+    offers_table,
+    take_first_offer,
+    tier_means,
+)
+from gridseer.schema import CELL, LOOKUP_KEYS, PLACEHOLDER
+from gridseer.targets import TARGETS, Target, features_of
+
+_SAME_KEY = Grouping(
+    (*CELL, "stdr_tm", "day_nm", "stdr_de", "admd_cd"), {"n_same_key": Aggregate("count", "thing_cd")}, nulls_match=True
+)
+
+
+def with_statistics(
+    rows: DataFrame, is_history: Column, census: Census, targets: Sequence[Target] = TARGETS, rules: Rules = STANDARD
+) -> CellRows:
+    """The rows, flagged ``is_history`` or ``is_asking``, with the cell statistics that the tiers average."""
+    flagged = rows.withColumn("is_history", is_history).selectExpr("*", "NOT is_history AS is_asking")
+    counted = "is_history" if rules.stats_scope == "history" else None
+    return attach_statistics(CellRows.split(flagged, census), features_of(targets), counted)
+
+
+def history_means(enriched: CellRows, tiers: Sequence[Tier] = TIERS, targets: Sequence[Target] = TARGETS) -> DataFrame:
+    """The tiers' lookup tables, from the history rows of ``with_statistics``."""
+    keys = [key for key in LOOKUP_KEYS if any(key in tier.keys for tier in tiers)]
+    return tier_means(enriched.select(["thing_cd", *keys, *features_of(targets)], "is_history"), tiers, targets)
+
+
+def match_history(
+    enriched: CellRows,
+    carried: Sequence[str],
+    census: Census,
+    targets: Sequence[Target] = TARGETS,
+    rules: Rules = STANDARD,
+) -> DataFrame:
+    """Look up features for the asking rows of ``with_statistics`` among its history rows.
 
-    The result has the columns of ``rows``, those that ``take_first_match`` adds, and ``cell``. The four
-    tiers within a cell are aggregates over the cell's own rows, so only the district needs a join.
+    The result has the carried columns, which must include the region and the lookup keys; each target's tier
+    and features, all null where no tier matches; ``has_history``, which tells whether any tier had history
+    rows at all, usable or not; and ``n_same_key``, the number of rows that agree with the row in all its keys.
     """
-    enriched = with_statistics(rows, is_history, census, rules).settle()
-    districts = tier_means(enriched.rows().where("is_history"), [DISTRICT_TIER])
-    if enriched.crowded is not None:
-        districts = stage(districts)
-
-    carried = [*rows.columns, "cell"]
-    groupings = [
-        _cell_grouping(CELL_TIER, _cell_grouping(WEEKDAY_TIER)),
-        _cell_grouping(SLOT_TIER, _cell_grouping(SLOT_WEEKDAY_TIER)),
+    groupings = [_SAME_KEY, *(_cell_grouping(tier, targets) for tier in TIERS_WITHIN_CELL)]
+    means = [name for grouping in groupings for name in grouping.aggregates]
+    in_cell = [
+        f"coalesce({', '.join(_cell_offer(target, tier, rules) for tier in TIERS_WITHIN_CELL)}) AS {target.name}"
+        for target in targets
     ]
-    offers = [offer for tier in TIERS_WITHIN_CELL for offer in _cell_offers(tier)]
-
-    def finish(part: DataFrame) -> DataFrame:
-        offered = join_offers(part, districts, DISTRICT_TIER, at_most=census.n_districts)
-        return take_first_match(offered, carried, TIERS, rules)
-
-    return (
+    asking = (
         enriched.attach(groupings)
-        .transform(lambda part: part.where("NOT is_history").selectExpr(*carried, *offers))
-        .settle()
-        .transform(finish)
+        .select([*carried, *features_of(targets), *means], "is_asking")
+        .selectExpr(*carried, "n_same_key", CELL_TIER.column("n_rows"), *in_cell)
     )
 
-
-def match_lookups(
-    rows: DataFrame,
-    lookups: DataFrame,
-    tiers: Sequence[Tier] = TIERS,
-    rules: Rules = STANDARD,
-    at_most: int | None = None,
-) -> DataFrame:
-    """Look up features in ready-made ``tier_means``, of at most ``at_most`` rows per tier if that is known."""
-    offered = rows
-    for tier in tiers:
-        offered = join_offers(offered, lookups, tier, at_most)
-    return take_first_match(offered, rows.columns, tiers, rules)
-
-
-def join_offers(rows: DataFrame, lookups: DataFrame, tier: Tier, at_most: int | None = None) -> DataFrame:
-    """Add what one tier of ``tier_means`` offers each row. Null keys find nothing."""
-    keys = ("thing_cd", *tier.keys)
-    offers = [f"{name} AS {_offer(name, tier)}" for name in ("n_rows", *FEATURES)]
-    lookup = lookups.where(f"tier = {tier.number}").selectExpr(*keys, *offers)
-    return join_lookup(rows, lookup, keys, at_most=at_most)
-
-
-def take_first_match(
-    offered: DataFrame, carried: Sequence[str], tiers: Sequence[Tier], rules: Rules
-) -> DataFrame:
-    """Reduce the tiers' offers to each target's tier and features, all null where no tier matches.
-
-    ``has_history`` tells whether any tier had history rows at all, usable or not.
-    """
-    chosen_tiers, features = [], []
-    for target in TARGETS:
-        matches = " ".join(
-            f"WHEN {_offer('n_rows', tier)} > 0 AND {rules.accepts(_offer(target.probe, tier))} "
-            f"THEN {tier.number}"
-            for tier in tiers
-        )
-        chosen_tiers.append(f"CASE {matches} END AS {target.tier}")
-        features.append(target.tier)
-        for name in target.features:
-            values = " ".join(f"WHEN {tier.number} THEN {_offer(name, tier)}" for tier in tiers)
-            features.append(f"CASE {target.tier} {values} END AS {name}")
-    has_history = " OR ".join(f"coalesce({_offer('n_rows', tier)}, 0) > 0" for tier in tiers)
-    return offered.selectExpr("*", *chosen_tiers).selectExpr(
-        *carried, *features, f"{has_history} AS has_history"
+    # Where the districts are too many to broadcast, the salt keeps rows that are served already from
+    # gathering at their district.
+    is_served = all_present(target.name for target in targets)
+    salted = asking.selectExpr("*", f"IF({is_served}, hash({', '.join(carried)}) | 1, 0) AS salt")
+    districts = offers_table(history_means(enriched, [DISTRICT_TIER], targets), DISTRICT_TIER, targets, rules)
+    keys = ["thing_cd", *DISTRICT_TIER.keys, "salt"]
+    offered = join_lookup(salted, districts.selectExpr("*", "0 AS salt"), keys, at_most=census.n_districts)
+
+    has_history = " OR ".join(f"coalesce({tier.column('n_rows')}, 0) > 0" for tier in (CELL_TIER, DISTRICT_TIER))
+    return take_first_offer(
+        offered.selectExpr("*", f"{has_history} AS has_history"),
+        [*carried, "n_same_key", "has_history"],
+        {target: [target.name, DISTRICT_TIER.column(target.name)] for target in targets},
     )
 
 
@@ -173,25 +102,19 @@ def fill_matched(rows: DataFrame, columns_of: Mapping[Target, Sequence[str]]) ->
     )
 
 
-def _offer(name: str, tier: Tier) -> str:
-    return f"{name}_at_{tier.number}"
-
-
 def _varies_within(feature: str, tier: Tier) -> bool:
     """A statistic keyed by some of the tier's keys is constant in the tier, and so is its own mean."""
-    return not set(KEYS_OF_STATISTIC[feature]) <= set(tier.keys)
+    return not set(KEYS_OF_STATISTIC[feature]) <= {"thing_cd", *tier.keys}
 
 
-def _cell_grouping(tier: Tier, finer: Grouping | None = None) -> Grouping:
-    means = {
-        _offer(name, tier): f"avg(IF(is_history, {name}, NULL))"
-        for name in FEATURES
-        if _varies_within(name, tier)
-    }
-    n_rows = f"count_if(is_history AND {all_present(tier.keys)})"
-    return Grouping(tier.keys, {_offer("n_rows", tier): n_rows, **means}, finer)
+def _cell_grouping(tier: Tier, targets: Sequence[Target]) -> Grouping:
+    aggregates = {tier.column("n_rows"): Aggregate("count", "thing_cd", "is_history")}
+    for feature in features_of(targets):
+        if _varies_within(feature, tier):
+            aggregates[tier.column(feature)] = Aggregate("mean", feature, "is_history")
+    return Grouping(("thing_cd", *tier.keys), aggregates)
 
 
-def _cell_offers(tier: Tier) -> list[str]:
-    constants = [f"double({name}) AS {_offer(name, tier)}" for name in FEATURES if not _varies_within(name, tier)]
-    return [*_cell_grouping(tier).aggregates, *constants]
+def _cell_offer(target: Target, tier: Tier, rules: Rules) -> str:
+    means = {name: tier.column(name) if _varies_within(name, tier) else name for name in target.features}
+    return offer(target, tier, f"{tier.column('n_rows')} > 0 AND {rules.accepts(means[target.probe])}", means)

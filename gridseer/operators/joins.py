@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseer.session import local_frame
 from gridseer.settings import BROADCAST_ROWS
 
 
@@ -19,3 +20,10 @@ def join_lookup(
     """
     is_small = at_most is not None and at_most <= BROADCAST_ROWS.get(rows.sparkSession)
     return rows.join(F.broadcast(lookup) if is_small else lookup.hint("rebalance"), list(keys), how)
+
+
+def join_local(
+    rows: DataFrame, values: Sequence[Sequence], ddl: str, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a list of tuples that the job holds itself, such as the weights of its models."""
+    return join_lookup(rows, local_frame(rows.sparkSession, values, ddl), keys, how, at_most=len(values))

@@ -9,44 +9,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from gridseer.functions.conditions import all_present
+from gridseer.functions.conditions import HAS_PLACEHOLDER_KEY, all_present
 from gridseer.functions.hashing import key_hash
-from gridseer.operators.cells import CellRows, Grouping
-from gridseer.operators.copies import spread
 from gridseer.operators.fallback import fill_matched
-from gridseer.schema import OBSERVATION_KEY, PLACEHOLDER, ROW_KEYS
+from gridseer.operators.joins import join_lookup
+from gridseer.schema import OBSERVATION_KEY, OBSERVATIONS, PLACEHOLDER, ROW_KEYS
+from gridseer.session import spread
 from gridseer.settings import BLOCK_ROWS
 from gridseer.storage.scratch import stage
 from gridseer.targets import ALPHA, BETA, INPUT_COLUMNS, TARGETS, Target
 
-TRAINING_COLUMNS = (
-    *ROW_KEYS,
-    BETA.label,
-    *BETA.features,
-    ALPHA.label,
-    *ALPHA.features,
-    BETA.tier,
-    ALPHA.tier,
-)
+TRAINING_COLUMNS = (*ROW_KEYS, BETA.label, *BETA.features, ALPHA.label, *ALPHA.features, BETA.tier, ALPHA.tier)
+_TYPES = {field.name: field.dataType for field in OBSERVATIONS} | {target.tier: IntegerType() for target in TARGETS}
+TRAINING_TABLE = StructType([StructField(name, _TYPES.get(name, DoubleType())) for name in TRAINING_COLUMNS])
+
 MODEL_ROW_KEYS = ("thing_cd", "target_nm", "stdr_de", "stdr_tm", "mtr_no")
 MODEL_COLUMNS = (*MODEL_ROW_KEYS, "label", "tier", *INPUT_COLUMNS)
 
 
-def fill_placeholders(matched: DataFrame) -> DataFrame:
+def fill_placeholders(matched: DataFrame, targets: Sequence[Target] = TARGETS) -> DataFrame:
     """Put -1 for null keys, and for null labels and features of the targets that matched.
 
     ``key_hash`` remembers the keys as they were, which tells a filled null from a real -1.
     """
-    keys = {
-        "key_hash": key_hash(ROW_KEYS),
-        "mtr_no": F.col("cell"),
-        "stdr_tm": F.expr(f"coalesce(stdr_tm, {PLACEHOLDER})"),
-        "admd_cd": F.expr(f"coalesce(admd_cd, {PLACEHOLDER})"),
-        "day_nm": F.expr(f"coalesce(day_nm, '{PLACEHOLDER}')"),
-    }
-    values = {target: (target.label, *target.features) for target in TARGETS}
-    return fill_matched(matched.withColumns(keys), values)
+    keys = {name: F.expr(f"coalesce({name}, {PLACEHOLDER})") for name in ("mtr_no", "stdr_tm", "admd_cd")}
+    keys["day_nm"] = F.expr(f"coalesce(day_nm, '{PLACEHOLDER}')")
+    values = {target: (target.label, *target.features) for target in targets}
+    return fill_matched(matched.withColumns({"key_hash": key_hash(ROW_KEYS), **keys}), values)
 
 
 def target_side(filled: DataFrame, target: Target, *extra: str) -> DataFrame:
@@ -56,13 +47,19 @@ def target_side(filled: DataFrame, target: Target, *extra: str) -> DataFrame:
     )
 
 
-def count_partners(matched: CellRows) -> DataFrame:
-    """Fill the rows, and add how many rows of the same key matched for each target."""
-    counts = Grouping(
-        ("stdr_tm", "day_nm", "stdr_de", "admd_cd"),
-        {"n_beta": f"count({BETA.tier})", "n_alpha": f"count({ALPHA.tier})"},
-    )
-    return matched.transform(fill_placeholders).attach([counts]).rows()
+def count_partners(filled: DataFrame, has_placeholder_keys: bool) -> DataFrame:
+    """Add ``n_beta`` and ``n_alpha``: how many rows of the same filled key matched for each target.
+
+    Rows that had equal keys before the fill matched alike, so ``n_same_key`` is the answer. It is counted
+    anew only where a filled null may have come to equal a key that was -1 all along.
+    """
+    known = [f"IF({target.tier} IS NULL, 0, n_same_key) AS n_{target.name}" for target in TARGETS]
+    if not has_placeholder_keys:
+        return filled.selectExpr("*", *known)
+    doubtful = filled.where(HAS_PLACEHOLDER_KEY)
+    counts = doubtful.groupBy(*ROW_KEYS).agg(*(F.count(target.tier).alias(f"n_{target.name}") for target in TARGETS))
+    certain = filled.where(f"NOT ({HAS_PLACEHOLDER_KEY})").selectExpr("*", *known)
+    return certain.unionByName(join_lookup(doubtful, counts, ROW_KEYS))
 
 
 def pair_targets(counted: DataFrame) -> DataFrame:
@@ -71,20 +68,18 @@ def pair_targets(counted: DataFrame) -> DataFrame:
     A beta row without an alpha partner stays once, with a null alpha side. An alpha row without a beta
     partner is lost.
     """
+    is_whole = f"n_alpha = 0 OR (n_beta = 1 AND n_alpha = 1 AND {all_present([BETA.tier, ALPHA.tier])})"
     rows = stage(
         counted.where("n_beta > 0").selectExpr(
-            *TRAINING_COLUMNS,
-            "n_beta",
-            "n_alpha",
-            f"n_alpha = 0 OR (n_beta = 1 AND n_alpha = 1 AND {BETA.tier} + {ALPHA.tier} IS NOT NULL) AS is_whole",
-            "monotonically_increasing_id() AS row_id",
+            *TRAINING_COLUMNS, "n_beta", "n_alpha", f"{is_whole} AS is_whole", "monotonically_increasing_id() AS row_id"
         )
     )
     whole = rows.where(f"is_whole AND {BETA.tier} IS NOT NULL")
+    paired = _join_sides(rows.where("NOT is_whole"))
     columns = (*TRAINING_COLUMNS, "row_id")
-    table = whole.selectExpr(*columns).union(_join_sides(rows.where("NOT is_whole")).selectExpr(*columns))
     # The row id lets the sort divide the rows of a much-repeated key among tasks.
-    return table.orderBy(*OBSERVATION_KEY, "row_id").drop("row_id")
+    table = whole.selectExpr(*columns).union(paired.selectExpr(*columns)).orderBy(*OBSERVATION_KEY, "row_id")
+    return table.drop("row_id")
 
 
 def _join_sides(repeated: DataFrame) -> DataFrame:
@@ -97,12 +92,15 @@ def _join_sides(repeated: DataFrame) -> DataFrame:
 
 
 def weighted_model_rows(counted: DataFrame, targets: Sequence[Target] = TARGETS) -> DataFrame:
-    """What the models learn from: one row per matched row and target, with its ``copies`` among the pairs."""
+    """What the models learn from: one row per matched row and target, with its ``copies`` among the pairs.
+
+    ``is_repeated`` is false for the rows that are the only ones of their key.
+    """
+    copies = f"IF(target_nm = '{BETA.name}', greatest(n_alpha, 1), n_beta) AS copies"
     return (
         by_target(counted, targets, "key_hash", "n_beta", "n_alpha")
-        .withColumn("copies", F.expr(f"IF(target_nm = '{BETA.name}', greatest(n_alpha, 1), n_beta)"))
+        .selectExpr(*MODEL_COLUMNS, "key_hash", copies, "greatest(n_beta, n_alpha) > 1 AS is_repeated")
         .where("copies > 0")
-        .drop("n_beta", "n_alpha")
     )
 
 

@@ -2,23 +2,24 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridseer.functions.dates import day_from_number, day_number, day_text, midpoint
+from gridseer.functions.dates import day_from_number, day_number
 from gridseer.functions.regions import per_region
 from gridseer.session import local_frame
 
 
-def split_date(first_day: Column, last_day: Column) -> Column:
-    """The first day that is no longer history, as text, from a region's extreme day numbers."""
-    return day_text(midpoint(day_from_number(first_day), day_from_number(last_day)))
+def split_date(first_day: str, last_day: str) -> str:
+    """SQL for the first day that is no longer history, as text: halfway between two day numbers, rounded down."""
+    first, last = day_from_number(first_day), day_from_number(last_day)
+    return f"replace(string(date_add({first}, int(datediff({last}, {first}) DIV 2))), '-')"
 
 
 def find_split_dates(panel: DataFrame) -> dict[int, str]:
     """The split date of every region that has rows."""
-    day = day_number("stdr_de")
-    return dict(panel.groupBy("thing_cd").agg(split_date(F.min(day), F.max(day))).collect())
+    days = panel.selectExpr("thing_cd", f"{day_number('stdr_de')} AS day")
+    return dict(days.groupBy("thing_cd").agg(F.expr(split_date("min(day)", "max(day)"))).collect())
 
 
 def is_history(split_dates: Mapping[int, str]) -> Column:
@@ -35,17 +36,24 @@ def with_sides(panel: DataFrame) -> DataFrame:
 
 def describe_splits(panel: DataFrame, regions: Mapping[int, str]) -> DataFrame:
     """One row per listed region: its date range, its split date and its rows on either side."""
-    region = Window.partitionBy("thing_cd")
     days = (
         panel.groupBy("thing_cd", "stdr_de")
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("day", day_number("stdr_de"))
-        .withColumn("split_date", split_date(F.min("day").over(region), F.max("day").over(region)))
+        .selectExpr("*", f"{day_number('stdr_de')} AS day")
+        .selectExpr(
+            "*",
+            "min(day) OVER (PARTITION BY thing_cd) AS first_day",
+            "max(day) OVER (PARTITION BY thing_cd) AS last_day",
+        )
+        .selectExpr(
+            "*",
+            f"{split_date('first_day', 'last_day')} AS split_date",
+            f"datediff({day_from_number('last_day')}, {day_from_number('first_day')}) AS span_days",
+        )
     )
-    ranges = days.groupBy("thing_cd", "split_date").agg(
+    ranges = days.groupBy("thing_cd", "split_date", "span_days").agg(
         F.min("stdr_de").alias("start_date"),
         F.max("stdr_de").alias("end_date"),
-        F.datediff(day_from_number(F.max("day")), day_from_number(F.min("day"))).alias("span_days"),
         F.expr("sum(IF(stdr_de < split_date, n_rows, 0)) AS n_history"),
         F.expr("sum(IF(stdr_de < split_date, 0, n_rows)) AS n_later"),
     )

@@ -1,83 +1,70 @@
 """What is usual for a cell: overall, and by slot, weekday, humidity and temperature."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseer.functions.batches import Aggregate, Grouping
 from gridseer.functions.conditions import all_present
 from gridseer.functions.numbers import rate
-from gridseer.operators.cells import CellRows, Grouping, take_census
+from gridseer.operators.cells import CellRows, aggregate_columns, take_census
+from gridseer.schema import CELL
 from gridseer.targets import ALPHA, BETA
 
-BY_CELL = ("mtr_no",)
-BY_SLOT = ("mtr_no", "stdr_tm")
-BY_WEEKDAY = ("mtr_no", "day_nm")
-BY_HUMIDITY = ("mtr_no", "hd_val")
-BY_TEMPERATURE = ("mtr_no", "atp_val")
-
-# For each set of keys, its statistics as name: (aggregate function, label).
-STATISTICS: Mapping[tuple[str, ...], Mapping[str, tuple[str, str]]] = {
-    BY_SLOT: {"ext_tm_scr": ("avg", BETA.label), "tm_alpha": ("avg", ALPHA.label)},
-    BY_WEEKDAY: {"ext_day_scr": ("avg", BETA.label), "day_alpha": ("avg", ALPHA.label)},
-    BY_HUMIDITY: {"ext_hd_scr": ("avg", BETA.label)},
-    BY_TEMPERATURE: {"ext_apt_scr": ("avg", BETA.label)},
-    BY_CELL: {
-        "ext_mtr_scr": ("avg", BETA.label),
-        "mtr_alpha_max": ("max", ALPHA.label),
-        "mtr_alpha_mean": ("avg", ALPHA.label),
-    },
+BY_CELL = CELL
+BY_SLOT = (*CELL, "stdr_tm")
+BY_WEEKDAY = (*CELL, "day_nm")
+BY_HUMIDITY = (*CELL, "hd_val")
+BY_TEMPERATURE = (*CELL, "atp_val")
+
+_BETA_MEAN = Aggregate("mean", BETA.label)
+_ALPHA_MEAN = Aggregate("mean", ALPHA.label)
+_ALPHA_MAX = Aggregate("max", ALPHA.label)
+
+STATISTICS: Mapping[tuple[str, ...], Mapping[str, Aggregate]] = {
+    BY_SLOT: {"ext_tm_scr": _BETA_MEAN, "tm_alpha": _ALPHA_MEAN},
+    BY_WEEKDAY: {"ext_day_scr": _BETA_MEAN, "day_alpha": _ALPHA_MEAN},
+    BY_HUMIDITY: {"ext_hd_scr": _BETA_MEAN},
+    BY_TEMPERATURE: {"ext_apt_scr": _BETA_MEAN},
+    BY_CELL: {"ext_mtr_scr": _BETA_MEAN, "mtr_alpha_max": _ALPHA_MAX, "mtr_alpha_mean": _ALPHA_MEAN},
 }
 
 KEYS_OF_STATISTIC = {name: keys for keys, statistics in STATISTICS.items() for name in statistics}
 
 
-def _aggregates(keys: tuple[str, ...], counted: str | None = None) -> dict[str, str]:
-    return {
-        name: f"{function}(IF({counted}, {label}, NULL))" if counted else f"{function}({label})"
-        for name, (function, label) in STATISTICS[keys].items()
-    }
-
-
 def statistics_table(panel: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """One row per region and combination of ``keys``, with its statistics. Null keys are left out."""
-    aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _aggregates(keys).items()]
-    groups = panel.where(all_present(keys)).groupBy("thing_cd", *keys)
-    return groups.agg(F.count("*").alias("n_rows"), *aggregates)
+    """One row per combination of ``keys``, with its statistics. Null keys are left out."""
+    aggregates = aggregate_columns(Grouping(keys, STATISTICS[keys]))
+    return panel.where(all_present(keys)).groupBy(*keys).agg(F.count("*").alias("n_rows"), *aggregates)
 
 
 def weather_table(panel: DataFrame) -> DataFrame:
     """Each cell's mean beta at every exact humidity and every exact temperature, from one scan."""
     readings = panel.selectExpr(
-        "thing_cd",
-        "mtr_no",
-        BETA.label,
-        "stack(2, 'humidity', hd_val, 'temperature', atp_val) AS (weather, reading)",
+        *CELL, BETA.label, "stack(2, 'humidity', hd_val, 'temperature', atp_val) AS (weather, reading)"
     )
     return (
         readings.where("mtr_no IS NOT NULL AND reading IS NOT NULL")
-        .groupBy("thing_cd", "mtr_no", "weather", "reading")
+        .groupBy(*CELL, "weather", "reading")
         .agg(F.count("*").alias("n_rows"), F.avg(BETA.label).alias("beta_mean"))
     )
 
 
-def attach_statistics(cells: CellRows, counted: str | None = None) -> CellRows:
-    """Add all statistics to every row; one is null where the row lacks one of its keys.
+def attach_statistics(cells: CellRows, names: Collection[str], counted: str | None = None) -> CellRows:
+    """Add the named statistics to every row; one is null where the row lacks one of its keys.
 
-    If the SQL condition ``counted`` is given, only the labels of rows that meet it count.
+    If the boolean column ``counted`` is given, only the labels of the rows where it is true count.
     """
-
-    def grouping(keys: tuple[str, ...], finer: Grouping | None = None) -> Grouping:
-        return Grouping(keys, _aggregates(keys, counted), finer)
-
-    # The weekday comes last, which leaves the rows in the order that the fallback needs first.
-    groupings = [*map(grouping, (BY_TEMPERATURE, BY_HUMIDITY, BY_SLOT)), grouping(BY_CELL, grouping(BY_WEEKDAY))]
-    guarded = {name: F.expr(f"IF({all_present(keys)}, {name}, NULL)") for name, keys in KEYS_OF_STATISTIC.items()}
-    return cells.attach(groupings).transform(lambda rows: rows.withColumns(guarded))
+    groupings = [
+        Grouping(keys, {name: statistics[name]._replace(where=counted) for name in statistics if name in names})
+        for keys, statistics in STATISTICS.items()
+    ]
+    return cells.attach([grouping for grouping in groupings if grouping.aggregates])
 
 
 def enrich(panel: DataFrame) -> DataFrame:
     """Every observation with its cell's statistics and ``alpha_rate``, its share of the largest alpha."""
-    rows = attach_statistics(CellRows.split(panel, take_census(panel))).rows()
-    alpha_rate = rate(ALPHA.label, "mtr_alpha_max").alias("alpha_rate")
-    return rows.select(*panel.columns, *KEYS_OF_STATISTIC, alpha_rate)
+    cells = attach_statistics(CellRows.split(panel, take_census(panel)), KEYS_OF_STATISTIC)
+    rows = cells.select([*panel.columns, *KEYS_OF_STATISTIC])
+    return rows.withColumn("alpha_rate", rate(ALPHA.label, "mtr_alpha_max"))

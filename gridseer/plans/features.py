@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from gridseer.functions.dates import LOOKBACK_MONTHS
 from gridseer.operators import fallback, pairing
 from gridseer.operators.cells import CellRows, Census, take_census
-from gridseer.operators.fallback import LEAK_FREE, STANDARD, TIERS, Rules, Tier
+from gridseer.operators.copies import expand
+from gridseer.operators.positions import number_rows
 from gridseer.operators.split import is_history
-from gridseer.schema import OBSERVATIONS
+from gridseer.operators.tiers import DISTRICT_TIER, LEAK_FREE, STANDARD, TIERS, Rules, Tier, match_lookups
+from gridseer.schema import OBSERVATION_KEY, OBSERVATIONS, ROW_KEYS
 from gridseer.sources.panel import load_panel
 from gridseer.sources.tables import Source
-from gridseer.targets import ALPHA, BETA, TARGETS, Target
+from gridseer.storage.scratch import stage
+from gridseer.targets import ALPHA, BETA, INPUT_COLUMNS, TARGETS, Target
 
 LOOKED_UP = (BETA.tier, *BETA.features, ALPHA.tier, *ALPHA.features)
 
@@ -48,40 +51,58 @@ class FeaturePlan:
         """The same panel and split under other rules."""
         return replace(self, rules=rules)
 
-    def later_rows(self) -> DataFrame:
-        """The observations from the split date on."""
-        return self.panel.where(~is_history(self.census.split_dates))
-
-    def lookups(self, tiers: Sequence[Tier] = TIERS) -> DataFrame:
+    def lookups(self, tiers: Sequence[Tier] = TIERS, targets: Sequence[Target] = TARGETS) -> DataFrame:
         """The history means that the tiers offer."""
-        cells = fallback.with_statistics(
-            self.panel, is_history(self.census.split_dates), self.census, self.rules
-        )
-        return fallback.tier_means(cells.rows().where("is_history"), tiers)
+        return fallback.history_means(self._enriched(targets), tiers, targets)
+
+    def look_up(self, tier: Tier, target: Target) -> DataFrame:
+        """Every later row with what a single tier offers one target; nulls where that is nothing usable."""
+        later = self.panel.where(~is_history(self.census.split_dates)).select(*ROW_KEYS, target.label)
+        n_keys = self.census.n_districts if tier == DISTRICT_TIER else None
+        return match_lookups(later, self.lookups([tier], [target]), [tier], [target], self.rules, n_keys)
 
-    def matches(self) -> DataFrame:
-        """Every later row with both targets' tiers and features. Nothing is filled or dropped yet."""
-        return self._matched_cells().rows()
+    def matches(self, targets: Sequence[Target] = TARGETS) -> DataFrame:
+        """Every later row with the targets' labels, tiers and features. Nothing is filled or dropped yet."""
+        carried = [*ROW_KEYS, *(target.label for target in targets)]
+        return fallback.match_history(self._enriched(targets), carried, self.census, targets, self.rules)
 
     def target_table(self, target: Target) -> DataFrame:
         """The later rows that found features for one target, with nulls filled by -1."""
-        return pairing.target_side(pairing.fill_placeholders(self.matches()), target)
+        return pairing.target_side(pairing.fill_placeholders(self.matches([target]), [target]), target)
 
     def training_table(self) -> DataFrame:
         """Both target tables paired by key, sorted by region, date, slot and cell."""
-        return pairing.pair_targets(pairing.count_partners(self._matched_cells()))
+        return pairing.pair_targets(self._with_partners(TARGETS))
+
+    def training_positions(self) -> DataFrame:
+        """The keys of the training table, each with its ``position`` in its region."""
+        rows = self.label_rows([BETA]).selectExpr(*OBSERVATION_KEY, "copies", "monotonically_increasing_id() AS row_id")
+        keys = expand(stage(rows)).drop("copy_no")
+        return number_rows(keys, OBSERVATION_KEY[:1], [*OBSERVATION_KEY[1:], "row_id"]).drop("row_id")
 
     def model_rows(self, targets: Sequence[Target] = TARGETS) -> DataFrame:
         """The training table as the models see it, with repeats as a ``copies`` count."""
-        return pairing.weighted_model_rows(pairing.count_partners(self._matched_cells()), targets)
+        return pairing.weighted_model_rows(self._with_partners(targets), targets)
+
+    def label_rows(self, targets: Sequence[Target] = TARGETS) -> DataFrame:
+        """The model rows without their inputs, which spares computing most features."""
+        return self.model_rows([target.probe_only() for target in targets]).drop(*INPUT_COLUMNS)
 
     def leak_free_table(self) -> DataFrame:
         """One row per later row that matched for either target, with features from history labels alone."""
         matches = self.under(LEAK_FREE).matches()
         return matches.dropna(how="all", subset=[BETA.tier, ALPHA.tier]).select(*pairing.TRAINING_COLUMNS)
 
-    def _matched_cells(self) -> CellRows:
-        return fallback.match_history(self.panel, is_history(self.census.split_dates), self.census, self.rules)
+    def _enriched(self, targets: Sequence[Target]) -> CellRows:
+        history = is_history(self.census.split_dates)
+        return fallback.with_statistics(self.panel, history, self.census, targets, self.rules)
+
+    def _with_partners(self, wanted: Sequence[Target]) -> DataFrame:
+        """Pairing depends on both targets' matches, so a target that is not wanted is still probed."""
+        by_name = {target.name: target for target in wanted}
+        targets = [by_name.get(target.name, target.probe_only()) for target in TARGETS]
+        filled = pairing.fill_placeholders(self.matches(targets), targets)
+        return pairing.count_partners(filled, self.census.has_placeholder_keys)
 
 
 def serving_features(panel: DataFrame, cell_hours: DataFrame) -> DataFrame:
@@ -91,19 +112,21 @@ def serving_features(panel: DataFrame, cell_hours: DataFrame) -> DataFrame:
     """
     history = panel.selectExpr(*OBSERVATIONS.names, "true AS is_observed")
     rows = history.unionByName(cell_hours.withColumn("is_observed", F.lit(False)), allowMissingColumns=True)
-    matched = fallback.match_history(rows, F.col("is_observed"), take_census(rows)).rows()
+    census = take_census(rows)
+    matched = fallback.match_history(
+        fallback.with_statistics(rows, F.col("is_observed"), census), cell_hours.columns, census
+    )
     return _fill_features(matched).select(*cell_hours.columns, *LOOKED_UP)
 
 
 def serving_lookups(panel: DataFrame) -> DataFrame:
     """The lookup tables with the whole panel as history, to be stored for ``features_from_lookups``."""
-    return fallback.tier_means(fallback.with_statistics(panel, F.lit(True), take_census(panel)).rows())
+    return fallback.history_means(fallback.with_statistics(panel, F.lit(True), take_census(panel)))
 
 
-def features_from_lookups(lookups: DataFrame, cell_hours: DataFrame, at_most: int | None = None) -> DataFrame:
-    """What ``serving_features`` gives, from stored lookups of at most ``at_most`` rows per tier."""
-    matched = fallback.match_lookups(cell_hours, lookups, at_most=at_most)
-    return _fill_features(matched).select(*cell_hours.columns, *LOOKED_UP)
+def features_from_lookups(lookups: DataFrame, cell_hours: DataFrame) -> DataFrame:
+    """What ``serving_features`` gives, from stored lookups and without reading the panel."""
+    return _fill_features(match_lookups(cell_hours, lookups))
 
 
 def _fill_features(matched: DataFrame) -> DataFrame:

@@ -1 +1,5 @@
-"""Ready-made reports over a folder of tables. Each is a function of ``(spark, data_dir)``."""
+"""Ready-made queries. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
+
+They only wire tables to the jobs in ``plans`` and ``streaming``. Beside each module, ``*_sql`` states the
+same results in DuckDB's SQL, in the plainest way, for the tests to compare with.
+"""

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+CELL = ("thing_cd", "mtr_no")
 OBSERVATION_KEY = ("thing_cd", "stdr_de", "stdr_tm", "mtr_no")
 ROW_KEYS = (*OBSERVATION_KEY, "admd_cd", "day_nm")
 LOOKUP_KEYS = ("mtr_no", "stdr_tm", "day_nm", "admd_cd")
@@ -24,6 +25,7 @@ MEASUREMENTS = ("hd_val", "atp_val", "dcr_estn_scr")
 
 # Every model is fitted to the rows of one region and target.
 SEGMENT = ("thing_cd", "target_nm")
+SEGMENT_DDL = "thing_cd bigint, target_nm string"
 
 TRAIN_SET = "train set"
 TEST_SET = "test set"

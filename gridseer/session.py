@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,15 +17,23 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
-    """Tuples as an Arrow table, with ``None`` as null."""
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few tuples as a DataFrame. Through Arrow, Spark knows its size and needs no Python worker."""
-    schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame(arrow_table(rows, to_arrow_schema(schema)), schema)
+    schema = as_struct(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. Adaptive execution would merge them by their present size."""
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys)
 
 
 def concurrently(
@@ -45,3 +53,8 @@ def concurrently(
             yield futures.pop(0).result()
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time and return their results."""
+    return list(concurrently(spark, lambda step: step(), steps))

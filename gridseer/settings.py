@@ -29,4 +29,4 @@ BROADCAST_ROWS = Setting("spark.gridseer.broadcastRows", 500_000)
 BLOCK_ROWS = Setting("spark.gridseer.blockRows", 100_000)
 
 # How many independent pieces of work (segments, folds, logs, run dates) are submitted side by side.
-CONCURRENT_JOBS = Setting("spark.gridseer.concurrentJobs", 6)
+CONCURRENT_JOBS = Setting("spark.gridseer.concurrentJobs", 8)

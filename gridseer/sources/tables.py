@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 from gridseer import schema
 from gridseer.storage import files
 
-# A run keeps a few values per region in its plans, and ten models per region in memory.
-MAX_REGIONS = 10_000
+# A run keeps a few values per region in its plans, and each region's models in memory.
+MAX_REGIONS = 1_000
 
 Source = str | DataFrame
 

@@ -6,9 +6,12 @@ from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridseer.session import as_struct, local_frame
+
 # Spark writes this file last, so a folder without it is half-written.
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -62,10 +65,19 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """The file's content, or ``None`` if it is missing or its writer stopped halfway."""
     file_system, location = locate(spark, path)
+    if not file_system.isFile(location):
+        return None
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return None
     finally:
         stream.close()
 
@@ -82,6 +94,13 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     return read_parquet(rows.sparkSession, folder, rows.schema)
 
 
-def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read with a known schema, which keeps partition columns' types and also serves an empty table."""
+    schema = as_struct(schema)
     return spark.read.schema(schema).parquet(escape_glob(folder)).selectExpr(*schema.names)
+
+
+def read_parquet_if_any(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read a table that a stream writes, which does not exist before its first batch."""
+    file_system, location = locate(spark, folder)
+    return read_parquet(spark, folder, schema) if file_system.exists(location) else local_frame(spark, [], schema)

@@ -1,7 +1,8 @@
 """The two quantities that are forecast. Every operator treats them as two settings of one procedure."""
 
-from dataclasses import dataclass
-from typing import Literal
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from typing import Literal, NamedTuple
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,10 @@ class Target:
         """The columns of a model row that hold ``inputs``."""
         return INPUT_COLUMNS[: len(self.inputs)]
 
+    def probe_only(self) -> "Target":
+        """This target for work that needs to know which rows match, but not their features."""
+        return replace(self, features=(self.probe,), inputs=())
+
 
 INPUT_COLUMNS = ("f1", "f2", "f3", "f4", "f5")
 
@@ -57,4 +62,25 @@ ALPHA = Target(
 
 TARGETS = (BETA, ALPHA)
 TARGET_BY_NAME = {target.name: target for target in TARGETS}
-FEATURES = (*BETA.features, *ALPHA.features)
+
+
+class Segment(NamedTuple):
+    """A region and a target: the rows that one model is fitted to."""
+
+    region: int
+    target: Target
+
+    @property
+    def key(self) -> tuple[int, str]:
+        """The segment's ``thing_cd`` and ``target_nm``."""
+        return self.region, self.target.name
+
+    @property
+    def condition(self) -> str:
+        """The SQL condition that selects the segment's model rows."""
+        return f"thing_cd = {self.region} AND target_nm = '{self.target.name}'"
+
+
+def features_of(targets: Iterable[Target]) -> list[str]:
+    """The features of all the targets, in the order of the training table."""
+    return [name for target in targets for name in target.features]
