@@ -5,10 +5,20 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A run keeps a few values per region in its plans, and each region's models in memory.
+MAX_REGIONS = 1_000
+
 
 def in_regions(codes: Iterable[int]) -> Column:
     """True for rows of the given regions and false for all others. It reaches the scan as a filter."""
-    return F.col("thing_cd").isNotNull() & F.col("thing_cd").isin(sorted(codes))
+    return F.col("thing_cd").isNotNull() & F.col("thing_cd").isin(check_region_count(sorted(codes)))
+
+
+def check_region_count(regions: list) -> list:
+    """The list, if one run can take that many regions."""
+    if len(regions) > MAX_REGIONS:
+        raise ValueError(f"a run takes at most {MAX_REGIONS} regions; they are independent, so make several runs")
+    return regions
 
 
 def per_region(values: Mapping[int, object], data_type: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from gridseer.functions.hashing import SEED
 from gridseer.models.fits import Fit, Fold, FoldedRows
 from gridseer.models.linear import least_squares
-from gridseer.models.points import N_BINS, Points, squared_error
+from gridseer.models.points import N_BINS, Points, split_for_bootstrap, squared_error
 from gridseer.operators.copies import expand
 from gridseer.operators.folds import is_tested
 from gridseer.targets import TARGETS, features_of
@@ -72,7 +72,10 @@ class TreeFamily:
             minWeightFractionPerNode=min(self.min_leaf_rows / fold.train.n, 0.499),
             **{"seed": SEED, **self.parameters},
         )
-        trees = estimator.fit(points.where("train_weight > 0"))
+        train = points.where("train_weight > 0")
+        if estimator.hasParam("bootstrap") and estimator.getBootstrap():
+            train = split_for_bootstrap(train, fold.train.n)
+        trees = estimator.fit(train)
         scored = trees.transform(points).agg(squared_error("train", fold.train), squared_error("test", fold.test))
         model = PipelineModel([*pooled.encoding_stages(fold.segment), trees])
         return Fit(fold, self.name, model, *scored.collect()[0])
@@ -107,7 +110,7 @@ MEAN = LinearFamily("mean", left_out=tuple(features_of(TARGETS)))
 
 
 def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, name: str = "forest") -> TreeFamily:
-    """A random forest. Each tree sees all features and a bootstrap sample of the points."""
+    """A random forest. Each tree sees all features and a bootstrap sample."""
     parameters = {"numTrees": n_trees, "maxDepth": max_depth, "featureSubsetStrategy": "all"}
     return TreeFamily(name, RandomForestRegressor, parameters)
 

@@ -25,6 +25,10 @@ from gridseer.targets import INPUT_COLUMNS, TARGET_BY_NAME, Segment
 N_BINS = 32
 BIN_COLUMNS = tuple(f"{name}_bin" for name in INPUT_COLUMNS)
 
+# A bootstrap draws single rows between these sizes, and fractions or groups of rows outside them.
+_FEWEST_PIECES = 50
+_MOST_PIECES = 10_000
+
 
 @dataclass(frozen=True)
 class Points:
@@ -64,6 +68,20 @@ class Points:
         return [encoder.copy() for encoder in self.encoders[segment]]
 
 
+def split_for_bootstrap(train: DataFrame, n_rows: int) -> DataFrame:
+    """Cut train points into pieces of equal weight, so that drawing pieces comes close to drawing rows.
+
+    MLlib draws each record whole, whatever its weight. A heavy point would be missing from a third of the
+    trees, and a tree of a segment with very few points might get none.
+    """
+    n_pieces = min(max(n_rows, _FEWEST_PIECES), _MOST_PIECES)
+    return (
+        train.selectExpr("*", f"ceil(train_weight * {n_pieces} / {n_rows}D) AS pieces")
+        .selectExpr("features", "train_label", "train_weight / pieces AS train_weight", "explode(sequence(1, pieces))")
+        .drop("col")
+    )
+
+
 def squared_error(side: str, rows: Moments) -> Column:
     """The sum of squared errors on one side's rows, as an aggregate of points that have a ``prediction``.
 

@@ -25,5 +25,8 @@ def join_lookup(
 def join_local(
     rows: DataFrame, values: Sequence[Sequence], ddl: str, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a list of tuples that the job holds itself, such as the weights of its models."""
-    return join_lookup(rows, local_frame(rows.sparkSession, values, ddl), keys, how, at_most=len(values))
+    """Join a few tuples per region that the job holds itself, such as the weights of its models.
+
+    The region list is limited, so they are always small enough to broadcast.
+    """
+    return rows.join(F.broadcast(local_frame(rows.sparkSession, values, ddl)), list(keys), how)

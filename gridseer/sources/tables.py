@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridseer import schema
+from gridseer.functions.regions import MAX_REGIONS, check_region_count
 from gridseer.storage import files
 
-# A run keeps a few values per region in its plans, and each region's models in memory.
-MAX_REGIONS = 1_000
-
 Source = str | DataFrame
 
 
@@ -60,11 +58,7 @@ def read_stream(
 
 def read_regions(spark: SparkSession, source: Source) -> dict[int, str]:
     """The region list of a run, as names by code."""
-    listed = read_table(spark, source, schema.REGIONS).limit(MAX_REGIONS + 1).collect()
-    if len(listed) > MAX_REGIONS:
-        raise ValueError(
-            f"a run takes at most {MAX_REGIONS} regions; they are independent, so spread them over several runs"
-        )
+    listed = check_region_count(read_table(spark, source, schema.REGIONS).limit(MAX_REGIONS + 1).collect())
     regions = dict(sorted(listed))
     if len(regions) < len(listed):
         raise ValueError("the region list names a code twice")
