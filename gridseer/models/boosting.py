@@ -7,16 +7,13 @@ not help. So single MLlib trees are fitted here to the residuals of the pooled p
 from dataclasses import dataclass
 
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Observation
 
 from gridseer.functions.hashing import SEED
 from gridseer.models.families import MAX_DEPTH, N_TREES
 from gridseer.models.fits import Fold
-from gridseer.models.points import N_BINS, Points, squared_error
-from gridseer.storage import scratch
-
-# The predictions so far are written out after this many trees, so that no plan has to apply more.
-_TREES_PER_STAGE = 4
+from gridseer.models.points import N_BINS, Points, error_terms, squared_errors, with_vectors
+from gridseer.storage.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -40,25 +37,21 @@ class Boosting:
             maxBins=self.n_bins,
             seed=SEED,
         )
-        kept = ["features", "train_weight", "train_label", "test_weight", "test_label"]
-        points = pooled.of(fold.segment, fold.number).selectExpr(*kept, f"double('{fold.train.mean[0]}') AS prediction")
-        errors = [_rmse(points, fold)]
-        with scratch.scope(points.sparkSession):
-            while len(errors) <= min(self.max_trees, best_step(errors) + self.patience):
-                residuals = points.where("train_weight > 0").selectExpr("*", "train_label - prediction AS residual")
-                stepped = learner.fit(residuals).transform(points)
-                points = stepped.selectExpr(*kept, f"prediction + {self.rate}D * step AS prediction")
-                if len(errors) % _TREES_PER_STAGE == 0:
-                    points = scratch.stage(points)
-                errors.append(_rmse(points, fold))
-        return errors
+        mean = f"double('{fold.train.mean[0]}')"
+        points, errors = pooled.of(fold.segment, fold.number).selectExpr("*", f"{mean} AS prediction"), []
+        while True:
+            # Writing the predictions out scores them, and spares the next step from applying all earlier trees.
+            scored = Observation()
+            points = stage(points.observe(scored, error_terms()))
+            train_error, test_error = squared_errors(scored.get["error_terms"], fold.train, fold.test)
+            errors.append((fold.train.rmse(train_error), fold.test.rmse(test_error)))
+            if len(errors) > min(self.max_trees, best_step(errors) + self.patience):
+                return errors
+            residuals = with_vectors(points).selectExpr("*", "train_label - prediction AS residual")
+            stepped = learner.fit(residuals.where("train_weight > 0")).transform(residuals)
+            points = stepped.selectExpr(*points.columns[:-1], f"prediction + {self.rate}D * step AS prediction")
 
 
 def best_step(errors: list[tuple[float, float]]) -> int:
     """The first place in a curve at which the test error is least."""
     return min(range(len(errors)), key=lambda step: errors[step][1])
-
-
-def _rmse(points: DataFrame, fold: Fold) -> tuple[float, float]:
-    train, test = points.agg(squared_error("train", fold.train), squared_error("test", fold.test)).collect()[0]
-    return fold.train.rmse(train), fold.test.rmse(test)

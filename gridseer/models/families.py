@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from gridseer.functions.hashing import SEED
 from gridseer.models.fits import Fit, Fold, FoldedRows
 from gridseer.models.linear import least_squares
-from gridseer.models.points import N_BINS, Points, split_for_bootstrap, squared_error
+from gridseer.models.points import N_BINS, Points, error_terms, split_for_bootstrap, squared_errors, with_vectors
 from gridseer.operators.copies import expand
 from gridseer.operators.folds import is_tested
 from gridseer.targets import TARGETS, features_of
@@ -64,7 +64,7 @@ class TreeFamily:
         return lambda fold: self._fit(points, fold)
 
     def _fit(self, pooled: Points, fold: Fold) -> Fit:
-        points = pooled.of(fold.segment, fold.number)
+        points = with_vectors(pooled.of(fold.segment, fold.number))
         estimator = self.estimator(
             labelCol="train_label",
             weightCol="train_weight",
@@ -76,9 +76,9 @@ class TreeFamily:
         if estimator.hasParam("bootstrap") and estimator.getBootstrap():
             train = split_for_bootstrap(train, fold.train.n)
         trees = estimator.fit(train)
-        scored = trees.transform(points).agg(squared_error("train", fold.train), squared_error("test", fold.test))
-        model = PipelineModel([*pooled.encoding_stages(fold.segment), trees])
-        return Fit(fold, self.name, model, *scored.collect()[0])
+        ((terms,),) = trees.transform(points).select(error_terms()).collect()
+        model = PipelineModel([*pooled.encoders[fold.segment], trees])
+        return Fit(fold, self.name, model, *squared_errors(terms, fold.train, fold.test))
 
 
 @dataclass(frozen=True, repr=False)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -12,8 +12,9 @@ from gridseer.models.moments import Moments, collect_moments
 from gridseer.models.points import Points
 from gridseer.operators.folds import FOLDS
 from gridseer.schema import SEGMENT
+from gridseer.session import side_by_side
 from gridseer.storage.scratch import stage
-from gridseer.targets import Segment
+from gridseer.targets import INPUT_COLUMNS, Segment
 
 # Either kind has ``transform``, which adds ``prediction`` to rows with the inputs ``f1``, ``f2``, and so on.
 Model = LinearModel | PipelineModel
@@ -58,16 +59,17 @@ class FoldedRows:
     Each summary covers all regions, targets and folds, and is computed when a family first asks for it.
     """
 
-    def __init__(self, rows: DataFrame, fold_numbers: Sequence[int] = FOLDS) -> None:
+    def __init__(self, rows: DataFrame, fold_numbers: Sequence[int] = FOLDS, carried: Sequence[str] = ()) -> None:
+        """Of the columns that fitting does not need, only the ``carried`` ones stay."""
         self.spark = rows.sparkSession
         self.fold_numbers = fold_numbers
-        self._rows = rows
+        self._rows = rows.selectExpr(*SEGMENT, *carried, "label", *INPUT_COLUMNS, "copies", "test_folds")
         self._points: dict[int, Points] = {}
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The rows, staged by segment so that one segment can be read alone."""
-        self._rows = stage(self._rows, SEGMENT)
+        """The rows, staged by region so that one region can be read alone."""
+        self._rows = stage(self._rows, ["thing_cd"])
         return self._rows
 
     @cached_property
@@ -83,7 +85,8 @@ class FoldedRows:
         return folds
 
     def points(self, n_bins: int) -> Points:
-        """The rows pooled by their inputs' bins."""
+        """The rows pooled by their inputs' bins. The folds are summarised meanwhile."""
         if n_bins not in self._points:
-            self._points[n_bins] = Points.pool(self.rows, self.fold_numbers, n_bins)
+            pool = partial(Points.pool, self.rows, self.fold_numbers, n_bins)
+            self._points[n_bins], _ = side_by_side(self.spark, pool, lambda: self.folds)
         return self._points[n_bins]

@@ -9,8 +9,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
 from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +25,8 @@ from gridseer.targets import INPUT_COLUMNS, TARGET_BY_NAME, Segment
 N_BINS = 32
 BIN_COLUMNS = tuple(f"{name}_bin" for name in INPUT_COLUMNS)
 
+_SIDES = ("train", "test")
+
 # A bootstrap draws single rows between these sizes, and fractions or groups of rows outside them.
 _FEWEST_PIECES = 50
 _MOST_PIECES = 10_000
@@ -37,6 +39,7 @@ class Points:
     table: DataFrame
     sizes: Mapping[Segment, int]
     encoders: Mapping[Segment, tuple[Bucketizer, VectorAssembler]]
+    """The pipeline stages that turn a model row's inputs into the ``features`` of its point."""
 
     @classmethod
     def pool(cls, rows: DataFrame, folds: Sequence[int], n_bins: int = N_BINS) -> "Points":
@@ -44,7 +47,7 @@ class Points:
         cuts = find_cuts(rows, n_bins)
         aggregates = []
         for fold in folds:
-            for side, belongs in (("train", f"NOT {is_tested(fold)}"), ("test", is_tested(fold))):
+            for side, belongs in zip(_SIDES, (f"NOT {is_tested(fold)}", is_tested(fold)), strict=True):
                 weight = f"IF({belongs}, double(copies), NULL)"
                 aggregates.append(F.expr(f"sum({weight}) AS {side}_weight_{fold}"))
                 aggregates.append(F.expr(f"sum({weight} * label) AS {side}_sum_{fold}"))
@@ -54,18 +57,20 @@ class Points:
         return cls(table, sizes, {segment: _encoders(edges) for segment, edges in cuts.items()})
 
     def of(self, segment: Segment, fold: int) -> DataFrame:
-        """One fold's points: ``features``, and each side's weight and label, which are null if it has no rows."""
+        """One fold's points: their bins, and each side's weight and label, which are null if it has no rows."""
         sides = []
-        for side in ("train", "test"):
+        for side in _SIDES:
             weight = f"{side}_weight_{fold}"
             sides += [f"{weight} AS {side}_weight", f"{side}_sum_{fold} / {weight} AS {side}_label"]
+        bins = BIN_COLUMNS[: len(segment.target.inputs)]
         n_tasks = math.ceil(self.sizes[segment] / BLOCK_ROWS.get(self.table.sparkSession))
-        points = self.table.where(segment.condition).selectExpr(*BIN_COLUMNS, *sides).coalesce(n_tasks)
-        return self.encoders[segment][1].copy().transform(points)
+        return self.table.where(segment.condition).selectExpr(*bins, *sides).coalesce(n_tasks)
+
 
-    def encoding_stages(self, segment: Segment) -> list[Transformer]:
-        """The pipeline stages that turn a model row's inputs into the ``features`` of its point."""
-        return [encoder.copy() for encoder in self.encoders[segment]]
+def with_vectors(points: DataFrame) -> DataFrame:
+    """Add ``features``: the vector that the segment's ``encoders`` make of any row of the point."""
+    bins = ", ".join(f"double({name})" for name in points.columns if name in BIN_COLUMNS)
+    return points.withColumn("features", array_to_vector(F.expr(f"array({bins})")))
 
 
 def split_for_bootstrap(train: DataFrame, n_rows: int) -> DataFrame:
@@ -82,17 +87,30 @@ def split_for_bootstrap(train: DataFrame, n_rows: int) -> DataFrame:
     )
 
 
-def squared_error(side: str, rows: Moments) -> Column:
-    """The sum of squared errors on one side's rows, as an aggregate of points that have a ``prediction``.
+def error_terms() -> Column:
+    """The aggregate of points with a ``prediction`` that ``squared_errors`` needs."""
+    terms = (
+        f"sum({side}_weight * ({value}) * ({value}))"
+        for side in _SIDES
+        for value in (f"{side}_label", f"{side}_label - prediction")
+    )
+    return F.expr(f"array({', '.join(terms)}) AS error_terms")
+
+
+def squared_errors(terms: Sequence[float | None], train: Moments, test: Moments) -> tuple[float, float]:
+    """The sums of squared errors on the train and test rows, from the ``error_terms`` of their points.
 
     A point's rows scatter around its label whatever is predicted. That part of the error is the scatter of
     all labels less the scatter between the points.
     """
-    if not rows.n:
-        return F.lit(0.0)
-    between = f"sum({side}_weight * pow({side}_label - double('{rows.mean[0]}'), 2))"
-    missed = f"sum({side}_weight * pow({side}_label - prediction, 2))"
-    return F.expr(f"greatest(double('{rows.scatter[0, 0]}') - {between}, 0) + {missed}")
+
+    def of_side(rows: Moments, squared_labels: float, squared_misses: float) -> float:
+        if not rows.n:
+            return 0.0
+        between = max(squared_labels - rows.n * rows.mean[0] ** 2, 0.0)
+        return float(max(rows.scatter[0, 0] - between, 0.0) + squared_misses)
+
+    return of_side(train, *terms[:2]), of_side(test, *terms[2:])
 
 
 def find_cuts(rows: DataFrame, n_bins: int) -> dict[Segment, list[list[float]]]:

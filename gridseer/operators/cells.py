@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,19 +116,22 @@ class CellRows:
         crowded = None if self.crowded is None else stage(_by_join(self.crowded, groupings))
         return replace(self, crowded=crowded, groupings=(*self.groupings, *groupings))
 
-    def select(self, columns: Sequence[str], where: str | None = None) -> DataFrame:
-        """Both parts as one table again, limited to the rows where the boolean column ``where`` is true."""
-        ordinary = _by_batch(self.ordinary, self.groupings, list(columns), where)
+    def select(self, columns: Sequence[str], **flags: bool) -> DataFrame:
+        """Both parts as one table again, limited to the rows whose boolean columns have the given values."""
+        ordinary = _by_batch(self.ordinary, self.groupings, list(columns), flags)
         if self.crowded is None:
             return ordinary
-        return ordinary.union(self.crowded.where(where or "true").selectExpr(*columns))
+        is_wanted = " AND ".join(f"{name} = {value}" for name, value in flags.items())
+        return ordinary.union(self.crowded.where(is_wanted or "true").selectExpr(*columns))
 
 
-def _by_batch(rows: DataFrame, groupings: Sequence[Grouping], columns: list[str], where: str | None) -> DataFrame:
+def _by_batch(rows: DataFrame, groupings: Sequence[Grouping], columns: list[str], flags: dict[str, bool]) -> DataFrame:
     def enrich(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells in whole_runs(batches, "cell"):
-            enriched = with_aggregates(cells, groupings).select(columns)
-            yield enriched.filter(cells[where]) if where else enriched
+            enriched = with_aggregates(cells, groupings)
+            for name, value in flags.items():
+                enriched = enriched.filter(pc.equal(enriched[name], value))
+            yield enriched.select(columns)
 
     types = dict(rows.dtypes)
     for grouping in groupings:

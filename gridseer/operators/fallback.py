@@ -27,7 +27,7 @@ from gridseer.operators.tiers import (
     take_first_offer,
     tier_means,
 )
-from gridseer.schema import CELL, LOOKUP_KEYS, PLACEHOLDER
+from gridseer.schema import CELL, LOOKUP_KEYS, OBSERVATIONS, PLACEHOLDER, ROW_KEYS
 from gridseer.targets import TARGETS, Target, features_of
 
 _SAME_KEY = Grouping(
@@ -38,8 +38,9 @@ _SAME_KEY = Grouping(
 def with_statistics(
     rows: DataFrame, is_history: Column, census: Census, targets: Sequence[Target] = TARGETS, rules: Rules = STANDARD
 ) -> CellRows:
-    """The rows, flagged ``is_history`` or ``is_asking``, with the cell statistics that the tiers average."""
-    flagged = rows.withColumn("is_history", is_history).selectExpr("*", "NOT is_history AS is_asking")
+    """The rows, with the flag ``is_history`` and the cell statistics that the tiers average."""
+    used = {target.label for target in targets}.union(*(KEYS_OF_STATISTIC[name] for name in features_of(targets)))
+    flagged = rows.withColumn("is_history", is_history).drop(*set(OBSERVATIONS.names) - {*ROW_KEYS, *used})
     counted = "is_history" if rules.stats_scope == "history" else None
     return attach_statistics(CellRows.split(flagged, census), features_of(targets), counted)
 
@@ -47,7 +48,7 @@ def with_statistics(
 def history_means(enriched: CellRows, tiers: Sequence[Tier] = TIERS, targets: Sequence[Target] = TARGETS) -> DataFrame:
     """The tiers' lookup tables, from the history rows of ``with_statistics``."""
     keys = [key for key in LOOKUP_KEYS if any(key in tier.keys for tier in tiers)]
-    return tier_means(enriched.select(["thing_cd", *keys, *features_of(targets)], "is_history"), tiers, targets)
+    return tier_means(enriched.select(["thing_cd", *keys, *features_of(targets)], is_history=True), tiers, targets)
 
 
 def match_history(
@@ -57,7 +58,7 @@ def match_history(
     targets: Sequence[Target] = TARGETS,
     rules: Rules = STANDARD,
 ) -> DataFrame:
-    """Look up features for the asking rows of ``with_statistics`` among its history rows.
+    """Look up features for the rows of ``with_statistics`` that are not history, among those that are.
 
     The result has the carried columns, which must include the region and the lookup keys; each target's tier
     and features, all null where no tier matches; ``has_history``, which tells whether any tier had history
@@ -71,7 +72,7 @@ def match_history(
     ]
     asking = (
         enriched.attach(groupings)
-        .select([*carried, *features_of(targets), *means], "is_asking")
+        .select([*carried, *features_of(targets), *means], is_history=False)
         .selectExpr(*carried, "n_same_key", CELL_TIER.column("n_rows"), *in_cell)
     )
 

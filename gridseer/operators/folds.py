@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridseer.functions.hashing import MD5_RANGE, SEED, md5_number
+from gridseer.functions.hashing import SEED, md5_is_below, md5_number
 from gridseer.operators.copies import cut_into_blocks, expand_blocks
 from gridseer.operators.joins import join_local
 from gridseer.schema import OBSERVATION_KEY, SEGMENT, TEST_SET, TRAIN_SET
@@ -35,8 +35,8 @@ def keyed_folds(rows: DataFrame, seed: int = SEED, folds: Sequence[int] = FOLDS)
     tests only about a fifth of the rows.
     """
     key = f"concat_ws('|', {seed}, {', '.join(OBSERVATION_KEY)})"
-    draws = {fold: md5_number(f"concat(fold_key, '|{fold}')") for fold in folds}
-    shuffled = " + ".join(f"IF({draw} < {MD5_RANGE / N_FOLDS}D, {1 << fold}, 0)" for fold, draw in draws.items())
+    draws = {fold: md5_is_below(f"concat(fold_key, '|{fold}')", 1 / N_FOLDS) for fold in folds}
+    shuffled = " + ".join(f"IF({draw}, {1 << fold}, 0)" for fold, draw in draws.items())
     dealt = f"shiftleft(1, int({md5_number('fold_key')} % {N_FOLDS}))"
     return rows.selectExpr("*", f"{key} AS fold_key").selectExpr(
         *rows.columns, f"IF({_IS_SHUFFLED}, {shuffled}, {dealt}) AS test_folds"

@@ -110,11 +110,11 @@ def serving_features(panel: DataFrame, cell_hours: DataFrame) -> DataFrame:
 
     The cell hours travel through the same shuffle as the panel, so no lookup tables are built.
     """
-    history = panel.selectExpr(*OBSERVATIONS.names, "true AS is_observed")
-    rows = history.unionByName(cell_hours.withColumn("is_observed", F.lit(False)), allowMissingColumns=True)
+    history = panel.selectExpr(*OBSERVATIONS.names, "true AS is_history")
+    rows = history.unionByName(cell_hours.withColumn("is_history", F.lit(False)), allowMissingColumns=True)
     census = take_census(rows)
     matched = fallback.match_history(
-        fallback.with_statistics(rows, F.col("is_observed"), census), cell_hours.columns, census
+        fallback.with_statistics(rows, F.col("is_history"), census), cell_hours.columns, census
     )
     return _fill_features(matched).select(*cell_hours.columns, *LOOKED_UP)
 

@@ -18,14 +18,13 @@ from gridseer.models.fits import Fit, FoldedRows
 from gridseer.operators.folds import N_FOLDS, exact_folds, keyed_folds
 from gridseer.operators.tiers import STANDARD, Rules
 from gridseer.plans.features import FeaturePlan
-from gridseer.schema import SEGMENT
 from gridseer.session import concurrently, local_frame
 from gridseer.sources.panel import load_panel
 from gridseer.sources.tables import Source
 from gridseer.storage import files, scratch
 from gridseer.storage.model_store import FitRecord, ModelStore, SegmentRecord
 from gridseer.storage.score_logs import log_rows, write_log
-from gridseer.targets import ALPHA, BETA, INPUT_COLUMNS, Segment
+from gridseer.targets import ALPHA, BETA, Segment
 
 logger = logging.getLogger(__name__)
 
@@ -135,8 +134,7 @@ class TrainingJob:
         settings = self.settings
         plan = FeaturePlan.of(self.panel.where(self.panel.thing_cd.isin(regions)), settings.rules)
         rows = plan.model_rows([contest.target for contest in settings.contests])
-        folded = _SPLITTERS[settings.folds](rows, settings.seed)
-        data = FoldedRows(folded.selectExpr(*SEGMENT, "label", *INPUT_COLUMNS, "copies", "test_folds"))
+        data = FoldedRows(_SPLITTERS[settings.folds](rows, settings.seed))
         return cross_validate(data, settings.contests, lambda fold: fold.n_rows >= settings.min_rows)
 
     def _finish(self, region: int, fits: Sequence[Fit], attempt: int) -> None:

@@ -27,13 +27,14 @@ def linear_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def linear_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every fold's train and test rows, predicted by that fold's least-squares model."""
-    predictions = expand(evaluation.fold_predictions(_keyed_rows(spark, folder), LINEAR))
+    rows = _keyed_rows(spark, folder, "stdr_de", "stdr_tm", "mtr_no")
+    predictions = expand(evaluation.fold_predictions(rows, LINEAR))
     return predictions.select(*MODEL_ROW_KEYS, "label", "fold_number", "data_set", "prediction")
 
 
 def error_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     """How the held-out error grows when the features come from coarser tiers."""
-    return diagnostics.error_by_tier(evaluation.fold_predictions(_keyed_rows(spark, folder), LINEAR))
+    return diagnostics.error_by_tier(evaluation.fold_predictions(_keyed_rows(spark, folder, "tier"), LINEAR))
 
 
 def custom_family_contest(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,5 +63,5 @@ def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.monthly_backtest(Dataset(spark, folder).features().leak_free_table(), BACKTEST_MONTHS)
 
 
-def _keyed_rows(spark: SparkSession, folder: str) -> FoldedRows:
-    return FoldedRows(keyed_folds(Dataset(spark, folder).features().model_rows()))
+def _keyed_rows(spark: SparkSession, folder: str, *carried: str) -> FoldedRows:
+    return FoldedRows(keyed_folds(Dataset(spark, folder).features().model_rows()), carried=carried)

@@ -2,6 +2,7 @@
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -45,7 +46,15 @@ def read_table(spark: SparkSession, source: Source, declared: StructType) -> Dat
 def read_stream(
     spark: SparkSession, path: str, declared: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, oldest first, or replay a single file."""
+    """Stream the Parquet files that arrive in a folder, oldest first, or replay a single file.
+
+    The files that are there already are checked, since a stream would read a missing column as nulls.
+    """
+    try:
+        check_schema(spark.read.parquet(path), declared)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(declared)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

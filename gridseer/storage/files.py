@@ -82,10 +82,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write the rows as the folder's whole content, mark it complete, and return them as stored."""
     (
         rows.write.mode("overwrite")
+        .options(**options)
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by)

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridseer.storage import files
 
+# Staged tables are mostly means, for which building a dictionary costs time and saves little space.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 _root_lock = threading.Lock()
 
@@ -23,14 +26,14 @@ _root_lock = threading.Lock()
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
     context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
     with _root_lock:
-        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if root:
-            return root
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridseer-"))
-        return context.getCheckpointDir()
+        # MLlib cuts the lineage of its boosting only if the context knows the folder.
+        if context.getCheckpointDir() is None:
+            if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="gridseer-"))
+    return named or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -48,7 +51,7 @@ def new_folder(spark: SparkSession) -> str:
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into a fresh folder, and return them as read from there."""
-    return files.write_parquet(rows, f"{new_folder(rows.sparkSession)}/rows", partition_by)
+    return files.write_parquet(rows, f"{new_folder(rows.sparkSession)}/rows", partition_by, **_WRITE_OPTIONS)
 
 
 @contextmanager

@@ -37,7 +37,8 @@ def kfold_sizes(n):
 
 
 def model_rows_of(folder, target_name):
-    return run_sql(folder, f"SELECT {', '.join(ROW)} FROM ({resampling_sql.MODEL_ROWS}) WHERE target_nm = '{target_name}'")
+    sql = f"SELECT {', '.join(ROW)} FROM ({resampling_sql.MODEL_ROWS}) WHERE target_nm = '{target_name}'"
+    return run_sql(folder, sql)
 
 
 def test_sizes_are_exact_down_to_a_single_row(spark):

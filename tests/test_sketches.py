@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from gridseer.operators.metrics import FAMILY_KEY
 from gridseer.operators.sampling import sample_cell_hours
 from gridseer.operators.sketches import LOOKUPS, feature_bins
 from gridseer.queries import features, features_sql, quality, resampling_sql, scores, scores_sql
@@ -56,7 +57,7 @@ def test_feature_bins_weigh_copies_without_spelling_them_out(spark):
 
 
 def test_error_quantiles(spark, folder):
-    families = run_sql(folder, scores_sql.HELD_OUT).to_pandas().groupby(["thing_cd", "learning_date", "target_nm", "model"])
+    families = run_sql(folder, scores_sql.HELD_OUT).to_pandas().groupby(list(FAMILY_KEY))
     estimates = scores.approx_error_quantiles(spark, folder).collect()
     assert sorted(row[:4] for row in estimates) == sorted(families.groups)
     for row in estimates:

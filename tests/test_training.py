@@ -2,7 +2,6 @@
 
 import csv
 import math
-from contextlib import closing
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -137,7 +136,8 @@ def test_added_families_are_logged_and_ties_go_to_the_first(new_job, output):
     families = (AlwaysZero(), LinearFamily("twin"), LINEAR)
     contests = [Contest(BETA, families), Contest(ALPHA, families, keep="zero")]
     fits = new_job(TrainingSettings(contests), {1: REGIONS[1]}).run()
-    assert {(fit.target_nm, fit.model) for fit in fits.collect() if fit.model_path} == {("beta", "twin"), ("alpha", "zero")}
+    kept = {(fit.target_nm, fit.model) for fit in fits.collect() if fit.model_path}
+    assert kept == {("beta", "twin"), ("alpha", "zero")}
     assert [line[2] for line in log_lines(output, BETA)[1:]] == ["linear"] * 10 + ["twin"] * 10 + ["zero"] * 10
 
 
@@ -160,7 +160,7 @@ def test_contests_that_cannot_be_decided_are_refused(families, keep):
 
 def test_saved_models_of_any_family_predict_the_same(spark, awkward_folder, output):
     rows = keyed_folds(Dataset(spark, awkward_folder).features().model_rows([ALPHA]).where("thing_cd = 1"))
-    data, store = FoldedRows(rows, [0]), ModelStore(spark, output, RUN_DATE)
+    data, store = FoldedRows(rows, [0], ["key_hash"]), ModelStore(spark, output, RUN_DATE)
     families = (*standard_families(3, 2), EstimatorFamily("isotonic", IsotonicRegression(featureIndex=2)))
     for fit in cross_validate(data, [Contest(ALPHA, families)]):
         path = f"Models/{REGIONS[2]}/{REGIONS[7]}"

@@ -35,7 +35,7 @@ def signal(spark, label, n=2000):
     inputs = ("double(id % 11) AS f1", "double(id % 13) AS f2", "double(id % 7) AS f3", "sin(id % 91) AS f4")
     rows = spark.range(n).selectExpr("*", *inputs, "double(NULL) AS f5")
     keys = ("1L AS thing_cd", "'alpha' AS target_nm", "id % 3 + 1 AS copies", "int(id % 5 = 0) AS test_folds")
-    return FoldedRows(rows.selectExpr("*", f"{label} AS label", *keys), [0])
+    return FoldedRows(rows.selectExpr("*", f"{label} AS label", *keys), [0], ["id"])
 
 
 def fit_all(data, *families):
