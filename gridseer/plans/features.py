@@ -106,16 +106,15 @@ class FeaturePlan:
 
 
 def serving_features(panel: DataFrame, cell_hours: DataFrame) -> DataFrame:
-    """Add both targets' tiers and features to unlabelled cell hours, with the whole panel as history.
+    """Add both targets' tiers and features to cell hours, with the whole panel, and nothing else, as history.
 
     The cell hours travel through the same shuffle as the panel, so no lookup tables are built.
     """
     history = panel.selectExpr(*OBSERVATIONS.names, "true AS is_history")
     rows = history.unionByName(cell_hours.withColumn("is_history", F.lit(False)), allowMissingColumns=True)
     census = take_census(rows)
-    matched = fallback.match_history(
-        fallback.with_statistics(rows, F.col("is_history"), census), cell_hours.columns, census
-    )
+    enriched = fallback.with_statistics(rows, F.col("is_history"), census, rules=Rules(stats_scope="history"))
+    matched = fallback.match_history(enriched, cell_hours.columns, census)
     return _fill_features(matched).select(*cell_hours.columns, *LOOKED_UP)
 
 

@@ -1,14 +1,10 @@
 """The correlations of the features in DuckDB's SQL. The fits themselves are tested against NumPy."""
 
-from gridseer.queries.resampling_sql import MODEL_ROWS
+from gridseer.queries.resampling_sql import MODEL_ROWS, VARIABLE_NAMES
 
 FEATURE_CORRELATIONS = f"""
     WITH variables AS MATERIALIZED (
-        SELECT thing_cd, target_nm, row_id, unnest([label, f1, f2, f3, f4, f5]) AS x, unnest(IF(
-            target_nm = 'beta',
-            ['label', 'ext_apt_scr', 'ext_mtr_scr', 'ext_hd_scr', 'ext_tm_scr', 'ext_day_scr'],
-            ['label', 'mtr_alpha_max', 'mtr_alpha_mean', 'tm_alpha', 'day_alpha']
-        )) AS name
+        SELECT thing_cd, target_nm, row_id, unnest([label, f1, f2, f3, f4, f5]) AS x, unnest({VARIABLE_NAMES}) AS name
         FROM (SELECT *, row_number() OVER () AS row_id FROM ({MODEL_ROWS}))
     )
     SELECT a.thing_cd, a.target_nm, a.name AS name_a, b.name AS name_b, count(*) AS n_rows,

@@ -2,6 +2,13 @@
 
 from gridseer.queries.features_sql import TRAINING_TABLE
 
+# What ``label`` and ``f1`` to ``f5`` stand for in a model row.
+VARIABLE_NAMES = """IF(
+    target_nm = 'beta',
+    ['label', 'ext_apt_scr', 'ext_mtr_scr', 'ext_hd_scr', 'ext_tm_scr', 'ext_day_scr'],
+    ['label', 'mtr_alpha_max', 'mtr_alpha_mean', 'tm_alpha', 'day_alpha']
+)"""
+
 
 def model_rows_of(training_table: str) -> str:
     return f"""

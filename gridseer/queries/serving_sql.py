@@ -1,6 +1,7 @@
-"""The features of forecast requests in DuckDB's SQL."""
+"""The features of forecast requests, and their drift, in DuckDB's SQL."""
 
 from gridseer.queries.features_sql import FEATURES, PANEL, means_by_tier, with_features, with_statistics
+from gridseer.queries.resampling_sql import MODEL_ROWS, VARIABLE_NAMES
 
 
 def serving_features_of(cell_hours: str, keys: str) -> str:
@@ -13,3 +14,18 @@ def serving_features_of(cell_hours: str, keys: str) -> str:
 
 
 REQUEST_FEATURES = serving_features_of("SELECT DISTINCT * FROM scoring_requests", "request_id, thing_cd")
+
+FEATURE_DRIFT = f"""
+    WITH trained AS (
+        SELECT thing_cd, target_nm, feature, count(*) AS n_train, avg(x) AS train_mean, min(x) AS low, max(x) AS high
+        FROM (
+            SELECT *, unnest({VARIABLE_NAMES}) AS feature, unnest([label, f1, f2, f3, f4, f5]) AS x FROM ({MODEL_ROWS})
+        )
+        GROUP BY ALL
+    ), asked AS (
+        UNPIVOT ({REQUEST_FEATURES}) ON {", ".join(FEATURES["beta"] + FEATURES["alpha"])} INTO NAME feature VALUE x
+    )
+    SELECT thing_cd, target_nm, feature, n_train, train_mean, count(*) AS n_requests, avg(x) AS request_mean,
+           avg((x NOT BETWEEN low - 1e-9 * abs(x) AND high + 1e-9 * abs(x))::INT) AS share_outside
+    FROM trained JOIN asked USING (thing_cd, feature) GROUP BY ALL
+"""

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseer.plans.backfill import TrainingTables
 from gridseer.plans.sliding import SlidingStatistics
 from gridseer.plans.upserts import ObservationStore
-from gridseer.queries.dataset import RUN_DATE, Dataset
+from gridseer.queries.dataset import NEXT_RUN_DATE, RUN_DATE, Dataset
 
-NEXT_RUN_DATE = "20250108"
 PAST_RUN_DATES = ("20241101", "20241201", RUN_DATE)
 
 

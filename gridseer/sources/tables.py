@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, source: Source, declared: StructType) -> Dat
     elif re.fullmatch(r"\w+(\.\w+){0,2}", source, re.ASCII) and spark.catalog.tableExists(source):
         table = spark.table(source)
     else:
-        table = spark.read.parquet(source)
+        table = _read_files(spark, source, declared)
     return check_schema(table, declared)
 
 
@@ -51,7 +51,7 @@ def read_stream(
     The files that are there already are checked, since a stream would read a missing column as nulls.
     """
     try:
-        check_schema(spark.read.parquet(path), declared)
+        check_schema(_read_files(spark, path, declared), declared)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -72,3 +72,15 @@ def read_regions(spark: SparkSession, source: Source) -> dict[int, str]:
     if len(regions) < len(listed):
         raise ValueError("the region list names a code twice")
     return regions
+
+
+def _read_files(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Folder names have no types, so partition columns get the declared ones and not those Spark would guess."""
+    table = spark.read.parquet(path)
+    shared = set(table.columns) & set(declared.names)
+    differing = [name for name in shared if table.schema[name].dataType != declared[name].dataType]
+    if not differing or not (sample := table.select("_metadata.file_path").first()):
+        return table
+    retyped = [name for name in differing if f"/{name}=" in sample.file_path]
+    fields = [declared[field.name] if field.name in retyped else field for field in table.schema]
+    return spark.read.schema(StructType(fields)).parquet(path)

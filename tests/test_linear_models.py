@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from gridseer.models.linear import least_squares
 from gridseer.models.moments import Moments, collect_moments
-from gridseer.queries import features_sql, linear, resampling_sql, serving, serving_sql, streams
+from gridseer.queries import features_sql, linear, resampling_sql, serving, serving_sql, streams, training
 from gridseer.session import local_frame
 from gridseer.targets import ALPHA, TARGET_BY_NAME, TARGETS, Segment, features_of
 from tests import brute_force
@@ -111,7 +111,7 @@ def test_contest_of_added_families(spark, folder):
         scores = [-np.inf if score is None else score for *_, score in rivals]
         winner = next(place for place, score in enumerate(scores) if score >= max(scores) - 1e-9)
         expected += [(*segment, *rival, place == winner) for place, rival in enumerate(rivals)]
-    assert_same_rows(linear.custom_family_contest(spark, folder), expected, TOLERANCE)
+    assert_same_rows(training.custom_family_contest(spark, folder), expected, TOLERANCE)
 
 
 def test_ablation(spark, folder):
@@ -149,6 +149,24 @@ def test_monthly_backtest(spark, folder):
 
 @pytest.mark.parametrize("query", [serving.score_requests, streams.stream_request_scores])
 def test_requests_get_the_mean_of_the_saved_fold_models(spark, folder, query):
-    sql = serving_sql.serving_features_of("SELECT DISTINCT * FROM scoring_requests", "request_id, thing_cd, requested_at")
+    keys = "request_id, thing_cd, requested_at"
+    sql = serving_sql.serving_features_of("SELECT DISTINCT * FROM scoring_requests", keys)
     expected = brute_force.forecasts(folded_rows(folder), run_sql(folder, sql).to_pandas())
     assert_same_rows(query(spark, folder), expected, TOLERANCE)
+
+
+def test_accuracy_in_the_week_after_the_run(spark, folder):
+    week = features_sql.panel_between("20250101", "20250108")
+    sql = serving_sql.serving_features_of(week, "thing_cd, dcr_estn_scr, falpha_co")
+    forecasts = brute_force.forecasts(folded_rows(folder), run_sql(folder, sql).to_pandas())
+    expected = []
+    for target, slot_mean in zip(TARGETS, ("ext_tm_scr", "tm_alpha"), strict=True):
+        for region, rows in forecasts.dropna(subset=target.label).groupby("thing_cd"):
+            served = rows.dropna(subset=target.forecast)
+            labels, guesses = served[target.label], served[target.forecast]
+            scores = [None] * 4
+            if len(served):
+                bias = (guesses - labels).mean()
+                scores = [bias, rmse(labels, guesses), r2(labels, guesses), rmse(labels, served[slot_mean])]
+            expected.append((region, target.name, len(rows), len(served), *scores))
+    assert_same_rows(serving.forecast_accuracy(spark, folder), expected, TOLERANCE)

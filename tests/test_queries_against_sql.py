@@ -44,6 +44,7 @@ SQL_OF_QUERY = {
     resampling.fold_datasets: resampling_sql.FOLD_DATASETS,
     linear.feature_correlations: linear_sql.FEATURE_CORRELATIONS,
     serving.request_features: serving_sql.REQUEST_FEATURES,
+    serving.feature_drift: serving_sql.FEATURE_DRIFT,
     scores.r2_by_fit: scores_sql.R2_BY_FIT,
     scores.district_errors: scores_sql.DISTRICT_ERRORS,
     scores.family_scores: scores_sql.FAMILY_SCORES,

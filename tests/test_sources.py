@@ -37,10 +37,10 @@ def test_numbers_that_are_not_finite_become_null(spark):
     assert load_panel(spark, source, "20250101", [1]).first()[-4:] == (None, None, None, -1)
 
 
-def test_a_catalog_table_a_folder_and_a_query_are_the_same_source(spark, output):
+def test_a_catalog_table_a_partitioned_folder_and_a_query_are_the_same_source(spark, output):
     source = frame(spark, [observation(), observation(thing_cd=2)])
-    source.write.parquet(output)
-    source.write.partitionBy("thing_cd", "stdr_de").saveAsTable("observed")
+    source.write.partitionBy("thing_cd", "stdr_de").parquet(output)
+    source.write.saveAsTable("observed")
     expected = load_panel(spark, source, "20250101", [1])
     for other in ("observed", "default.observed", output, spark.sql("SELECT * FROM observed")):
         assert_same_rows(load_panel(spark, other, "20250101", [1]), expected)
