@@ -17,6 +17,7 @@ from gridseer.plans.backfill import TrainingTables
 from gridseer.plans.exports import check_source
 from gridseer.plans.training import TrainingJob, TrainingSettings, standard_contests
 from gridseer.plans.upserts import ObservationStore
+from gridseer.settings import RECOMMENDED
 from gridseer.sources.panel import load_panel
 from gridseer.sources.tables import read_regions, read_table
 from gridseer.storage import files
@@ -75,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridseer").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"gridseer {options.job.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"gridseer {options.job.__name__}").config(map=RECOMMENDED).getOrCreate()
     report = options.job(spark, options)
     if report is not None:
         report.orderBy(*report.columns).show(_SHOWN_ROWS, truncate=False)

@@ -8,10 +8,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridseer.schema import WEEKDAYS
-
 LOOKBACK_MONTHS = 12
 
+# The calendar as a pattern, which is strict about blanks and signs and far cheaper than parsing.
+_DAY_OF_ANY_YEAR = "(0[1-9]|1[0-2])(0[1-9]|1[0-9]|2[0-8])|(0[13-9]|1[0-2])(29|30)|(0[13578]|1[02])31"
+_LEAP_YEAR = "[0-9][0-9](0[48]|[2468][048]|[13579][26])|([02468][048]|[13579][26])00"
+_REAL_DATE = rf"\A(?!0000)([0-9]{{4}}({_DAY_OF_ANY_YEAR})|({_LEAP_YEAR})0229)\z"
+
 
 def parse_date(text: str) -> date:
     """The date that a ``yyyyMMdd`` argument names. Anything else raises ``ValueError``."""
@@ -59,10 +62,9 @@ class Period:
         return F.expr(f"{column} IN ({days})") if days else F.lit(False)
 
 
-def to_day(text: Column) -> Column:
-    """The date that the text names, or null unless it is exactly eight ASCII digits forming a real date."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
+def is_date(text: str) -> Column:
+    """True where the text is exactly eight ASCII digits that form a real date, and false for all else."""
+    return F.col(text).isNotNull() & F.col(text).rlike(_REAL_DATE)
 
 
 def day_number(text: str) -> str:
@@ -71,11 +73,10 @@ def day_number(text: str) -> str:
 
 
 def day_from_number(number: str) -> str:
-    """SQL for the date behind a ``day_number``; null if there is none."""
-    parts = f"{number} DIV 10000, {number} DIV 100 % 100, {number} % 100"
-    return f"try_cast(format_string('%04d-%02d-%02d', {parts}) AS date)"
+    """SQL for the date behind a ``day_number``, which must be real or null."""
+    return f"make_date(int({number} DIV 10000), int({number} DIV 100 % 100), {number} % 100)"
 
 
-def weekday_name(day: Column) -> Column:
-    """The English three-letter weekday of a date, whatever the session's locale."""
-    return F.lit(list(WEEKDAYS))[F.weekday(day)]
+def weekday_name(text: str) -> Column:
+    """The English three-letter weekday of a ``yyyyMMdd`` text, in any locale; null unless it is a real date."""
+    return F.dayname(F.when(is_date(text), F.expr(day_from_number(day_number(text)))))

@@ -51,7 +51,7 @@ class Census:
         return F.expr(f"pmod({_CELL}, {_BUCKETS})").isin(sorted(self.crowded_buckets))
 
 
-def take_census(rows: DataFrame) -> Census:
+def take_census(rows: DataFrame, find_splits: bool = True) -> Census:
     """Find each region's split date, count the districts, and spot the crowded cells."""
     limit = CROWDED_CELL_ROWS.get(rows.sparkSession)
     share = _SIGHTINGS_AT_LIMIT / max(limit, _SIGHTINGS_AT_LIMIT)
@@ -59,7 +59,7 @@ def take_census(rows: DataFrame) -> Census:
         "thing_cd",
         "admd_cd",
         f"IF(rand({SEED}) < {share}D, {_CELL}, NULL) AS cell",
-        f"{day_number('stdr_de')} AS day",
+        f"{day_number('stdr_de' if find_splits else 'NULL')} AS day",
         f"{HAS_PLACEHOLDER_KEY} AS placeholder",
     )
     groups = sighted.groupingSets([["thing_cd", "cell"], ["thing_cd", "admd_cd"]], "thing_cd", "cell", "admd_cd").agg(
@@ -142,10 +142,14 @@ def _by_batch(rows: DataFrame, groupings: Sequence[Grouping], columns: list[str]
 
 
 def _by_join(rows: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
-    joined = rows
+    n_rows, joined = rows.count(), rows
     for grouping in groupings:
-        group = F.struct(*grouping.keys).alias("group_key")
-        members = rows if grouping.nulls_match else rows.dropna(subset=list(grouping.keys))
-        lookup = members.groupBy(group).agg(*aggregate_columns(grouping))
-        joined = join_lookup(joined.select("*", group), lookup, ["group_key"]).drop("group_key")
+        keys, aggregates = list(grouping.keys), aggregate_columns(grouping)
+        if grouping.nulls_match:
+            # Nulls are equal inside a struct.
+            group = F.struct(*keys).alias("group_key")
+            lookup = rows.groupBy(group).agg(*aggregates)
+            joined = join_lookup(joined.select("*", group), lookup, ["group_key"], at_most=n_rows).drop("group_key")
+        else:
+            joined = join_lookup(joined, rows.groupBy(*keys).agg(*aggregates), keys, at_most=n_rows)
     return joined

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridseer.functions.dates import to_day, weekday_name
+from gridseer.functions.dates import weekday_name
 from gridseer.functions.numbers import is_finite
 from gridseer.functions.regions import in_regions
 from gridseer.schema import OBSERVATION_KEY, OBSERVATIONS, PLACEHOLDER, SLOTS_PER_DAY
@@ -13,12 +13,12 @@ from gridseer.schema import OBSERVATION_KEY, OBSERVATIONS, PLACEHOLDER, SLOTS_PE
 
 def quality_rules(regions: Iterable[int]) -> dict[str, Column]:
     """What a good row satisfies, by the name of the fault. A null counts as a fault."""
-    beta, alpha, day = F.col("dcr_estn_scr"), F.col("falpha_co"), F.col("day")
+    beta, alpha, weekday = F.col("dcr_estn_scr"), F.col("falpha_co"), F.col("true_weekday")
     return {
         "unlisted_region": in_regions(regions),
-        "bad_date": day.isNotNull(),
+        "bad_date": weekday.isNotNull(),
         "bad_slot": F.col("stdr_tm").between(0, SLOTS_PER_DAY - 1),
-        "wrong_weekday": day.isNull() | (F.col("day_nm") == weekday_name(day)),
+        "wrong_weekday": weekday.isNull() | (F.col("day_nm") == weekday),
         "unknown_cell": F.col("is_registered"),
         "no_district": F.col("admd_cd").isNotNull(),
         "no_weather": is_finite("hd_val") & is_finite("atp_val"),
@@ -32,7 +32,7 @@ def offending_rows(observations: DataFrame, cells: DataFrame, regions: Iterable[
     """The observations that break a rule, each once, with the names of all it breaks in ``broken_rules``."""
     faults = [F.when(holds, None).otherwise(name) for name, holds in quality_rules(regions).items()]
     checked = (
-        observations.withColumn("day", to_day(F.col("stdr_de")))
+        observations.withColumn("true_weekday", weekday_name("stdr_de"))
         .join(cells.selectExpr("mtr_no", "true AS is_registered"), "mtr_no", "left")
         .select(*observations.columns, F.concat_ws(",", *faults).alias("broken_rules"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from gridseer.functions.dates import to_day
+from gridseer.functions.dates import day_number, is_date
 from gridseer.schema import DELIVERIES, OBSERVATION_KEY
 from gridseer.sources.panel import clean_numbers
 from gridseer.sources.tables import check_schema
@@ -20,7 +20,7 @@ _STORED = StructType([*DELIVERIES, StructField("month", IntegerType())])
 def rejection_reason() -> Column:
     """Why a delivered row has no usable key; null for the rows that are accepted."""
     return (
-        F.when(to_day(F.col("stdr_de")).isNull(), "bad_date")
+        F.when(~is_date("stdr_de"), "bad_date")
         .when(F.col("stdr_tm").isNull(), "no_slot")
         .when(F.col("mtr_no").isNull(), "no_cell")
     )
@@ -29,7 +29,7 @@ def rejection_reason() -> Column:
 def accepted_rows(delivery: DataFrame) -> DataFrame:
     """The delivered rows that have a usable key, with their numbers cleaned and their ``month``."""
     accepted = clean_numbers(delivery.where(rejection_reason().isNull()))
-    return accepted.selectExpr("*", "try_cast(left(stdr_de, 6) AS int) AS month")
+    return accepted.selectExpr("*", f"int({day_number('stdr_de')} DIV 100) AS month")
 
 
 class ObservationStore:

@@ -36,6 +36,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan whose rows are costly to process, but only if it has too few files to occupy the cores."""
+    return spread(scan) if len(scan.inputFiles()) < scan.sparkSession.sparkContext.defaultParallelism else scan
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> Iterator[Result]:

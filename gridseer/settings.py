@@ -30,3 +30,11 @@ BLOCK_ROWS = Setting("spark.gridseer.blockRows", 100_000)
 
 # How many independent pieces of work (segments, folds, logs, run dates) are submitted side by side.
 CONCURRENT_JOBS = Setting("spark.gridseer.concurrentJobs", 8)
+
+# Spark settings that suit these jobs. The command line starts its session with them; the library sets none.
+RECOMMENDED = {
+    # Spares measuring every Arrow batch after each row. The rows are narrow, and batches are limited in rows too.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # A run repeats the same few hundred generated classes for every region and fold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseer.schema import TEST_SET, TRAIN_SET
+from gridseer.session import on_all_cores
 from gridseer.storage import files
 from gridseer.targets import TARGET_BY_NAME
 
@@ -33,9 +34,11 @@ _GOOD_LINE = rf'\A(?:{_TEXT}|""|),' + ",".join(f"({field})" for field in _FIELDS
 
 def good_lines(log_files: DataFrame) -> DataFrame:
     """The well-formed lines of all score logs, typed, with the target and run date of their file's name."""
-    # No line holds a line feed, so that can part the fields once the pattern has found them.
+    # No line holds a line feed, so that can part the fields once the pattern has found them. A bad line stays
+    # whole. The explode keeps the optimizer from copying the pattern into the filter.
     parted = F.regexp_replace("line", _GOOD_LINE, "\n".join(f"${group + 1}" for group in range(len(_FIELDS))))
-    lines = _lines(log_files).where(F.col("line").rlike(_GOOD_LINE)).withColumn("fields", F.split(parted, "\n"))
+    fields = F.explode(F.array(F.split(parted, "\n")))
+    lines = _lines(log_files).withColumn("fields", fields).where(F.size("fields") == len(_FIELDS))
     return lines.selectExpr(
         "file_path",
         "line_no",
@@ -61,7 +64,7 @@ def read_archive(log_files: DataFrame, output: str) -> DataFrame:
 
 
 def _lines(log_files: DataFrame) -> DataFrame:
-    logs = log_files.where(F.col("file_path").rlike(_LOG_NAME)).withColumns(
+    logs = on_all_cores(log_files).where(F.col("file_path").rlike(_LOG_NAME)).withColumns(
         {
             "target_nm": F.regexp_extract("file_path", _LOG_NAME, 1),
             "learning_date": F.regexp_extract("file_path", _LOG_NAME, 2),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseer import schema
-from gridseer.functions.dates import LOOKBACK_MONTHS, Period, to_day
+from gridseer.functions.dates import LOOKBACK_MONTHS, Period, is_date
 from gridseer.functions.numbers import finite
 from gridseer.functions.regions import in_regions, per_region
 from gridseer.sources.tables import Source, read_table
@@ -42,7 +42,7 @@ def exclusion_reason(period: Period, regions: Iterable[int]) -> Column:
     return (
         F.when(~in_regions(regions), "unlisted_region")
         .when(period.contains(), None)
-        .when(to_day(F.col("stdr_de")).isNull(), "bad_date")
+        .when(~is_date("stdr_de"), "bad_date")
         .otherwise("outside_period")
     )
 

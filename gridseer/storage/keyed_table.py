@@ -5,12 +5,14 @@ for. It writes them to ``pending`` first, because replacing partitions is not at
 while it does that, the next one finishes it from there.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridseer.operators.joins import join_lookup
 from gridseer.session import local_frame
 from gridseer.settings import BROADCAST_ROWS
 from gridseer.storage import files, scratch
@@ -28,7 +30,7 @@ class KeyedTable:
     precedence: tuple[str, ...]
     """The columns that decide which row is greater, nulls lowest. The others follow in the schema's order."""
     partition: str
-    """A column with few values that follows from the key."""
+    """An integer column with few values that follows from the key."""
 
     def exists(self) -> bool:
         return files.is_complete(self.spark, self._path("current"))
@@ -43,34 +45,49 @@ class KeyedTable:
             return current.where(~F.col(self.partition).isin(unpublished)).union(pending)
         return current
 
-    def merge(self, rows: DataFrame) -> None:
-        """Merge in rows, among which a key may come any number of times."""
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose keys occur in ``keys``, which must have the partition column too."""
+        sizes = self._partition_sizes(keys)
+        return join_lookup(self._read_only(sizes), keys.select(*self.key), self.key, "left_semi", sum(sizes.values()))
+
+    def merge(self, rows: DataFrame, are_distinct: bool = False) -> None:
+        """Merge in rows. A key may come any number of times among them, unless they ``are_distinct``."""
         self._publish()
+        rows = rows if are_distinct else self._greatest(rows)
         if not self.exists():
-            files.write_parquet(self._greatest(rows), self._path("current"), [self.partition])
+            files.write_parquet(rows, self._path("current"), [self.partition])
             return
         with scratch.scope(self.spark):
-            incoming = scratch.stage(self._greatest(rows))
-            sizes = dict(incoming.groupBy(self.partition).count().collect())
+            incoming = scratch.stage(rows)
+            sizes = self._partition_sizes(incoming)
             if not sizes:
                 return
-            stored = self.read().where(F.col(self.partition).isin(list(sizes)))
-            merged = self._combine(stored, incoming, sum(sizes.values()))
+            merged = self._combine(self._read_only(sizes), incoming, sum(sizes.values()))
             files.write_parquet(merged, self._path("pending"), [self.partition])
         files.write_json(self.spark, self._path("pending.json"), sorted(sizes))
         self._publish()
 
+    def _partition_sizes(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self.partition).count().collect())
+
+    def _read_only(self, partitions: Iterable[int]) -> DataFrame:
+        return self.read().where(F.col(self.partition).isin(list(partitions)))
+
     def _combine(self, stored: DataFrame, incoming: DataFrame, n_incoming: int) -> DataFrame:
         """With few enough incoming keys to broadcast, the stored rows of all other keys are not shuffled."""
         if n_incoming > BROADCAST_ROWS.get(self.spark):
             return self._greatest(stored.unionByName(incoming))
         keys = F.broadcast(incoming.select(*self.key))
         contested = stored.join(keys, list(self.key), "left_semi").unionByName(incoming)
-        return self._greatest(contested).unionByName(stored.join(keys, list(self.key), "left_anti"))
+        # Without the rebalance every task would leave a tiny file in every partition.
+        settled = self._greatest(contested).hint("rebalance", self.partition)
+        return settled.unionByName(stored.join(keys, list(self.key), "left_anti"))
 
     def _greatest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in self.schema.names if name not in (*self.key, *self.precedence)]
-        greatest = rows.groupBy(*self.key).agg(F.max(F.struct(*self.precedence, *others)).alias("greatest"))
+        # Spark sorts for this aggregate, and does so fastest if the first column already tells the keys apart.
+        groups = rows.groupBy(F.xxhash64(*self.key), *self.key)
+        greatest = groups.agg(F.max(F.struct(*self.precedence, *others)).alias("greatest"))
         return greatest.select(*self.key, "greatest.*").select(*self.schema.names)
 
     def _publish(self) -> None:

@@ -68,7 +68,8 @@ def export_logs(fit_scores: DataFrame, root: str) -> list[str]:
     """
     spark = fit_scores.sparkSession
     with scratch.scope(spark):
-        fits = scratch.stage(fit_scores.withColumn("log", F.xxhash64("target_nm", "learning_date")), ["log"])
+        by_log = fit_scores.withColumn("log", F.xxhash64("target_nm", "learning_date")).hint("rebalance", "log")
+        fits = scratch.stage(by_log, ["log"])
         rows = log_rows(fits)
 
         def write(log: tuple[int, str, str, int]) -> str:
@@ -86,9 +87,11 @@ def read_logs(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         *(f"coalesce({name}, '') AS {name}" for name in LOG_COLUMNS[:4]),
         "foldNumber AS fold_number",
         "r2_score",
-        "element_at(split(_metadata.file_path, '/'), -2) AS log",
-        "bigint(split(_metadata.file_name, '-')[1]) AS block",
+        "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS log",
+        "_metadata.file_name AS block",
     )
     # The folder's name is escaped twice: once to be a safe name, and once as part of a URL.
-    target_name = "url_decode(url_decode(regexp_extract(log, '(.*)_log_', 1))) AS target_nm"
-    return number_blocks(lines, ["log"]).selectExpr(target_name, "position + 1 AS line_no", *LOG_COLUMNS)
+    name = F.expr("IF(contains(log, '%'), url_decode(url_decode(log)), log)")
+    target_name = "left(log, length(log) - length('_log_' || learning_date)) AS target_nm"
+    numbered = number_blocks(lines, ["log"]).withColumn("log", name)
+    return numbered.selectExpr(target_name, "position + 1 AS line_no", *LOG_COLUMNS)

@@ -28,9 +28,10 @@ class RunningAggregate:
         )
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        return for_each_batch(
-            self.groups, self.root, self.name, lambda changed, _: self.table.merge(changed), interval, "update"
-        )
+        def store(changed: DataFrame, number: int) -> None:
+            self.table.merge(changed, are_distinct=True)
+
+        return for_each_batch(self.groups, self.root, self.name, store, interval, output_mode="update")
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -5,12 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gridseer.plans.upserts import PRECEDENCE, ObservationStore, accepted_rows
-from gridseer.schema import OBSERVATION_KEY
+from gridseer.schema import DELIVERIES, OBSERVATION_KEY
 from gridseer.storage import files
 from gridseer.streaming.runner import for_each_batch
 
+_CHANGES = (
+    StructType([DELIVERIES[name] for name in OBSERVATION_KEY])
+    .add("month", "integer")
+    .add("n_updates", "long")
+    .add("before", StructType([DELIVERIES[name] for name in PRECEDENCE]))
+    .add("batch", "long")
+)
+
 
 @dataclass(frozen=True)
 class UpsertStream:
@@ -23,13 +32,13 @@ class UpsertStream:
 
     def outcomes(self) -> DataFrame:
         """Each updated key with its number of updates, its final row, and how that compares with its first."""
-        schema = self._changes(self.store.read()).withColumn("batch", F.lit(0).cast("long")).schema
-        changes = files.read_parquet_if_any(self.store.table.spark, files.inside(self.store.root, "Changes"), schema)
+        table = self.store.table
+        changes = files.read_parquet_if_any(table.spark, files.inside(self.store.root, "Changes"), _CHANGES)
         keys = changes.groupBy(*OBSERVATION_KEY).agg(
             F.sum("n_updates").alias("n_updates"), F.min_by("before", "batch").alias("before")
         )
         outcome = F.when(F.isnull("before"), "inserted").when(F.col("before") == F.struct(*PRECEDENCE), "kept")
-        return keys.join(self.store.read(), list(OBSERVATION_KEY)).select(
+        return keys.join(table.rows_for(changes), list(OBSERVATION_KEY)).select(
             *OBSERVATION_KEY,
             "n_updates",
             outcome.otherwise("replaced").alias("outcome"),
@@ -46,7 +55,7 @@ class UpsertStream:
         self.store.merge(batch, f"batch-{number}")
 
     def _changes(self, batch: DataFrame) -> DataFrame:
-        key = [*OBSERVATION_KEY, "month"]
-        updated = accepted_rows(batch).groupBy(*key).agg(F.count("*").alias("n_updates"))
-        stored = self.store.table.read().join(updated, key, "left_semi")
-        return updated.join(stored.select(*key, F.struct(*PRECEDENCE).alias("before")), key, "left").drop("month")
+        accepted = accepted_rows(batch)
+        updated = accepted.groupBy(*OBSERVATION_KEY, "month").agg(F.count("*").alias("n_updates"))
+        stored = self.store.table.rows_for(accepted).select(*OBSERVATION_KEY, F.struct(*PRECEDENCE).alias("before"))
+        return updated.join(stored, list(OBSERVATION_KEY), "left")

@@ -1,12 +1,13 @@
 """Reading the source: its window, its schema, and the ways to name it."""
 
 import math
+from datetime import date, timedelta
 
 import pytest
 
-from gridseer.functions.dates import Period
+from gridseer.functions.dates import Period, weekday_name
 from gridseer.functions.regions import MAX_REGIONS
-from gridseer.schema import DELIVERIES, REGIONS
+from gridseer.schema import DELIVERIES, REGIONS, WEEKDAYS
 from gridseer.sources.panel import load_panel
 from gridseer.sources.tables import SchemaError, read_regions, read_stream
 from tests.support import assert_same_rows, frame, observation
@@ -32,6 +33,15 @@ def test_an_invalid_run_date_is_refused(spark, run_date):
         load_panel(spark, frame(spark, []), run_date, [1])
 
 
+def test_exactly_the_days_of_the_calendar_are_dates(spark):
+    years = [1, 4, 400, 1900, 2000, 2023, 2024, 2096, 2100, 9998]
+    texts = spark.range(10_000).selectExpr(f"explode(array(0, {', '.join(map(str, years))})) AS year", "id")
+    found = texts.selectExpr("format_string('%04d%04d', year, id) AS text").withColumn("day", weekday_name("text"))
+    days = [date(year, 1, 1) + timedelta(n) for year in years for n in range(366)]
+    expected = {day.isoformat().replace("-", ""): WEEKDAYS[day.weekday()] for day in days if day.year in years}
+    assert dict(found.dropna().collect()) == expected
+
+
 def test_numbers_that_are_not_finite_become_null(spark):
     source = frame(spark, [observation(hd_val=math.nan, atp_val=-math.inf, dcr_estn_scr=math.inf, falpha_co=-1)])
     assert load_panel(spark, source, "20250101", [1]).first()[-4:] == (None, None, None, -1)
