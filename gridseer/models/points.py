@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridseer.models.moments import Moments
 from gridseer.operators.folds import is_tested
 from gridseer.operators.joins import join_local
-from gridseer.schema import SEGMENT
+from gridseer.schema import SEGMENT, SEGMENT_DDL
 from gridseer.settings import BLOCK_ROWS
 from gridseer.storage.scratch import stage
 from gridseer.targets import INPUT_COLUMNS, TARGET_BY_NAME, Segment
@@ -130,7 +130,7 @@ def find_cuts(rows: DataFrame, n_bins: int) -> dict[Segment, list[list[float]]]:
 def _with_bins(rows: DataFrame, cuts: Mapping[Segment, list[list[float]]], n_bins: int) -> DataFrame:
     """Bin all segments in one pass, each by its own cuts, with a binary search that halves its step."""
     listed = [(*segment.key, edges) for segment, edges in cuts.items()]
-    binned = join_local(rows, listed, "thing_cd bigint, target_nm string, cuts array<array<double>>", SEGMENT)
+    binned = join_local(rows, listed, f"{SEGMENT_DDL}, cuts array<array<double>>", SEGMENT)
     binned = binned.withColumns(dict.fromkeys(BIN_COLUMNS, F.lit(0)))
     for power in reversed(range((n_bins - 1).bit_length())):
         step = 2**power

@@ -9,21 +9,16 @@ from gridseer.settings import BLOCK_ROWS
 
 
 def expand(weighted: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, where it is, and count its copies from 0 in ``copy_no``."""
-    return expand_blocks(cut_into_blocks(weighted))
+    """Repeat each row ``copies`` times, where it is, and count its copies from 0 in ``copy_no``.
 
-
-def cut_into_blocks(weighted: DataFrame) -> DataFrame:
-    """One row for each block of a row's copies, with the number of the block's ``first_copy``."""
+    It goes block by block, so that no array ever holds all the copies of a row.
+    """
     size = BLOCK_ROWS.get(weighted.sparkSession)
-    return weighted.selectExpr("*", f"explode(sequence(0L, copies - 1, {size}L)) AS first_copy")
-
-
-def expand_blocks(blocks: DataFrame) -> DataFrame:
-    """One row for each copy in the blocks, with its ``copy_no``."""
-    size = BLOCK_ROWS.get(blocks.sparkSession)
-    numbers = f"explode(sequence(first_copy, least(first_copy + {size}, copies) - 1)) AS copy_no"
-    return blocks.selectExpr("*", numbers).drop("first_copy", "copies")
+    return (
+        weighted.selectExpr("*", f"explode(sequence(0L, copies - 1, {size}L)) AS first_copy")
+        .selectExpr("*", f"explode(sequence(first_copy, least(first_copy + {size}, copies) - 1)) AS copy_no")
+        .drop("first_copy", "copies")
+    )
 
 
 def split_into_powers(weighted: DataFrame) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridseer.functions.hashing import SEED, md5_is_below, md5_number
-from gridseer.operators.copies import cut_into_blocks, expand_blocks
+from gridseer.operators.copies import expand
 from gridseer.operators.joins import join_local
-from gridseer.schema import OBSERVATION_KEY, SEGMENT, TEST_SET, TRAIN_SET
-from gridseer.session import spread
+from gridseer.schema import OBSERVATION_KEY, SEGMENT, SEGMENT_DDL, TEST_SET, TRAIN_SET
 from gridseer.settings import BLOCK_ROWS
 from gridseer.storage.scratch import stage
 from gridseer.targets import TARGETS
@@ -24,6 +23,9 @@ FOLDS = tuple(range(N_FOLDS))
 
 _IS_SHUFFLED = " OR ".join(f"target_nm = '{target.name}'" for target in TARGETS if target.resampling == "shuffle")
 
+# From this many copies of a row on, they are shared out by count rather than dealt singly.
+_MANY_COPIES = 2 * N_FOLDS
+
 # Each pass of the search for a cut-off settles this many bits of it.
 _BITS_PER_PASS = 10
 
@@ -44,27 +46,22 @@ def keyed_folds(rows: DataFrame, seed: int = SEED, folds: Sequence[int] = FOLDS)
 
 
 def exact_folds(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Assign folds of exact sizes within each region and target. Every copy of a row is dealt on its own.
+    """Assign folds of exact sizes within each region and target. Copies of a row may fall on different sides.
 
     Of n rows, each shuffled split tests n / 5, rounded up. A k-fold partition gives each fold n / 5, rounded
-    down, and the first folds the remainder. Rows are ranked by a 64-bit hash, but never sorted: a search
-    finds the hashes at which the folds end, and each row is compared with those.
+    down, and the first folds the remainder. A row with many copies gives every fold an equal count of them,
+    so that the work does not grow with their number; only what is left over is dealt at random.
     """
-    draws = ", ".join(f"xxhash64(identity, IF({_IS_SHUFFLED}, {fold}, 0))" for fold in FOLDS)
-    drawn = (
-        _distinguish_copies(stage(rows))
-        .selectExpr("*", f"xxhash64({seed}L, key_hash, label, copy_no) AS identity")
-        .selectExpr("*", f"array({draws}) AS draws")
-    )
-    cutoffs = _find_cutoffs(drawn.selectExpr(*SEGMENT, "posexplode(draws) AS (fold_number, draw)"))
-    is_within = [f"draws[{fold}] <= cutoffs[{fold}]" for fold in FOLDS]
-    shuffled = " + ".join(f"IF({is_within[fold]}, {1 << fold}, 0)" for fold in FOLDS)
-    dealt = " ".join(f"WHEN {is_within[fold]} THEN {1 << fold}" for fold in FOLDS)
-    return (
-        join_local(drawn, cutoffs, "thing_cd bigint, target_nm string, cutoffs array<bigint>", SEGMENT)
-        .selectExpr("*", "1L AS copies", f"CASE WHEN {_IS_SHUFFLED} THEN {shuffled} {dealt} END AS test_folds")
-        .drop("copy_no", "identity", "draws", "cutoffs")
+    rows = stage(rows)
+    columns = [name for name in rows.columns if name not in ("copies", "is_repeated")]
+    pooled = stage(rows.where("is_repeated").groupBy(*columns).agg(F.sum("copies").alias("copies")))
+    pooled = pooled.selectExpr("*", f"IF(copies < {_MANY_COPIES}, 0, copies DIV {N_FOLDS}) AS per_fold")
+    shared_out = pooled.where("per_fold > 0").selectExpr(
+        *columns, "per_fold AS copies", f"explode(array({', '.join(str(1 << fold) for fold in FOLDS)})) AS test_folds"
     )
+    left_over = pooled.selectExpr(*columns, f"copies - per_fold * {N_FOLDS} AS copies").where("copies > 0")
+    singles = rows.where("NOT is_repeated").selectExpr(*columns, "0L AS copy_no").unionByName(expand(left_over))
+    return _deal(singles, seed).selectExpr(*columns, "1L AS copies", "test_folds").unionByName(shared_out)
 
 
 def is_tested(fold: int | str) -> str:
@@ -79,12 +76,18 @@ def by_fold(rows: DataFrame, folds: Sequence[int] = FOLDS) -> DataFrame:
     )
 
 
-def _distinguish_copies(rows: DataFrame) -> DataFrame:
-    """Spell out the copies, so that equal rows differ in ``copy_no``. Only repeated keys are shuffled."""
-    columns = [name for name in rows.columns if name not in ("copies", "is_repeated")]
-    pooled = rows.where("is_repeated").groupBy(*columns).agg(F.sum("copies").alias("copies"))
-    blocks = stage(spread(cut_into_blocks(pooled), "key_hash", "label", "first_copy"))
-    return rows.where("NOT is_repeated").selectExpr(*columns, "0L AS copy_no").unionByName(expand_blocks(blocks))
+def _deal(singles: DataFrame, seed: int) -> DataFrame:
+    """Rank the rows by 64-bit hashes without sorting them: find the hashes at which the folds end, and compare."""
+    draws = ", ".join(f"xxhash64(identity, IF({_IS_SHUFFLED}, {fold}, 0))" for fold in FOLDS)
+    identified = singles.selectExpr("*", f"xxhash64({seed}L, key_hash, label, copy_no) AS identity")
+    drawn = identified.selectExpr("*", f"array({draws}) AS draws")
+    cutoffs = _find_cutoffs(drawn.selectExpr(*SEGMENT, "posexplode(draws) AS (fold_number, draw)"))
+
+    is_within = [f"draws[{fold}] <= cutoffs[{fold}]" for fold in FOLDS]
+    shuffled = " + ".join(f"IF({is_within[fold]}, {1 << fold}, 0)" for fold in FOLDS)
+    dealt = " ".join(f"WHEN {is_within[fold]} THEN {1 << fold}" for fold in FOLDS)
+    compared = join_local(drawn, cutoffs, f"{SEGMENT_DDL}, cutoffs array<bigint>", SEGMENT)
+    return compared.selectExpr("*", f"CASE WHEN {_IS_SHUFFLED} THEN {shuffled} {dealt} END AS test_folds")
 
 
 def _find_cutoffs(draws: DataFrame) -> list[tuple[int, str, list[int]]]:
@@ -97,7 +100,7 @@ def _find_cutoffs(draws: DataFrame) -> list[tuple[int, str, list[int]]]:
     n = f"sum(size) OVER (PARTITION BY {', '.join(search)})"
     shuffled_rank = f"({n} + {N_FOLDS - 1}) DIV {N_FOLDS}"
     dealt_rank = f"(fold_number + 1) * ({n} DIV {N_FOLDS}) + least(fold_number + 1, {n} % {N_FOLDS})"
-    found_schema = "thing_cd bigint, target_nm string, fold_number int, known bigint, rank bigint, size bigint"
+    found_schema = f"{SEGMENT_DDL}, fold_number int, known bigint, rank bigint, size bigint"
 
     def count_ranges(candidates: DataFrame, *keys: str) -> DataFrame:
         prefix = F.shiftright("draw", shift).alias("prefix")

@@ -19,8 +19,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A cell with more rows than this is never gathered in one task. A fully observed year has 8,784.
-CROWDED_CELL_ROWS = Setting("spark.gridseer.crowdedCellRows", 50_000)
+# A cell with more rows than about this is not gathered in one task. A fully observed year has 8,784.
+CROWDED_CELL_ROWS = Setting("spark.gridseer.crowdedCellRows", 20_000)
 
 # A lookup that is known to have at most this many rows is broadcast; any other is shuffled.
 BROADCAST_ROWS = Setting("spark.gridseer.broadcastRows", 500_000)

@@ -27,7 +27,7 @@ def numbered_rows(spark, n, target_name, region=1, copies=1):
 
 
 def sizes_of_test_sets(folded):
-    tested = to_pandas(by_fold(folded)).assign(tested=lambda rows: rows.data_set == "test set")
+    tested = to_pandas(by_fold(folded)).assign(tested=lambda rows: rows.copies * (rows.data_set == "test set"))
     sizes = tested.groupby(["thing_cd", "target_nm", "fold_number"]).tested.sum().unstack()
     return {segment: list(row) for segment, row in sizes.iterrows()}
 
@@ -50,12 +50,12 @@ def test_sizes_are_exact_down_to_a_single_row(spark):
     assert sizes_of_test_sets(exact_folds(rows)) == expected
 
 
-def test_copies_of_one_row_are_dealt_singly_and_by_several_tasks(spark):
-    equal_rows = numbered_rows(spark, 1, "alpha", copies=10_001)
-    with configured(spark, SMALL_LIMITS):
-        folded = exact_folds(equal_rows.union(equal_rows))
-        assert sizes_of_test_sets(folded) == {(1, "alpha"): kfold_sizes(20_002)}
-        assert to_pandas(folded.selectExpr("spark_partition_id() AS task")).task.value_counts().max() < 10_000
+@pytest.mark.parametrize("copies", [3, 10, 10**12 + 1])
+def test_sizes_are_exact_for_any_number_of_copies_without_spelling_them_out(spark, copies):
+    rows = numbered_rows(spark, 1, "alpha", copies=copies).union(numbered_rows(spark, 1, "beta", copies=copies))
+    folded, n = exact_folds(rows.union(rows)), 2 * copies
+    assert sizes_of_test_sets(folded) == {(1, "alpha"): kfold_sizes(n), (1, "beta"): [math.ceil(n / 5)] * 5}
+    assert folded.count() < 20
 
 
 def test_folds_depend_on_the_seed_but_not_on_order_partitioning_or_limits(spark):
