@@ -1,0 +1,71 @@
+"""Cut the inputs into bins, and apply trees that were grown on bin numbers."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridseer.schema import SEGMENT
+from gridseer.targets import INPUT_COLUMNS, TARGET_BY_NAME, Segment
+
+N_BINS = 32
+BIN_COLUMNS = tuple(f"{name}_bin" for name in INPUT_COLUMNS)
+CUT_COLUMNS = tuple(f"{name}_cuts" for name in INPUT_COLUMNS)
+
+# For each input, the ascending values at which a new bin begins.
+Cuts = list[list[float]]
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """An MLlib tree model, and the cuts that turn the inputs into the bin numbers it knows."""
+
+    cuts: Cuts
+    trees: Transformer
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, the vector of the inputs' bin numbers."""
+        arrays = [f"CAST(split('{' '.join(map(repr, edges))}', ' ') AS array<double>)" for edges in self.cuts]
+        listed = rows.selectExpr("*", *(f"{array} AS {name}" for array, name in zip(arrays, CUT_COLUMNS, strict=False)))
+        binned = with_bins(listed, INPUT_COLUMNS[: len(self.cuts)], 1 + max(map(len, self.cuts)))
+        return with_vectors(binned).selectExpr(*rows.columns, "features")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
+        return self.trees.transform(self.encode(rows))
+
+
+def find_cuts(rows: DataFrame, n_bins: int) -> dict[Segment, Cuts]:
+    """The cuts of each segment's model rows.
+
+    They are quantiles that lie closer together towards both ends. Bins of equal frequency would lump the
+    long tail of the counts, where most of their squared error is, into one.
+    """
+    levels = ", ".join(f"{(1 - math.cos(math.pi * cut / n_bins)) / 2}D" for cut in range(1, n_bins))
+    quantiles = [F.expr(f"percentile_approx({name}, array({levels}), 2000)") for name in INPUT_COLUMNS]
+    return {
+        Segment(region, TARGET_BY_NAME[name]): [sorted(set(values)) for values in inputs if values]
+        for region, name, *inputs in rows.groupBy(*SEGMENT).agg(*quantiles).collect()
+    }
+
+
+def with_bins(rows: DataFrame, inputs: Sequence[str], n_bins: int) -> DataFrame:
+    """Add each input's bin number, found bit by bit in a binary search of the row's array of cuts for it."""
+    carried, found = rows.columns, ["0"] * len(inputs)
+    for bit in (2**power for power in reversed(range((n_bins - 1).bit_length()))):
+        steps = [
+            f"{so_far} | IF({name} >= get({name}_cuts, {so_far} | {bit - 1}), {bit}, 0) AS {name}_bin"
+            for name, so_far in zip(inputs, found, strict=False)
+        ]
+        rows, found = rows.selectExpr(*carried, *steps), BIN_COLUMNS
+    return rows
+
+
+def with_vectors(binned: DataFrame) -> DataFrame:
+    """Add ``features``, the vector of the bin numbers."""
+    bins = ", ".join(f"double({name})" for name in binned.columns if name in BIN_COLUMNS)
+    return binned.withColumn("features", array_to_vector(F.expr(f"array({bins})")))

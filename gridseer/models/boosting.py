@@ -10,9 +10,10 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Observation
 
 from gridseer.functions.hashing import SEED
+from gridseer.models.bins import N_BINS, with_vectors
 from gridseer.models.families import MAX_DEPTH, N_TREES
 from gridseer.models.fits import Fold
-from gridseer.models.points import N_BINS, Points, error_terms, squared_errors, with_vectors
+from gridseer.models.points import Points, error_terms, squared_errors
 from gridseer.storage.scratch import stage
 
 

@@ -4,15 +4,16 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any, Protocol
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from gridseer.functions.hashing import SEED
+from gridseer.models.bins import N_BINS, TreeModel, with_vectors
 from gridseer.models.fits import Fit, Fold, FoldedRows
 from gridseer.models.linear import least_squares
-from gridseer.models.points import N_BINS, Points, error_terms, split_for_bootstrap, squared_errors, with_vectors
+from gridseer.models.points import Points, error_terms, split_for_bootstrap, squared_errors
 from gridseer.operators.copies import expand
 from gridseer.operators.folds import is_tested
 from gridseer.targets import TARGETS, features_of
@@ -77,7 +78,7 @@ class TreeFamily:
             train = split_for_bootstrap(train, fold.train.n)
         trees = estimator.fit(train)
         ((terms,),) = trees.transform(points).select(error_terms()).collect()
-        model = PipelineModel([*pooled.encoders[fold.segment], trees])
+        model = TreeModel(pooled.cuts[fold.segment], trees)
         return Fit(fold, self.name, model, *squared_errors(terms, fold.train, fold.test))
 
 

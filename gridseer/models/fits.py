@@ -7,6 +7,7 @@ from functools import cached_property, partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from gridseer.models.bins import TreeModel
 from gridseer.models.linear import LinearModel
 from gridseer.models.moments import Moments, collect_moments
 from gridseer.models.points import Points
@@ -16,8 +17,8 @@ from gridseer.session import side_by_side
 from gridseer.storage.scratch import stage
 from gridseer.targets import INPUT_COLUMNS, Segment
 
-# Either kind has ``transform``, which adds ``prediction`` to rows with the inputs ``f1``, ``f2``, and so on.
-Model = LinearModel | PipelineModel
+# Every kind has ``transform``, which adds ``prediction`` to rows with the inputs ``f1``, ``f2``, and so on.
+Model = LinearModel | TreeModel | PipelineModel
 
 
 @dataclass(frozen=True)

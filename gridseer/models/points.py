@@ -9,11 +9,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridseer.models.bins import BIN_COLUMNS, CUT_COLUMNS, N_BINS, Cuts, find_cuts, with_bins
 from gridseer.models.moments import Moments
 from gridseer.operators.folds import is_tested
 from gridseer.operators.joins import join_local
@@ -22,11 +21,11 @@ from gridseer.settings import BLOCK_ROWS
 from gridseer.storage.scratch import stage
 from gridseer.targets import INPUT_COLUMNS, TARGET_BY_NAME, Segment
 
-N_BINS = 32
-BIN_COLUMNS = tuple(f"{name}_bin" for name in INPUT_COLUMNS)
-
 _SIDES = ("train", "test")
 
+# For fewer points than this, starting a task costs more than it saves.
+_FEWEST_POINTS_PER_TASK = 5000
+
 # A bootstrap draws single rows between these sizes, and fractions or groups of rows outside them.
 _FEWEST_PIECES = 50
 _MOST_PIECES = 10_000
@@ -37,9 +36,8 @@ class Points:
     """For every occupied combination of bins, the weight and mean label on each side of each fold."""
 
     table: DataFrame
-    sizes: Mapping[Segment, int]
-    encoders: Mapping[Segment, tuple[Bucketizer, VectorAssembler]]
-    """The pipeline stages that turn a model row's inputs into the ``features`` of its point."""
+    cuts: Mapping[Segment, Cuts]
+    n_tasks: Mapping[Segment, int]
 
     @classmethod
     def pool(cls, rows: DataFrame, folds: Sequence[int], n_bins: int = N_BINS) -> "Points":
@@ -51,10 +49,12 @@ class Points:
                 weight = f"IF({belongs}, double(copies), NULL)"
                 aggregates.append(F.expr(f"sum({weight}) AS {side}_weight_{fold}"))
                 aggregates.append(F.expr(f"sum({weight} * label) AS {side}_sum_{fold}"))
-        table = stage(_with_bins(rows, cuts, n_bins).groupBy(*SEGMENT, *BIN_COLUMNS).agg(*aggregates), SEGMENT)
-        counts = table.groupBy(*SEGMENT).count().collect()
-        sizes = {Segment(region, TARGET_BY_NAME[name]): n for region, name, n in counts}
-        return cls(table, sizes, {segment: _encoders(edges) for segment, edges in cuts.items()})
+        listed = [(*segment.key, *own, *[None] * (len(CUT_COLUMNS) - len(own))) for segment, own in cuts.items()]
+        arrays = ", ".join(f"{name} array<double>" for name in CUT_COLUMNS)
+        with_cuts = join_local(rows, listed, f"{SEGMENT_DDL}, {arrays}", SEGMENT)
+        groups = with_bins(with_cuts, INPUT_COLUMNS, n_bins).groupBy(*SEGMENT, *BIN_COLUMNS)
+        table = stage(groups.agg(*aggregates), SEGMENT)
+        return cls(table, cuts, _share_out_cores(table, len(folds)))
 
     def of(self, segment: Segment, fold: int) -> DataFrame:
         """One fold's points: their bins, and each side's weight and label, which are null if it has no rows."""
@@ -63,14 +63,8 @@ class Points:
             weight = f"{side}_weight_{fold}"
             sides += [f"{weight} AS {side}_weight", f"{side}_sum_{fold} / {weight} AS {side}_label"]
         bins = BIN_COLUMNS[: len(segment.target.inputs)]
-        n_tasks = math.ceil(self.sizes[segment] / BLOCK_ROWS.get(self.table.sparkSession))
-        return self.table.where(segment.condition).selectExpr(*bins, *sides).coalesce(n_tasks)
-
-
-def with_vectors(points: DataFrame) -> DataFrame:
-    """Add ``features``: the vector that the segment's ``encoders`` make of any row of the point."""
-    bins = ", ".join(f"double({name})" for name in points.columns if name in BIN_COLUMNS)
-    return points.withColumn("features", array_to_vector(F.expr(f"array({bins})")))
+        points, n_tasks = self.table.where(segment.condition).selectExpr(*bins, *sides), self.n_tasks[segment]
+        return points.repartition(n_tasks, *bins) if n_tasks > 1 else points.coalesce(1)
 
 
 def split_for_bootstrap(train: DataFrame, n_rows: int) -> DataFrame:
@@ -113,40 +107,9 @@ def squared_errors(terms: Sequence[float | None], train: Moments, test: Moments)
     return of_side(train, *terms[:2]), of_side(test, *terms[2:])
 
 
-def find_cuts(rows: DataFrame, n_bins: int) -> dict[Segment, list[list[float]]]:
-    """For each segment and input, the values at which a new bin begins.
-
-    The cuts are quantiles that lie closer together towards both ends. Bins of equal frequency would lump
-    the long tail of the counts, where most of their squared error is, into one.
-    """
-    levels = ", ".join(f"{(1 - math.cos(math.pi * cut / n_bins)) / 2}D" for cut in range(1, n_bins))
-    quantiles = [F.expr(f"percentile_approx({name}, array({levels}), 2000)") for name in INPUT_COLUMNS]
-    return {
-        Segment(region, TARGET_BY_NAME[name]): [sorted(set(values)) for values in inputs if values]
-        for region, name, *inputs in rows.groupBy(*SEGMENT).agg(*quantiles).collect()
-    }
-
-
-def _with_bins(rows: DataFrame, cuts: Mapping[Segment, list[list[float]]], n_bins: int) -> DataFrame:
-    """Bin all segments in one pass, each by its own cuts, with a binary search that halves its step."""
-    listed = [(*segment.key, edges) for segment, edges in cuts.items()]
-    binned = join_local(rows, listed, f"{SEGMENT_DDL}, cuts array<array<double>>", SEGMENT)
-    binned = binned.withColumns(dict.fromkeys(BIN_COLUMNS, F.lit(0)))
-    for power in reversed(range((n_bins - 1).bit_length())):
-        step = 2**power
-        binned = binned.withColumns(
-            {
-                found: F.expr(f"{found} + IF({name} >= get(get(cuts, {place}), {found} + {step - 1}), {step}, 0)")
-                for place, (name, found) in enumerate(zip(INPUT_COLUMNS, BIN_COLUMNS, strict=True))
-            }
-        )
-    return binned
-
-
-def _encoders(cuts: Sequence[Sequence[float]]) -> tuple[Bucketizer, VectorAssembler]:
-    inputs, bins = list(INPUT_COLUMNS[: len(cuts)]), list(BIN_COLUMNS[: len(cuts)])
-    splits = [[-math.inf, *edges, math.inf] for edges in cuts]
-    return (
-        Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=bins),
-        VectorAssembler(inputCols=bins, outputCol="features"),
-    )
+def _share_out_cores(table: DataFrame, n_folds: int) -> dict[Segment, int]:
+    """How many tasks a fit gets: its share of the cores by size, or more if its points need more blocks."""
+    spark, sizes = table.sparkSession, table.groupBy(*SEGMENT).count().collect()
+    per_core = n_folds * sum(n for _, _, n in sizes) / spark.sparkContext.defaultParallelism
+    per_task = max(min(per_core, BLOCK_ROWS.get(spark)), _FEWEST_POINTS_PER_TASK)
+    return {Segment(region, TARGET_BY_NAME[name]): math.ceil(n / per_task) for region, name, n in sizes}

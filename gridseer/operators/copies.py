@@ -14,11 +14,10 @@ def expand(weighted: DataFrame) -> DataFrame:
     It goes block by block, so that no array ever holds all the copies of a row.
     """
     size = BLOCK_ROWS.get(weighted.sparkSession)
-    return (
-        weighted.selectExpr("*", f"explode(sequence(0L, copies - 1, {size}L)) AS first_copy")
-        .selectExpr("*", f"explode(sequence(first_copy, least(first_copy + {size}, copies) - 1)) AS copy_no")
-        .drop("first_copy", "copies")
-    )
+    blocks = _explode(f"sequence(0L, copies - 1, {size}L)")
+    numbers = _explode(f"sequence(first_copy, least(first_copy + {size}, copies) - 1)")
+    repeated = weighted.selectExpr("*", f"{blocks} AS first_copy").selectExpr("*", f"{numbers} AS copy_no")
+    return repeated.drop("first_copy", "copies")
 
 
 def split_into_powers(weighted: DataFrame) -> DataFrame:
@@ -29,7 +28,12 @@ def split_into_powers(weighted: DataFrame) -> DataFrame:
     """
     others = [name for name in weighted.columns if name != "copies"]
     return (
-        weighted.selectExpr("*", "explode(sequence(0, length(bin(copies)) - 1)) AS power")
+        weighted.selectExpr("*", f"{_explode('sequence(0, length(bin(copies)) - 1)')} AS power")
         .where("bit_get(copies, power) = 1")
         .selectExpr(*others, "shiftleft(1L, power) AS copies")
     )
+
+
+def _explode(numbers: str) -> str:
+    """SQL to explode an array that is just 0 for a single copy. Nearly all rows are, and need not build it."""
+    return f"explode(IF(copies = 1, array(0), {numbers}))"

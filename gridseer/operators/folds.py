@@ -38,7 +38,7 @@ def keyed_folds(rows: DataFrame, seed: int = SEED, folds: Sequence[int] = FOLDS)
     """
     key = f"concat_ws('|', {seed}, {', '.join(OBSERVATION_KEY)})"
     draws = {fold: md5_is_below(f"concat(fold_key, '|{fold}')", 1 / N_FOLDS) for fold in folds}
-    shuffled = " + ".join(f"IF({draw}, {1 << fold}, 0)" for fold, draw in draws.items())
+    shuffled = " | ".join(f"IF({draw}, {1 << fold}, 0)" for fold, draw in draws.items())
     dealt = f"shiftleft(1, int({md5_number('fold_key')} % {N_FOLDS}))"
     return rows.selectExpr("*", f"{key} AS fold_key").selectExpr(
         *rows.columns, f"IF({_IS_SHUFFLED}, {shuffled}, {dealt}) AS test_folds"
@@ -84,7 +84,7 @@ def _deal(singles: DataFrame, seed: int) -> DataFrame:
     cutoffs = _find_cutoffs(drawn.selectExpr(*SEGMENT, "posexplode(draws) AS (fold_number, draw)"))
 
     is_within = [f"draws[{fold}] <= cutoffs[{fold}]" for fold in FOLDS]
-    shuffled = " + ".join(f"IF({is_within[fold]}, {1 << fold}, 0)" for fold in FOLDS)
+    shuffled = " | ".join(f"IF({is_within[fold]}, {1 << fold}, 0)" for fold in FOLDS)
     dealt = " ".join(f"WHEN {is_within[fold]} THEN {1 << fold}" for fold in FOLDS)
     compared = join_local(drawn, cutoffs, f"{SEGMENT_DDL}, cutoffs array<bigint>", SEGMENT)
     return compared.selectExpr("*", f"CASE WHEN {_IS_SHUFFLED} THEN {shuffled} {dealt} END AS test_folds")

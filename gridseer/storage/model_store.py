@@ -9,15 +9,21 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from gridseer.functions.dates import parse_date
+from gridseer.models.bins import TreeModel
 from gridseer.models.fits import Model
 from gridseer.models.linear import LinearModel
 from gridseer.session import concurrently
 from gridseer.storage import files
 from gridseer.targets import TARGETS, Segment
 
+_TREE_FORMATS = {
+    kind.__name__: kind for kind in (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel)
+}
+
 
 class FitRecord(NamedTuple):
     """What is remembered of one fit. Only those of the kept family have a ``model_path``."""
@@ -52,13 +58,17 @@ class ModelStore:
         parse_date(self.run_date)
 
     def save(self, path: str, model: Model) -> None:
-        """Save a linear model as JSON, and a pipeline in MLlib's own format, at a path relative to the root."""
+        """Save a model at a path relative to the root: MLlib's part in its own format, the rest as JSON."""
         folder = files.inside(self.root, path)
         if isinstance(model, LinearModel):
-            files.write_json(self.spark, f"{folder}/model.json", {"format": "linear", **asdict(model)})
+            described = {"format": "linear", **asdict(model)}
+        elif isinstance(model, TreeModel):
+            model.trees.write().overwrite().save(folder)
+            described = {"format": type(model.trees).__name__, "cuts": model.cuts}
         else:
             model.write().overwrite().save(folder)
-            files.write_json(self.spark, f"{folder}/model.json", {"format": "pipeline"})
+            described = {"format": "pipeline"}
+        files.write_json(self.spark, f"{folder}/model.json", described)
 
     def load(self, path: str) -> Model:
         folder = files.inside(self.root, path)
@@ -67,7 +77,9 @@ class ModelStore:
             raise FileNotFoundError(f"no complete model at {folder}")
         if saved["format"] == "linear":
             return LinearModel(saved["intercept"], tuple(saved["weights"]))
-        return PipelineModel.load(files.escape_glob(folder))
+        if saved["format"] == "pipeline":
+            return PipelineModel.load(files.escape_glob(folder))
+        return TreeModel(saved["cuts"], _TREE_FORMATS[saved["format"]].load(files.escape_glob(folder)))
 
     def read_record(self, segment: Segment) -> SegmentRecord | None:
         saved = files.read_json(self.spark, self._record_path(segment))

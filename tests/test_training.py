@@ -7,7 +7,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import IsotonicRegression
 
 from gridseer.models.contest import Contest, cross_validate, for_both_targets
@@ -167,7 +166,7 @@ def test_saved_models_of_any_family_predict_the_same(spark, awkward_folder, outp
         store.save(path, fit.model)
         both = (model.transform(data.rows).select("key_hash", "prediction") for model in (store.load(path), fit.model))
         assert_same_rows(*both)
-        assert isinstance(store.load(path), LinearModel if fit.family == "linear" else PipelineModel)
+        assert isinstance(store.load(path), type(fit.model))
 
 
 def test_the_whole_run(spark, folder):

@@ -2,9 +2,9 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 
+from gridseer.models.bins import N_BINS
 from gridseer.models.boosting import Boosting
 from gridseer.models.contest import Contest, cross_validate, winners
 from gridseer.models.families import (
@@ -15,7 +15,6 @@ from gridseer.models.families import (
     standard_families,
 )
 from gridseer.models.fits import FoldedRows
-from gridseer.models.points import N_BINS
 from gridseer.operators.copies import expand
 from gridseer.queries import trees
 from gridseer.targets import ALPHA, TARGET_BY_NAME, Segment
@@ -75,10 +74,7 @@ def test_least_squares_agrees_with_mllib(spark):
 def test_boosting_on_points_grows_the_trees_that_the_binned_rows_give(spark):
     data = signal(spark, NOISY, n=20_000)
     (pooled,) = fit_all(data, depth_limited_boosting(3))
-    *encoders, from_points = pooled.model.stages
-    train = PipelineModel(encoders).transform(expand(data.rows.where("test_folds = 0")))
-    # Without its metadata MLlib takes the bins for ordered numbers, as it does in the points, not for categories.
-    train = train.withMetadata("features", {})
+    from_points, train = pooled.model.trees, pooled.model.encode(expand(data.rows.where("test_folds = 0")))
     from_rows = GBTRegressor(maxIter=3, maxDepth=6, stepSize=0.15, maxBins=1000).fit(train)
     assert data.points(N_BINS).table.count() <= 11 * 91
     assert_same_rows(*(model.transform(train).select("id", "prediction") for model in (from_points, from_rows)))
@@ -87,7 +83,7 @@ def test_boosting_on_points_grows_the_trees_that_the_binned_rows_give(spark):
 def test_leaves_are_few_and_hold_enough_rows(spark):
     data = signal(spark, NOISY)
     (fit,) = fit_all(data, leaf_limited_boosting(2, min_leaf_rows=50))
-    fit.model.stages[-1].setLeafCol("leaves")
+    fit.model.trees.setLeafCol("leaves")
     rows = fit.model.transform(expand(data.rows.where("test_folds = 0"))).select("leaves").collect()
     for leaves in np.array([row.leaves.toArray() for row in rows]).T:
         _, sizes = np.unique(leaves, return_counts=True)
