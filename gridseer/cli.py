@@ -2,12 +2,12 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseer import schema
-from gridseer.functions.dates import LOOKBACK_MONTHS, format_date, parse_date
+from gridseer.functions.dates import LOOKBACK_MONTHS, Period, format_date, parse_date
 from gridseer.models.contest import for_both_targets
 from gridseer.models.families import N_TREES, standard_families
 from gridseer.models.prediction import FoldModels
@@ -15,13 +15,20 @@ from gridseer.operators.tiers import Rules
 from gridseer.plans import forecasting
 from gridseer.plans.backfill import TrainingTables
 from gridseer.plans.exports import check_source
+from gridseer.plans.sliding import SlidingStatistics
 from gridseer.plans.training import TrainingJob, TrainingSettings, standard_contests
 from gridseer.plans.upserts import ObservationStore
 from gridseer.settings import RECOMMENDED
-from gridseer.sources.panel import load_panel
-from gridseer.sources.tables import read_regions, read_table
+from gridseer.sources.panel import load_panel, select_panel
+from gridseer.sources.tables import read_regions, read_stream, read_table
 from gridseer.storage import files
 from gridseer.storage.model_store import ModelStore
+from gridseer.streaming import aggregates
+from gridseer.streaming.alpha_rate import AlphaRating
+from gridseer.streaming.ingest import PanelIngest
+from gridseer.streaming.requests import RequestScoring
+from gridseer.streaming.runner import wait_for
+from gridseer.streaming.upserts import UpsertStream
 
 _SHOWN_ROWS = 200
 
@@ -44,6 +51,12 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return tables.summary(options.run_dates)
 
 
+def slide(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Advance the stored cell statistics to a run date, reading only the days that enter or leave."""
+    statistics = SlidingStatistics(spark, options.output, read_regions(spark, options.regions), options.lookback_months)
+    statistics.advance(options.source, options.run_date)
+
+
 def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Cross-validate the families in every unfinished region, save the kept models and write the logs."""
     families = {family.name: family for family in standard_families(options.forest_trees, options.boosted_trees)}
@@ -72,6 +85,38 @@ def score(spark: SparkSession, options: argparse.Namespace) -> None:
     files.write_parquet(answers, files.inside(options.output, f"Scores/name={options.name}"))
 
 
+def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stream arriving observations into the stored panel, the running cell statistics and the alpha rates."""
+    regions, period = read_regions(spark, options.regions), Period.before(options.run_date, options.lookback_months)
+    observations = read_stream(spark, options.source, schema.DELIVERIES)
+    panel = select_panel(observations, period, regions)
+    wait_for(
+        *PanelIngest(spark, options.output).start(observations, period, regions, options.every),
+        aggregates.cell_statistics(panel, options.output).start(options.every),
+        AlphaRating(spark, options.output).start(panel, options.every),
+    )
+
+
+def correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stream arriving new rows and corrections into the stored observations."""
+    updates = read_stream(spark, options.source, schema.DELIVERIES)
+    wait_for(UpsertStream(ObservationStore(spark, options.output)).start(updates, options.every))
+
+
+def serve(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer arriving forecast requests from a run's saved models. The first start stores its lookups."""
+    _, panel, models = _load_run(spark, options)
+    lookups = forecasting.stored_lookups(panel, options.output, options.run_date)
+    requests = read_stream(spark, options.requests, schema.REQUESTS)
+    wait_for(RequestScoring(spark, options.output).start(requests, lookups, models, options.every))
+
+
+def watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stream arriving fold predictions into a running held-out score for every family."""
+    predictions = read_stream(spark, options.source, schema.PREDICTIONS)
+    wait_for(aggregates.family_accuracy(predictions, options.output).start(options.every))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -97,44 +142,52 @@ def _date(text: str) -> str:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
+_ARGUMENTS = {
+    "--source": dict(required=True, help="the table to read, or for a stream the folder in which files arrive"),
+    "--output": dict(required=True, help="the folder for everything that the jobs write"),
+    "run_date": dict(type=_date, help="the day after the look-back, as yyyyMMdd"),
+    "run_dates": dict(type=_date, nargs="+"),
+    "--regions": dict(required=True, help="the table that lists the regions to run for"),
+    "--lookback-months": dict(type=int, default=LOOKBACK_MONTHS),
+    "--cells": dict(required=True, help="the cell register"),
+    "--requests": dict(required=True, help="the table of requests, or the folder in which they arrive"),
+    "--name": dict(required=True, help="a name for this input, under which its results are stored"),
+    "--day": dict(type=_date, help="the day to forecast, if not the run date"),
+    "--every": dict(help="keep running with this interval, such as '5 minutes'; without it, catch up and end"),
+    "--best-of": dict(
+        nargs="+", choices=[family.name for family in standard_families()], help="fit only these and keep the best"
+    ),
+    "--forest-trees": dict(type=int, default=N_TREES),
+    "--boosted-trees": dict(type=int, default=N_TREES),
+    "--folds": dict(choices=["exact", "keyed"], default="exact", help="exact in size, or stable under new data"),
+    "--stats-scope": dict(choices=["all", "history"], default="all", help="history avoids leakage"),
+    "--refit": dict(action="store_true", help="fit finished regions again"),
+}
+
+_RUN = ("run_date", "--regions", "--lookback-months")
+
+# What each job takes besides its source and output.
+_ARGUMENTS_OF_JOB = {
+    check: ("--regions", "--cells"),
+    merge: ("--name",),
+    backfill: ("run_dates", "--regions", "--lookback-months"),
+    slide: _RUN,
+    train: (*_RUN, "--best-of", "--forest-trees", "--boosted-trees", "--folds", "--stats-scope", "--refit"),
+    forecast: (*_RUN, "--cells", "--day"),
+    score: (*_RUN, "--requests", "--name"),
+    ingest: (*_RUN, "--every"),
+    correct: ("--every",),
+    serve: (*_RUN, "--requests", "--every"),
+    watch: ("--every",),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gridseer", description="Tables are catalog names or Parquet paths.")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(job: Callable, by_region: bool = True, looks_back: bool = True) -> argparse.ArgumentParser:
+    for job, names in _ARGUMENTS_OF_JOB.items():
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("--source", required=True, help="the table of observations")
-        command.add_argument("--output", required=True, help="the folder for everything that the jobs write")
-        if by_region:
-            command.add_argument("--regions", required=True, help="the table that lists the regions to run for")
-        if looks_back:
-            command.add_argument("--lookback-months", type=int, default=LOOKBACK_MONTHS)
-        return command
-
-    add(check, looks_back=False).add_argument("--cells", required=True, help="the cell register")
-
-    add(merge, by_region=False, looks_back=False).add_argument("--name", required=True, help="the delivery's name")
-
-    add(backfill).add_argument("run_dates", nargs="+", type=_date)
-
-    command = add(train)
-    command.add_argument("run_date", type=_date)
-    names = [family.name for family in standard_families()]
-    command.add_argument("--best-of", nargs="+", choices=names, help="fit only these families and keep the best")
-    command.add_argument("--forest-trees", type=int, default=N_TREES)
-    command.add_argument("--boosted-trees", type=int, default=N_TREES)
-    command.add_argument("--folds", choices=["exact", "keyed"], default="exact")
-    command.add_argument("--stats-scope", choices=["all", "history"], default="all", help="history avoids leakage")
-    command.add_argument("--refit", action="store_true", help="fit finished regions again")
-
-    command = add(forecast)
-    command.add_argument("run_date", type=_date)
-    command.add_argument("--cells", required=True, help="the cell register")
-    command.add_argument("--day", type=_date, help="the day to forecast, if not the run date")
-
-    command = add(score)
-    command.add_argument("run_date", type=_date)
-    command.add_argument("--requests", required=True, help="the table of requests")
-    command.add_argument("--name", required=True, help="the name under which the answers are stored")
+        for name in ("--source", "--output", *names):
+            command.add_argument(name, **_ARGUMENTS[name])
     return parser

@@ -29,7 +29,7 @@ _CELL = "xxhash64(thing_cd, coalesce(mtr_no, xxhash64(stdr_de, stdr_tm, admd_cd)
 
 # Crowded cells are remembered by hash bucket, which bounds the list. An ordinary cell that shares a
 # bucket with one merely takes the slower route.
-_BUCKETS = 4096
+_BUCKETS = 65_536
 
 # Cell sizes are estimated from a draw that sees a cell at the limit this many times. Counting every row
 # would shuffle a record per cell and input file. A misjudged cell gets the same results by the other route.
@@ -47,12 +47,12 @@ class Census:
     """Whether some key is -1 already in the source, and so may come to equal a null key that is filled."""
 
     def is_crowded(self) -> Column:
-        """True for the rows of crowded cells."""
-        return F.expr(f"pmod({_CELL}, {_BUCKETS})").isin(sorted(self.crowded_buckets))
+        """True for the rows of crowded cells, of which there must be some."""
+        return F.expr(f"pmod({_CELL}, {_BUCKETS}) IN ({', '.join(map(str, sorted(self.crowded_buckets)))})")
 
 
 def take_census(rows: DataFrame, find_splits: bool = True) -> Census:
-    """Find each region's split date, count the districts, and spot the crowded cells."""
+    """Count the districts and spot the crowded cells. If the rows are a panel, also find its split dates."""
     limit = CROWDED_CELL_ROWS.get(rows.sparkSession)
     share = _SIGHTINGS_AT_LIMIT / max(limit, _SIGHTINGS_AT_LIMIT)
     sighted = rows.selectExpr(
@@ -70,7 +70,7 @@ def take_census(rows: DataFrame, find_splits: bool = True) -> Census:
         F.expr("bool_or(placeholder) AS placeholder"),
     )
     regions = (
-        groups.groupBy("thing_cd")
+        groups.groupBy(["thing_cd"] if find_splits else [])
         .agg(
             F.expr(f"{split_date('min(first_day)', 'max(last_day)')} AS split_date"),
             F.expr("count_if(is_district) AS n_districts"),
@@ -80,7 +80,7 @@ def take_census(rows: DataFrame, find_splits: bool = True) -> Census:
         .collect()
     )
     return Census(
-        split_dates={region.thing_cd: region.split_date for region in regions},
+        split_dates={region.thing_cd: region.split_date for region in regions if find_splits},
         n_districts=sum(region.n_districts for region in regions),
         crowded_buckets=frozenset(bucket for region in regions for bucket in region.buckets),
         has_placeholder_keys=any(region.placeholder for region in regions),

@@ -16,7 +16,7 @@ from gridseer.operators.joins import join_local
 from gridseer.schema import OBSERVATION_KEY, SEGMENT, SEGMENT_DDL, TEST_SET, TRAIN_SET
 from gridseer.settings import BLOCK_ROWS
 from gridseer.storage.scratch import stage
-from gridseer.targets import TARGETS
+from gridseer.targets import INPUT_COLUMNS, TARGETS
 
 N_FOLDS = 5
 FOLDS = tuple(range(N_FOLDS))
@@ -54,7 +54,10 @@ def exact_folds(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """
     rows = stage(rows)
     columns = [name for name in rows.columns if name not in ("copies", "is_repeated")]
-    pooled = stage(rows.where("is_repeated").groupBy(*columns).agg(F.sum("copies").alias("copies")))
+    # The inputs follow from the keys. They stay out of the grouping because a retried sum may round otherwise.
+    inputs = [F.min(name).alias(name) for name in columns if name in INPUT_COLUMNS]
+    equal_rows = rows.where("is_repeated").groupBy(*(name for name in columns if name not in INPUT_COLUMNS))
+    pooled = stage(equal_rows.agg(F.sum("copies").alias("copies"), *inputs))
     pooled = pooled.selectExpr("*", f"IF(copies < {_MANY_COPIES}, 0, copies DIV {N_FOLDS}) AS per_fold")
     shared_out = pooled.where("per_fold > 0").selectExpr(
         *columns, "per_fold AS copies", f"explode(array({', '.join(str(1 << fold) for fold in FOLDS)})) AS test_folds"
@@ -102,12 +105,12 @@ def _find_cutoffs(draws: DataFrame) -> list[tuple[int, str, list[int]]]:
     dealt_rank = f"(fold_number + 1) * ({n} DIV {N_FOLDS}) + least(fold_number + 1, {n} % {N_FOLDS})"
     found_schema = f"{SEGMENT_DDL}, fold_number int, known bigint, rank bigint, size bigint"
 
-    def count_ranges(candidates: DataFrame, *keys: str) -> DataFrame:
+    def count_ranges(candidates: DataFrame, shift: int, *keys: str) -> DataFrame:
         prefix = F.shiftright("draw", shift).alias("prefix")
         return candidates.groupBy(*search, *keys, prefix).agg(F.count("*").alias("size"))
 
     shift = 64 - _BITS_PER_PASS
-    ranges = count_ranges(draws).selectExpr("*", f"IF({_IS_SHUFFLED}, {shuffled_rank}, {dealt_rank}) AS rank")
+    ranges = count_ranges(draws, shift).selectExpr("*", f"IF({_IS_SHUFFLED}, {shuffled_rank}, {dealt_rank}) AS rank")
     while True:
         before = F.sum("size").over(Window.partitionBy(*search).orderBy("prefix")) - F.col("size")
         ranked = ranges.select(*search, "prefix", (F.col("rank") - before).alias("rank"), "size")
@@ -117,7 +120,7 @@ def _find_cutoffs(draws: DataFrame) -> list[tuple[int, str, list[int]]]:
         known = draws.withColumn("known", F.shiftright("draw", shift))
         are_small = max(row.size for row in found) <= BLOCK_ROWS.get(draws.sparkSession)
         shift = 0 if are_small else max(shift - _BITS_PER_PASS, 0)
-        ranges = count_ranges(join_local(known, found, found_schema, [*search, "known"]), "rank")
+        ranges = count_ranges(join_local(known, found, found_schema, [*search, "known"]), shift, "rank")
 
     cutoffs: dict[tuple[int, str], list[int]] = {}
     for row in sorted(found):

@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseer.session import local_frame
 from gridseer.settings import BROADCAST_ROWS
 
 
+def fits_broadcast(spark: SparkSession, n_rows: int | None) -> bool:
+    """Whether a table that is known to have at most so many rows may be broadcast."""
+    return n_rows is not None and n_rows <= BROADCAST_ROWS.get(spark)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", at_most: int | None = None
 ) -> DataFrame:
@@ -18,7 +23,7 @@ def join_lookup(
     It can only do so when both sides come straight from a shuffle, which an aggregate on the join keys
     does not; rebalancing the lookup, the smaller side, gives it that shuffle.
     """
-    is_small = at_most is not None and at_most <= BROADCAST_ROWS.get(rows.sparkSession)
+    is_small = fits_broadcast(rows.sparkSession, at_most)
     return rows.join(F.broadcast(lookup) if is_small else lookup.hint("rebalance"), list(keys), how)
 
 

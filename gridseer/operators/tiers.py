@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseer.functions.conditions import all_present
-from gridseer.operators.joins import join_lookup
+from gridseer.operators.joins import fits_broadcast
 from gridseer.schema import LOOKUP_KEYS, PLACEHOLDER
 from gridseer.targets import TARGETS, Target, features_of
 
@@ -105,18 +105,17 @@ def take_first_offer(rows: DataFrame, carried: Sequence[str], offers: Mapping[Ta
     return rows.selectExpr(*carried, *chosen).selectExpr(*carried, *(f"{target.name}.*" for target in offers))
 
 
-def match_lookups(
-    rows: DataFrame,
-    lookups: DataFrame,
-    tiers: Sequence[Tier] = TIERS,
-    targets: Sequence[Target] = TARGETS,
-    rules: Rules = STANDARD,
-    at_most: int | None = None,
-) -> DataFrame:
-    """Add tiers and features from ready-made ``tier_means``, of at most ``at_most`` rows per tier if known."""
+def match_lookups(rows: DataFrame, lookups: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Add tiers and features from stored ``tier_means``. The rows are read several times, so should be stored too.
+
+    A few rows pick their entries out of the lookups as those are scanned, so nothing is shuffled for them.
+    """
+    are_few = fits_broadcast(rows.sparkSession, rows.count())
     offered = rows
-    for tier in tiers:
-        offers = offers_table(lookups, tier, targets, rules)
-        offered = join_lookup(offered, offers, ["thing_cd", *tier.keys], at_most=at_most)
-    columns = {target: [tier.column(target.name) for tier in tiers] for target in targets}
+    for tier in TIERS:
+        keys, offers = ["thing_cd", *tier.keys], offers_table(lookups, tier, TARGETS, rules)
+        if are_few:
+            offers = F.broadcast(offers.join(F.broadcast(rows.select(*keys)), keys, "left_semi"))
+        offered = offered.join(offers, keys, "left")
+    columns = {target: [tier.column(target.name) for tier in TIERS] for target in TARGETS}
     return take_first_offer(offered, rows.columns, columns)

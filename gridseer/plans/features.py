@@ -10,9 +10,20 @@ from gridseer.functions.dates import LOOKBACK_MONTHS
 from gridseer.operators import fallback, pairing
 from gridseer.operators.cells import CellRows, Census, take_census
 from gridseer.operators.copies import expand
+from gridseer.operators.joins import join_lookup
 from gridseer.operators.positions import number_rows
 from gridseer.operators.split import is_history
-from gridseer.operators.tiers import DISTRICT_TIER, LEAK_FREE, STANDARD, TIERS, Rules, Tier, match_lookups
+from gridseer.operators.tiers import (
+    DISTRICT_TIER,
+    LEAK_FREE,
+    STANDARD,
+    TIERS,
+    Rules,
+    Tier,
+    match_lookups,
+    offers_table,
+    take_first_offer,
+)
 from gridseer.schema import OBSERVATION_KEY, OBSERVATIONS, ROW_KEYS
 from gridseer.sources.panel import load_panel
 from gridseer.sources.tables import Source
@@ -58,8 +69,10 @@ class FeaturePlan:
     def look_up(self, tier: Tier, target: Target) -> DataFrame:
         """Every later row with what a single tier offers one target; nulls where that is nothing usable."""
         later = self.panel.where(~is_history(self.census.split_dates)).select(*ROW_KEYS, target.label)
+        offers = offers_table(self.lookups([tier], [target]), tier, [target], self.rules)
         n_keys = self.census.n_districts if tier == DISTRICT_TIER else None
-        return match_lookups(later, self.lookups([tier], [target]), [tier], [target], self.rules, n_keys)
+        offered = join_lookup(later, offers, ["thing_cd", *tier.keys], at_most=n_keys)
+        return take_first_offer(offered, later.columns, {target: [tier.column(target.name)]})
 
     def matches(self, targets: Sequence[Target] = TARGETS) -> DataFrame:
         """Every later row with the targets' labels, tiers and features. Nothing is filled or dropped yet."""
@@ -112,7 +125,6 @@ def serving_features(panel: DataFrame, cell_hours: DataFrame) -> DataFrame:
     """
     history = panel.selectExpr(*OBSERVATIONS.names, "true AS is_history")
     rows = history.unionByName(cell_hours.withColumn("is_history", F.lit(False)), allowMissingColumns=True)
-    # No split is needed, and the dates that are asked about need not be real.
     census = take_census(rows, find_splits=False)
     enriched = fallback.with_statistics(rows, F.col("is_history"), census, rules=Rules(stats_scope="history"))
     matched = fallback.match_history(enriched, cell_hours.columns, census)

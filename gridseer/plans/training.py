@@ -1,7 +1,7 @@
 """The training job: features, cross-validation, saved models and score logs for every listed region."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -92,19 +92,19 @@ class TrainingJob:
         self.store = ModelStore(spark, output, run_date)
         self.panel = load_panel(spark, source, run_date, regions, self.settings.lookback_months)
 
-    def run(self, refit: bool = False) -> DataFrame:
-        """Finish all regions, write the logs, and return one row per fit. ``refit`` starts from scratch."""
-        for segment in self._segments(self.regions) if refit else ():
-            self.store.write_record(segment, None)
-        for region in self.finish_regions():
-            logger.info("region %s (%s) is finished", region, self.regions[region])
-        return self._write_logs()
-
-    def finish_regions(self) -> Iterator[int]:
-        """Fit and save the unfinished regions, yielding each one that gets models as soon as it is recorded.
+    def run(self, refit: bool = False, on_finished: Callable[[int], None] = lambda region: None) -> DataFrame:
+        """Finish all regions, write the logs, and return one row per fit. ``refit`` starts from scratch.
 
-        Their features are built together, in one pass over the source.
+        ``on_finished`` is called with the code of each region that gets models, as soon as they are safe.
         """
+        if refit:
+            for segment in self._segments(self.regions):
+                self.store.write_record(segment, None)
+        self._finish_regions(on_finished)
+        return self._write_logs()
+
+    def _finish_regions(self, on_finished: Callable[[int], None]) -> None:
+        """The features of all unfinished regions are built together, and their fits overlap."""
         records = self._records()
         pending = [region for region in self.regions if not set(self._segments([region])) <= records.keys()]
         if not pending:
@@ -114,12 +114,13 @@ class TrainingJob:
             for region, own in groupby(fits, lambda fit: fit.fold.segment.region):
                 self._finish(region, list(own), attempt)
                 pending.remove(region)
-                yield region
+                logger.info("region %s (%s) is finished", region, self.regions[region])
+                on_finished(region)
         for region in pending:
-            logger.warning("region %s (%s) has too few rows and is passed over", region, self.regions[region])
+            logger.info("region %s (%s) has too few rows and is passed over", region, self.regions[region])
             self._finish(region, [], attempt)
 
-    def _segments(self, regions: Sequence[int] | Mapping[int, str]) -> list[Segment]:
+    def _segments(self, regions: Iterable[int]) -> list[Segment]:
         return [Segment(region, contest.target) for region in regions for contest in self.settings.contests]
 
     def _signature(self, segment: Segment) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseer.functions.dates import Period
-from gridseer.plans.forecasting import load_lookups, save_lookups
+from gridseer.plans.forecasting import stored_lookups
 from gridseer.plans.upserts import ObservationStore
 from gridseer.queries.dataset import RUN_DATE, Dataset
 from gridseer.queries.serving import LINEAR_RUN
@@ -54,11 +54,11 @@ def stream_request_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Store lookups and least-squares models, then answer requests from them as they arrive, once each."""
     data = Dataset(spark, folder)
     panel, output = data.panel(), data.output
-    models, _ = side_by_side(
-        spark, lambda: data.saved_models(LINEAR_RUN), lambda: save_lookups(panel, output, RUN_DATE)
+    models, lookups = side_by_side(
+        spark, lambda: data.saved_models(LINEAR_RUN), lambda: stored_lookups(panel, output, RUN_DATE)
     )
     scoring = RequestScoring(spark, output)
-    wait_for(scoring.start(data.stream("scoring_requests"), load_lookups(spark, output, RUN_DATE), models))
+    wait_for(scoring.start(data.stream("scoring_requests"), lookups, models))
     return scoring.read()
 
 

@@ -37,8 +37,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan whose rows are costly to process, but only if it has too few files to occupy the cores."""
-    return spread(scan) if len(scan.inputFiles()) < scan.sparkSession.sparkContext.defaultParallelism else scan
+    """Spread a scan whose rows are costly to process, but only if it has too few splits to occupy the cores."""
+    return spread(scan) if scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism else scan
 
 
 def concurrently(

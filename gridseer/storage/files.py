@@ -24,7 +24,8 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def inside(root: str, relative: str) -> str:
     """A path below ``root``. Names come from data, so one that would lead elsewhere is refused."""
-    if {"", ".", ".."} & set(relative.split("/")):
+    steps = relative.split("/")
+    if ".." in steps or steps[-1] in ("", "."):
         raise ValueError(f"{relative!r} does not name a place of its own inside {root!r}")
     return f"{root.rstrip('/')}/{relative}"
 

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridseer.operators.joins import join_lookup
+from gridseer.operators.joins import fits_broadcast, join_lookup
 from gridseer.session import local_frame
-from gridseer.settings import BROADCAST_ROWS
 from gridseer.storage import files, scratch
 
 
@@ -75,7 +74,7 @@ class KeyedTable:
 
     def _combine(self, stored: DataFrame, incoming: DataFrame, n_incoming: int) -> DataFrame:
         """With few enough incoming keys to broadcast, the stored rows of all other keys are not shuffled."""
-        if n_incoming > BROADCAST_ROWS.get(self.spark):
+        if not fits_broadcast(self.spark, n_incoming):
             return self._greatest(stored.unionByName(incoming))
         keys = F.broadcast(incoming.select(*self.key))
         contested = stored.join(keys, list(self.key), "left_semi").unionByName(incoming)

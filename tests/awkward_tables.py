@@ -11,7 +11,7 @@ from gridseer.schema import ROW_KEYS, WEEKDAYS
 from tests.support import observation, write_tables
 
 REGIONS = {
-    1: "Busy Town",
+    1: "Busy: Town",
     2: "ÖSTRA [north] {2}*",
     3: "Two Days",
     4: "Nowhere",

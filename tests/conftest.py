@@ -3,8 +3,17 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from gridseer.settings import RECOMMENDED
 from tests.awkward_tables import write_awkward_tables
 
+# The tests run thousands of tiny jobs, for which Spark's usual buffers and bookkeeping are most of the work.
+SMALL_OVERHEADS = {
+    "spark.broadcast.blockSize": "64k",
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=RECOMMENDED | SMALL_OVERHEADS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )

@@ -27,10 +27,25 @@ def test_from_a_delivery_to_forecasts(spark, tiny_folder, output, capsys):
 
     main(["forecast", "20250101", *common, *cells, "--day", "20250103"])
     main(["score", "20250101", *common, "--requests", table("scoring_requests"), "--name", "week"])
-    for written in ("Forecasts/stdr_de=20250103", "Scores/name=week"):
+    main(["serve", "20250101", *common, "--requests", table("scoring_requests")])
+    for written in ("Forecasts/stdr_de=20250103", "Scores/name=week", "Answers"):
         assert spark.read.parquet(f"{output}/{written}").where("beta_forecast IS NOT NULL").count() > 100
 
 
+def test_the_commands_that_keep_tables_current(spark, tiny_folder, output):
+    def source(name):
+        return ["--source", f"{tiny_folder}/{name}.parquet", "--output", output]
+
+    run = ["20250101", "--regions", f"{tiny_folder}/run_regions.parquet"]
+    main(["ingest", *run, *source("grid_observations")])
+    main(["slide", *run, "--source", f"{output}/Panel", "--output", output])
+    main(["correct", *source("observation_updates")])
+    main(["watch", *source("past_predictions")])
+    tables = ["Panel", "RunningStatistics/current", "AlphaRates", "CellStatistics/20250101/slots"]
+    for written in (*tables, "Observations/current", "RunningAccuracy/current"):
+        assert not spark.read.parquet(f"{output}/{written}").isEmpty()
+
+
 def test_an_impossible_run_date_is_refused_before_anything_starts(capsys):
     with pytest.raises(SystemExit):
         main(["train", "20250230", "--source", "a", "--regions", "b", "--output", "c"])

@@ -7,9 +7,10 @@ import pytest
 
 from gridseer.models.moments import collect_moments
 from gridseer.operators.cells import take_census
+from gridseer.operators.joins import join_lookup
 from gridseer.operators.positions import number_rows
 from gridseer.operators.statistics import enrich
-from gridseer.plans.features import FeaturePlan
+from gridseer.plans.features import FeaturePlan, features_from_lookups, serving_lookups
 from gridseer.queries import features
 from gridseer.queries.dataset import Dataset
 from gridseer.session import concurrently
@@ -74,6 +75,26 @@ def test_no_task_gets_a_crowded_cell_or_all_rows_without_one(spark, cell, n_crow
         assert largest_share_of_a_task(enrich(panel)) < 0.25
 
 
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, capsys):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    small_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 40,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with configured(spark, small_partitions):
+        joined = join_lookup(rows, rows.groupBy("key").count(), ["key"]).where("value <=> count")
+        assert "skew=true" in final_plan(joined, capsys)
+
+
+def test_a_small_batch_of_requests_shuffles_no_lookup(spark, tiny_folder, capsys):
+    data = Dataset(spark, tiny_folder)
+    lookups = scratch.stage(serving_lookups(data.panel()))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "- Exchange" not in final_plan(features_from_lookups(lookups, data.table("scoring_requests")), capsys)
+
+
 def test_the_pairs_of_a_much_repeated_key_are_divided_among_tasks(spark):
     with configured(spark, {**UNMERGED, BLOCK_ROWS.key: 1000}):
         table = FeaturePlan.of(panel_of(spark, 301, cell="1", day="IF(id = 0, 0, 99)", slot="9")).training_table()

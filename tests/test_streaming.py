@@ -104,8 +104,7 @@ def test_alpha_rate(spark, awkward_folder, output, replay):
 def test_request_scores(spark, awkward_folder, output, replay):
     data, scoring = Dataset(spark, awkward_folder), RequestScoring(spark, output)
     models = {Segment(1, BETA): [LinearModel(1.0, (0.2,) * 5)], Segment(2, ALPHA): [LinearModel(0.0, (1.0, 2.0) * 2)]}
-    forecasting.save_lookups(data.panel(), output, RUN_DATE)
-    lookups = forecasting.load_lookups(spark, output, RUN_DATE)
+    lookups = forecasting.stored_lookups(data.panel(), output, RUN_DATE)
     replay("scoring_requests", lambda stream: scoring.start(stream, lookups, models))
     expected = forecasting.score_requests(data.panel(), data.table("scoring_requests"), models)
     assert_same_rows(scoring.read().drop("requested_at"), expected)
