@@ -88,7 +88,7 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     (
         rows.write.mode("overwrite")
         .options(**options)
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "STATIC")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by)
         .parquet(folder)

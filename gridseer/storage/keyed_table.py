@@ -92,7 +92,7 @@ class KeyedTable:
     def _publish(self) -> None:
         if files.read_json(self.spark, self._path("pending.json")):
             pending = files.read_parquet(self.spark, self._path("pending"), self.schema)
-            writer = pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer = pending.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
             writer.partitionBy(self.partition).parquet(self._path("current"))
             files.write_json(self.spark, self._path("pending.json"), [])
 
