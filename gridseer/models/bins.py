@@ -48,7 +48,7 @@ def find_cuts(rows: DataFrame, n_bins: int) -> dict[Segment, Cuts]:
     levels = ", ".join(f"{(1 - math.cos(math.pi * cut / n_bins)) / 2}D" for cut in range(1, n_bins))
     quantiles = [F.expr(f"percentile_approx({name}, array({levels}), 2000)") for name in INPUT_COLUMNS]
     return {
-        Segment(region, TARGET_BY_NAME[name]): [sorted(set(values)) for values in inputs if values]
+        Segment(region, TARGET_BY_NAME[name]): [sorted(set(map(_just_below, values))) for values in inputs if values]
         for region, name, *inputs in rows.groupBy(*SEGMENT).agg(*quantiles).collect()
     }
 
@@ -69,3 +69,8 @@ def with_vectors(binned: DataFrame) -> DataFrame:
     """Add ``features``, the vector of the bin numbers."""
     bins = ", ".join(f"double({name})" for name in binned.columns if name in BIN_COLUMNS)
     return binned.withColumn("features", array_to_vector(F.expr(f"array({bins})")))
+
+
+def _just_below(value: float) -> float:
+    """A cut right on a value would part rows whose means are equal but for the order in which they were summed."""
+    return value - 1e-9 * max(abs(value), 1e-3)

@@ -117,7 +117,8 @@ def _find_cutoffs(draws: DataFrame) -> list[tuple[int, str, list[int]]]:
         found = ranked.where("rank BETWEEN 1 AND size").collect()
         if shift == 0 or not found:
             break
-        known = draws.withColumn("known", F.shiftright("draw", shift))
+        prefixes = ", ".join(str(row.prefix) for row in found)
+        known = draws.selectExpr("*", f"shiftright(draw, {shift}) AS known").where(f"known IN ({prefixes})")
         are_small = max(row.size for row in found) <= BLOCK_ROWS.get(draws.sparkSession)
         shift = 0 if are_small else max(shift - _BITS_PER_PASS, 0)
         ranges = count_ranges(join_local(known, found, found_schema, [*search, "known"]), shift, "rank")

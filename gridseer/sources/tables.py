@@ -12,6 +12,9 @@ from gridseer.storage import files
 
 Source = str | DataFrame
 
+# An unreadable file stops the job, even on a cluster that is set to pass over such files.
+_STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -55,7 +58,7 @@ def read_stream(
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(declared)
+    reader = spark.readStream.schema(declared).options(**_STRICT)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
@@ -76,11 +79,12 @@ def read_regions(spark: SparkSession, source: Source) -> dict[int, str]:
 
 def _read_files(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Folder names have no types, so partition columns get the declared ones and not those Spark would guess."""
-    table = spark.read.parquet(path)
+    reader = spark.read.options(**_STRICT)
+    table = reader.parquet(path)
     shared = set(table.columns) & set(declared.names)
     differing = [name for name in shared if table.schema[name].dataType != declared[name].dataType]
     if not differing or not (sample := table.select("_metadata.file_path").first()):
         return table
     retyped = [name for name in differing if f"/{name}=" in sample.file_path]
     fields = [declared[field.name] if field.name in retyped else field for field in table.schema]
-    return spark.read.schema(StructType(fields)).parquet(path)
+    return reader.schema(StructType(fields)).parquet(path)

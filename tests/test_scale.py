@@ -123,3 +123,11 @@ def test_staged_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark,
             staged = list(concurrently(spark, scratch.stage, [spark.range(3), spark.range(4)]))
             assert all(str(tmp_path) in path for rows in staged for path in rows.inputFiles())
     assert [path.name for path in tmp_path.iterdir() if not path.is_dir() or any(path.iterdir())] == ["someone_elses"]
+
+
+def test_a_lost_executors_shuffle_files_are_made_again(spark, awkward_folder):
+    table = Dataset(spark, awkward_folder).features().training_table()
+    expected = table.toArrow()
+    spark_env = spark._jvm.org.apache.spark.SparkEnv.get()
+    spark_env.mapOutputTracker().removeOutputsOnExecutor(spark_env.executorId())
+    assert_same_rows(table, expected)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from gridseer.functions.regions import MAX_REGIONS
 from gridseer.schema import DELIVERIES, REGIONS, WEEKDAYS
 from gridseer.sources.panel import load_panel
 from gridseer.sources.tables import SchemaError, read_regions, read_stream
-from tests.support import assert_same_rows, frame, observation
+from tests.support import assert_same_rows, configured, frame, observation
 
 
 def test_the_panel_runs_from_a_year_before_the_run_date_to_its_eve(spark):
@@ -65,6 +66,14 @@ def test_missing_and_mistyped_columns_are_named(spark, output):
         read_stream(spark, output, DELIVERIES)
 
 
+def test_an_unreadable_file_stops_the_job(spark, output):
+    frame(spark, [observation()]).write.parquet(output)
+    Path(output, "zz.parquet").write_text("This file is made up for the test and is no Parquet.")
+    with configured(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        with pytest.raises(Exception, match="zz.parquet"):
+            load_panel(spark, output, "20250101", [1]).collect()
+
+
 def test_a_stream_may_begin_on_an_empty_folder(spark, tmp_path):
     assert read_stream(spark, str(tmp_path), DELIVERIES).isStreaming
 

@@ -80,6 +80,13 @@ def test_boosting_on_points_grows_the_trees_that_the_binned_rows_give(spark):
     assert_same_rows(*(model.transform(train).select("id", "prediction") for model in (from_points, from_rows)))
 
 
+def test_rounding_errors_in_the_inputs_change_no_prediction(spark):
+    data = signal(spark, NOISY)
+    (fit,) = fit_all(data, depth_limited_boosting(2))
+    nudged = data.rows.withColumns({name: data.rows[name] * (1 - 1e-14) for name in ALPHA.input_columns})
+    assert_same_rows(*(fit.model.transform(rows).select("id", "prediction") for rows in (nudged, data.rows)))
+
+
 def test_leaves_are_few_and_hold_enough_rows(spark):
     data = signal(spark, NOISY)
     (fit,) = fit_all(data, leaf_limited_boosting(2, min_leaf_rows=50))
