@@ -118,6 +118,7 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, or else on the command line, and show its report if it has one."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridseer").setLevel(logging.INFO)

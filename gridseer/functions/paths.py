@@ -8,10 +8,12 @@ _LOG_PATH = "Logs/%s_log_%s"
 
 
 def model_path(region_name: str, target_name: str, run_date: str, fold: int) -> str:
+    """One fold model. The folder keeps the case of the region's name, and the model has it in lower case."""
     return _MODEL_PATH % (region_name, target_name, region_name.lower(), run_date, fold)
 
 
 def log_path(target_name: str, run_date: str) -> str:
+    """One target's score log, for all regions."""
     return _LOG_PATH % (target_name, run_date)
 
 

@@ -16,7 +16,7 @@ from gridseer.functions.hashing import key_hash
 from gridseer.operators.fallback import fill_matched
 from gridseer.operators.joins import join_lookup
 from gridseer.schema import OBSERVATION_KEY, OBSERVATIONS, PLACEHOLDER, ROW_KEYS
-from gridseer.session import spread
+from gridseer.session import n_partitions, spread
 from gridseer.settings import BLOCK_ROWS
 from gridseer.storage.scratch import stage
 from gridseer.targets import ALPHA, BETA, INPUT_COLUMNS, TARGETS, Target
@@ -28,6 +28,9 @@ TRAINING_TABLE = StructType([StructField(name, _TYPES.get(name, DoubleType())) f
 MODEL_ROW_KEYS = ("thing_cd", "target_nm", "stdr_de", "stdr_tm", "mtr_no")
 MODEL_COLUMNS = (*MODEL_ROW_KEYS, "label", "tier", *INPUT_COLUMNS)
 
+# A few blocks of one key per task even out the load. More would only copy its alpha rows more often.
+_BLOCKS_PER_TASK = 8
+
 
 def fill_placeholders(matched: DataFrame, targets: Sequence[Target] = TARGETS) -> DataFrame:
     """Put -1 for null keys, and for null labels and features of the targets that matched.
@@ -84,7 +87,9 @@ def pair_targets(counted: DataFrame) -> DataFrame:
 
 def _join_sides(repeated: DataFrame) -> DataFrame:
     """Join in blocks: a key's beta rows are dealt into as many as its pairs need; each meets all alpha rows."""
-    n_blocks = f"least(n_beta, ceil(double(n_beta) * n_alpha / {BLOCK_ROWS.get(repeated.sparkSession)}))"
+    spark = repeated.sparkSession
+    needed = f"ceil(double(n_beta) * n_alpha / {BLOCK_ROWS.get(spark)})"
+    n_blocks = f"least({needed}, n_beta, {_BLOCKS_PER_TASK * n_partitions(spark)})"
     beta = target_side(repeated, BETA, "row_id", f"pmod(xxhash64(row_id), {n_blocks}) AS block")
     alpha = target_side(repeated, ALPHA, f"explode(sequence(0L, {n_blocks} - 1)) AS block")
     keys = [*ROW_KEYS, "block"]

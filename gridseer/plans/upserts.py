@@ -49,4 +49,5 @@ class ObservationStore:
         self.table.merge(accepted_rows(delivery))
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         return self.table.read().select(*DELIVERIES.names)

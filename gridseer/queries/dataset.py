@@ -47,17 +47,21 @@ class Dataset:
         return files.inside(self.folder, f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
+        """A table, checked against its declared schema."""
         return read_table(self.spark, self.path(name), TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
+        """A table as a stream of its files."""
         return read_stream(self.spark, self.path(name), TABLES[name])
 
     @property
     def observations(self) -> str:
+        """The path of the run's source."""
         return self.path("grid_observations")
 
     @cached_property
     def regions(self) -> dict[int, str]:
+        """The listed regions' names by code."""
         return read_regions(self.spark, self.path("run_regions"))
 
     @cached_property
@@ -66,15 +70,19 @@ class Dataset:
         return scratch.new_folder(self.spark)
 
     def panel(self) -> DataFrame:
+        """The listed regions' observations of the year before the run date."""
         return load_panel(self.spark, self.observations, RUN_DATE, self.regions)
 
     def panel_stream(self) -> DataFrame:
+        """The panel as a stream, with ``loaded_at``."""
         return select_panel(self.stream("grid_observations"), Period.before(RUN_DATE), self.regions)
 
     def features(self) -> FeaturePlan:
+        """The panel's split and the tables that follow from it."""
         return FeaturePlan.of(self.panel())
 
     def training_job(self, settings: TrainingSettings) -> TrainingJob:
+        """A training job on the panel that writes to ``output``."""
         return TrainingJob(self.spark, self.observations, RUN_DATE, self.regions, self.output, settings)
 
     def saved_models(self, settings: TrainingSettings) -> FoldModels:

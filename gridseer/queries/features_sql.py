@@ -38,6 +38,7 @@ PANEL = f"SELECT * EXCLUDE (loaded_at) FROM ({DELIVERED_PANEL})"
 
 
 def with_sides(panel: str) -> str:
+    """The panel with its region's date range and ``split_date``, and each row's ``side``."""
     return f"""
         SELECT *, IF(stdr_de < split_date, 'history', 'later') AS side
         FROM (
@@ -54,6 +55,7 @@ SIDED_PANEL = with_sides(PANEL)
 
 
 def with_statistics(rows: str, counted: str = "true") -> str:
+    """The rows with their cell's statistics, over the rows that meet the condition ``counted``."""
     def over(aggregate: str, key: str) -> str:
         window = f"{aggregate} FILTER (WHERE {counted}) OVER (PARTITION BY thing_cd, mtr_no, {key})"
         return f"IF(mtr_no IS NULL OR {key} IS NULL, NULL, {window})"
@@ -74,6 +76,7 @@ def with_statistics(rows: str, counted: str = "true") -> str:
 
 
 def means_by_tier(history: str) -> str:
+    """The five lookup tables of history rows that have statistics."""
     means = ", ".join(f"avg({name}) AS {name}" for names in FEATURES.values() for name in names)
     tiers = " UNION ALL BY NAME ".join(
         f"""SELECT thing_cd, {tier} AS tier, {keys}, count(*) AS n_rows, {means} FROM history
@@ -106,6 +109,7 @@ def with_features(rows: str, lookups: str, accepted: str = "!= -1") -> str:
 
 
 def matches_of(sided_panel: str, counted: str = "true", accepted: str = "!= -1") -> str:
+    """The later rows with their tiers and features, neither filled nor dropped."""
     history = f"SELECT * FROM ({with_statistics(sided_panel, counted)}) WHERE side = 'history'"
     return with_features(f"SELECT * FROM ({sided_panel}) WHERE side = 'later'", means_by_tier(history), accepted)
 
@@ -126,6 +130,7 @@ _TRAINING_COLUMNS = f"""
 
 
 def paired(matches: str) -> str:
+    """The training table: the filled beta rows, joined with the filled alpha rows by key."""
     return f"""
         WITH matches AS MATERIALIZED ({matches})
         SELECT {_TRAINING_COLUMNS}

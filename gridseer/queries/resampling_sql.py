@@ -11,6 +11,7 @@ VARIABLE_NAMES = """IF(
 
 
 def model_rows_of(training_table: str) -> str:
+    """Each complete row of a training table once per target, with its inputs in order."""
     return f"""
         WITH training AS MATERIALIZED ({training_table})
         SELECT * FROM (
@@ -27,6 +28,7 @@ def model_rows_of(training_table: str) -> str:
 
 
 def with_keyed_folds(model_rows: str) -> str:
+    """Each model row once per fold, with the side that the hash of its key puts it on."""
     key = "concat_ws('|', 2019, thing_cd, stdr_de, stdr_tm, mtr_no)"
     return f"""
         SELECT *, IF(

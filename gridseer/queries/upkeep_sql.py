@@ -12,6 +12,7 @@ from gridseer.queries.features_sql import (
 
 
 def accepted_rows_of(deliveries: str) -> str:
+    """The delivered rows that have a usable key, cleaned."""
     return f"""
         SELECT {ROW_KEYS}, {CLEAN_NUMBERS}, falpha_co, loaded_at FROM ({deliveries})
         WHERE {HAS_REAL_DATE} AND stdr_tm IS NOT NULL AND mtr_no IS NOT NULL
@@ -19,6 +20,7 @@ def accepted_rows_of(deliveries: str) -> str:
 
 
 def current_rows_of(deliveries: str) -> str:
+    """Of each key's accepted rows the latest, and of equally late ones the greatest."""
     return f"""
         SELECT * FROM ({accepted_rows_of(deliveries)})
         QUALIFY row_number() OVER (

@@ -29,11 +29,14 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def n_partitions(spark: SparkSession) -> int:
+    """How many partitions it takes to keep the whole cluster busy."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply. Adaptive execution would merge them by their present size."""
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(n_partitions(rows.sparkSession), *keys)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

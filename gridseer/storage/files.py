@@ -46,6 +46,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Declare a folder of several tables finished, as Spark does for a single one."""
     file_system, location = locate(spark, f"{folder}/{COMPLETE_MARKER}")
     file_system.create(location, True).close()
 
@@ -57,6 +58,7 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small file, in place of any earlier one."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:

@@ -32,6 +32,7 @@ class KeyedTable:
     """An integer column with few values that follows from the key."""
 
     def exists(self) -> bool:
+        """Whether a first merge has finished."""
         return files.is_complete(self.spark, self._path("current"))
 
     def read(self) -> DataFrame:

@@ -71,6 +71,7 @@ class ModelStore:
         files.write_json(self.spark, f"{folder}/model.json", described)
 
     def load(self, path: str) -> Model:
+        """The model that ``save`` put at the path."""
         folder = files.inside(self.root, path)
         saved = files.read_json(self.spark, f"{folder}/model.json")
         if saved is None:
@@ -82,6 +83,7 @@ class ModelStore:
         return TreeModel(saved["cuts"], _TREE_FORMATS[saved["format"]].load(files.escape_glob(folder)))
 
     def read_record(self, segment: Segment) -> SegmentRecord | None:
+        """The segment's record, or none if it is not finished."""
         saved = files.read_json(self.spark, self._record_path(segment))
         return saved and SegmentRecord(saved["settings"], saved["attempt"], [FitRecord(**fit) for fit in saved["fits"]])
 

@@ -37,6 +37,7 @@ class AlphaRating:
         return for_each_batch(counts, self.root, "AlphaRates", self._rate, interval)
 
     def read(self) -> DataFrame:
+        """All rows rated so far."""
         return files.read_parquet_if_any(self.spark, files.inside(self.root, "AlphaRates"), _RATED)
 
     def _rate(self, batch: DataFrame, number: int) -> None:

@@ -35,6 +35,7 @@ class PanelIngest:
         )
 
     def read(self) -> DataFrame:
+        """The stored panel."""
         return files.read_parquet(self.spark, files.inside(self.root, "Panel"), DELIVERIES)
 
     def daily_volume(self) -> DataFrame:

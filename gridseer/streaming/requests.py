@@ -41,4 +41,5 @@ class RequestScoring:
         return for_each_batch(requests.dropDuplicates(["request_id"]), self.root, "Answers", answer, interval)
 
     def read(self) -> DataFrame:
+        """All answers so far."""
         return files.read_parquet_if_any(self.spark, files.inside(self.root, "Answers"), _ANSWERS)

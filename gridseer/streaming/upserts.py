@@ -28,6 +28,7 @@ class UpsertStream:
     store: ObservationStore
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start the query, or go on from its saved progress."""
         return for_each_batch(updates, self.store.root, "Observations", self._apply, interval)
 
     def outcomes(self) -> DataFrame:

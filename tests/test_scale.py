@@ -17,7 +17,7 @@ from gridseer.session import concurrently
 from gridseer.settings import BLOCK_ROWS, BROADCAST_ROWS, CROWDED_CELL_ROWS
 from gridseer.storage import scratch
 from gridseer.targets import BETA, Segment
-from tests.support import configured
+from tests.support import assert_same_rows, configured
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
