@@ -35,6 +35,9 @@ _BUCKETS = 65_536
 # would shuffle a record per cell and input file. A misjudged cell gets the same results by the other route.
 _SIGHTINGS_AT_LIMIT = 100
 
+# The rows of a repeated key multiply later on, so a cell is crowded too if this many such keys would fill it.
+_KEYS_AT_LIMIT = 20
+
 
 @dataclass(frozen=True)
 class Census:
@@ -51,36 +54,49 @@ class Census:
         return F.expr(f"pmod({_CELL}, {_BUCKETS}) IN ({', '.join(map(str, sorted(self.crowded_buckets)))})")
 
 
-def take_census(rows: DataFrame, find_splits: bool = True) -> Census:
-    """Count the districts and spot the crowded cells. If the rows are a panel, also find its split dates."""
+def take_census(rows: DataFrame, for_training: bool = True) -> Census:
+    """Count the districts and spot the crowded cells.
+
+    Only a panel that is meant ``for_training`` is split and paired, so only there do dates and repeats matter.
+    """
     limit = CROWDED_CELL_ROWS.get(rows.sparkSession)
     share = _SIGHTINGS_AT_LIMIT / max(limit, _SIGHTINGS_AT_LIMIT)
-    sighted = rows.selectExpr(
+    key_weight = _KEYS_AT_LIMIT if for_training else 1
+    sighted = rows.selectExpr("*", f"rand({SEED}) < {share}D AS is_seen").selectExpr(
         "thing_cd",
         "admd_cd",
-        f"IF(rand({SEED}) < {share}D, {_CELL}, NULL) AS cell",
-        f"{day_number('stdr_de' if find_splits else 'NULL')} AS day",
+        f"IF(is_seen, {_CELL}, NULL) AS cell",
+        "IF(is_seen, xxhash64(stdr_de, stdr_tm), NULL) AS hour",
+        f"{day_number('stdr_de' if for_training else 'NULL')} AS day",
         f"{HAS_PLACEHOLDER_KEY} AS placeholder",
     )
-    groups = sighted.groupingSets([["thing_cd", "cell"], ["thing_cd", "admd_cd"]], "thing_cd", "cell", "admd_cd").agg(
-        F.expr("grouping(cell) = 1 AS is_district"),
-        F.expr(f"count(*) > {limit * share}D AS is_large"),
+    by_key, by_district = ["thing_cd", "cell", "hour"], ["thing_cd", "admd_cd"]
+    groups = sighted.groupingSets([by_key, by_district], *by_key, "admd_cd").agg(
+        F.expr("grouping(cell) AS n_districts"),
+        F.expr("count(*) AS sightings"),
         F.expr("min(day) AS first_day"),
         F.expr("max(day) AS last_day"),
         F.expr("bool_or(placeholder) AS placeholder"),
     )
+    cells = groups.groupBy("thing_cd", "cell").agg(
+        F.expr("sum(n_districts) AS n_districts"),
+        F.expr(f"greatest(sum(sightings), max(sightings) * {key_weight}) > {limit * share}D AS is_crowded"),
+        F.expr("min(first_day) AS first_day"),
+        F.expr("max(last_day) AS last_day"),
+        F.expr("bool_or(placeholder) AS placeholder"),
+    )
     regions = (
-        groups.groupBy(["thing_cd"] if find_splits else [])
+        cells.groupBy(["thing_cd"] if for_training else [])
         .agg(
+            F.expr("coalesce(sum(n_districts), 0) AS n_districts"),
+            F.expr(f"collect_set(IF(is_crowded, pmod(cell, {_BUCKETS}), NULL)) AS buckets"),
             F.expr(f"{split_date('min(first_day)', 'max(last_day)')} AS split_date"),
-            F.expr("count_if(is_district) AS n_districts"),
-            F.expr(f"collect_set(IF(is_large, pmod(cell, {_BUCKETS}), NULL)) AS buckets"),
             F.expr("bool_or(placeholder) AS placeholder"),
         )
         .collect()
     )
     return Census(
-        split_dates={region.thing_cd: region.split_date for region in regions if find_splits},
+        split_dates={region.thing_cd: region.split_date for region in regions if for_training},
         n_districts=sum(region.n_districts for region in regions),
         crowded_buckets=frozenset(bucket for region in regions for bucket in region.buckets),
         has_placeholder_keys=any(region.placeholder for region in regions),

@@ -65,6 +65,6 @@ def attach_statistics(cells: CellRows, names: Collection[str], counted: str | No
 
 def enrich(panel: DataFrame) -> DataFrame:
     """Every observation with its cell's statistics and ``alpha_rate``, its share of the largest alpha."""
-    cells = attach_statistics(CellRows.split(panel, take_census(panel, find_splits=False)), KEYS_OF_STATISTIC)
+    cells = attach_statistics(CellRows.split(panel, take_census(panel, for_training=False)), KEYS_OF_STATISTIC)
     rows = cells.select([*panel.columns, *KEYS_OF_STATISTIC])
     return rows.withColumn("alpha_rate", rate(ALPHA.label, "mtr_alpha_max"))

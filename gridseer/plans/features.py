@@ -125,7 +125,7 @@ def serving_features(panel: DataFrame, cell_hours: DataFrame) -> DataFrame:
     """
     history = panel.selectExpr(*OBSERVATIONS.names, "true AS is_history")
     rows = history.unionByName(cell_hours.withColumn("is_history", F.lit(False)), allowMissingColumns=True)
-    census = take_census(rows, find_splits=False)
+    census = take_census(rows, for_training=False)
     enriched = fallback.with_statistics(rows, F.col("is_history"), census, rules=Rules(stats_scope="history"))
     matched = fallback.match_history(enriched, cell_hours.columns, census)
     return _fill_features(matched).select(*cell_hours.columns, *LOOKED_UP)
@@ -133,7 +133,7 @@ def serving_features(panel: DataFrame, cell_hours: DataFrame) -> DataFrame:
 
 def serving_lookups(panel: DataFrame) -> DataFrame:
     """The lookup tables with the whole panel as history, to be stored for ``features_from_lookups``."""
-    return fallback.history_means(fallback.with_statistics(panel, F.lit(True), take_census(panel, find_splits=False)))
+    return fallback.history_means(fallback.with_statistics(panel, F.lit(True), take_census(panel, for_training=False)))
 
 
 def features_from_lookups(lookups: DataFrame, cell_hours: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ class AlphaRating:
         rises = self._rises_before(number)
         # Earlier rises take part as rows without a date.
         rows = batch.unionByName(rises, allowMissingColumns=True)
-        census = take_census(rows, find_splits=False)
+        census = take_census(rows, for_training=False)
         rated = rate_arrivals(rows, census).where("stdr_de IS NOT NULL").drop("admd_cd", "day_nm")
         stored = files.write_parquet(rated, files.inside(self.root, f"AlphaRates/batch={number}"))
         risen = stored.where("is_record OR max_before IS NULL")

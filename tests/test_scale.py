@@ -7,6 +7,7 @@ import pytest
 
 from gridseer.models.moments import collect_moments
 from gridseer.operators.cells import take_census
+from gridseer.operators.copies import expand
 from gridseer.operators.joins import join_lookup
 from gridseer.operators.positions import number_rows
 from gridseer.operators.statistics import enrich
@@ -62,6 +63,12 @@ def test_all_features_take_one_scan_and_one_shuffle_of_the_rows(spark, sample_fo
     assert "SortMergeJoin" not in plan
 
 
+def test_the_census_counts_districts_exactly_and_finds_ordinary_data_uncrowded(spark, sample_folder):
+    plan = Dataset(spark, sample_folder).features()
+    assert plan.census.n_districts == plan.panel.select("thing_cd", "admd_cd").distinct().count()
+    assert not plan.census.crowded_buckets
+
+
 def test_districts_are_broadcast_only_if_they_are_few(spark, tiny_folder, capsys):
     with configured(spark, {BROADCAST_ROWS.key: 1, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "Broadcast" not in final_plan(Dataset(spark, tiny_folder).features().model_rows(), capsys)
@@ -102,6 +109,11 @@ def test_the_pairs_of_a_much_repeated_key_are_divided_among_tasks(spark):
         assert largest_share_of_a_task(table) < 0.25
 
 
+def test_so_are_its_model_rows_even_if_its_cell_is_small(spark):
+    panel = panel_of(spark, 4001, cell="1", day="IF(id = 0, 0, 99)", slot="9")
+    assert largest_share_of_a_task(expand(FeaturePlan.of(panel).label_rows([BETA]))) < 0.25
+
+
 def test_models_count_those_pairs_without_making_them(spark):
     panel = panel_of(spark, 200_001, cell="1", day="IF(id = 0, 0, 99)", slot="9")
     (moments,) = collect_moments(FeaturePlan.of(panel).model_rows([BETA]))[Segment(1, BETA)].values()
