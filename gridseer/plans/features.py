@@ -101,10 +101,13 @@ class FeaturePlan:
         """The model rows without their inputs, which spares computing most features."""
         return self.model_rows([target.probe_only() for target in targets]).drop(*INPUT_COLUMNS)
 
+    def unfilled_table(self) -> DataFrame:
+        """One row per later row that matched for either target. Nulls stay, and repeats do not multiply."""
+        return self.matches().dropna(how="all", subset=[BETA.tier, ALPHA.tier]).select(*pairing.TRAINING_COLUMNS)
+
     def leak_free_table(self) -> DataFrame:
-        """One row per later row that matched for either target, with features from history labels alone."""
-        matches = self.under(LEAK_FREE).matches()
-        return matches.dropna(how="all", subset=[BETA.tier, ALPHA.tier]).select(*pairing.TRAINING_COLUMNS)
+        """The unfilled table with features from history labels alone, and with -1 as an ordinary value."""
+        return self.under(LEAK_FREE).unfilled_table()
 
     def _enriched(self, targets: Sequence[Target]) -> CellRows:
         history = is_history(self.census.split_dates)

@@ -1,10 +1,11 @@
 """The training job: features, cross-validation, saved models and score logs for every listed region."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass, field
-from itertools import groupby
+from dataclasses import dataclass, field, replace
+from itertools import islice
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseer.functions.dates import LOOKBACK_MONTHS
 from gridseer.functions.hashing import SEED
 from gridseer.functions.paths import model_path
+from gridseer.functions.regions import in_regions
 from gridseer.models.contest import Contest, cross_validate, winners
 from gridseer.models.families import Family, standard_families
 from gridseer.models.fits import Fit, FoldedRows
@@ -47,7 +49,7 @@ def standard_contests(families: Sequence[Family] = standard_families()) -> list[
 def kept_only(contests: Sequence[Contest]) -> list[Contest]:
     """The contests without the families that cannot be kept: the same models, but shorter logs."""
     return [
-        Contest(contest.target, [family for family in contest.families if contest.keep in (None, family.name)])
+        replace(contest, families=[family for family in contest.families if contest.keep in (None, family.name)])
         for contest in contests
     ]
 
@@ -64,6 +66,12 @@ class TrainingSettings:
     rules: Rules = STANDARD
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.folds not in _SPLITTERS:
+            raise ValueError(f"folds must be one of {list(_SPLITTERS)}, not {self.folds!r}")
+        if not self.contests or len({contest.target for contest in self.contests}) < len(self.contests):
+            raise ValueError("a run needs at least one contest, and at most one for each target")
+
 
 class TrainingJob:
     """One run date's training into one output folder.
@@ -110,9 +118,9 @@ class TrainingJob:
         if not pending:
             return
         attempt = 1 + max((record.attempt for record in records.values()), default=0)
-        with scratch.scope(self.spark), closing(self._cross_validate(pending)) as fits:
-            for region, own in groupby(fits, lambda fit: fit.fold.segment.region):
-                self._finish(region, list(own), attempt)
+        with scratch.scope(self.spark), closing(self._cross_validate(tuple(pending))) as fitted_regions:
+            for region, fits in fitted_regions:
+                self._finish(region, fits, attempt)
                 pending.remove(region)
                 logger.info("region %s (%s) is finished", region, self.regions[region])
                 on_finished(region)
@@ -131,12 +139,18 @@ class TrainingJob:
         found = {segment: self.store.read_record(segment) for segment in self._segments(self.regions)}
         return {key: record for key, record in found.items() if record and record.settings == self._signature(key)}
 
-    def _cross_validate(self, regions: Sequence[int]) -> Iterator[Fit]:
+    def _cross_validate(self, regions: Sequence[int]) -> Iterator[tuple[int, list[Fit]]]:
+        """Yield each region's fits once they are all there, whatever becomes of the next region's."""
         settings = self.settings
-        plan = FeaturePlan.of(self.panel.where(self.panel.thing_cd.isin(regions)), settings.rules)
+        plan = FeaturePlan.of(self.panel.where(in_regions(regions)), settings.rules)
         rows = plan.model_rows([contest.target for contest in settings.contests])
         data = FoldedRows(_SPLITTERS[settings.folds](rows, settings.seed))
-        return cross_validate(data, settings.contests, lambda fold: fold.n_rows >= settings.min_rows)
+        admitted = Counter(fold.segment for fold in data.folds if fold.n_rows >= settings.min_rows)
+        with closing(cross_validate(data, settings.contests, lambda fold: fold.segment in admitted)) as fits:
+            for region in regions:
+                n_fits = sum(admitted[Segment(region, each.target)] * len(each.families) for each in settings.contests)
+                if n_fits:
+                    yield region, list(islice(fits, n_fits))
 
     def _finish(self, region: int, fits: Sequence[Fit], attempt: int) -> None:
         kept = winners(fits, self.settings.contests)

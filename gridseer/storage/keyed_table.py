@@ -48,7 +48,8 @@ class KeyedTable:
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in ``keys``, which must have the partition column too."""
         sizes = self._partition_sizes(keys)
-        return join_lookup(self._read_only(sizes), keys.select(*self.key), self.key, "left_semi", sum(sizes.values()))
+        wanted = keys.select(*self.key).distinct()
+        return join_lookup(self._read_only(sizes), wanted, self.key, "left_semi", at_most=sum(sizes.values()))
 
     def merge(self, rows: DataFrame, are_distinct: bool = False) -> None:
         """Merge in rows. A key may come any number of times among them, unless they ``are_distinct``."""

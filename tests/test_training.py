@@ -32,9 +32,12 @@ class AlwaysZero:
     """A family that the library knows nothing about."""
 
     name: str = "zero"
+    fails_in: int | None = None
 
     def learner(self, data):
         def fit(fold):
+            if fold.segment.region == self.fails_in:
+                raise ArithmeticError("this region cannot be fitted")
             model = LinearModel(0.0, (0.0,) * len(fold.segment.target.inputs))
             return Fit(fold, self.name, model, model.squared_error(fold.train), model.squared_error(fold.test))
 
@@ -108,6 +111,12 @@ def test_a_run_that_breaks_while_saving_ends_as_an_unbroken_one(spark, new_job,
         np.testing.assert_allclose([m.weights for m in kept[segment]], [m.weights for m in models], atol=1e-8)
 
 
+def test_a_region_that_cannot_be_fitted_does_not_cost_the_earlier_ones(spark, new_job, output):
+    with pytest.raises(ArithmeticError):
+        new_job(TrainingSettings(for_both_targets(AlwaysZero(fails_in=2)), folds="keyed")).run()
+    assert set(ModelStore(spark, output, RUN_DATE).load_kept(REGIONS)) == {Segment(1, BETA), Segment(1, ALPHA)}
+
+
 def test_only_what_is_unfinished_or_out_of_date_is_fitted_again(new_job, output):
     regions = {code: REGIONS[code] for code in (1, 4, 7)}
 
@@ -157,6 +166,17 @@ def test_contests_that_cannot_be_decided_are_refused(families, keep):
         Contest(BETA, families, keep)
 
 
+@pytest.mark.parametrize("settings", [{"folds": "random"}, {"contests": []}, {"contests": LINEAR_ONLY.contests * 2}])
+def test_settings_that_make_no_sense_are_refused(settings):
+    with pytest.raises(ValueError):
+        TrainingSettings(**settings)
+
+
+def test_an_mllib_family_is_known_by_its_parameters(spark):
+    first, same, other = (repr(EstimatorFamily("own", IsotonicRegression(featureIndex=index))) for index in (1, 1, 2))
+    assert first == same != other
+
+
 def test_saved_models_of_any_family_predict_the_same(spark, awkward_folder, output):
     rows = keyed_folds(Dataset(spark, awkward_folder).features().model_rows([ALPHA]).where("thing_cd = 1"))
     data, store = FoldedRows(rows, [0], ["key_hash"]), ModelStore(spark, output, RUN_DATE)
