@@ -1,14 +1,15 @@
 """A partitioned Parquet table with one row per key, into which new rows are merged.
 
-``current`` is a plain table that anything can read. A merge rewrites only the partitions that it has rows
-for. It writes them to ``pending`` first, because replacing partitions is not atomic: if the merge stops
-while it does that, the next one finishes it from there.
+``current`` is a plain table that anything can read. A merge touches only the partitions that it has rows
+for, and a small one merely appends to those in which all its keys are new. Other partitions are written anew,
+to ``pending`` first, because replacing them is not atomic: if the merge stops while it does that, the next one
+finishes it from there.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,7 +43,7 @@ class KeyedTable:
         current = files.read_parquet(self.spark, self._path("current"), self.schema)
         if unpublished := files.read_json(self.spark, self._path("pending.json")):
             pending = files.read_parquet(self.spark, self._path("pending"), self.schema)
-            return current.where(~F.col(self.partition).isin(unpublished)).union(pending)
+            return current.where(~self._is_in(unpublished)).union(pending)
         return current
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
@@ -61,28 +62,39 @@ class KeyedTable:
         with scratch.scope(self.spark):
             incoming = scratch.stage(rows)
             sizes = self._partition_sizes(incoming)
-            if not sizes:
-                return
-            merged = self._combine(self._read_only(sizes), incoming, sum(sizes.values()))
-            files.write_parquet(merged, self._path("pending"), [self.partition])
-        files.write_json(self.spark, self._path("pending.json"), sorted(sizes))
+            if fits_broadcast(self.spark, sum(sizes.values())):
+                self._merge_few(incoming, set(sizes))
+            else:
+                self._replace(sizes, self._greatest(self._read_only(sizes).unionByName(incoming)))
+
+    def _merge_few(self, incoming: DataFrame, partitions: set[int]) -> None:
+        """With few enough incoming keys to broadcast, the stored rows of all other keys are not shuffled."""
+        keys = F.broadcast(incoming.select(*self.key))
+        contested = scratch.stage(self._read_only(partitions).join(keys, list(self.key), "left_semi"))
+        corrected = set(self._partition_sizes(contested))
+        # Without the rebalance every task would leave a tiny file in every partition.
+        settled = self._greatest(contested.unionByName(incoming)).hint("rebalance", self.partition)
+        if partitions - corrected:
+            # If this stops halfway, the next merge finds the rows that got through, as it would any others.
+            added = settled.where(self._is_in(partitions - corrected))
+            added.write.mode("append").partitionBy(self.partition).parquet(self._path("current"))
+        if corrected:
+            others = self._read_only(corrected).join(keys, list(self.key), "left_anti")
+            self._replace(corrected, settled.where(self._is_in(corrected)).unionByName(others))
+
+    def _replace(self, partitions: Iterable[int], rows: DataFrame) -> None:
+        files.write_parquet(rows, self._path("pending"), [self.partition])
+        files.write_json(self.spark, self._path("pending.json"), sorted(partitions))
         self._publish()
 
     def _partition_sizes(self, rows: DataFrame) -> dict[int, int]:
         return dict(rows.groupBy(self.partition).count().collect())
 
-    def _read_only(self, partitions: Iterable[int]) -> DataFrame:
-        return self.read().where(F.col(self.partition).isin(list(partitions)))
+    def _is_in(self, partitions: Iterable[int]) -> Column:
+        return F.col(self.partition).isin(sorted(partitions))
 
-    def _combine(self, stored: DataFrame, incoming: DataFrame, n_incoming: int) -> DataFrame:
-        """With few enough incoming keys to broadcast, the stored rows of all other keys are not shuffled."""
-        if not fits_broadcast(self.spark, n_incoming):
-            return self._greatest(stored.unionByName(incoming))
-        keys = F.broadcast(incoming.select(*self.key))
-        contested = stored.join(keys, list(self.key), "left_semi").unionByName(incoming)
-        # Without the rebalance every task would leave a tiny file in every partition.
-        settled = self._greatest(contested).hint("rebalance", self.partition)
-        return settled.unionByName(stored.join(keys, list(self.key), "left_anti"))
+    def _read_only(self, partitions: Iterable[int]) -> DataFrame:
+        return self.read().where(self._is_in(partitions))
 
     def _greatest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in self.schema.names if name not in (*self.key, *self.precedence)]

@@ -48,9 +48,21 @@ def test_a_merge_sets_rejects_aside_and_leaves_other_months_alone(spark, output)
     assert_same_rows(reasons, [("next", "bad_date"), ("next", "no_slot"), ("next", "no_cell")])
 
 
+def test_new_hours_are_appended_and_a_half_appended_delivery_can_be_merged_again(spark, output):
+    store = ObservationStore(spark, output)
+    store.merge(frame(spark, [observation(stdr_tm=1)]), "base")
+    before = data_files(f"{output}/Observations/current")
+    store.merge(frame(spark, [observation(stdr_tm=2)]), "next")
+    assert before.items() < data_files(f"{output}/Observations/current").items()
+    store.merge(frame(spark, [observation(stdr_tm=2), observation(stdr_tm=3)]), "next")
+    assert_same_rows(store.read().select("stdr_tm"), [(1,), (2,), (3,)])
+
+
 def test_a_merge_that_stops_while_it_replaces_a_partition_loses_nothing(spark, output, monkeypatch):
     store, write = ObservationStore(spark, output), DataFrameWriter.parquet
-    store.merge(frame(spark, [observation(mtr_no=1), observation(mtr_no=2, stdr_de="20240201")]), "base")
+    base = [observation(mtr_no=1), observation(mtr_no=2, stdr_de="20240201"), observation(mtr_no=4)]
+    store.merge(frame(spark, base), "base")
+    delivery = frame(spark, [observation(mtr_no=3), observation(mtr_no=4, falpha_co=9)])
 
     def stop_halfway(writer, path):
         if not path.endswith("current"):
@@ -61,10 +73,11 @@ def test_a_merge_that_stops_while_it_replaces_a_partition_loses_nothing(spark, o
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(DataFrameWriter, "parquet", stop_halfway)
-        store.merge(frame(spark, [observation(mtr_no=3)]), "stopped")
-    assert_same_rows(store.read().select("mtr_no"), [(1,), (2,), (3,)])
-    store.merge(frame(spark, [observation(mtr_no=3)]), "stopped")
-    assert_same_rows(spark.read.parquet(f"{output}/Observations/current").select("mtr_no"), [(1,), (2,), (3,)])
+        store.merge(delivery, "stopped")
+    expected = [(1, 1), (2, 1), (3, 1), (4, 9)]
+    assert_same_rows(store.read().select("mtr_no", "falpha_co"), expected)
+    store.merge(delivery, "stopped")
+    assert_same_rows(spark.read.parquet(f"{output}/Observations/current").select("mtr_no", "falpha_co"), expected)
 
 
 def test_an_advance_reads_only_the_days_that_enter_or_leave(spark, awkward_folder, output):
