@@ -3,9 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridseer.llm.decontamination import find_leaks
+from gridseer.llm.hamming_search import nearest_codes, sign_code
+from gridseer.llm.html_extraction import extract_pages
 from gridseer.llm.jaccard_join import JaccardJoin, link_documents
+from gridseer.llm.language_id import fit_languages
+from gridseer.llm.licenses import scan_licenses
+from gridseer.llm.mixing import word_count
+from gridseer.llm.recipes import held_out_from_toxicity, mix_by_source, toxicity_model
+from gridseer.llm.staging import settle
 from gridseer.llm.suffix_dedup import SuffixDedup, find_repeats
-from gridseer.llm.tables import read_corpus_table
+from gridseer.llm.tables import in_fold, read_corpus_table
+from gridseer.session import on_all_cores
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, with models that have not seen the labels of the held-out fifth."""
+    docs = read_corpus_table(spark, folder, "documents")
+    model = toxicity_model(docs, read_corpus_table(spark, folder, "labels"))
+    scored = on_all_cores(docs.select("doc_id", "text")).withColumn("found", model.score(F.col("text")))
+    return scored.select(
+        "doc_id",
+        held_out_from_toxicity().alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        "found.toxic_log_likelihood",
+        "found.ordinary_log_likelihood",
+    )
+
+
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license wording in every document, with its coverage and place; one row for a document without any."""
+    matches = scan_licenses(read_corpus_table(spark, folder, "documents"))
+    return matches.withColumn("spans", F.to_json("spans")).withColumnsRenamed({"start": "start_char", "end": "end_char"})
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +43,30 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return link_documents(read_corpus_table(spark, folder, "documents"), JaccardJoin(shingle_words=3, threshold=0.9))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten others whose signs differ from its own the least."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    codes = embeddings.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes, codes.where("id % 100 = 0"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's closest language, its margin as a score, and whether that is too narrow to be trusted.
+
+    The dictionaries have not seen the held-out quarter of the documents.
+    """
+    docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(2, n_folds=4)
+    model = fit_languages(docs.where(~held_out))
+    identified = on_all_cores(docs.select("doc_id", "text")).withColumn("found", model.identify(F.col("text")))
+    return identified.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("found.closest").alias("lang_pred"),
+        F.col("found.margin").alias("score"),
+        (F.col("found.lang") != F.col("found.closest")).alias("rejected"),
+    )
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that also occur elsewhere, and a digest of the rest."""
     found = find_repeats(read_corpus_table(spark, folder, "documents"), SuffixDedup(min_bytes=200, keep_first=False))
@@ -23,3 +77,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of the corpus's own size takes from each document, with its source's size and target."""
+    docs = read_corpus_table(spark, folder, "documents")
+    mixed = mix_by_source(settle(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(read_corpus_table(spark, folder, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, how much of the best covered one, and the details."""
+    found = find_leaks(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size(F.array_distinct("leaks.item_id")).alias("n_items"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
+        F.to_json("leaks").alias("leaks"),
+    )

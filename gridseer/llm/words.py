@@ -1,6 +1,7 @@
 """Find the words of many texts at once, on their UTF-8 bytes."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,15 @@ class Words:
         """A 64-bit hash of every word in lower case."""
         return span_hashes(self.folded, self.starts, self.ends)
 
+    def character_offsets(self, text: int, places: np.ndarray) -> np.ndarray:
+        """For places among the bytes of one text, how many of its characters come before each."""
+        start = self.text_starts[text]
+        return places - start - (np.searchsorted(self._continuations, places) - np.searchsorted(self._continuations, start))
+
+    @cached_property
+    def _continuations(self) -> np.ndarray:
+        return np.flatnonzero(self.original & 0xC0 == 0x80)
+
 
 def blank_separated(texts: pa.Array) -> Words:
     """Words as runs of anything but ASCII white space, with A to Z lowered. A null text has none."""

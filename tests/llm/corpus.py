@@ -4,8 +4,10 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
+import duckdb
 from pyspark.sql import functions as F
 
+from gridseer.llm.tables import SCHEMAS
 from gridseer.session import local_frame
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
@@ -38,6 +40,13 @@ def bag(rows):
     return Counter(tuple(row) for row in (rows.collect() if hasattr(rows, "collect") else rows))
 
 
+def corpus_sql(folder, sql):
+    database = duckdb.connect()
+    for name in SCHEMAS:
+        database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    return bag(database.sql(sql).fetchall())
+
+
 def shingle_set(text, width):
     words = (text or "").encode().lower().split()
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}

@@ -2,12 +2,11 @@ import random
 
 import pytest
 
-from gridseer.llm import queries
+from gridseer.llm import queries, queries_sql
 from gridseer.llm.components import connected_components
 from gridseer.llm.jaccard_join import JaccardJoin, drop_near_duplicates, link_documents
-from gridseer.llm.tables import read_corpus_table
 from gridseer.session import local_frame
-from tests.llm.corpus import bag, documents, links_by_all_pairs, prose, reworded, with_clashing_columns
+from tests.llm.corpus import bag, corpus_sql, documents, links_by_all_pairs, prose, reworded, with_clashing_columns
 
 LONG = prose("long", 80_000)
 ODD_ROWS = [
@@ -88,6 +87,6 @@ def test_components_of_paths_and_stars_that_need_several_rounds(spark):
     assert groups == {frozenset(range(41)), frozenset(range(100, 160)), frozenset({200, 201})}
 
 
-def test_the_query_agrees_with_all_pairs(spark, tiny_folder):
-    rows = read_corpus_table(spark, tiny_folder, "documents").select("doc_id", "text").collect()
-    assert bag(queries.similar_documents(spark, tiny_folder)) == bag(links_by_all_pairs(rows, 3, 90))
+def test_the_query_agrees_with_its_sql(spark, sample_folder):
+    expected = corpus_sql(sample_folder, queries_sql.SIMILAR_DOCUMENTS)
+    assert bag(queries.similar_documents(spark, sample_folder)) == expected
