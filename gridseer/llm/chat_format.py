@@ -42,8 +42,9 @@ class ChatTemplate:
     escape_character: str = "\\"
 
     def __post_init__(self) -> None:
-        if not all(any(control in marker for control in self.control_strings) for marker in (self.turn_start, self.turn_end)):
-            raise ValueError("turn_start and turn_end must each hold a control string")
+        for marker in self.turn_start, self.turn_end:
+            if not any(control in marker for control in self.control_strings):
+                raise ValueError(f"the marker {marker!r} must hold a control string")
         if any(self.turn_end.startswith(self.turn_end[cut:]) for cut in range(1, len(self.turn_end))):
             raise ValueError("turn_end must not end as it begins, or the end of a text could pass for a part of it")
         escape, *others = self._reserved_in_roles
@@ -87,12 +88,15 @@ class ChatTemplate:
 
         def read(turn: Column) -> Column:
             parts = F.split(F.substr(turn, F.lit(len(self.turn_start) + 1)), re.escape(self.role_end), 2)
-            return F.struct(_unescape(parts[0], self._reserved_in_roles).alias("role"), self.unescape(parts[1]).alias("text"))
+            role, text = _unescape(parts[0], self._reserved_in_roles), self.unescape(parts[1])
+            return F.struct(role.alias("role"), text.alias("text"))
 
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_end)), ""), read)
 
 
-def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_turns: int = BLOCK_TURNS) -> DataFrame:
+def format_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_turns: int = BLOCK_TURNS
+) -> DataFrame:
     """Run the machine over ``conv_id``, ``turn``, ``role`` and ``text``, without gathering any conversation.
 
     Gives for every row ``conv_id``, its ``position`` from 0, ``role``, whether it comes ``in_order``, and its

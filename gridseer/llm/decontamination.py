@@ -57,7 +57,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Decontamination = D
     leak = F.struct("item_id", "start_word", "coverage", "consistency", "changed")
     by_document = _leaks(docs, benchmark, rules).groupBy("doc").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     found = keyed_texts(docs).select("doc").join(by_document, "doc", "left")
-    return found.select("doc.doc_id", F.isnotnull("leaks").alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks"))
+    return found.selectExpr("doc.doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Decontamination = Decontamination()) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gridseer.llm.arrays import begins_run, flat_bytes, offsets_of, ranges
@@ -35,9 +35,10 @@ class HammingSearch:
 
 def sign_code(vector: Column) -> Column:
     """A binary code with a bit for each coordinate, set if it is positive. Null and NaN are not; null gives null."""
-    bits = F.array_join(F.transform(vector, lambda value: F.when((value > 0) & ~F.isnan(value), "1").otherwise("0")), "")
-    octets = F.regexp_extract_all(bits, F.lit(".{1,8}"), 0)
-    return F.unhex(F.array_join(F.transform(octets, lambda octet: F.lpad(F.conv(F.rpad(octet, 8, "0"), 2, 16), 2, "0")), ""))
+    bits = F.transform(vector, lambda value: F.when((value > 0) & ~F.isnan(value), "1").otherwise("0"))
+    octets = F.regexp_extract_all(F.array_join(bits, ""), F.lit(".{1,8}"), 0)
+    digits = F.transform(octets, lambda octet: F.lpad(F.conv(F.rpad(octet, 8, "0"), 2, 16), 2, "0"))
+    return F.unhex(F.array_join(digits, ""))
 
 
 def nearest_codes(rows: DataFrame, queries: DataFrame, search: HammingSearch = HammingSearch()) -> DataFrame:
@@ -53,7 +54,7 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, search: HammingSearch = H
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(queries.count() // search.block_queries + 1, n_cores // n_shards)
 
-    def tiled(codes: DataFrame, own: str, n_own: int, other: str, n_other: int):
+    def tiled(codes: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         placed = codes.withColumns({"n_bytes": F.length("code"), own: F.pmod(F.hash("id"), F.lit(n_own))})
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
         return spread(placed, "n_bytes", "shard", "block").groupBy("n_bytes", "shard", "block")
@@ -61,7 +62,8 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, search: HammingSearch = H
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_tile(shard, block, search.k)
 
-    shards, blocks = tiled(rows, "shard", n_shards, "block", n_blocks), tiled(queries, "block", n_blocks, "shard", n_shards)
+    shards = tiled(rows, "shard", n_shards, "block", n_blocks)
+    blocks = tiled(queries, "block", n_blocks, "shard", n_shards)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))
     hits = shards.cogroup(blocks).applyInArrow(search_tile, _HIT)
     return hits.select("query_id", rank.alias("rank"), "neighbour_id", "distance").where(F.col("rank") <= search.k)
@@ -96,7 +98,7 @@ class MultiIndex:
 
 
 def _usable(codes: DataFrame) -> DataFrame:
-    return settle(codes.select(F.col("id").cast("long"), "code").where("id IS NOT NULL AND length(code) > 0").distinct())
+    return settle(codes.selectExpr("bigint(id)", "code").where("id IS NOT NULL AND length(code) > 0").distinct())
 
 
 def _segments(codes: pa.ChunkedArray) -> np.ndarray:

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -65,8 +66,8 @@ def content_blocks(html: str, rules: BlockRules = BlockRules()) -> list[Block]:
     blocks = text_blocks(html)
     labels = [_classify(block, rules) for block in blocks]
     if depth := _article_depth(blocks, labels):
-        inside = [at for at, block in enumerate(blocks) if block.holder.article_depth >= depth and not block.holder.is_furniture]
-        blocks, labels = [blocks[at] for at in inside], [labels[at] for at in inside]
+        inside = [block.holder.article_depth >= depth and not block.holder.is_furniture for block in blocks]
+        blocks, labels = list(compress(blocks, inside)), list(compress(labels, inside))
 
     edge = Label.CONTENT if depth else Label.BOILERPLATE
     before = _nearest_decided(zip(blocks, labels, strict=True), edge)
@@ -125,6 +126,9 @@ def _is_content(block: Block, label: Label, before: tuple[Label, int | None], af
         return label is Label.CONTENT
     if before[0] is after[0]:
         return before[0] is Label.CONTENT
-    # At the border of the content, a block belongs to it as a sibling, or as the heading or lead that opens it.
-    is_sibling = (Label.CONTENT, block.holder.parent) in (before, after) and (label is Label.DOUBTFUL or block.holder.tag != "div")
-    return is_sibling or (after[0] is Label.CONTENT and block.holder.tag in HEADINGS)
+    # At the border of the content, a block belongs to it as its heading or as a sibling. A short text in a bare
+    # `div` is mostly a byline or a button, and does not.
+    if after[0] is Label.CONTENT and block.holder.tag in HEADINGS:
+        return True
+    is_sibling = (Label.CONTENT, block.holder.parent) in (before, after)
+    return is_sibling and (label is Label.DOUBTFUL or block.holder.tag != "div")

@@ -217,7 +217,7 @@ def _describe_sets(shingle_words: int, rows: pa.RecordBatch) -> tuple[pa.RecordB
 
 
 def _take_prefixes(join: JaccardJoin, classes: pa.RecordBatch) -> pa.RecordBatch:
-    """Shingles that only a class's own copies hold come first in every order and match nothing, so they are left out."""
+    """Shingles that no other class holds come first in every order and match nothing, so they are left out."""
     numerator, denominator = join.ratio
     all_shingles, offsets = _shingle_sets(classes["text"], join.shingle_words)
     all_levels = flat_bytes(classes["levels"])[0].astype(np.uint64)

@@ -60,7 +60,7 @@ def sizes_by(docs: DataFrame, column: str) -> dict[Hashable, int]:
 def share_by_weight(
     sizes: Mapping[Hashable, int], weights: Mapping[Hashable, float], total: float, max_copies: int
 ) -> dict[Hashable, float]:
-    """Share a total by positive weights. No group gets over ``max_copies`` times its size; the rest share the excess."""
+    """Share a total by positive weights. What exceeds ``max_copies`` times a group's size goes to the others."""
     targets, weight_left = {}, sum(weights.values())
     for group in sorted(weights, key=lambda group: sizes[group] / weights[group]):
         targets[group] = min(float(max_copies * sizes[group]), total * weights[group] / weight_left)
@@ -106,8 +106,10 @@ def _with_constraints(cells: DataFrame, targets: Targets) -> DataFrame:
     for column, values in targets.items():
         value_type = cells.schema["cell"].dataType[column].dataType
         schema = StructType([StructField("number", IntegerType()), StructField("value", value_type)])
-        numbers = local_frame(cells.sparkSession, enumerate(values, first), schema).withColumn("value", F.array("value"))
-        cells = join_lookup(cells.withColumn("value", F.array(F.col("cell")[column])), numbers, ["value"], at_most=len(values))
+        numbers = local_frame(cells.sparkSession, enumerate(values, first), schema)
+        # Inside arrays, a null equals a null.
+        cells = cells.withColumn("value", F.array(F.col("cell")[column]))
+        cells = join_lookup(cells, numbers.withColumn("value", F.array("value")), ["value"], at_most=len(values))
         cells = cells.withColumn("constraints", F.array_compact(F.array_append("constraints", F.col("number"))))
         cells, first = cells.drop("value", "number"), first + len(values)
     return cells
@@ -144,8 +146,9 @@ def _moments(cells: DataFrame, mixing: Mixing) -> list[np.ndarray]:
     """For every two constraints that meet: their numbers, the tokens taken under both, and those below the cap."""
     taken = F.col("tokens") * F.col("rate")
     pairs = cells.withColumn("one", F.explode("constraints")).withColumn("other", F.explode("constraints"))
-    sums = pairs.groupBy("one", "other").agg(F.sum(taken), F.sum(taken * (F.col("rate") < mixing.max_copies).cast("int")))
-    return [values.to_numpy() for values in _fetch(sums).sort_by([("one", "ascending"), ("other", "ascending")]).columns]
+    below_cap = F.when(F.col("rate") < mixing.max_copies, taken).otherwise(0)
+    sums = _fetch(pairs.groupBy("one", "other").agg(F.sum(taken), F.sum(below_cap)))
+    return [values.to_numpy() for values in sums.sort_by([("one", "ascending"), ("other", "ascending")]).columns]
 
 
 def _conjugate_gradients(
@@ -169,7 +172,7 @@ def _conjugate_gradients(
 
 
 def _round(draws: DataFrame, cells: DataFrame, mixing: Mixing) -> DataFrame:
-    """``cell`` and its ``plan``: the ``rate``, and that draws below ``cut`` or equal to ``filler`` get one more copy."""
+    """``cell`` and its ``plan``: the ``rate``, and one more copy for draws below ``cut`` or equal to ``filler``."""
     n_cells, most_rows = cells.agg(F.count("*"), F.max("n_rows")).first()
     slice_bits = ((most_rows or 0) // mixing.slice_rows).bit_length()
     spare = F.round((F.col("rate") - F.floor("rate")) * F.col("tokens")).cast("long")

@@ -35,7 +35,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every license wording in every document, with its coverage and place; one row for a document without any."""
     matches = scan_licenses(read_corpus_table(spark, folder, "documents"))
-    return matches.withColumn("spans", F.to_json("spans")).withColumnsRenamed({"start": "start_char", "end": "end_char"})
+    renamed = matches.withColumnsRenamed({"start": "start_char", "end": "end_char"})
+    return renamed.withColumn("spans", F.to_json("spans"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,8 @@ _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven
 _SPELLED_UNITS = """millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile acre hectare
     milliliter millilitre liter litre cup pint quart gallon milligram gram kilogram ounce pound ton tonne second minute
     hour day week month year cent dollar euro rupee degree volt watt joule calorie""".split()
-_OTHER_UNITS = "inch inches foot feet percent yen mm cm m km ft yd mi ml l mg g kg oz lb lbs sec min h hr mph kph".split()
+_OTHER_UNITS = """inch inches foot feet percent yen mm cm m km ft yd mi ml l mg g kg oz lb lbs sec min h hr mph
+    kph""".split()
 
 
 def _index(words: list[str]) -> KeyIndex:

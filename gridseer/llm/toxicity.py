@@ -10,6 +10,7 @@ thus end in the shared counts, weigh the same under both models, and cannot tip
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -109,9 +110,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     """
     with scratch.scope(docs.sparkSession):
         examples, n_examples = _examples(docs, labels, settings)
-        counted = map_slices(examples, "text", partial(_list_bigrams, settings.stem_bytes), "toxic int, keys array<long>")
         bigrams = settle(
-            counted.select("toxic", F.explode("keys").alias("key"))
+            map_slices(examples, "text", partial(_list_bigrams, settings.stem_bytes), "toxic int, keys array<long>")
+            .select("toxic", F.explode("keys").alias("key"))
             .groupBy("key")
             .agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic"))
         )
@@ -165,11 +166,11 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) ->
 def _fingerprints(texts: pa.Array) -> pa.Array:
     """Every text's smallest hash of a run of words, which its near copies are likely to share."""
     words = alphanumeric(texts)
-    hashes, ends = words.hashes(), words.offsets.tolist()
-    runs = window_hashes(hashes, _FINGERPRINT_TOKENS)
+    hashes, width = words.hashes(), _FINGERPRINT_TOKENS
+    runs = window_hashes(hashes, width)
     smallest = [
-        runs[start : end - _FINGERPRINT_TOKENS + 1].min() if end - start >= _FINGERPRINT_TOKENS else hashes[start:end].sum()
-        for start, end in zip(ends, ends[1:], strict=False)
+        runs[start : end - width + 1].min() if end - start >= width else hashes[start:end].sum()
+        for start, end in pairwise(words.offsets.tolist())
     ]
     return pa.array(np.array(smallest, np.uint64).view(np.int64))
 

@@ -42,7 +42,8 @@ class Words:
     def character_offsets(self, text: int, places: np.ndarray) -> np.ndarray:
         """For places among the bytes of one text, how many of its characters come before each."""
         start = self.text_starts[text]
-        return places - start - (np.searchsorted(self._continuations, places) - np.searchsorted(self._continuations, start))
+        n_continuations = self._continuations.searchsorted(places) - self._continuations.searchsorted(start)
+        return places - start - n_continuations
 
     @cached_property
     def _continuations(self) -> np.ndarray:

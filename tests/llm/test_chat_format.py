@@ -48,7 +48,8 @@ def test_the_machine_finds_the_first_turn_out_of_order(spark, block_turns):
 
 @pytest.mark.parametrize("template", [ChatTemplate(), TAGGED])
 def test_any_text_and_role_can_be_read_back(spark, template):
-    chance, pieces = random.Random(4), ["\\", "#", "### ", "</turn>", "</tu", "\n", ": ", ":", "0", "1", "<|", "end|>", "é"]
+    chance = random.Random(4)
+    pieces = ["\\", "#", "### ", "</turn>", "</tu", "\n", ": ", ":", "0", "1", "<|", "end|>", "é"]
     rows = [
         (conv, turn, *("".join(chance.choices(pieces, k=chance.randrange(n))) for n in (4, 12)))
         for conv in range(200)
@@ -73,7 +74,9 @@ def test_no_python_runs_on_executors(spark, capsys):
     assert "Window" in plan and not any(name in plan for name in ("Python", "Arrow", "Pandas", "RDD"))
 
 
-@pytest.mark.parametrize("fault", [{"turn_end": "\n"}, {"turn_end": "###"}, {"escape_character": "#"}, {"role_end": "1"}])
+@pytest.mark.parametrize(
+    "fault", [{"turn_end": "\n"}, {"turn_end": "###"}, {"escape_character": "#"}, {"role_end": "1"}]
+)
 def test_a_template_that_could_not_be_read_back_is_refused(fault):
     with pytest.raises(ValueError):
         ChatTemplate(**fault)

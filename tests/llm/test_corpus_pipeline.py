@@ -27,7 +27,8 @@ PLANTED = {
 def corpus_folder(spark, tmp_path_factory):
     texts = {n: rude(n, 150) if n % 4 == 0 else prose(n, 150) for n in range(100)} | PLANTED
     rows = [(n, text, None, [None, "a", "b"][(n or 0) % 3], None) for n, text in texts.items()]
-    tables = {"documents": [*rows, rows[3]], "labels": [(n, int(n % 4 == 0)) for n in range(100)], "benchmark": [(1, ITEM)]}
+    labels = [(n, int(n % 4 == 0)) for n in range(100)]
+    tables = {"documents": [*rows, rows[3]], "labels": labels, "benchmark": [(1, ITEM)]}
     folder = tmp_path_factory.mktemp("corpus")
     for name, content in tables.items():
         local_frame(spark, content, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")

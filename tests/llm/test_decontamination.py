@@ -19,7 +19,9 @@ ITEMS = [(1, ASKED), (2, PASSAGE), (2, PASSAGE), (None, SHORT), (4, SUM), (5, No
 CASES = {
     "verbatim": ASKED,
     "shouted": ASKED.upper().replace(" ", " ,\n"),
-    "new parameters": QUESTION.format("Mary Ann", "1,250.5", "km", "Émile", "two", "km", "Mary Ann", "Émile", "km", "Émile", "Mary Ann"),
+    "new parameters": QUESTION.format(
+        "Mary Ann", "1,250.5", "km", "Émile", "two", "km", "Mary Ann", "Émile", "km", "Émile", "Mary Ann"
+    ),
     "same frame": QUESTION.format("Carl", 1, "km", "Dana", 2, "hours", "Eve", "Fred", "grams", "Gus", "Hal"),
     "one name for two": QUESTION.format("Carl", 1, "km", "Carl", 2, "km", "Carl", "Carl", "km", "Carl", "Carl"),
     "passage": " ".join(PASSAGE.split()[20:35]),
@@ -82,7 +84,8 @@ def test_either_table_may_be_empty(spark):
 
 def test_the_query_finds_what_a_plain_search_does_and_little_else(spark, sample_folder):
     items = [" ".join(item.text.split()) for item in read_corpus_table(spark, sample_folder, "benchmark").collect()]
-    texts = {doc.doc_id: " ".join(doc.text.split()) for doc in read_corpus_table(spark, sample_folder, "documents").collect()}
+    docs = read_corpus_table(spark, sample_folder, "documents").collect()
+    texts = {doc.doc_id: " ".join(doc.text.split()) for doc in docs}
     literal = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     found = {row.doc_id for row in queries.benchmark_leaks(spark, sample_folder).where("contaminated").collect()}
     assert literal and literal <= found and len(found) <= 1.2 * len(literal)

@@ -30,9 +30,11 @@ def test_neighbours_are_those_of_a_linear_scan(spark, search):
     frequent = chance.randbytes(8)
     drawn = [frequent if n % 3 == 0 else chance.randbytes(8) for n in range(1500)]
     drawn += [chance.randbytes(n_bytes) for n_bytes in (1, 3, 40) for _ in range(100)]
-    rows = [*enumerate(drawn), (0, frequent), (None, frequent), (2000, None), (2025, b""), (2050, b"\0" * 5), (2051, b"\xff" * 5)]
+    rows = [*enumerate(drawn), (0, frequent), (None, frequent), (2000, None), (2025, b"")]
+    rows += [(2050, b"\0" * 5), (2051, b"\xff" * 5)]
     asked = [row for row in rows if (row[0] or 0) % 25 == 0]
-    assert bag(nearest_codes(codes(spark, rows), codes(spark, asked), search)) == bag(by_linear_scan(rows, asked, search.k))
+    found = nearest_codes(codes(spark, rows), codes(spark, asked), search)
+    assert bag(found) == bag(by_linear_scan(rows, asked, search.k))
 
 
 def test_either_table_may_be_empty(spark):

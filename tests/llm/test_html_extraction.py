@@ -19,6 +19,7 @@ FIRST, SECOND, OTHER = (
     for thing in ("mill", "bridge", "advert")
 )
 LINKS = '<div><a href="/a">Home</a> | <a href="/b">About us</a></div>'
+SCRAPS = "<p> </p> <article> </div> <a href=x> </br> <![x <!-- &# <li> <svg/> <head> < x".split()
 
 
 def extract(page):
@@ -66,12 +67,13 @@ def test_a_teaser_is_not_taken_for_the_article():
 
 
 def test_references_white_space_and_inline_markup():
-    page = '<article><p> a&amp;lt;b &#233;&#x4e16;&copy;\n\t un<b>bro</b>ken<br>line <a href="/">link</a><span class="ad">x</span>.'
+    page = '<article><p> a&amp;lt;b &#233;&#x4e16;&copy;\n\t un<b>bro</b>ken<br>line '
+    page += '<a href="/">link</a><span class="ad">x</span>.'
     assert extract(page) == "a&lt;b é世© unbroken line link."
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <article> </div> <a href=x> </br> <![x <!-- &# <li> <svg/> <head> < x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_is_put_up_with(pieces):
     text = extract(" ".join(pieces))
     assert text == " ".join(text.split())
@@ -81,7 +83,8 @@ def test_odd_rows(spark):
     huge = "<article>" + "<div>word" * 100_000
     rows = [(1, None, None), (None, "u", ""), (3, "u", LINKS), (4, "u", huge), *[(5, "u", "<main>🙂</main>")] * 2]
     found = extract_pages(with_clashing_columns(local_frame(spark, rows, SCHEMAS["pages"])))
-    assert bag(found.drop("text")) == bag([(1, None, 0), (None, "u", 0), (3, "u", 0), (4, "u", 499_999), *[(5, "u", 1)] * 2])
+    expected = [(1, None, 0), (None, "u", 0), (3, "u", 0), (4, "u", 499_999), *[(5, "u", 1)] * 2]
+    assert bag(found.drop("text")) == bag(expected)
     assert extract_pages(local_frame(spark, [], SCHEMAS["pages"])).collect() == []
 
 

@@ -23,7 +23,8 @@ def identify(spark, model, texts):
 @pytest.fixture(scope="module")
 def training(spark):
     rows = [(n, prose(n, 200, syllables), lang) for lang, syllables in LANGUAGES.items() for n in range(20)]
-    return labelled(spark, [*rows, rows[0], (None, prose(0, 9), "aa"), (1, None, "dd"), (2, "42", "dd"), (3, "x", None)])
+    odd = [rows[0], (None, prose(0, 9), "aa"), (1, None, "dd"), (2, "42", "dd"), (3, "x", None)]
+    return labelled(spark, rows + odd)
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +65,7 @@ def test_the_sample_is_bounded_and_the_same_for_any_partitioning(training):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_folder):
-    found = queries.document_languages(spark, sample_folder).join(read_corpus_table(spark, sample_folder, "documents"), "doc_id")
-    rows = found.where("held_out").collect()
+    docs = read_corpus_table(spark, sample_folder, "documents")
+    rows = queries.document_languages(spark, sample_folder).join(docs, "doc_id").where("held_out").collect()
     assert sum(row.lang_pred == row.lang for row in rows) >= 0.98 * len(rows) > 0
     assert all(0 <= row.score <= 1 for row in rows)

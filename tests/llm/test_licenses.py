@@ -53,7 +53,8 @@ def test_every_template_is_found_as_itself(template):
 
 
 def test_edits_lower_the_coverage_and_break_the_spans():
-    edited = MIT_TERMS.replace("any person", "any kind and careful person").replace("sublicense, ", "").replace("sell", "lend")
+    edited = MIT_TERMS.replace("any person", "any kind and careful person")
+    edited = edited.replace("sublicense, ", "").replace("sell", "lend")
     (match,) = matches(edited)
     assert 0.95 < match["coverage"] < 1
     assert [edited[span["end"] :].split()[0] for span in match["spans"]] == ["kind", "lend", "."]
@@ -83,6 +84,6 @@ def test_odd_rows(spark):
 def test_the_query_finds_what_a_plain_search_does(spark, sample_folder):
     found = set(bag(queries.license_matches(spark, sample_folder).select("doc_id", "license_id")))
     docs = read_corpus_table(spark, sample_folder, "documents").collect()
-    literal = {(doc.doc_id, license_id) for doc in docs for license_id, _, text in STANDARD_TEMPLATES if text in doc.text}
+    literal = {(doc.doc_id, name) for doc in docs for name, _, text in STANDARD_TEMPLATES if text in doc.text}
     assert literal and literal <= found
     assert {doc_id for doc_id, _ in found} == {doc.doc_id for doc in docs}

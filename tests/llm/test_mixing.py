@@ -20,7 +20,8 @@ def sized(spark, rows):
 def random_rows():
     chance = random.Random(5)
     sources = chance.choices(["a", "b", None], [6, 3, 1], k=1500)
-    return [(n, source, chance.choice("xyy" if source else "xxy"), chance.randint(1, 200)) for n, source in enumerate(sources)]
+    languages = [chance.choice("xyy" if source else "xxy") for source in sources]
+    return [(n, sources[n], languages[n], chance.randint(1, 200)) for n in range(1500)]
 
 
 def totals(rows, column, amount):
@@ -38,7 +39,10 @@ def test_the_excess_over_a_cap_is_shared_again_until_none_is_left():
 def test_rates_meet_crossed_targets_as_a_product_of_two_tilts(spark):
     rows = random_rows()
     total = sum(row[3] for row in rows)
-    targets = {"source": {"a": 0.3 * total, "b": 0.55 * total, None: 0.15 * total}, "lang": {"x": total / 2, "y": total / 2}}
+    targets = {
+        "source": {"a": 0.3 * total, "b": 0.55 * total, None: 0.15 * total},
+        "lang": {"x": total / 2, "y": total / 2},
+    }
     mixed = mix_documents(sized(spark, rows), targets).collect()
     for column, wanted in targets.items():
         assert totals(mixed, column, "rate") == pytest.approx(wanted, rel=1e-6)
@@ -66,15 +70,16 @@ def test_odd_rows(spark):
     rows = [(1, "big", None, 10**9), (2, "big", None, 10**9), (3, "void", None, 0), (4, "void", None, None)]
     rows += [(None, None, None, 5), (6, None, None, 7), (6, None, None, 7)]
     mixed = mix_by_source(sized(spark, rows))
-    assert bag(mixed.select("doc_id", "source_size", "target", "copies")) == bag(
-        [(n, 2 * 10**9, 2 * 10**9 + 19 - 57, 1) for n in (1, 2)] + [(3, 0, 0, 0), (4, 0, 0, 0)] + [(n, 19, 57, 3) for n in (None, 6, 6)]
-    )
+    expected = [(n, 2 * 10**9, 2 * 10**9 + 19 - 57, 1) for n in (1, 2)]
+    expected += [(3, 0, 0, 0), (4, 0, 0, 0), *((n, 19, 57, 3) for n in (None, 6, 6))]
+    assert bag(mixed.select("doc_id", "source_size", "target", "copies")) == bag(expected)
     assert bag(repeat_copies(mixed).select("copy")) == {(1,): 5, (2,): 3, (3,): 3}
     assert mix_by_source(sized(spark, [])).collect() == []
 
 
 def test_words_are_separated_by_ascii_white_space_only(spark):
-    counted = documents(spark, enumerate([None, "", " a\x0bb\xa0c\n", "x " * 400_000])).select("doc_id", word_count(F.col("text")))
+    docs = documents(spark, enumerate([None, "", " a\x0bb\xa0c\n", "x " * 400_000]))
+    counted = docs.select("doc_id", word_count(F.col("text")))
     assert [n for _, n in sorted(counted.collect())] == [0, 0, 2, 400_000]
 
 

@@ -16,8 +16,8 @@ INSULTS = ["grumblox", "grumblet", "snarf", "zoggle"]
 
 
 def rude(seed, n_words):
-    chance = random.Random(seed)
-    return " ".join(chance.choice(INSULTS) if at % 25 == 3 else word for at, word in enumerate(prose(seed, n_words).split()))
+    chance, words = random.Random(seed), prose(seed, n_words).split()
+    return " ".join(chance.choice(INSULTS) if at % 25 == 3 else word for at, word in enumerate(words))
 
 
 def labels_of(spark, rows):
@@ -93,7 +93,8 @@ def test_held_out_labels_have_no_influence(spark, training):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_folder):
-    scored = queries.toxicity_scores(spark, sample_folder).join(read_corpus_table(spark, sample_folder, "labels"), "doc_id")
+    labels = read_corpus_table(spark, sample_folder, "labels")
+    scored = queries.toxicity_scores(spark, sample_folder).join(labels, "doc_id")
     outcomes = bag(scored.where("held_out").select("toxic", "predicted"))
     assert outcomes[1, 1] >= 0.8 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 0] >= 0.98 * (outcomes[0, 0] + outcomes[0, 1])
