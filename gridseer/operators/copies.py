@@ -4,22 +4,44 @@ Repeats are carried as counts for as long as possible and spelled out only where
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gridseer.session import spread
 from gridseer.settings import BLOCK_ROWS
+from gridseer.storage.scratch import stage
+from gridseer.targets import INPUT_COLUMNS
 
 
-def expand(weighted: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, where it is, and count its copies from 0 in ``copy_no``.
+def expand(weighted: DataFrame, scatter: bool = False) -> DataFrame:
+    """Repeat each row ``copies`` times, and count its copies from 0 in ``copy_no``.
 
-    It goes block by block, so that no array ever holds all the copies of a row.
+    It goes block by block, so that no array ever holds all the copies of a row. The copies stay where their row
+    is, unless the blocks are to ``scatter`` over the tasks, as they must where one row stands for a whole hot key.
     """
     size = BLOCK_ROWS.get(weighted.sparkSession)
     blocks = _explode(f"sequence(0L, copies - 1, {size}L)")
     numbers = _explode(f"sequence(first_copy, least(first_copy + {size}, copies) - 1)")
-    repeated = weighted.selectExpr("*", f"{blocks} AS first_copy").selectExpr("*", f"{numbers} AS copy_no")
+    in_blocks = weighted.selectExpr("*", f"{blocks} AS first_copy")
+    repeated = (spread(in_blocks) if scatter else in_blocks).selectExpr("*", f"{numbers} AS copy_no")
     return repeated.drop("first_copy", "copies")
 
 
+def identified_copies(model_rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The model rows that are alone in their key, and every copy of the others, spread over the tasks.
+
+    Each has an ``identity``, a 64-bit hash of the seed and its values that differs between equal rows too.
+    """
+    rows = stage(model_rows)
+    columns = rows.drop("copies", "is_repeated").columns
+    # The inputs follow from the keys. They stay out of the grouping because a retried sum may round otherwise.
+    inputs = [F.min(name).alias(name) for name in columns if name in INPUT_COLUMNS]
+    equal_rows = rows.where("is_repeated").groupBy(*(name for name in columns if name not in INPUT_COLUMNS))
+    copies = expand(stage(equal_rows.agg(F.sum("copies").alias("copies"), *inputs)), scatter=True)
+    singles = rows.where("NOT is_repeated").selectExpr("*", "0L AS copy_no")
+    identity = f"xxhash64({seed}L, key_hash, label, copy_no) AS identity"
+    return singles.selectExpr(*columns, identity), copies.selectExpr(*columns, identity)
+
+
 def split_into_powers(weighted: DataFrame) -> DataFrame:
     """Rewrite the rows so that every ``copies`` is a power of two: 5 copies become rows of 1 and 4.
 

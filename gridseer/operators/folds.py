@@ -11,21 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridseer.functions.hashing import SEED, md5_is_below, md5_number
-from gridseer.operators.copies import expand
+from gridseer.operators.copies import identified_copies
 from gridseer.operators.joins import join_local
 from gridseer.schema import OBSERVATION_KEY, SEGMENT, SEGMENT_DDL, TEST_SET, TRAIN_SET
 from gridseer.settings import BLOCK_ROWS
-from gridseer.storage.scratch import stage
-from gridseer.targets import INPUT_COLUMNS, TARGETS
+from gridseer.targets import TARGETS
 
 N_FOLDS = 5
 FOLDS = tuple(range(N_FOLDS))
 
 _IS_SHUFFLED = " OR ".join(f"target_nm = '{target.name}'" for target in TARGETS if target.resampling == "shuffle")
 
-# From this many copies of a row on, they are shared out by count rather than dealt singly.
-_MANY_COPIES = 2 * N_FOLDS
-
 # Each pass of the search for a cut-off settles this many bits of it.
 _BITS_PER_PASS = 10
 
@@ -46,25 +42,19 @@ def keyed_folds(rows: DataFrame, seed: int = SEED, folds: Sequence[int] = FOLDS)
 
 
 def exact_folds(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Assign folds of exact sizes within each region and target. Copies of a row may fall on different sides.
+    """Assign folds of exact sizes within each region and target. Every copy of a row is drawn on its own.
 
     Of n rows, each shuffled split tests n / 5, rounded up. A k-fold partition gives each fold n / 5, rounded
-    down, and the first folds the remainder. A row with many copies gives every fold an equal count of them,
-    so that the work does not grow with their number; only what is left over is dealt at random.
+    down, and the first folds the remainder. The copies of a row that fall in the same folds become a count again.
     """
-    rows = stage(rows)
-    columns = [name for name in rows.columns if name not in ("copies", "is_repeated")]
-    # The inputs follow from the keys. They stay out of the grouping because a retried sum may round otherwise.
-    inputs = [F.min(name).alias(name) for name in columns if name in INPUT_COLUMNS]
-    equal_rows = rows.where("is_repeated").groupBy(*(name for name in columns if name not in INPUT_COLUMNS))
-    pooled = stage(equal_rows.agg(F.sum("copies").alias("copies"), *inputs))
-    pooled = pooled.selectExpr("*", f"IF(copies < {_MANY_COPIES}, 0, copies DIV {N_FOLDS}) AS per_fold")
-    shared_out = pooled.where("per_fold > 0").selectExpr(
-        *columns, "per_fold AS copies", f"explode(array({', '.join(str(1 << fold) for fold in FOLDS)})) AS test_folds"
-    )
-    left_over = pooled.selectExpr(*columns, f"copies - per_fold * {N_FOLDS} AS copies").where("copies > 0")
-    singles = rows.where("NOT is_repeated").selectExpr(*columns, "0L AS copy_no").unionByName(expand(left_over))
-    return _deal(singles, seed).selectExpr(*columns, "1L AS copies", "test_folds").unionByName(shared_out)
+    singles, copies = _deal_copies(rows, seed)
+    counted = copies.groupBy(*copies.columns).agg(F.count("*").alias("copies"))
+    return singles.selectExpr("*", "1L AS copies").unionByName(counted)
+
+
+def exact_folds_by_copy(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """The folds of ``exact_folds``, with one row for every copy. Those of a much-repeated row are spread over tasks."""
+    return DataFrame.union(*_deal_copies(rows, seed))
 
 
 def is_tested(fold: int | str) -> str:
@@ -79,18 +69,28 @@ def by_fold(rows: DataFrame, folds: Sequence[int] = FOLDS) -> DataFrame:
     )
 
 
-def _deal(singles: DataFrame, seed: int) -> DataFrame:
-    """Rank the rows by 64-bit hashes without sorting them: find the hashes at which the folds end, and compare."""
+def _deal_copies(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone in their key, and every copy of the others, with ``test_folds``.
+
+    Rows are ranked by 64-bit hashes without being sorted: a search finds the hashes at which the folds end.
+    """
+    singles, copies = map(_with_draws, identified_copies(rows, seed))
+    cutoffs = _find_cutoffs(singles.union(copies).selectExpr(*SEGMENT, "posexplode(draws) AS (fold_number, draw)"))
+    return _with_folds(singles, cutoffs), _with_folds(copies, cutoffs)
+
+
+def _with_draws(identified: DataFrame) -> DataFrame:
     draws = ", ".join(f"xxhash64(identity, IF({_IS_SHUFFLED}, {fold}, 0))" for fold in FOLDS)
-    identified = singles.selectExpr("*", f"xxhash64({seed}L, key_hash, label, copy_no) AS identity")
-    drawn = identified.selectExpr("*", f"array({draws}) AS draws")
-    cutoffs = _find_cutoffs(drawn.selectExpr(*SEGMENT, "posexplode(draws) AS (fold_number, draw)"))
+    return identified.selectExpr("*", f"array({draws}) AS draws")
+
 
+def _with_folds(drawn: DataFrame, cutoffs: list[tuple[int, str, list[int]]]) -> DataFrame:
     is_within = [f"draws[{fold}] <= cutoffs[{fold}]" for fold in FOLDS]
     shuffled = " | ".join(f"IF({is_within[fold]}, {1 << fold}, 0)" for fold in FOLDS)
     dealt = " ".join(f"WHEN {is_within[fold]} THEN {1 << fold}" for fold in FOLDS)
     compared = join_local(drawn, cutoffs, f"{SEGMENT_DDL}, cutoffs array<bigint>", SEGMENT)
-    return compared.selectExpr("*", f"CASE WHEN {_IS_SHUFFLED} THEN {shuffled} {dealt} END AS test_folds")
+    columns = drawn.drop("identity", "draws").columns
+    return compared.selectExpr(*columns, f"CASE WHEN {_IS_SHUFFLED} THEN {shuffled} {dealt} END AS test_folds")
 
 
 def _find_cutoffs(draws: DataFrame) -> list[tuple[int, str, list[int]]]:

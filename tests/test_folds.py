@@ -50,12 +50,25 @@ def test_sizes_are_exact_down_to_a_single_row(spark):
     assert sizes_of_test_sets(exact_folds(rows)) == expected
 
 
-@pytest.mark.parametrize("copies", [3, 10, 10**12 + 1])
-def test_sizes_are_exact_for_any_number_of_copies_without_spelling_them_out(spark, copies):
+@pytest.mark.parametrize("copies", [3, 10, 500_001])
+def test_sizes_are_exact_for_any_number_of_copies_which_come_back_as_counts(spark, copies):
     rows = numbered_rows(spark, 1, "alpha", copies=copies).union(numbered_rows(spark, 1, "beta", copies=copies))
     folded, n = exact_folds(rows.union(rows)), 2 * copies
     assert sizes_of_test_sets(folded) == {(1, "alpha"): kfold_sizes(n), (1, "beta"): [math.ceil(n / 5)] * 5}
-    assert folded.count() < 20
+    assert folded.count() <= 5 + 2**5
+
+
+def test_the_copies_of_much_repeated_rows_are_drawn_as_single_rows_are(spark):
+    rows = numbered_rows(spark, 400, "beta", copies=25).union(numbered_rows(spark, 400, "alpha", copies=25))
+    folded = exact_folds(rows).toArrow()
+    for target_name, own in folded.to_pandas().groupby("target_nm"):
+        tested = [own.copies * (own.test_folds // 2**fold % 2) for fold in FOLDS]
+        # How many of a row's 25 copies a fold tests is binomial, with a variance of 4.
+        assert all(3 < counts.groupby(own.mtr_no).sum().var() < 5 for counts in tested)
+        for first, second in combinations(tested, 2):
+            assert first[second > 0].sum() / first.sum() == pytest.approx(0.2 * (target_name == "beta"), abs=0.04)
+    with pytest.raises(AssertionError):
+        assert_same_rows(exact_folds(rows, seed=1), folded)
 
 
 def test_folds_depend_on_the_seed_but_not_on_order_partitioning_or_limits(spark):
