@@ -33,7 +33,7 @@ def accepted_rows(delivery: DataFrame) -> DataFrame:
 
 
 class ObservationStore:
-    """The current observations in ``Observations/current`` of an output folder, partitioned by month."""
+    """The current observations in ``Observations`` of an output folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root

@@ -1,26 +1,32 @@
-"""A partitioned Parquet table with one row per key, into which new rows are merged.
+"""A Parquet table with one row per key, into which deliveries are merged at the cost of their own size.
 
-``current`` is a plain table that anything can read. A merge touches only the partitions that it has rows
-for, and a small one merely appends to those in which all its keys are new. Other partitions are written anew,
-to ``pending`` first, because replacing them is not atomic: if the merge stops while it does that, the next one
-finishes it from there.
+A merge writes its rows as a new *layer* and touches nothing else. Readers settle each key among the layers.
+Compaction, a step of its own, replaces several layers by one. A layer's folder is named for the first and last merge
+that it holds, and counts only once it is complete, so a stop at any point leaves the table as it was.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridseer.operators.joins import fits_broadcast, join_lookup
 from gridseer.session import local_frame
-from gridseer.storage import files, scratch
+from gridseer.storage import files
+
+# Beyond this many layers, reading gets slow enough for compaction to pay.
+MAX_LAYERS = 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Of a key's rows the greatest stays, so merging the same rows again, or in any order, changes nothing."""
+    """Of a key's rows the greatest stays, so merging the same rows again, or in any order, changes nothing.
+
+    One job at a time may write to a table.
+    """
 
     spark: SparkSession
     folder: str
@@ -30,71 +36,78 @@ class KeyedTable:
     precedence: tuple[str, ...]
     """The columns that decide which row is greater, nulls lowest. The others follow in the schema's order."""
     partition: str
-    """An integer column with few values that follows from the key."""
-
-    def exists(self) -> bool:
-        """Whether a first merge has finished."""
-        return files.is_complete(self.spark, self._path("current"))
+    """An integer column with few values that follows from the key. The oldest layer is partitioned by it."""
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
-        """The table's rows; none before the first merge. An interrupted merge shows as if it had finished."""
-        if not self.exists():
-            return local_frame(self.spark, [], self.schema)
-        current = files.read_parquet(self.spark, self._path("current"), self.schema)
-        if unpublished := files.read_json(self.spark, self._path("pending.json")):
-            pending = files.read_parquet(self.spark, self._path("pending"), self.schema)
-            return current.where(~self._is_in(unpublished)).union(pending)
-        return current
+        """The table's rows; none before the first merge."""
+        return self._settled(self._layers())
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in ``keys``, which must have the partition column too."""
-        sizes = self._partition_sizes(keys)
-        wanted = keys.select(*self.key).distinct()
-        return join_lookup(self._read_only(sizes), wanted, self.key, "left_semi", at_most=sum(sizes.values()))
+        n_keys, low, high = keys.agg(F.count("*"), F.min(self.partition), F.max(self.partition)).first()
+        near = self._stacked(self._layers()).where(F.col(self.partition).between(F.lit(low), F.lit(high)))
+        return self._greatest(join_lookup(near, keys.select(*self.key).distinct(), self.key, "left_semi", n_keys))
 
     def merge(self, rows: DataFrame, are_distinct: bool = False) -> None:
         """Merge in rows. A key may come any number of times among them, unless they ``are_distinct``."""
-        self._publish()
-        rows = rows if are_distinct else self._greatest(rows)
-        if not self.exists():
-            files.write_parquet(rows, self._path("current"), [self.partition])
-            return
-        with scratch.scope(self.spark):
-            incoming = scratch.stage(rows)
-            sizes = self._partition_sizes(incoming)
-            if fits_broadcast(self.spark, sum(sizes.values())):
-                self._merge_few(incoming, set(sizes))
-            else:
-                self._replace(sizes, self._greatest(self._read_only(sizes).unionByName(incoming)))
-
-    def _merge_few(self, incoming: DataFrame, partitions: set[int]) -> None:
-        """With few enough incoming keys to broadcast, the stored rows of all other keys are not shuffled."""
-        keys = F.broadcast(incoming.select(*self.key))
-        contested = scratch.stage(self._read_only(partitions).join(keys, list(self.key), "left_semi"))
-        corrected = set(self._partition_sizes(contested))
-        # Without the rebalance every task would leave a tiny file in every partition.
-        settled = self._greatest(contested.unionByName(incoming)).hint("rebalance", self.partition)
-        if partitions - corrected:
-            # If this stops halfway, the next merge finds the rows that got through, as it would any others.
-            added = settled.where(self._is_in(partitions - corrected))
-            added.write.mode("append").partitionBy(self.partition).parquet(self._path("current"))
-        if corrected:
-            others = self._read_only(corrected).join(keys, list(self.key), "left_anti")
-            self._replace(corrected, settled.where(self._is_in(corrected)).unionByName(others))
-
-    def _replace(self, partitions: Iterable[int], rows: DataFrame) -> None:
-        files.write_parquet(rows, self._path("pending"), [self.partition])
-        files.write_json(self.spark, self._path("pending.json"), sorted(partitions))
-        self._publish()
-
-    def _partition_sizes(self, rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy(self.partition).count().collect())
-
-    def _is_in(self, partitions: Iterable[int]) -> Column:
-        return F.col(self.partition).isin(sorted(partitions))
-
-    def _read_only(self, partitions: Iterable[int]) -> DataFrame:
-        return self.read().where(self._is_in(partitions))
+        number = 1 + max((_span(layer)[1] for layer in self._layers()), default=-1)
+        self._write(rows if are_distinct else self._greatest(rows), number, number)
+
+    def compact(self) -> str:
+        """Replace all layers by one and return its folder, a plain table that anything can read."""
+        if not self._layers():
+            self.merge(self._stacked([]))
+        self._replace(self._layers())
+        return self._path(self._layers()[0])
+
+    def compact_if_due(self) -> None:
+        """Keep the layers few. The oldest is rewritten only once the others have outgrown it."""
+        layers = self._layers()
+        if len(layers) > MAX_LAYERS:
+            is_outgrown = self._stacked(layers[1:]).count() >= self._stacked(layers[:1]).count()
+            self._replace(layers if is_outgrown else layers[1:])
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader uses. Compaction removes those that this object wrote, and only those."""
+        unused = set(files.complete_folders(self.spark, self.folder)) - set(self._layers())
+        return [self._path(layer) for layer in sorted(unused)]
+
+    def _layers(self) -> list[str]:
+        """The complete layers that no wider one covers, oldest first."""
+        found, layers = files.complete_folders(self.spark, self.folder), []
+        for layer in sorted(found, key=lambda name: (_span(name)[0], -_span(name)[1])):
+            if not layers or _span(layer)[1] > _span(layers[-1])[1]:
+                layers.append(layer)
+        return layers
+
+    def _replace(self, layers: Sequence[str]) -> None:
+        if len(layers) > 1:
+            self._write(self._settled(layers), _span(layers[0])[0], _span(layers[-1])[1])
+            for layer in self._written.intersection(layers):
+                file_system, location = files.locate(self.spark, self._path(layer))
+                file_system.delete(location, True)
+                self._written.remove(layer)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        layer = f"{first:08d}-{last:08d}"
+        files.write_parquet(rows, self._path(layer), [] if first else [self.partition])
+        self._written.add(layer)
+
+    def _settled(self, layers: Sequence[str]) -> DataFrame:
+        """With few enough newer keys to broadcast, the oldest layer's rows of all other keys are not shuffled."""
+        if len(layers) <= 1:
+            return self._stacked(layers)
+        oldest, newer = self._stacked(layers[:1]), self._stacked(layers[1:])
+        if not fits_broadcast(self.spark, newer.count()):
+            return self._greatest(oldest.union(newer))
+        keys = F.broadcast(newer.select(*self.key))
+        contested, others = (oldest.join(keys, list(self.key), how) for how in ("left_semi", "left_anti"))
+        return self._greatest(contested.unionByName(newer)).unionByName(others)
+
+    def _stacked(self, layers: Sequence[str]) -> DataFrame:
+        tables = [files.read_parquet(self.spark, self._path(layer), self.schema) for layer in layers]
+        return reduce(DataFrame.union, tables) if tables else local_frame(self.spark, [], self.schema)
 
     def _greatest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in self.schema.names if name not in (*self.key, *self.precedence)]
@@ -103,12 +116,10 @@ class KeyedTable:
         greatest = groups.agg(F.max(F.struct(*self.precedence, *others)).alias("greatest"))
         return greatest.select(*self.key, "greatest.*").select(*self.schema.names)
 
-    def _publish(self) -> None:
-        if files.read_json(self.spark, self._path("pending.json")):
-            pending = files.read_parquet(self.spark, self._path("pending"), self.schema)
-            writer = pending.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
-            writer.partitionBy(self.partition).parquet(self._path("current"))
-            files.write_json(self.spark, self._path("pending.json"), [])
-
     def _path(self, name: str) -> str:
         return files.inside(self.folder, name)
+
+
+def _span(layer: str) -> tuple[int, int]:
+    first, last = layer.split("-")
+    return int(first), int(last)

@@ -29,8 +29,10 @@ class RunningAggregate:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start the query, or go on from its saved progress."""
+
         def store(changed: DataFrame, number: int) -> None:
             self.table.merge(changed, are_distinct=True)
+            self.table.compact_if_due()
 
         return for_each_batch(self.groups, self.root, self.name, store, interval, output_mode="update")
 

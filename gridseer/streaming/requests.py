@@ -31,7 +31,7 @@ class RequestScoring:
     def start(
         self, requests: DataFrame, lookups: DataFrame, models: FoldModels, interval: str | None = None
     ) -> StreamingQuery:
-        """Start with the results of ``load_lookups`` and ``ModelStore.load_kept``, which then stay fixed."""
+        """Start with the results of ``stored_lookups`` and ``ModelStore.load_kept``, which then stay fixed."""
         columns = StructType.fromDDL(_ANSWERS).names
 
         def answer(batch: DataFrame, number: int) -> None:

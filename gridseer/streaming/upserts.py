@@ -54,6 +54,7 @@ class UpsertStream:
         if not files.is_complete(batch.sparkSession, folder):
             files.write_parquet(self._changes(batch), folder)
         self.store.merge(batch, f"batch-{number}")
+        self.store.table.compact_if_due()
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         accepted = accepted_rows(batch)

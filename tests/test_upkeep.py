@@ -4,6 +4,7 @@ import csv
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -11,12 +12,13 @@ from gridseer.operators.folds import keyed_folds
 from gridseer.plans.backfill import TrainingTables
 from gridseer.plans.exports import check_source, export_folds
 from gridseer.plans.sliding import SlidingStatistics
-from gridseer.plans.upserts import ObservationStore
+from gridseer.plans.upserts import ObservationStore, accepted_rows
 from gridseer.queries import resampling_sql, upkeep_sql
 from gridseer.queries.dataset import Dataset
 from gridseer.schema import CELLS, FIT_SCORES, LOG_FILES
 from gridseer.settings import BLOCK_ROWS
 from gridseer.sources.log_archive import read_archive
+from gridseer.storage import keyed_table
 from gridseer.storage.score_logs import export_logs
 from tests.awkward_tables import REGIONS
 from tests.support import assert_same_rows, configured, frame, observation, run_sql
@@ -26,6 +28,10 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def stored_rows(folder):
+    return sum(pq.read_metadata(path).num_rows for path in data_files(folder))
+
+
 def test_deliveries_may_be_merged_twice_and_in_any_order(spark, awkward_folder, output):
     data, store = Dataset(spark, awkward_folder), ObservationStore(spark, output)
     updates = data.table("observation_updates")
@@ -36,48 +42,68 @@ def test_deliveries_may_be_merged_twice_and_in_any_order(spark, awkward_folder,
     assert_same_rows(store.read(), run_sql(awkward_folder, upkeep_sql.CURRENT_OBSERVATIONS))
 
 
-def test_a_merge_sets_rejects_aside_and_leaves_other_months_alone(spark, output):
-    store = ObservationStore(spark, output)
-    store.merge(frame(spark, [observation(), observation(stdr_de="20240201")]), "base")
-    january = data_files(f"{output}/Observations/current/month=202401")
+def test_a_merge_sets_rejects_aside(spark, output):
     rejects = [observation(stdr_de="20240230"), observation(stdr_tm=None), observation(mtr_no=None)]
     for _ in range(2):
-        store.merge(frame(spark, [observation(stdr_de="20240202"), *rejects]), "next")
-    assert january and data_files(f"{output}/Observations/current/month=202401") == january
+        ObservationStore(spark, output).merge(frame(spark, [observation(stdr_de="20240202"), *rejects]), "next")
     reasons = spark.read.parquet(f"{output}/Quarantine/deliveries").select("delivery", "reason")
     assert_same_rows(reasons, [("next", "bad_date"), ("next", "no_slot"), ("next", "no_cell")])
 
 
-def test_new_hours_are_appended_and_a_half_appended_delivery_can_be_merged_again(spark, output):
-    store = ObservationStore(spark, output)
-    store.merge(frame(spark, [observation(stdr_tm=1)]), "base")
-    before = data_files(f"{output}/Observations/current")
-    store.merge(frame(spark, [observation(stdr_tm=2)]), "next")
-    assert before.items() < data_files(f"{output}/Observations/current").items()
-    store.merge(frame(spark, [observation(stdr_tm=2), observation(stdr_tm=3)]), "next")
-    assert_same_rows(store.read().select("stdr_tm"), [(1,), (2,), (3,)])
+def test_corrections_in_every_month_cost_only_their_own_rows_and_compaction_leaves_no_stale_copy(spark, output):
+    store, months = ObservationStore(spark, output), [f"2024{month:02d}01" for month in range(1, 13)]
+    store.merge(frame(spark, [observation(stdr_de=day, mtr_no=cell) for day in months for cell in range(100)]), "base")
+    before = data_files(store.table.folder)
+    store.merge(frame(spark, [observation(stdr_de=day, falpha_co=9) for day in months]), "corrections")
+    assert before.items() < data_files(store.table.folder).items()
+    assert stored_rows(store.table.folder) == 1200 + 12
+
+    merged = store.read().toArrow()
+    assert sum(merged["falpha_co"].to_pylist()) == 1200 + 12 * 8
+    assert_same_rows(spark.read.parquet(store.table.compact()).drop("month"), merged)
+    assert stored_rows(store.table.folder) == 1200
+
+
+def test_compaction_leaves_the_layers_of_other_runs_and_names_them(spark, output):
+    for count in (1, 2):
+        ObservationStore(spark, output).merge(frame(spark, [observation(falpha_co=count)]), f"run-{count}")
+    table = ObservationStore(spark, output).table
+    before = data_files(table.folder)
+    table.compact()
+    assert {path: time for folder in table.superseded() for path, time in data_files(folder).items()} == before
+    assert_same_rows(table.read().select("falpha_co"), [(2,)])
+
+
+def test_small_layers_are_compacted_among_themselves_until_they_outgrow_the_oldest(spark, output, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
+    table, n_layers = ObservationStore(spark, output).table, []
+    for cells in ([1, 2, 3], [4], [5], [6]):
+        table.merge(accepted_rows(frame(spark, [observation(mtr_no=cell) for cell in cells])))
+        table.compact_if_due()
+        n_layers.append(len(list(Path(table.folder).iterdir())))
+    assert n_layers == [1, 2, 2, 1] and table.read().count() == 6
 
 
-def test_a_merge_that_stops_while_it_replaces_a_partition_loses_nothing(spark, output, monkeypatch):
-    store, write = ObservationStore(spark, output), DataFrameWriter.parquet
-    base = [observation(mtr_no=1), observation(mtr_no=2, stdr_de="20240201"), observation(mtr_no=4)]
-    store.merge(frame(spark, base), "base")
-    delivery = frame(spark, [observation(mtr_no=3), observation(mtr_no=4, falpha_co=9)])
+@pytest.mark.parametrize("step", ["merge", "compact"])
+def test_a_stop_halfway_through_a_layer_loses_and_repeats_nothing(spark, output, monkeypatch, step):
+    table, write = ObservationStore(spark, output).table, DataFrameWriter.parquet
+    first, second, third = (accepted_rows(frame(spark, [observation(mtr_no=n % 2, falpha_co=n)])) for n in (1, 2, 3))
+    table.merge(first)
+    table.merge(second)
 
     def stop_halfway(writer, path):
-        if not path.endswith("current"):
-            return write(writer, path)
-        for part in data_files(f"{path}/month=202401"):
+        write(writer, path)
+        Path(path, "_SUCCESS").unlink()
+        for part in data_files(path):
             part.write_bytes(b"")
         raise OSError("the job was killed")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(DataFrameWriter, "parquet", stop_halfway)
-        store.merge(delivery, "stopped")
-    expected = [(1, 1), (2, 1), (3, 1), (4, 9)]
-    assert_same_rows(store.read().select("mtr_no", "falpha_co"), expected)
-    store.merge(delivery, "stopped")
-    assert_same_rows(spark.read.parquet(f"{output}/Observations/current").select("mtr_no", "falpha_co"), expected)
+        table.merge(third) if step == "merge" else table.compact()
+    assert_same_rows(table.read().select("mtr_no", "falpha_co"), [(0, 2), (1, 1)])
+    table.merge(third)
+    assert_same_rows(spark.read.parquet(table.compact()).select("mtr_no", "falpha_co"), [(0, 2), (1, 3)])
 
 
 def test_an_advance_reads_only_the_days_that_enter_or_leave(spark, awkward_folder, output):
