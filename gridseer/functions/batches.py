@@ -1,4 +1,4 @@
-"""Group aggregates beside every row of an Arrow batch. This is the only Python that runs on executors.
+"""Group aggregates beside every row of an Arrow batch.
 
 Each set of keys would cost a Spark window another sort and another copy of every row. Here all of them
 share one pass over columns, which takes about half the time.

@@ -1,29 +1,12 @@
-"""The region list of a run, and values that depend on the region alone, as literals in the plan."""
+"""The region list of a run, as a filter."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A run keeps a few values per region in its plans, and each region's models in memory.
-MAX_REGIONS = 1_000
-
 
 def in_regions(codes: Iterable[int]) -> Column:
     """True for rows of the given regions and false for all others. It reaches the scan as a filter."""
-    return F.col("thing_cd").isNotNull() & F.col("thing_cd").isin(check_region_count(sorted(codes)))
-
-
-def check_region_count(regions: list) -> list:
-    """The list, if one run can take that many regions."""
-    if len(regions) > MAX_REGIONS:
-        raise ValueError(f"a run takes at most {MAX_REGIONS} regions; they are independent, so make several runs")
-    return regions
-
-
-def per_region(values: Mapping[int, object], data_type: str) -> Column:
-    """The value that belongs to the row's region, or null if it has none."""
-    if not values:
-        return F.lit(None).cast(data_type)
-    entries = [F.lit(part) for entry in sorted(values.items()) for part in entry]
-    return F.try_element_at(F.create_map(*entries).cast(f"map<bigint, {data_type}>"), F.col("thing_cd"))
+    listed = ", ".join(f"{code:d}L" for code in sorted(codes))
+    return F.expr(f"thing_cd IS NOT NULL AND thing_cd IN ({listed})" if listed else "false")

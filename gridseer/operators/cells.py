@@ -6,7 +6,7 @@ census first finds the *crowded* cells. Their rows stay spread out and get the s
 and joining, which combines before it shuffles.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -134,27 +134,62 @@ class CellRows:
 
     def select(self, columns: Sequence[str], **flags: bool) -> DataFrame:
         """Both parts as one table again, limited to the rows whose boolean columns have the given values."""
-        ordinary = _by_batch(self.ordinary, self.groupings, list(columns), flags)
+        wanted = list(columns)
+
+        def finish(cells: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for name, value in flags.items():
+                cells = cells.filter(pc.equal(cells[name], value))
+            yield cells.select(wanted)
+
+        ordinary = self._by_batch(finish, wanted)
         if self.crowded is None:
             return ordinary
         is_wanted = " AND ".join(f"{name} = {value}" for name, value in flags.items())
         return ordinary.union(self.crowded.where(is_wanted or "true").selectExpr(*columns))
 
-
-def _by_batch(rows: DataFrame, groupings: Sequence[Grouping], columns: list[str], flags: dict[str, bool]) -> DataFrame:
-    def enrich(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells in whole_runs(batches, "cell"):
-            enriched = with_aggregates(cells, groupings)
-            for name, value in flags.items():
-                enriched = enriched.filter(pc.equal(enriched[name], value))
-            yield enriched.select(columns)
-
-    types = dict(rows.dtypes)
-    for grouping in groupings:
-        for name, (function, column, _) in grouping.aggregates.items():
-            types[name] = {"mean": "double", "count": "bigint", "max": types[column]}[function]
-    by_cell = rows.selectExpr("*", f"{_CELL} AS cell").repartition("cell").sortWithinPartitions("cell")
-    return by_cell.mapInArrow(enrich, ", ".join(f"{name} {types[name]}" for name in columns))
+    def select_and_total(
+        self, columns: Sequence[str], results: Sequence[str], flag: str, keys: Sequence[str], values: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Two tables from one pass, which is staged. The ``keys`` must be among the columns and the results.
+
+        The first has the ``results``, SQL over the columns, for the rows without the flag. The second has ``keys`` and
+        partial ``totals`` of the rows with it: their number, then the sum and the count of every value.
+        """
+        columns, keys = list(columns), list(keys)
+        functions = [(name, function) for name in values for function in ("sum", "count")]
+
+        def finish(cells: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            rows = pa.table(cells.select(columns).filter(pc.invert(cells[flag])))
+            flagged = pa.table(cells.select([*keys, *values]).filter(cells[flag]))
+            groups = flagged.group_by(keys, use_threads=False).aggregate([([], "count_all"), *functions])
+            totals = pa.array([list(row.values()) for row in groups.drop(keys).to_pylist()], pa.list_(pa.float64()))
+            parts = [rows, groups.select(keys).append_column("totals", totals)]
+            return iter(pa.concat_tables(parts, promote_options="default").to_batches())
+
+        both = stage(self._by_batch(finish, columns, "totals array<double>").selectExpr(*results, "totals"))
+        rows = both.where("totals IS NULL").drop("totals")
+        totals = both.where("totals IS NOT NULL").select(*keys, "totals")
+        if self.crowded is None:
+            return rows, totals
+        aggregates = ", ".join(f"double({function}({name}))" for name, function in functions)
+        crowded_totals = self.crowded.where(flag).groupBy(keys).agg(F.expr(f"array(count(*), {aggregates})"))
+        return rows.union(self.crowded.where(f"NOT {flag}").selectExpr(*results)), totals.union(crowded_totals)
+
+    def _by_batch(
+        self, finish: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], columns: Sequence[str], *more_fields: str
+    ) -> DataFrame:
+        """What ``finish`` makes of batches of whole ordinary cells with their aggregates."""
+        groupings, types = self.groupings, dict(self.ordinary.dtypes)
+
+        def enrich(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cells in whole_runs(batches, "cell"):
+                yield from finish(with_aggregates(cells, groupings))
+
+        for grouping in groupings:
+            for name, (function, column, _) in grouping.aggregates.items():
+                types[name] = {"mean": "double", "count": "bigint", "max": types[column]}[function]
+        by_cell = self.ordinary.selectExpr("*", f"{_CELL} AS cell").repartition("cell").sortWithinPartitions("cell")
+        return by_cell.mapInArrow(enrich, ", ".join([*(f"{name} {types[name]}" for name in columns), *more_fields]))
 
 
 def _by_join(rows: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridseer.functions.conditions import all_present
 from gridseer.functions.dates import day_number
 from gridseer.functions.regions import in_regions
-from gridseer.operators.split import find_split_dates, is_history
+from gridseer.operators.split import find_split_dates, with_split
 from gridseer.operators.tiers import TIERS
 from gridseer.schema import CELL, ROW_KEYS, SLOTS_PER_DAY, WEEKDAYS
 from gridseer.targets import TARGETS
@@ -61,7 +61,7 @@ def cell_history_coverage(panel: DataFrame, cells: DataFrame, regions: Iterable[
     week_slot = f"IF({is_counted}, CASE day_nm {weekday} END * {SLOTS_PER_DAY} + stdr_tm, NULL) AS week_slot"
     words = [f"bit_or(IF(week_slot DIV 64 = {n}, shiftleft(1L, week_slot % 64), 0)) AS word_{n}" for n in _WEEK_WORDS]
     observed = (
-        panel.withColumn("is_history", is_history(find_split_dates(panel)))
+        with_split(panel, find_split_dates(panel))
         .selectExpr(*CELL, "is_history", f"{day_number('stdr_de')} AS day", week_slot)
         .groupBy(*CELL)
         .agg(

@@ -1,7 +1,8 @@
 """Give rows their features from history, falling back from the most specific key to the district.
 
 The rows that ask and the history rows share one shuffle by cell. The four tiers within a cell are then
-aggregates over the cell's own rows, so no lookup tables are built for them. Only the district is joined.
+aggregates over the cell's own rows, so no lookup tables are built for them. Only the district is joined, and
+the same pass adds up what its means need.
 """
 
 from collections.abc import Mapping, Sequence
@@ -70,18 +71,18 @@ def match_history(
         f"coalesce({', '.join(_cell_offer(target, tier, rules) for tier in TIERS_WITHIN_CELL)}) AS {target.name}"
         for target in targets
     ]
-    asking = (
-        enriched.attach(groupings)
-        .select([*carried, *features_of(targets), *means], is_history=False)
-        .selectExpr(*carried, "n_same_key", CELL_TIER.column("n_rows"), *in_cell)
+    features, district = features_of(targets), ["thing_cd", *DISTRICT_TIER.keys]
+    results = [*carried, "n_same_key", CELL_TIER.column("n_rows"), *in_cell]
+    asking, totals = enriched.attach(groupings).select_and_total(
+        [*carried, *features, *means], results, "is_history", district, features
     )
 
     # Where the districts are too many to broadcast, the salt keeps rows that are served already from
     # gathering at their district.
     is_served = all_present(target.name for target in targets)
     salted = asking.selectExpr("*", f"IF({is_served}, hash({', '.join(carried)}) | 1, 0) AS salt")
-    districts = offers_table(history_means(enriched, [DISTRICT_TIER], targets), DISTRICT_TIER, targets, rules)
-    keys = ["thing_cd", *DISTRICT_TIER.keys, "salt"]
+    districts = offers_table(_district_means(totals, features), DISTRICT_TIER, targets, rules)
+    keys = [*district, "salt"]
     offered = join_lookup(salted, districts.selectExpr("*", "0 AS salt"), keys, at_most=census.n_districts)
 
     has_history = " OR ".join(f"coalesce({tier.column('n_rows')}, 0) > 0" for tier in (CELL_TIER, DISTRICT_TIER))
@@ -103,6 +104,15 @@ def fill_matched(rows: DataFrame, columns_of: Mapping[Target, Sequence[str]]) ->
     )
 
 
+def _district_means(totals: DataFrame, features: Sequence[str]) -> DataFrame:
+    means = (
+        F.expr(f"try_divide(sum(totals[{2 * place + 1}]), sum(totals[{2 * place + 2}])) AS {name}")
+        for place, name in enumerate(features)
+    )
+    districts = totals.groupBy("thing_cd", F.lit(DISTRICT_TIER.number).alias("tier"), *DISTRICT_TIER.keys)
+    return districts.agg(F.expr("bigint(sum(totals[0])) AS n_rows"), *means)
+
+
 def _varies_within(feature: str, tier: Tier) -> bool:
     """A statistic keyed by some of the tier's keys is constant in the tier, and so is its own mean."""
     return not set(KEYS_OF_STATISTIC[feature]) <= {"thing_cd", *tier.keys}

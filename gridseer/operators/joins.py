@@ -1,6 +1,6 @@
 """Joins against lookups that may be of any size, on keys that may be skewed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from gridseer.session import local_frame
 from gridseer.settings import BROADCAST_ROWS
 
+# Spark searches a literal map from its start for every row.
+_LITERAL_REGIONS = 32
+
 
 def fits_broadcast(spark: SparkSession, n_rows: int | None) -> bool:
     """Whether a table that is known to have at most so many rows may be broadcast."""
@@ -30,8 +33,14 @@ def join_lookup(
 def join_local(
     rows: DataFrame, values: Sequence[Sequence], ddl: str, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a few tuples per region that the job holds itself, such as the weights of its models.
+    """Join tuples that the job holds itself, such as the weights of its models."""
+    return join_lookup(rows, local_frame(rows.sparkSession, values, ddl), keys, how, at_most=len(values))
 
-    The region list is limited, so they are always small enough to broadcast.
-    """
-    return rows.join(F.broadcast(local_frame(rows.sparkSession, values, ddl)), list(keys), how)
+
+def with_region_text(rows: DataFrame, name: str, texts: Mapping[int, str]) -> DataFrame:
+    """Add the text that belongs to each row's region, or null. A short list becomes a literal and needs no join."""
+    if len(texts) > _LITERAL_REGIONS:
+        joined = join_local(rows, list(texts.items()), f"thing_cd bigint, {name} string", ["thing_cd"], "left")
+        return joined.select(*rows.columns, name)
+    by_region = F.create_map(*(F.lit(part) for entry in sorted(texts.items()) for part in entry))
+    return rows.withColumn(name, F.try_element_at(by_region.cast("map<bigint, string>"), F.col("thing_cd")))

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseer.functions.dates import day_from_number, day_number
-from gridseer.functions.regions import per_region
+from gridseer.operators.joins import with_region_text
 from gridseer.session import local_frame
 
 
@@ -22,16 +22,15 @@ def find_split_dates(panel: DataFrame) -> dict[int, str]:
     return dict(days.groupBy("thing_cd").agg(F.expr(split_date("min(day)", "max(day)"))).collect())
 
 
-def is_history(split_dates: Mapping[int, str]) -> Column:
-    """True for rows dated before their region's split date."""
-    return F.col("stdr_de") < per_region(split_dates, "string")
+def with_split(panel: DataFrame, split_dates: Mapping[int, str]) -> DataFrame:
+    """Add the region's ``split_date``, and ``is_history``, which is true for the rows dated before it."""
+    return with_region_text(panel, "split_date", split_dates).selectExpr("*", "stdr_de < split_date AS is_history")
 
 
 def with_sides(panel: DataFrame) -> DataFrame:
     """Add the region's ``split_date`` and the row's ``side`` of it: ``history`` or ``later``."""
-    split_dates = find_split_dates(panel)
-    side = F.when(is_history(split_dates), "history").otherwise("later")
-    return panel.withColumns({"split_date": per_region(split_dates, "string"), "side": side})
+    split = with_split(panel, find_split_dates(panel))
+    return split.selectExpr(*panel.columns, "split_date", "IF(is_history, 'history', 'later') AS side")
 
 
 def describe_splits(panel: DataFrame, regions: Mapping[int, str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gridseer.functions.dates import LOOKBACK_MONTHS, parse_date
-from gridseer.functions.regions import per_region
+from gridseer.operators.joins import with_region_text
 from gridseer.operators.pairing import TRAINING_TABLE
 from gridseer.operators.tiers import DISTRICT_TIER
 from gridseer.plans.features import FeaturePlan
@@ -49,7 +49,7 @@ class TrainingTables:
         known = self.observations.where(f"loaded_at < TIMESTAMP_NTZ '{parse_date(run_date)}'")
         with scratch.scope(self.spark):
             plan = FeaturePlan.of(load_panel(self.spark, known, run_date, self.regions, self.lookback_months))
-            table = plan.training_table().withColumn("split_date", per_region(plan.census.split_dates, "string"))
+            table = with_region_text(plan.training_table(), "split_date", plan.census.split_dates)
             files.write_parquet(table, self._folder(run_date), ["thing_cd"])
 
     def read(self, run_dates: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from gridseer.operators.cells import CellRows, Census, take_census
 from gridseer.operators.copies import expand
 from gridseer.operators.joins import join_lookup
 from gridseer.operators.positions import number_rows
-from gridseer.operators.split import is_history
+from gridseer.operators.split import with_split
 from gridseer.operators.tiers import (
     DISTRICT_TIER,
     LEAK_FREE,
@@ -68,7 +68,7 @@ class FeaturePlan:
 
     def look_up(self, tier: Tier, target: Target) -> DataFrame:
         """Every later row with what a single tier offers one target; nulls where that is nothing usable."""
-        later = self.panel.where(~is_history(self.census.split_dates)).select(*ROW_KEYS, target.label)
+        later = with_split(self.panel, self.census.split_dates).where("NOT is_history").select(*ROW_KEYS, target.label)
         offers = offers_table(self.lookups([tier], [target]), tier, [target], self.rules)
         n_keys = self.census.n_districts if tier == DISTRICT_TIER else None
         offered = join_lookup(later, offers, ["thing_cd", *tier.keys], at_most=n_keys)
@@ -110,8 +110,8 @@ class FeaturePlan:
         return self.under(LEAK_FREE).unfilled_table()
 
     def _enriched(self, targets: Sequence[Target]) -> CellRows:
-        history = is_history(self.census.split_dates)
-        return fallback.with_statistics(self.panel, history, self.census, targets, self.rules)
+        split = with_split(self.panel, self.census.split_dates).drop("split_date")
+        return fallback.with_statistics(split, F.col("is_history"), self.census, targets, self.rules)
 
     def _with_partners(self, wanted: Sequence[Target]) -> DataFrame:
         """Pairing depends on both targets' matches, so a target that is not wanted is still probed."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gridseer import schema
 from gridseer.functions.dates import LOOKBACK_MONTHS, Period, is_date
 from gridseer.functions.numbers import finite
-from gridseer.functions.regions import in_regions, per_region
+from gridseer.functions.regions import in_regions
+from gridseer.operators.joins import with_region_text
 from gridseer.sources.tables import Source, read_table
 
 
@@ -32,6 +33,11 @@ def select_panel(observations: DataFrame, period: Period, regions: Iterable[int]
     return clean_numbers(observations.where(in_regions(regions) & period.contains()))
 
 
+def select_outcomes(observations: DataFrame, run_date: str, regions: Iterable[int]) -> DataFrame:
+    """What a run has not seen: the regions' rows with a valid date from the run date on, cleaned like the panel."""
+    return clean_numbers(observations.where(in_regions(regions) & (F.col("stdr_de") >= run_date) & is_date("stdr_de")))
+
+
 def clean_numbers(observations: DataFrame) -> DataFrame:
     """Turn NaN and infinite measurements into nulls."""
     return observations.withColumns({name: finite(name) for name in schema.MEASUREMENTS})
@@ -49,6 +55,6 @@ def exclusion_reason(period: Period, regions: Iterable[int]) -> Column:
 
 def with_region_names(rows: DataFrame, regions: Mapping[int, str]) -> DataFrame:
     """Put ``thing_nm`` beside ``thing_cd``."""
-    columns: list[str | Column] = list(rows.columns)
-    columns.insert(columns.index("thing_cd") + 1, per_region(regions, "string").alias("thing_nm"))
-    return rows.select(*columns)
+    columns = list(rows.columns)
+    columns.insert(columns.index("thing_cd") + 1, "thing_nm")
+    return with_region_text(rows, "thing_nm", regions).select(*columns)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridseer import schema
-from gridseer.functions.regions import MAX_REGIONS, check_region_count
 from gridseer.storage import files
 
 Source = str | DataFrame
@@ -70,7 +69,7 @@ def read_stream(
 
 def read_regions(spark: SparkSession, source: Source) -> dict[int, str]:
     """The region list of a run, as names by code."""
-    listed = check_region_count(read_table(spark, source, schema.REGIONS).limit(MAX_REGIONS + 1).collect())
+    listed = read_table(spark, source, schema.REGIONS).collect()
     regions = dict(sorted(listed))
     if len(regions) < len(listed):
         raise ValueError("the region list names a code twice")

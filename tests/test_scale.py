@@ -6,19 +6,20 @@ from pathlib import Path
 import pytest
 
 from gridseer.models.moments import collect_moments
+from gridseer.operators import cells
 from gridseer.operators.cells import take_census
 from gridseer.operators.copies import expand
 from gridseer.operators.joins import join_lookup
 from gridseer.operators.positions import number_rows
 from gridseer.operators.statistics import enrich
 from gridseer.plans.features import FeaturePlan, features_from_lookups, serving_lookups
-from gridseer.queries import features
+from gridseer.queries import features, features_sql, linear, resampling
 from gridseer.queries.dataset import Dataset
 from gridseer.session import concurrently
 from gridseer.settings import BLOCK_ROWS, BROADCAST_ROWS, CROWDED_CELL_ROWS
 from gridseer.storage import scratch
 from gridseer.targets import BETA, Segment
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, observation, run_sql, write_tables
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -56,11 +57,32 @@ def test_filters_and_columns_reach_the_scan(spark, sample_folder, capsys):
     assert "struct<thing_cd:bigint,stdr_de:string,mtr_no:bigint,dcr_estn_scr:double,falpha_co:bigint>" in plan
 
 
-def test_all_features_take_one_scan_and_one_shuffle_of_the_rows(spark, sample_folder, capsys):
-    plan = final_plan(Dataset(spark, sample_folder).features().model_rows(), capsys)
-    assert plan.count("FileScan") == 1
-    assert plan.count("- Exchange hashpartitioning(cell") == 1
-    assert "SortMergeJoin" not in plan
+def test_all_features_take_one_scan_one_shuffle_and_one_pass_over_the_cells(spark, sample_folder, capsys, monkeypatch):
+    plans = []
+
+    def stage_and_explain(rows):
+        plans.append(final_plan(rows, capsys))
+        return scratch.stage(rows)
+
+    monkeypatch.setattr(cells, "stage", stage_and_explain)
+    afterwards = final_plan(Dataset(spark, sample_folder).features().model_rows(), capsys)
+    assert ["".join(plans).count(step) for step in ("FileScan", "- Exchange", "MapInArrow")] == [1, 1, 1]
+    assert "MapInArrow" not in afterwards and "SortMergeJoin" not in afterwards
+
+
+def test_a_run_may_have_more_regions_than_fit_in_a_literal(spark, tmp_path):
+    codes = range(1500)
+    rows = [
+        observation(thing_cd=code, stdr_de=f"2024{month:02d}01", dcr_estn_scr=float(code + month))
+        for code in codes
+        for month in range(1, 13)
+    ]
+    regions = [{"thing_cd": code, "thing_nm": f"Region {code}"} for code in codes]
+    folder = write_tables(tmp_path, grid_observations=[*rows, observation(thing_cd=-1)], run_regions=regions)
+    assert_same_rows(features.load_region_panel(spark, folder), run_sql(folder, features_sql.PANEL))
+    assert_same_rows(features.cell_profile(spark, folder), run_sql(folder, features_sql.CELL_PROFILE))
+    fits = linear.linear_cross_validation(spark, folder).collect()
+    assert {(fit.thing_cd, fit.n_train + fit.n_test) for fit in fits} == {(code, 6) for code in codes}
 
 
 def test_the_census_counts_districts_exactly_and_finds_ordinary_data_uncrowded(spark, sample_folder):
@@ -114,6 +136,13 @@ def test_so_are_its_model_rows_even_if_its_cell_is_small(spark):
     assert largest_share_of_a_task(expand(FeaturePlan.of(panel).label_rows([BETA]))) < 0.25
 
 
+@pytest.mark.parametrize("query", [resampling.shuffle_splits, resampling.kfold_split])
+def test_so_are_its_rows_in_folds_of_exact_sizes(spark, tmp_path, query):
+    rows = [observation(), *[observation(stdr_de="20241201")] * 2000]
+    folder = write_tables(tmp_path, grid_observations=rows, run_regions=[{"thing_cd": 1, "thing_nm": "Hot"}])
+    assert largest_share_of_a_task(query(spark, folder)) < 0.25
+
+
 def test_models_count_those_pairs_without_making_them(spark):
     panel = panel_of(spark, 200_001, cell="1", day="IF(id = 0, 0, 99)", slot="9")
     (moments,) = collect_moments(FeaturePlan.of(panel).model_rows([BETA]))[Segment(1, BETA)].values()

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from gridseer.functions.dates import Period, weekday_name
-from gridseer.functions.regions import MAX_REGIONS
 from gridseer.schema import DELIVERIES, REGIONS, WEEKDAYS
 from gridseer.sources.panel import load_panel
 from gridseer.sources.tables import SchemaError, read_regions, read_stream
@@ -78,7 +77,6 @@ def test_a_stream_may_begin_on_an_empty_folder(spark, tmp_path):
     assert read_stream(spark, str(tmp_path), DELIVERIES).isStreaming
 
 
-@pytest.mark.parametrize("codes", [[1, 1], range(MAX_REGIONS + 1)])
-def test_a_region_list_with_repeats_or_of_unbounded_size_is_refused(spark, codes):
+def test_a_region_list_with_repeats_is_refused(spark):
     with pytest.raises(ValueError):
-        read_regions(spark, frame(spark, [{"thing_cd": code, "thing_nm": "Name"} for code in codes], REGIONS))
+        read_regions(spark, frame(spark, [{"thing_cd": 1, "thing_nm": "Name"}] * 2, REGIONS))
