@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseer import schema
 from gridseer.functions.dates import LOOKBACK_MONTHS, Period, format_date, parse_date
 from gridseer.models.contest import for_both_targets
-from gridseer.models.families import N_TREES, standard_families
+from gridseer.models.families import standard_families
 from gridseer.models.prediction import FoldModels
+from gridseer.models.trees import N_TREES
 from gridseer.operators.tiers import Rules
 from gridseer.plans import forecasting
 from gridseer.plans.backfill import TrainingTables
 from gridseer.plans.exports import check_source
+from gridseer.plans.promotion import Promotion
 from gridseer.plans.sliding import SlidingStatistics
 from gridseer.plans.training import TrainingJob, TrainingSettings, standard_contests
 from gridseer.plans.upserts import ObservationStore
 from gridseer.settings import RECOMMENDED
-from gridseer.sources.panel import load_panel, select_panel
+from gridseer.sources.panel import load_panel, select_outcomes, select_panel
 from gridseer.sources.tables import read_regions, read_stream, read_table
 from gridseer.storage import files
-from gridseer.storage.model_store import ModelStore
+from gridseer.storage.model_store import ModelStore, UnfinishedRun
 from gridseer.streaming import aggregates
 from gridseer.streaming.alpha_rate import AlphaRating
 from gridseer.streaming.ingest import PanelIngest
@@ -30,6 +32,9 @@ from gridseer.streaming.requests import RequestScoring
 from gridseer.streaming.runner import wait_for
 from gridseer.streaming.upserts import UpsertStream
 
+logger = logging.getLogger(__name__)
+
+# What a job reports is also stored in its output folder, so the screen gets only the beginning.
 _SHOWN_ROWS = 200
 
 
@@ -43,6 +48,14 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     ObservationStore(spark, options.output).merge(read_table(spark, options.source, schema.DELIVERIES), options.name)
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the merged deliveries into one plain table and print its folder, which can be the source of a run."""
+    table = ObservationStore(spark, options.output).table
+    print(table.compact())
+    for folder in table.superseded():
+        logger.info("%s is superseded and may be deleted", folder)
+
+
 def backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the training tables of the run dates that do not have one yet."""
     regions = read_regions(spark, options.regions)
@@ -85,6 +98,16 @@ def score(spark: SparkSession, options: argparse.Namespace) -> None:
     files.write_parquet(answers, files.inside(options.output, f"Scores/name={options.name}"))
 
 
+def promote(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Try a finished run against an earlier one on the observations since, and record which serves each region."""
+    regions, dates = read_regions(spark, options.regions), (options.against, options.run_date)
+    for run_date in dates:
+        panel = load_panel(spark, options.source, run_date, regions, options.lookback_months)
+        forecasting.stored_lookups(panel, options.output, run_date)
+    outcomes = select_outcomes(read_table(spark, options.source, schema.OBSERVATIONS), options.run_date, regions)
+    return Promotion(spark, options.output, regions).hold_trial(outcomes, *dates)
+
+
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream arriving observations into the stored panel, the running cell statistics and the alpha rates."""
     regions, period = read_regions(spark, options.regions), Period.before(options.run_date, options.lookback_months)
@@ -123,7 +146,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridseer").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"gridseer {options.job.__name__}").config(map=RECOMMENDED).getOrCreate()
-    report = options.job(spark, options)
+    try:
+        report = options.job(spark, options)
+    except UnfinishedRun as error:
+        raise SystemExit(str(error)) from None
     if report is not None:
         report.orderBy(*report.columns).show(_SHOWN_ROWS, truncate=False)
 
@@ -154,6 +180,7 @@ _ARGUMENTS = {
     "--requests": dict(required=True, help="the table of requests, or the folder in which they arrive"),
     "--name": dict(required=True, help="a name for this input, under which its results are stored"),
     "--day": dict(type=_date, help="the day to forecast, if not the run date"),
+    "--against": dict(type=_date, required=True, help="the date of the earlier run"),
     "--every": dict(help="keep running with this interval, such as '5 minutes'; without it, catch up and end"),
     "--best-of": dict(
         nargs="+", choices=[family.name for family in standard_families()], help="fit only these and keep the best"
@@ -165,21 +192,23 @@ _ARGUMENTS = {
     "--refit": dict(action="store_true", help="fit finished regions again"),
 }
 
-_RUN = ("run_date", "--regions", "--lookback-months")
+_RUN = ("--source", "run_date", "--regions", "--lookback-months")
 
-# What each job takes besides its source and output.
+# What each job takes besides its output folder.
 _ARGUMENTS_OF_JOB = {
-    check: ("--regions", "--cells"),
-    merge: ("--name",),
-    backfill: ("run_dates", "--regions", "--lookback-months"),
+    check: ("--source", "--regions", "--cells"),
+    merge: ("--source", "--name"),
+    compact: (),
+    backfill: ("--source", "run_dates", "--regions", "--lookback-months"),
     slide: _RUN,
     train: (*_RUN, "--best-of", "--forest-trees", "--boosted-trees", "--folds", "--stats-scope", "--refit"),
     forecast: (*_RUN, "--cells", "--day"),
     score: (*_RUN, "--requests", "--name"),
+    promote: (*_RUN, "--against"),
     ingest: (*_RUN, "--every"),
-    correct: ("--every",),
+    correct: ("--source", "--every"),
     serve: (*_RUN, "--requests", "--every"),
-    watch: ("--every",),
+    watch: ("--source", "--every"),
 }
 
 
@@ -189,6 +218,6 @@ def _parser() -> argparse.ArgumentParser:
     for job, names in _ARGUMENTS_OF_JOB.items():
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for name in ("--source", "--output", *names):
+        for name in ("--output", *names):
             command.add_argument(name, **_ARGUMENTS[name])
     return parser

@@ -1,21 +1,23 @@
 """Boost one tree at a time and watch the held-out error, to learn how many trees a segment needs.
 
 MLlib's boosting cannot do this: it gives its first tree full weight, and stops at the first tree that does
-not help. So single MLlib trees are fitted here to the residuals of the pooled points.
+not help. So single MLlib trees are fitted here to the residuals of the rows.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridseer.functions.hashing import SEED
-from gridseer.models.bins import N_BINS, with_vectors
-from gridseer.models.families import MAX_DEPTH, N_TREES
 from gridseer.models.fits import Fold
-from gridseer.models.points import Points, error_terms, squared_errors
+from gridseer.models.trees import MAX_DEPTH, N_BINS, N_TREES, arranged
 from gridseer.storage.scratch import stage
 
+# Steps are cached, and every so often written out, so that a lost executor costs no more than this many of them.
+_STEPS_PER_CHECKPOINT = 10
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -28,29 +30,40 @@ class Boosting:
     max_depth: int = MAX_DEPTH
     n_bins: int = N_BINS
 
-    def curve(self, pooled: Points, fold: Fold) -> list[tuple[float, float]]:
+    def curve(self, rows: DataFrame, fold: Fold) -> list[tuple[float, float]]:
         """The train and test RMSE after 0, 1, 2, ... trees. The fold must have rows on both sides."""
+        inputs = fold.segment.target.input_columns
+        own = rows.where(fold.segment.condition).select(*inputs, "label", "copies", "test_folds")
+        n_rows = own.where(fold.trains).count()
+        start = own.withColumn("prediction", F.lit(float(fold.train.mean[0])))
+        cached, errors = [arranged(start, inputs, "copies", n_rows).persist()], []
+        try:
+            while True:
+                train_error, test_error = fold.squared_errors(cached[-1])
+                errors.append((fold.train.rmse(train_error), fold.test.rmse(test_error)))
+                if len(errors) > min(self.max_trees, best_step(errors) + self.patience):
+                    return errors
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+                stepped = self._step(cached[-1], fold)
+                if len(errors) % _STEPS_PER_CHECKPOINT == 0:
+                    stepped = arranged(stage(stepped.drop("features")), inputs, "copies", n_rows)
+                cached.append(stepped.persist())
+        finally:
+            for step in cached:
+                step.unpersist()
+
+    def _step(self, rows: DataFrame, fold: Fold) -> DataFrame:
         learner = DecisionTreeRegressor(
             labelCol="residual",
-            weightCol="train_weight",
+            weightCol="copies",
             predictionCol="step",
             maxDepth=self.max_depth,
             maxBins=self.n_bins,
             seed=SEED,
         )
-        mean = f"double('{fold.train.mean[0]}')"
-        points, errors = pooled.of(fold.segment, fold.number).selectExpr("*", f"{mean} AS prediction"), []
-        while True:
-            # Writing the predictions out scores them, and spares the next step from applying all earlier trees.
-            scored = Observation()
-            points = stage(points.observe(scored, error_terms()))
-            train_error, test_error = squared_errors(scored.get["error_terms"], fold.train, fold.test)
-            errors.append((fold.train.rmse(train_error), fold.test.rmse(test_error)))
-            if len(errors) > min(self.max_trees, best_step(errors) + self.patience):
-                return errors
-            residuals = with_vectors(points).selectExpr("*", "train_label - prediction AS residual")
-            stepped = learner.fit(residuals.where("train_weight > 0")).transform(residuals)
-            points = stepped.selectExpr(*points.columns[:-1], f"prediction + {self.rate}D * step AS prediction")
+        tree = learner.fit(rows.where(fold.trains).selectExpr("features", "copies", "label - prediction AS residual"))
+        return tree.transform(rows).withColumn("prediction", F.expr(f"prediction + {self.rate}D * step")).drop("step")
 
 
 def best_step(errors: list[tuple[float, float]]) -> int:

@@ -10,17 +10,12 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from gridseer.functions.hashing import SEED
-from gridseer.models.bins import N_BINS, TreeModel, with_vectors
 from gridseer.models.fits import Fit, Fold, FoldedRows
 from gridseer.models.linear import least_squares
-from gridseer.models.points import Points, error_terms, split_for_bootstrap, squared_errors
+from gridseer.models.trees import MAX_DEPTH, N_BINS, N_TREES, TreeModel, arranged
 from gridseer.operators.copies import expand
-from gridseer.operators.folds import is_tested
 from gridseer.targets import TARGETS, features_of
 
-MAX_DEPTH = 6
-N_TREES = 100
-
 
 class Family(Protocol):
     """A kind of regressor. Its ``repr`` should state its settings: a run resumes only under the same ones."""
@@ -52,7 +47,7 @@ class LinearFamily:
 
 @dataclass(frozen=True)
 class TreeFamily:
-    """An MLlib tree learner for squared error, fitted and scored on pooled points."""
+    """An MLlib tree learner for squared error. It finds its bins and its trees from the train rows alone."""
 
     name: str
     estimator: type[Estimator]
@@ -61,25 +56,26 @@ class TreeFamily:
     n_bins: int = N_BINS
 
     def learner(self, data: FoldedRows) -> Callable[[Fold], Fit]:
-        points = data.points(self.n_bins)
-        return lambda fold: self._fit(points, fold)
-
-    def _fit(self, pooled: Points, fold: Fold) -> Fit:
-        points = with_vectors(pooled.of(fold.segment, fold.number))
-        estimator = self.estimator(
-            labelCol="train_label",
-            weightCol="train_weight",
-            maxBins=self.n_bins,
-            minWeightFractionPerNode=min(self.min_leaf_rows / fold.train.n, 0.499),
-            **{"seed": SEED, **self.parameters},
-        )
-        train = points.where("train_weight > 0")
+        rows = data.rows
+        return lambda fold: self._fit(rows.where(fold.segment.condition), fold)
+
+    def _fit(self, rows: DataFrame, fold: Fold) -> Fit:
+        estimator = self.estimator(maxBins=self.n_bins, **{"seed": SEED, **self.parameters, **self._leaf_limit(fold)})
+        train, inputs = rows.where(fold.trains), fold.segment.target.input_columns
         if estimator.hasParam("bootstrap") and estimator.getBootstrap():
-            train = split_for_bootstrap(train, fold.train.n)
-        trees = estimator.fit(train)
-        ((terms,),) = trees.transform(points).select(error_terms()).collect()
-        model = TreeModel(pooled.cuts[fold.segment], trees)
-        return Fit(fold, self.name, model, *squared_errors(terms, fold.train, fold.test))
+            # MLlib draws a record whole, whatever its weight, so a bootstrap of rows needs every copy as a record.
+            train = arranged(expand(train, scatter=True), inputs, "copy_no", fold.train.n)
+        else:
+            train = arranged(train, inputs, "copies", train.count())
+            estimator.setWeightCol("copies")
+        model = TreeModel.of(estimator.fit(train))
+        return Fit(fold, self.name, model, *fold.squared_errors(model.transform(rows)))
+
+    def _leaf_limit(self, fold: Fold) -> dict[str, float]:
+        """MLlib takes the limit as a share below a half. With too few rows for two leaves, nothing may split."""
+        if fold.train.n < 2 * self.min_leaf_rows:
+            return {"maxDepth": 0}
+        return {"minWeightFractionPerNode": max(self.min_leaf_rows - 0.5, 0) / fold.train.n}
 
 
 @dataclass(frozen=True, repr=False)
@@ -99,11 +95,9 @@ class EstimatorFamily:
         return lambda fold: self._fit(rows.where(fold.segment.condition), fold)
 
     def _fit(self, rows: DataFrame, fold: Fold) -> Fit:
-        tested = is_tested(fold.number)
         assembler = VectorAssembler(inputCols=list(fold.segment.target.input_columns), outputCol="features")
-        model = Pipeline(stages=[assembler, self.estimator.copy()]).fit(expand(rows.where(f"NOT {tested}")))
-        errors = [f"sum(IF({side}, copies * pow(label - prediction, 2), 0))" for side in (f"NOT {tested}", tested)]
-        return Fit(fold, self.name, model, *model.transform(rows).selectExpr(*errors).collect()[0])
+        model = Pipeline(stages=[assembler, self.estimator.copy()]).fit(expand(rows.where(fold.trains), scatter=True))
+        return Fit(fold, self.name, model, *fold.squared_errors(model.transform(rows)))
 
 
 LINEAR = LinearFamily()
@@ -116,9 +110,9 @@ def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, name: str = "fore
     return TreeFamily(name, RandomForestRegressor, parameters)
 
 
-def depth_limited_boosting(n_trees: int = N_TREES, rate: float = 0.3) -> TreeFamily:
-    """Boosted trees of depth 6."""
-    return TreeFamily("gbt_depth", GBTRegressor, _boosting(n_trees, rate))
+def depth_limited_boosting(n_trees: int = N_TREES, rate: float = 0.3, min_leaf_rows: int = 5) -> TreeFamily:
+    """Boosted trees of depth 6. MLlib has no penalty that would damp the leaves of single rows, so there are none."""
+    return TreeFamily("gbt_depth", GBTRegressor, _boosting(n_trees, rate), min_leaf_rows)
 
 
 def leaf_limited_boosting(n_trees: int = N_TREES, rate: float = 0.1, min_leaf_rows: int = 20) -> TreeFamily:

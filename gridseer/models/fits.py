@@ -2,18 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from gridseer.models.bins import TreeModel
 from gridseer.models.linear import LinearModel
 from gridseer.models.moments import Moments, collect_moments
-from gridseer.models.points import Points
-from gridseer.operators.folds import FOLDS
+from gridseer.models.trees import TreeModel
+from gridseer.operators.folds import FOLDS, is_tested
 from gridseer.schema import SEGMENT
-from gridseer.session import side_by_side
 from gridseer.storage.scratch import stage
 from gridseer.targets import INPUT_COLUMNS, Segment
 
@@ -34,6 +33,25 @@ class Fold:
     def n_rows(self) -> int:
         return self.train.n + self.test.n
 
+    @property
+    def trains(self) -> str:
+        """The SQL condition that selects the train rows among the segment's."""
+        return f"NOT {is_tested(self.number)}"
+
+    def squared_errors(self, predicted: DataFrame) -> tuple[float, float]:
+        """The sums of squared errors on the train and on the test rows, given the segment's with a ``prediction``."""
+        sides = (self.trains, is_tested(self.number))
+        sums = (f"sum(IF({side}, copies * pow(label - prediction, 2), 0))" for side in sides)
+        return tuple(predicted.selectExpr(*sums).first())
+
+
+class FoldModel(NamedTuple):
+    """The model of one fold of one region and target."""
+
+    segment: Segment
+    number: int
+    model: Model
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -65,7 +83,6 @@ class FoldedRows:
         self.spark = rows.sparkSession
         self.fold_numbers = fold_numbers
         self._rows = rows.selectExpr(*SEGMENT, *carried, "label", *INPUT_COLUMNS, "copies", "test_folds")
-        self._points: dict[int, Points] = {}
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -84,10 +101,3 @@ class FoldedRows:
                 if train.n:
                     folds.append(Fold(segment, number, train, test))
         return folds
-
-    def points(self, n_bins: int) -> Points:
-        """The rows pooled by their inputs' bins. The folds are summarised meanwhile."""
-        if n_bins not in self._points:
-            pool = partial(Points.pool, self.rows, self.fold_numbers, n_bins)
-            self._points[n_bins], _ = side_by_side(self.spark, pool, lambda: self.folds)
-        return self._points[n_bins]

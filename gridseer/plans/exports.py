@@ -17,11 +17,11 @@ FOLD_SIDE = (*SEGMENT, "fold_number", "data_set")
 
 
 def check_source(spark: SparkSession, source: Source, cells: Source, regions: Iterable[int], root: str) -> DataFrame:
-    """Write the offending observations to ``Quarantine/observations``, and count them by region and rule."""
+    """Write the offending observations to ``Quarantine/observations``, and their counts to ``Reports/check``."""
     observations = read_table(spark, source, DELIVERIES)
     offending = quality.offending_rows(observations, read_table(spark, cells, CELLS), regions)
     quarantine = files.write_parquet(offending, files.inside(root, "Quarantine/observations"))
-    return quality.count_faults(observations, quarantine)
+    return files.write_parquet(quality.count_faults(observations, quarantine), files.inside(root, "Reports/check"))
 
 
 def export_folds(folded: DataFrame, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from gridseer.functions.regions import in_regions
 from gridseer.models.contest import Contest, cross_validate, winners
 from gridseer.models.families import Family, standard_families
 from gridseer.models.fits import Fit, FoldedRows
+from gridseer.models.trees import N_TREES
 from gridseer.operators.folds import N_FOLDS, exact_folds, keyed_folds
 from gridseer.operators.tiers import STANDARD, Rules
 from gridseer.plans.features import FeaturePlan
@@ -73,6 +74,11 @@ class TrainingSettings:
             raise ValueError("a run needs at least one contest, and at most one for each target")
 
 
+def boosted_run(n_trees: int = N_TREES, folds: Literal["exact", "keyed"] = "exact") -> TrainingSettings:
+    """The settings that fit just the models which a standard run keeps."""
+    return TrainingSettings(kept_only(standard_contests(standard_families(n_trees, n_trees))), folds)
+
+
 class TrainingJob:
     """One run date's training into one output folder.
 
@@ -118,6 +124,8 @@ class TrainingJob:
         if not pending:
             return
         attempt = 1 + max((record.attempt for record in records.values()), default=0)
+        for segment in self._segments(pending):
+            self.store.write_record(segment, None)
         with scratch.scope(self.spark), closing(self._cross_validate(tuple(pending))) as fitted_regions:
             for region, fits in fitted_regions:
                 self._finish(region, fits, attempt)
@@ -163,8 +171,6 @@ class TrainingJob:
             scores = (fit.train_r2, fit.test_r2)
             return fold.segment, FitRecord(fit.family, fold.number, fold.train.n, fold.test.n, *scores, path)
 
-        for segment in self._segments([region]):
-            self.store.write_record(segment, None)
         saved = list(concurrently(self.spark, save, fits))
         for segment in self._segments([region]):
             own = [record for owner, record in saved if owner == segment]

@@ -7,23 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridseer import schema
 from gridseer.functions.dates import Period
-from gridseer.models.families import standard_families
-from gridseer.models.prediction import FoldModels
 from gridseer.plans.features import FeaturePlan
 from gridseer.plans.training import TrainingJob, TrainingSettings
 from gridseer.sources.panel import load_panel, select_panel
 from gridseer.sources.tables import read_regions, read_stream, read_table
 from gridseer.storage import files, scratch
-from gridseer.storage.model_store import ModelStore
+from gridseer.storage.model_store import KeptModels, ModelStore
 
+PREVIOUS_RUN_DATE = "20241201"
 RUN_DATE = "20250101"
 NEXT_RUN_DATE = "20250108"
 
-# The queries fit small ensembles. On five averaged features, held-out R² hardly gains from more trees.
-FOREST_TREES = 10
-BOOSTED_TREES = 5
-FAMILIES = standard_families(FOREST_TREES, BOOSTED_TREES)
-
 TABLES = {
     "grid_observations": schema.DELIVERIES,
     "observation_updates": schema.DELIVERIES,
@@ -42,6 +36,8 @@ class Dataset:
 
     spark: SparkSession
     folder: str
+    kept_in: str | None = None
+    """A folder for what a query writes, if that is to outlast the application."""
 
     def path(self, name: str) -> str:
         return files.inside(self.folder, f"{name}.parquet")
@@ -66,12 +62,12 @@ class Dataset:
 
     @cached_property
     def output(self) -> str:
-        """A fresh folder in the shared checkpoint folder, for whatever a query writes."""
-        return scratch.new_folder(self.spark)
+        """Where a query writes: ``kept_in``, or else a fresh folder in the shared checkpoint folder."""
+        return self.kept_in or scratch.new_folder(self.spark)
 
-    def panel(self) -> DataFrame:
+    def panel(self, run_date: str = RUN_DATE) -> DataFrame:
         """The listed regions' observations of the year before the run date."""
-        return load_panel(self.spark, self.observations, RUN_DATE, self.regions)
+        return load_panel(self.spark, self.observations, run_date, self.regions)
 
     def panel_stream(self) -> DataFrame:
         """The panel as a stream, with ``loaded_at``."""
@@ -81,11 +77,11 @@ class Dataset:
         """The panel's split and the tables that follow from it."""
         return FeaturePlan.of(self.panel())
 
-    def training_job(self, settings: TrainingSettings) -> TrainingJob:
+    def training_job(self, settings: TrainingSettings, run_date: str = RUN_DATE) -> TrainingJob:
         """A training job on the panel that writes to ``output``."""
-        return TrainingJob(self.spark, self.observations, RUN_DATE, self.regions, self.output, settings)
+        return TrainingJob(self.spark, self.observations, run_date, self.regions, self.output, settings)
 
-    def saved_models(self, settings: TrainingSettings) -> FoldModels:
-        """Run the training job, then load its kept models from where it saved them."""
+    def saved_models(self, settings: TrainingSettings) -> KeptModels:
+        """Finish the training job, which fits nothing if it is finished, and load its kept models from ``output``."""
         self.training_job(settings).run()
         return ModelStore(self.spark, self.output, RUN_DATE).load_kept(self.regions)

@@ -7,9 +7,9 @@ from gridseer.plans.exports import check_source
 from gridseer.queries.dataset import Dataset
 
 
-def observation_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def observation_quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How many of each region's observations break each rule. The offending rows go to a quarantine."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     return check_source(spark, data.observations, data.path("grid_cells"), data.regions, data.output)
 
 

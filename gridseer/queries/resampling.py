@@ -18,15 +18,14 @@ def model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffle_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Five independent random 80/20 splits of each region's beta rows, with exact sizes."""
-    split = folds.exact_folds(Dataset(spark, folder).features().label_rows([BETA]))
-    return folds.by_fold(expand(split)).select(*OBSERVATION_KEY, "label", "fold_number", "data_set")
+    split = folds.exact_folds_by_copy(Dataset(spark, folder).features().label_rows([BETA]))
+    return folds.by_fold(split).select(*OBSERVATION_KEY, "label", "fold_number", "data_set")
 
 
 def kfold_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's alpha rows dealt at random into five folds of exact sizes."""
-    dealt = folds.exact_folds(Dataset(spark, folder).features().label_rows([ALPHA]))
-    tested = folds.by_fold(dealt).where(folds.is_tested("fold_number"))
-    return expand(tested).select(*OBSERVATION_KEY, "label", "fold_number")
+    dealt = folds.exact_folds_by_copy(Dataset(spark, folder).features().label_rows([ALPHA]))
+    return folds.by_fold(dealt).where(folds.is_tested("fold_number")).select(*OBSERVATION_KEY, "label", "fold_number")
 
 
 def keyed_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +34,7 @@ def keyed_folds(spark: SparkSession, folder: str) -> DataFrame:
     return folds.by_fold(expand(folded)).select(*MODEL_ROW_KEYS, "label", "fold_number", "data_set")
 
 
-def fold_datasets(spark: SparkSession, folder: str) -> DataFrame:
+def fold_datasets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every keyed fold's train and test rows for outside learners, and describe their balance."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     return export_folds(folds.keyed_folds(data.features().model_rows()), data.output)

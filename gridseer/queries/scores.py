@@ -38,15 +38,15 @@ def winner_model_paths(spark: SparkSession, folder: str) -> DataFrame:
     return scoreboard.winner_manifest(Dataset(spark, folder).table("fit_scores"))
 
 
-def export_training_logs(spark: SparkSession, folder: str) -> DataFrame:
+def export_training_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write one sorted CSV log per target and run date, and return their lines as read back."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     return score_logs.read_logs(spark, score_logs.export_logs(data.table("fit_scores"), data.output))
 
 
-def read_log_archive(spark: SparkSession, folder: str) -> DataFrame:
+def read_log_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The archived CSV logs as one typed table. Broken lines are set aside."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     return log_archive.read_archive(data.table("log_files"), data.output)
 
 

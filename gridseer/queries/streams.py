@@ -16,17 +16,17 @@ from gridseer.streaming.runner import wait_for
 from gridseer.streaming.upserts import UpsertStream
 
 
-def stream_panel_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_panel_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append arriving observations to the stored panel, and report each day's volume and lateness."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     ingest = PanelIngest(spark, data.output)
     wait_for(*ingest.start(data.stream("grid_observations"), Period.before(RUN_DATE), data.regions))
     return ingest.daily_volume()
 
 
-def stream_observation_upserts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_observation_upserts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply a stream of new rows and corrections to the stored observations, and report what changed."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     store = ObservationStore(spark, data.output)
     store.merge(data.table("grid_observations"), "base")
     upserts = UpsertStream(store)
@@ -34,25 +34,25 @@ def stream_observation_upserts(spark: SparkSession, folder: str) -> DataFrame:
     return upserts.outcomes()
 
 
-def stream_cell_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cell_statistics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each cell's overall, slot and weekday statistics current as observations arrive."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     statistics = aggregates.cell_statistics(data.panel_stream(), data.output)
     wait_for(statistics.start())
     return statistics.read()
 
 
-def stream_alpha_rate(spark: SparkSession, folder: str) -> DataFrame:
+def stream_alpha_rate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rate each arriving alpha count against its cell's largest so far, and flag new records."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     rating = AlphaRating(spark, data.output)
     wait_for(rating.start(data.panel_stream()))
     return rating.read()
 
 
-def stream_request_scores(spark: SparkSession, folder: str) -> DataFrame:
+def stream_request_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store lookups and least-squares models, then answer requests from them as they arrive, once each."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     panel, output = data.panel(), data.output
     models, lookups = side_by_side(
         spark, lambda: data.saved_models(LINEAR_RUN), lambda: stored_lookups(panel, output, RUN_DATE)
@@ -62,9 +62,9 @@ def stream_request_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.read()
 
 
-def stream_family_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def stream_family_accuracy(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep a running held-out R² and error for every family as predictions arrive."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     accuracy = aggregates.family_accuracy(data.stream("past_predictions"), data.output)
     wait_for(accuracy.start())
     return accuracy.read()

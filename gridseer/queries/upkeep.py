@@ -10,18 +10,18 @@ from gridseer.queries.dataset import NEXT_RUN_DATE, RUN_DATE, Dataset
 PAST_RUN_DATES = ("20241101", "20241201", RUN_DATE)
 
 
-def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_observations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store one current row per cell hour, then merge in the next delivery of new rows and corrections."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     store = ObservationStore(spark, data.output)
     store.merge(data.table("grid_observations"), "base")
     store.merge(data.table("observation_updates"), "updates")
     return store.read()
 
 
-def slide_cell_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def slide_cell_statistics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the cells' slot statistics, then advance them by a week without reading the year again."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     statistics = SlidingStatistics(spark, data.output, data.regions)
     observations = data.table("grid_observations")
     statistics.advance(observations, RUN_DATE)
@@ -29,9 +29,9 @@ def slide_cell_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.read(NEXT_RUN_DATE)
 
 
-def backfill_training_tables(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_training_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the training tables of three run dates as those runs saw the source, and summarise them."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, output)
     tables = TrainingTables(spark, data.observations, data.regions, data.output)
     tables.backfill(PAST_RUN_DATES)
     return tables.summary(PAST_RUN_DATES)

@@ -1,5 +1,6 @@
 """Small helpers around a ``SparkSession``."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -16,6 +17,8 @@ from gridseer.settings import CONCURRENT_JOBS
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_AHEAD_PER_JOB = 8
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """A schema that may be given as DDL text."""
@@ -49,16 +52,18 @@ def concurrently(
 ) -> Iterator[Result]:
     """Yield ``work(item)`` in order, submitting the Spark jobs of several items side by side.
 
-    The jobs keep the caller's job group and scheduler pool. Items that have not begun are dropped when
-    one fails or the caller stops reading.
+    The jobs keep the caller's job group and scheduler pool. Only a bounded number of results wait to be
+    read, and items that have not begun are dropped when one fails or the caller stops reading.
     """
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS.get(spark))
+    n_jobs = CONCURRENT_JOBS.get(spark)
+    pool, futures = ThreadPoolExecutor(n_jobs), deque()
     try:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
-        ]
+        for item in items:
+            futures.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item))
+            if len(futures) > _AHEAD_PER_JOB * n_jobs:
+                yield futures.popleft().result()
         while futures:
-            yield futures.pop(0).result()
+            yield futures.popleft().result()
     finally:
         pool.shutdown(cancel_futures=True)
 

@@ -1,4 +1,4 @@
-"""Size limits that choose between physical plans. They never change a result.
+"""Size limits that choose between physical plans. They change no result beyond the rounding of sums.
 
 Each is read from the Spark session, so it can be set with ``--conf`` or ``spark.conf.set``.
 """
@@ -31,6 +31,9 @@ BLOCK_ROWS = Setting("spark.gridseer.blockRows", 100_000)
 # How many independent pieces of work (segments, folds, logs, run dates) are submitted side by side.
 CONCURRENT_JOBS = Setting("spark.gridseer.concurrentJobs", 8)
 
+# How many tree models one job applies. More are loaded and applied in successive groups.
+MODELS_PER_JOB = Setting("spark.gridseer.modelsPerJob", 100)
+
 # Spark settings that suit these jobs. The command line starts its session with them; the library sets none.
 RECOMMENDED = {
     # Spares measuring every Arrow batch after each row. The rows are narrow, and batches are limited in rows too.

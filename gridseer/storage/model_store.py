@@ -4,8 +4,9 @@ A record is written after its segment's models and is the only thing that reader
 record are half-written or left over, and are replaced by the next attempt.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -13,18 +14,24 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionMode
 from pyspark.sql import SparkSession
 
 from gridseer.functions.dates import parse_date
-from gridseer.models.bins import TreeModel
-from gridseer.models.fits import Model
+from gridseer.models.fits import FoldModel, Model
 from gridseer.models.linear import LinearModel
+from gridseer.models.trees import TreeModel
+from gridseer.operators.folds import N_FOLDS
 from gridseer.session import concurrently
+from gridseer.settings import MODELS_PER_JOB
 from gridseer.storage import files
-from gridseer.targets import TARGETS, Segment
+from gridseer.targets import TARGETS, Segment, Target
 
 _TREE_FORMATS = {
     kind.__name__: kind for kind in (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel)
 }
 
 
+class UnfinishedRun(RuntimeError):
+    """Models were asked of a run that has not begun, is under way, or was stopped."""
+
+
 class FitRecord(NamedTuple):
     """What is remembered of one fit. Only those of the kept family have a ``model_path``."""
 
@@ -64,7 +71,7 @@ class ModelStore:
             described = {"format": "linear", **asdict(model)}
         elif isinstance(model, TreeModel):
             model.trees.write().overwrite().save(folder)
-            described = {"format": type(model.trees).__name__, "cuts": model.cuts}
+            described = {"format": type(model.trees).__name__, "scale": model.scale}
         else:
             model.write().overwrite().save(folder)
             described = {"format": "pipeline"}
@@ -80,7 +87,7 @@ class ModelStore:
             return LinearModel(saved["intercept"], tuple(saved["weights"]))
         if saved["format"] == "pipeline":
             return PipelineModel.load(files.escape_glob(folder))
-        return TreeModel(saved["cuts"], _TREE_FORMATS[saved["format"]].load(files.escape_glob(folder)))
+        return TreeModel(_TREE_FORMATS[saved["format"]].load(files.escape_glob(folder)), saved["scale"])
 
     def read_record(self, segment: Segment) -> SegmentRecord | None:
         """The segment's record, or none if it is not finished."""
@@ -92,15 +99,44 @@ class ModelStore:
         content = record and {**vars(record), "fits": [fit._asdict() for fit in record.fits]}
         files.write_json(self.spark, self._record_path(segment), content)
 
-    def load_kept(self, regions: Iterable[int]) -> dict[Segment, list[Model]]:
-        """The kept fold models of the regions' finished segments."""
-        segments = [Segment(region, target) for region in regions for target in TARGETS]
-        records = [(segment, record) for segment in segments if (record := self.read_record(segment))]
-        kept = [(segment, fit.model_path) for segment, record in records for fit in record.fits if fit.model_path]
-        models: dict[Segment, list[Model]] = {}
-        for segment, model in concurrently(self.spark, lambda item: (item[0], self.load(item[1])), kept):
-            models.setdefault(segment, []).append(model)
-        return models
+    def load_kept(self, regions: Iterable[int], targets: Sequence[Target] = TARGETS) -> "KeptModels":
+        """The regions' kept fold models. A segment that was passed over has none; an unfinished one is an error."""
+        segments = [Segment(region, target) for region in regions for target in targets]
+        records = {segment: self.read_record(segment) for segment in segments}
+        if unfinished := [segment.key for segment, record in records.items() if record is None]:
+            raise UnfinishedRun(
+                f"the run of {self.run_date} in {self.root} is not finished: "
+                f"{len(unfinished)} regions and targets, the first {unfinished[0]}, have no models yet"
+            )
+        kept = {segment: [fit for fit in record.fits if fit.model_path] for segment, record in records.items()}
+        return KeptModels(self, {segment: fits for segment, fits in kept.items() if fits})
 
     def _record_path(self, segment: Segment) -> str:
         return files.inside(self.root, f"Runs/{self.run_date}/{segment.region}_{segment.target.name}.json")
+
+
+class KeptModels(Mapping[Segment, list[Model]]):
+    """A finished run's fold models by segment. They are loaded when asked for, and only the latest stay in memory."""
+
+    def __init__(self, store: ModelStore, fits: Mapping[Segment, list[FitRecord]]) -> None:
+        self.store = store
+        self.fits = fits
+        self._loaded = lru_cache(max(MODELS_PER_JOB.get(store.spark) // N_FOLDS, 1))(self._load)
+
+    def __getitem__(self, segment: Segment) -> list[Model]:
+        return self._loaded(segment)
+
+    def __iter__(self) -> Iterator[Segment]:
+        return iter(self.fits)
+
+    def __len__(self) -> int:
+        return len(self.fits)
+
+    def by_fold(self) -> Iterator[FoldModel]:
+        """Every model with its segment and fold."""
+        for segment, fits in self.fits.items():
+            for fit, model in zip(fits, self[segment], strict=True):
+                yield FoldModel(segment, fit.fold_number, model)
+
+    def _load(self, segment: Segment) -> list[Model]:
+        return list(concurrently(self.store.spark, self.store.load, [fit.model_path for fit in self.fits[segment]]))

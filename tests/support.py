@@ -1,8 +1,9 @@
 """Helpers to build small tables and to compare results."""
 
+import inspect
 from contextlib import contextmanager
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
@@ -76,6 +77,11 @@ def run_sql(folder, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def with_few_trees(query):
+    """The query with small ensembles, if it fits any. Full ones take minutes, however few the rows."""
+    return partial(query, n_trees=4) if "n_trees" in inspect.signature(query).parameters else query
+
+
 def to_pandas(rows):
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
 

@@ -12,7 +12,8 @@ def test_from_a_delivery_to_forecasts(spark, tiny_folder, output, capsys):
         return f"{tiny_folder}/{name}.parquet"
 
     main(["merge", "--source", table("grid_observations"), "--output", output, "--name", "first"])
-    common = ["--source", f"{output}/Observations/current", "--regions", table("run_regions"), "--output", output]
+    main(["compact", "--output", output])
+    common = ["--source", capsys.readouterr().out.strip(), "--regions", table("run_regions"), "--output", output]
     cells = ["--cells", table("grid_cells")]
 
     main(["check", *common, *cells])
@@ -31,6 +32,10 @@ def test_from_a_delivery_to_forecasts(spark, tiny_folder, output, capsys):
     for written in ("Forecasts/stdr_de=20250103", "Scores/name=week", "Answers"):
         assert spark.read.parquet(f"{output}/{written}").where("beta_forecast IS NOT NULL").count() > 100
 
+    main(["train", "20241201", *common, "--best-of", "linear", "--folds", "keyed"])
+    main(["promote", "20250101", *common, "--against", "20241201"])
+    assert spark.read.parquet(f"{output}/Serving/000001").where("n_rows > 0").count() > 0
+
 
 def test_the_commands_that_keep_tables_current(spark, tiny_folder, output):
     def source(name):
@@ -41,8 +46,8 @@ def test_the_commands_that_keep_tables_current(spark, tiny_folder, output):
     main(["slide", *run, "--source", f"{output}/Panel", "--output", output])
     main(["correct", *source("observation_updates")])
     main(["watch", *source("past_predictions")])
-    tables = ["Panel", "RunningStatistics/current", "AlphaRates", "CellStatistics/20250101/slots"]
-    for written in (*tables, "Observations/current", "RunningAccuracy/current"):
+    tables = ["Panel", "RunningStatistics/00000000-00000000", "AlphaRates", "CellStatistics/20250101/slots"]
+    for written in (*tables, "Observations/00000000-00000000", "RunningAccuracy/00000000-00000000"):
         assert not spark.read.parquet(f"{output}/{written}").isEmpty()
 
 

@@ -6,10 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridseer.functions.dates import Period
 from gridseer.models.linear import least_squares
 from gridseer.models.moments import Moments, collect_moments
+from gridseer.plans import monitoring
 from gridseer.queries import features_sql, linear, resampling_sql, serving, serving_sql, streams, training
+from gridseer.queries.dataset import Dataset
 from gridseer.session import local_frame
+from gridseer.sources.panel import select_panel
 from gridseer.targets import ALPHA, TARGET_BY_NAME, TARGETS, Segment, features_of
 from tests import brute_force
 from tests.brute_force import SEGMENT, folded_rows, input_columns, mean_of_known, r2, rmse
@@ -169,4 +173,7 @@ def test_accuracy_in_the_week_after_the_run(spark, folder):
                 bias = (guesses - labels).mean()
                 scores = [bias, rmse(labels, guesses), r2(labels, guesses), rmse(labels, served[slot_mean])]
             expected.append((region, target.name, len(rows), len(served), *scores))
-    assert_same_rows(serving.forecast_accuracy(spark, folder), expected, TOLERANCE)
+    data = Dataset(spark, folder)
+    week = select_panel(data.table("grid_observations"), Period("20250101", "20250108"), data.regions)
+    accuracy = monitoring.forecast_accuracy(data.panel(), week, data.saved_models(serving.LINEAR_RUN))
+    assert_same_rows(accuracy, expected, TOLERANCE)

@@ -17,11 +17,11 @@ from gridseer.operators.folds import keyed_folds
 from gridseer.plans.training import TrainingJob, TrainingSettings
 from gridseer.queries import resampling_sql, training
 from gridseer.queries.dataset import RUN_DATE, Dataset
-from gridseer.storage.model_store import ModelStore
+from gridseer.storage.model_store import ModelStore, UnfinishedRun
 from gridseer.targets import ALPHA, BETA, TARGETS, Segment
 from tests.awkward_tables import REGIONS
 from tests.brute_force import SEGMENT
-from tests.support import assert_same_rows, run_sql, to_pandas
+from tests.support import assert_same_rows, run_sql, to_pandas, with_few_trees
 
 LINEAR_ONLY = TrainingSettings(for_both_targets(LINEAR))
 FAMILY_NAMES = ["linear", "forest", "gbt_depth", "gbt_leaf"]
@@ -98,7 +98,9 @@ def test_a_run_that_breaks_while_saving_ends_as_an_unbroken_one(spark, new_job,
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ModelStore, "save", break_in_second_region)
         new_job().run()
-    assert set(ModelStore(spark, output, RUN_DATE).load_kept(REGIONS)) == {Segment(1, BETA), Segment(1, ALPHA)}
+    assert set(ModelStore(spark, output, RUN_DATE).load_kept([1])) == {Segment(1, BETA), Segment(1, ALPHA)}
+    with pytest.raises(UnfinishedRun):
+        ModelStore(spark, output, RUN_DATE).load_kept(REGIONS)
     finished = {path: time for path, time in model_times(output).items() if REGIONS[1] in str(path)}
 
     resumed, unbroken = new_job().run(), new_job(root=str(tmp_path / "unbroken")).run()
@@ -114,7 +116,7 @@ def test_a_run_that_breaks_while_saving_ends_as_an_unbroken_one(spark, new_job,
 def test_a_region_that_cannot_be_fitted_does_not_cost_the_earlier_ones(spark, new_job, output):
     with pytest.raises(ArithmeticError):
         new_job(TrainingSettings(for_both_targets(AlwaysZero(fails_in=2)), folds="keyed")).run()
-    assert set(ModelStore(spark, output, RUN_DATE).load_kept(REGIONS)) == {Segment(1, BETA), Segment(1, ALPHA)}
+    assert set(ModelStore(spark, output, RUN_DATE).load_kept([1])) == {Segment(1, BETA), Segment(1, ALPHA)}
 
 
 def test_only_what_is_unfinished_or_out_of_date_is_fitted_again(new_job, output):
@@ -189,9 +191,9 @@ def test_saved_models_of_any_family_predict_the_same(spark, awkward_folder, outp
         assert isinstance(store.load(path), type(fit.model))
 
 
-def test_the_whole_run(spark, folder):
+def test_the_whole_run(spark, folder, sample_folder):
     sizes = trained_sizes(folder)
-    segments = to_pandas(training.regional_training_job(spark, folder)).groupby(SEGMENT)
+    segments = to_pandas(with_few_trees(training.regional_training_job)(spark, folder)).groupby(SEGMENT)
     assert sorted(segments.groups) == sorted(sizes.index)
     for segment, lines in segments:
         n, is_beta = sizes[segment], segment[1] == "beta"
@@ -201,19 +203,22 @@ def test_the_whole_run(spark, folder):
         assert (lines.n_rows == np.where(lines.data_set == "test set", n_test, n - n_test)).all()
         scores = lines.groupby(["data_set", "model"]).r2_score.mean()
         assert scores["train set", "linear"] >= 0
-        assert n < 1000 or scores["train set"].min() > scores["train set", "linear"] - 0.1
+        if folder == sample_folder or n >= 100:
+            assert scores["train set"].min() > scores["train set", "linear"] - 0.1
         assert n < 10_000 or scores["test set"].min() > scores["test set", "linear"] - 0.1
 
 
 @pytest.mark.parametrize("query, target", [(training.train_beta_models, BETA), (training.train_alpha_models, ALPHA)])
 def test_an_open_contest_saves_the_best_family(spark, tiny_folder, query, target):
     sizes = trained_sizes(tiny_folder)[:, target.name]
-    regions = to_pandas(query(spark, tiny_folder)).groupby("thing_cd")
+    regions = to_pandas(with_few_trees(query)(spark, tiny_folder)).groupby("thing_cd")
     assert sorted(regions.groups) == sorted(sizes.index)
     for region, fits in regions:
         assert len(fits) == 20 and set(fits.n_train + fits.n_test) == {sizes[region]}
         best = fits.groupby("model").test_r2.mean()[FAMILY_NAMES].idxmax()
         assert (fits.chosen == (fits.model == best)).all() and (fits.chosen == fits.model_path.notna()).all()
+        scores = fits.groupby("model").train_r2.mean()
+        assert scores["linear"] >= 0 and scores.min() > scores["linear"] - 0.1
 
 
 def test_a_stopped_run_is_finished_by_a_second_attempt(spark, folder):

@@ -1,26 +1,35 @@
-"""Forests and boosted trees: pooling changes nothing, scores are those of the rows, and held-out accuracy is good."""
+"""Forests and boosted trees: they depend on their train rows alone, and held-out accuracy is good."""
+
+import inspect
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.sql import functions as F
 
-from gridseer.models.bins import N_BINS
 from gridseer.models.boosting import Boosting
 from gridseer.models.contest import Contest, cross_validate, winners
 from gridseer.models.families import (
     LINEAR,
     EstimatorFamily,
     depth_limited_boosting,
+    forest,
     leaf_limited_boosting,
     standard_families,
 )
 from gridseer.models.fits import FoldedRows
 from gridseer.operators.copies import expand
-from gridseer.queries import trees
+from gridseer.plans.evaluation import feature_importances
+from gridseer.plans.out_of_bag import out_of_bag
+from gridseer.queries import resampling_sql, trees
+from gridseer.settings import MODELS_PER_JOB
+from gridseer.storage.model_store import FitRecord, KeptModels, ModelStore
 from gridseer.targets import ALPHA, TARGET_BY_NAME, Segment
 from tests import brute_force
 from tests.brute_force import SEGMENT, folded_rows, r2
-from tests.support import assert_same_rows, to_pandas
+from tests.support import SMALL_LIMITS, assert_same_rows, configured, run_sql, to_pandas, with_few_trees
+from tests.test_empty_tables import QUERIES
 
 ROW = [*SEGMENT, "stdr_de", "stdr_tm", "mtr_no", "label", "data_set"]
 
@@ -71,13 +80,50 @@ def test_least_squares_agrees_with_mllib(spark):
     assert own.test_r2 == pytest.approx(mllib.test_r2)
 
 
-def test_boosting_on_points_grows_the_trees_that_the_binned_rows_give(spark):
-    data = signal(spark, NOISY, n=20_000)
-    (pooled,) = fit_all(data, depth_limited_boosting(3))
-    from_points, train = pooled.model.trees, pooled.model.encode(expand(data.rows.where("test_folds = 0")))
-    from_rows = GBTRegressor(maxIter=3, maxDepth=6, stepSize=0.15, maxBins=1000).fit(train)
-    assert data.points(N_BINS).table.count() <= 11 * 91
-    assert_same_rows(*(model.transform(train).select("id", "prediction") for model in (from_points, from_rows)))
+def predictions_of(data, family, rows):
+    (fit,) = fit_all(data, family)
+    return fit.model.transform(rows).select("id", "prediction").toArrow()
+
+
+def test_boosting_on_counted_copies_grows_the_trees_that_the_single_rows_give(spark):
+    data = signal(spark, NOISY)
+    singly = FoldedRows(expand(data.rows).selectExpr("*", "1L AS copies"), [0])
+    train = data.rows.where("test_folds = 0")
+    assert_same_rows(*(predictions_of(each, depth_limited_boosting(3), train) for each in (data, singly)))
+
+
+def test_a_forest_draws_single_rows_even_where_features_are_equal(spark):
+    rows = signal(spark, "double(id)", n=5).rows.withColumns(dict.fromkeys(ALPHA.input_columns, F.lit(1.0)))
+    (fit,) = fit_all(FoldedRows(rows.withColumn("copies", F.lit(100)), [0]), forest())
+    votes = [tree.predict(Vectors.dense([1.0] * 4)) for tree in fit.model.trees.trees]
+    assert len(votes) == 100
+    assert np.std(votes) == pytest.approx(np.std([1, 2, 3, 4]) / np.sqrt(400), rel=0.25)
+
+
+def test_trees_that_drew_no_row_do_not_pull_a_forest_towards_zero(spark):
+    data = FoldedRows(signal(spark, "7D", n=4).rows.where("id IN (0, 3)"), [0], ["id"])
+    assert_same_rows(predictions_of(data, forest(), data.rows), [(0, 7.0), (3, 7.0)])
+
+
+@pytest.mark.parametrize("family", [forest(3), leaf_limited_boosting(2)])
+def test_neither_test_rows_nor_partitions_nor_limits_change_a_model(spark, family):
+    rows = signal(spark, NOISY, n=90_000).rows.withColumn("f4", F.sin("id"))
+    asked = rows.where("id < 1000")
+    usual = predictions_of(FoldedRows(rows, [0]), family, asked)
+    changed = rows.withColumns({name: F.expr(f"IF(test_folds = 1, -id, {name})") for name in ("label", "f1", "f4")})
+    with configured(spark, {**SMALL_LIMITS, "spark.sql.shuffle.partitions": 13}):
+        (fit,) = fit_all(FoldedRows(changed.where("id % 10 != 0").repartition(3), [0]), family)
+    assert_same_rows(fit.model.transform(asked).select("id", "prediction"), usual)
+
+
+def test_too_few_rows_for_two_leaves_are_not_split(spark):
+    (fit,) = fit_all(signal(spark, NOISY, n=24), leaf_limited_boosting(2))
+    assert 30 < fit.fold.train.n < 40 and fit.model.trees.totalNumNodes == 2
+
+
+def test_the_queries_fit_full_ensembles_unless_told_otherwise():
+    parameters = [inspect.signature(query).parameters.get("n_trees") for query in QUERIES]
+    assert {parameter.default for parameter in parameters if parameter} == {100}
 
 
 def test_rounding_errors_in_the_inputs_change_no_prediction(spark):
@@ -99,21 +145,23 @@ def test_leaves_are_few_and_hold_enough_rows(spark):
 
 def test_each_boosting_step_removes_its_share_of_a_residual_that_trees_fit_exactly(spark):
     data = signal(spark, STEP)
-    train_errors = [train for train, _ in Boosting(max_trees=6).curve(data.points(N_BINS), data.folds[0])]
-    assert train_errors == pytest.approx([train_errors[0] * 0.7**step for step in range(7)])
+    train_errors = [train for train, _ in Boosting(max_trees=11).curve(data.rows, data.folds[0])]
+    assert train_errors == pytest.approx([train_errors[0] * 0.7**step for step in range(12)])
 
 
 @pytest.mark.parametrize("query", [trees.forest_predictions, trees.gbt_depth_predictions, trees.gbt_leaf_predictions])
-def test_predictions_cover_all_rows_and_keep_up_with_least_squares(spark, folder, query):
+def test_predictions_cover_all_rows_and_keep_up_with_least_squares(spark, folder, sample_folder, query):
     rows, linear = first_fold(folder)
-    predictions = query(spark, folder).toArrow()
+    with configured(spark, {MODELS_PER_JOB.key: 2}):
+        predictions = with_few_trees(query)(spark, folder).toArrow()
     assert_same_rows(predictions.select(ROW), rows)
     for segment, own in predictions.to_pandas().groupby(SEGMENT):
         train, test = own[own.data_set == "train set"], own[own.data_set == "test set"]
         assert np.isfinite(own.prediction).all()
         if query is trees.forest_predictions:
             assert own.prediction.between(train.label.min() - 1e-9, train.label.max() + 1e-9).all()
-        if len(own) >= 1000:
+        # Some awkward segments have so few rows that least squares hits them all and no tree may split.
+        if folder == sample_folder or len(train) >= 100:
             assert r2(train.label, train.prediction) > linear.train_r2[segment] - 0.1
         if len(own) >= 10_000:
             assert r2(test.label, test.prediction) > linear.test_r2[segment] - 0.1
@@ -130,23 +178,55 @@ def test_boosting_stops_five_steps_after_its_best(spark, folder):
         labels = rows.groupby([*SEGMENT, "data_set"]).get_group((*segment, "train set")).label
         assert curve.train_rmse.iloc[0] == pytest.approx(labels.std(ddof=0))
         assert (np.diff(curve.train_rmse) <= 1e-12).all()
-        if len(labels) >= 1000:
-            assert 1 - curve.train_rmse.iloc[-1] ** 2 / labels.var(ddof=0) > linear.train_r2[segment] - 0.1
+        assert curve.train_rmse.iloc[-1] ** 2 <= (1.1 - np.nan_to_num(linear.train_r2[segment])) * labels.var(ddof=0)
 
 
 def test_depth_search_chooses_the_shallowest_of_the_best(spark, folder):
     _, linear = first_fold(folder)
-    searches = to_pandas(trees.forest_depth_search(spark, folder)).sort_values("max_depth").groupby(SEGMENT)
+    searches = to_pandas(trees.forest_depth_search(spark, folder, n_trees=10)).sort_values("max_depth").groupby(SEGMENT)
     assert sorted(searches.groups) == sorted(linear.query("n_train > 1 and n_test > 1").index)
     for segment, search in searches:
         assert list(search.max_depth) == [2, 4, 6, 8]
         assert set(zip(search.n_train, search.n_test)) == {(linear.n_train[segment], linear.n_test[segment])}
         assert list(np.flatnonzero(search.chosen)) == [search.test_r2.argmax()]
         assert (np.diff(search.train_r2) > -0.02).all()
+        usual = search.set_index("max_depth").loc[6]
+        assert usual.train_r2 > linear.train_r2[segment] - 0.1
+        assert usual.n_train + usual.n_test < 10_000 or usual.test_r2 > linear.test_r2[segment] - 0.2
+
+
+def test_out_of_bag_predictions_come_from_the_trees_that_missed_the_row(spark):
+    # The label of one row stands out, and a tree that drew it can tell it by its features.
+    rows = signal(spark, f"IF(id = 0, 1e6, {STEP})", n=1200).rows.withColumn("f4", F.expr("double(id = 0)"))
+    keys = ("'20240101' AS stdr_de", "0 AS stdr_tm", "id AS mtr_no", "id AS key_hash", "copies > 1 AS is_repeated")
+    found = to_pandas(out_of_bag(rows.selectExpr("*", *keys), n_trees=30))
+    assert len(found) == 2400
+    assert found.n_trees_out.mean() == pytest.approx(30 / np.e, rel=0.03)
+    assert found.n_trees_out.var() == pytest.approx(30 / np.e * (1 - 1 / np.e), rel=0.1)
+    assert found.groupby("mtr_no").n_trees_out.nunique().max() == 3
+    assert list(found.prediction) == pytest.approx(list(found.label.where(found.mtr_no > 0, 0)))
+    assert found.prediction_sd.max() < 1e-9
+
+
+def test_out_of_bag_predictions_cover_all_model_rows(spark, awkward_folder):
+    found = with_few_trees(trees.forest_out_of_bag)(spark, awkward_folder).toArrow()
+    assert_same_rows(found.select(ROW[:-1]), run_sql(awkward_folder, resampling_sql.MODEL_ROWS).select(ROW[:-1]))
+    for _, rows in found.to_pandas().groupby(SEGMENT):
+        assert (rows.prediction.isna() == (rows.n_trees_out == 0)).all()
+        assert rows.prediction.dropna().between(rows.label.min() - 1e-9, rows.label.max() + 1e-9).all()
+
+
+def test_the_feature_that_decides_the_label_ranks_first_in_the_saved_models(spark, output):
+    (fit,) = fit_all(signal(spark, "10 * f3 + f1"), depth_limited_boosting(2))
+    store = ModelStore(spark, output, "20250101")
+    store.save("model", fit.model)
+    kept = KeptModels(store, {fit.fold.segment: [FitRecord(fit.family, 0, 0, 0, None, None, "model")]})
+    ranked = feature_importances(kept).sort("importance_rank").collect()
+    assert [row.feature for row in ranked[:2]] == [ALPHA.inputs[2], ALPHA.inputs[0]]
 
 
 def test_importances_share_out_each_segment(spark, tiny_folder):
-    segments = to_pandas(trees.tree_feature_importance(spark, tiny_folder)).groupby(SEGMENT)
+    segments = to_pandas(trees.tree_feature_importance(spark, tiny_folder, n_trees=1)).groupby(SEGMENT)
     assert sorted(segments.groups) == sorted(folded_rows(tiny_folder).groupby(SEGMENT).groups)
     for (_, target_name), features in segments:
         assert sorted(features.feature) == sorted(TARGET_BY_NAME[target_name].features)
