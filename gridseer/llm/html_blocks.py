@@ -85,11 +85,10 @@ class _BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
-        elif _breaks_text(tag) and not self._open[-1].is_unseen:
-            self.end_block()
-        if _breaks_text(tag) and tag != "br" and not any(self._n_open[name] for name in self._n_open.keys() & _UNSEEN):
-            while (holder := self._holders[-1].tag) in ("p", "head") or holder in _ENDS.get(tag, ()):
-                self.handle_endtag(holder)
+        elif _breaks_text(tag):
+            self._end_what_was_left_open(tag)
+            if not self._open[-1].is_unseen:
+                self.end_block()
         if tag not in _VOID:
             self._push(tag, {name: value or "" for name, value in attrs})
 
@@ -117,13 +116,19 @@ class _BlockParser(HTMLParser):
             self.blocks.append(Block(text, self._n_link_chars / len(text), self._holders[-1]))
         self._parts, self._n_link_chars = [], 0
 
+    def _end_what_was_left_open(self, next_tag: str) -> None:
+        while (holder := self._holders[-1]).tag in ("p", "head", *_ENDS.get(next_tag, ())):
+            if self._open[-1].is_unseen and not holder.is_unseen:
+                break
+            self.handle_endtag(holder.tag)
+
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "a" and "href" not in attributes:
             return
         outer, role = self._open[-1], attributes.get("role")
         is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
         depth = max(outer.article_depth, 2 if is_article else int("main" in (tag, role)))
-        is_furniture = _is_furniture(tag, attributes) or (tag == "header" and depth < 2)
+        is_furniture = _is_furniture(tag, attributes, in_article=depth == 2)
         is_unseen = tag in _UNSEEN or _is_hidden(attributes) or (is_furniture and tag in _INLINE)
         self._n_elements += 1
         element = Element(
@@ -131,7 +136,7 @@ class _BlockParser(HTMLParser):
             self._n_elements,
             self._holders[-1].number,
             depth,
-            outer.is_furniture or is_furniture,
+            is_furniture or (outer.is_furniture and tag != "main"),
             outer.is_unseen or is_unseen,
         )
         self._open.append(element)
@@ -149,11 +154,14 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
+def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """A header is the site's, unless it stands in the article and so holds its title."""
+    if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
     names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}".split()
-    spelled = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
+    spelled = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+    if not in_article and any(words - {"site", "top"} == {"header"} for words in spelled):
+        return True
     return any(words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS for words in spelled)

@@ -68,6 +68,8 @@ def content_blocks(html: str, rules: BlockRules = BlockRules()) -> list[Block]:
     if depth := _article_depth(blocks, labels):
         inside = [block.holder.article_depth >= depth and not block.holder.is_furniture for block in blocks]
         blocks, labels = list(compress(blocks, inside)), list(compress(labels, inside))
+    elif Label.CONTENT not in labels:
+        labels = _with_anchor(blocks, labels)
 
     edge = Label.CONTENT if depth else Label.BOILERPLATE
     before = _nearest_decided(zip(blocks, labels, strict=True), edge)
@@ -110,6 +112,13 @@ def _article_depth(blocks: list[Block], labels: list[Label]) -> int:
     return 0
 
 
+def _with_anchor(blocks: list[Block], labels: list[Label]) -> list[Label]:
+    """A brief page, or one in a language without listed stop words, has no clear content: its longest paragraph is."""
+    paragraphs = [at for at, block in enumerate(blocks) if block.holder.tag == "p" and labels[at] != Label.BOILERPLATE]
+    longest = max(paragraphs, key=lambda at: len(blocks[at].text), default=None)
+    return [Label.CONTENT if at == longest else label for at, label in enumerate(labels)]
+
+
 def _nearest_decided(labelled: Iterable[tuple[Block, Label]], edge: Label) -> list[tuple[Label, int | None]]:
     """For every block, the label and the parent element of the last decided block before it."""
     nearest, last = [], (edge, None)

@@ -62,6 +62,16 @@ def test_an_article_keeps_its_short_blocks_and_nothing_outside():
     assert extract(page) == "Title one two 3 4"
 
 
+def test_an_unmarked_page_without_stop_words_keeps_its_paragraphs():
+    page = f"""<div id="header"><h1>Site</h1></div><div><h2>Otsikko</h2><p>Lyhyt.<p>Toinen kappale.</div>
+        {LINKS}<div><p>2024</div>"""
+    assert extract(page) == "Otsikko Lyhyt. Toinen kappale."
+
+
+def test_the_main_element_counts_whatever_is_around_it():
+    assert extract(f'<form><div class="sidebar-left"><main><p>{FIRST}</main>{OTHER}</div></form>') == FIRST
+
+
 def test_a_teaser_is_not_taken_for_the_article():
     assert extract(f"<div><p>{FIRST}</p></div>{LINKS}<article>Read next</article>") == FIRST
 
