@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from gridseer.llm.documents import slices
 from gridseer.llm.words import alphanumeric
+from gridseer.operators.joins import join_local
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+_OVERSAMPLING = 2
 
 # Zstandard does not search the last bytes of a frame, which in a very short text would be all of it.
 _FRAME_END = b" " * 32
@@ -93,20 +95,24 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
     Rows with a null ``lang`` or without a letter teach nothing, and equal excerpts count once. More than
     ``max_languages`` values are refused, since every task needs all dictionaries.
     """
-    draw = F.xxhash64("doc_id", "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - settings.excerpt_chars + 1, F.lit(1))) + 1
-    excerpts = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
-        "lang", draw.alias("draw"), F.substring("text", start, settings.excerpt_chars).cast("binary").alias("excerpt")
-    )
+    usable = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    sizes = usable.groupBy("lang").count().limit(settings.max_languages + 1).collect()
+    if len(sizes) > settings.max_languages:
+        raise ValueError(f"the documents have more than {settings.max_languages} languages")
+
+    # Every language is thinned to a few times its sample first, so that the sort does not grow with the corpus.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    thinned = join_local(usable, sizes, "lang string, n_documents long", ["lang"])
+    thinned = thinned.where(draw / 2.0**63 * F.col("n_documents") < _OVERSAMPLING * settings.max_examples)
+    start = draw % F.greatest(F.length("text") - settings.excerpt_chars + 1, F.lit(1)) + 1
+    excerpt = F.substring("text", start, settings.excerpt_chars).alias("excerpt")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= settings.max_examples)
+    ranked = thinned.select("lang", draw.alias("draw"), excerpt).withColumn("place", place)
+    sample = ranked.where(F.col("place") <= settings.max_examples).toArrow()
 
     by_language = defaultdict(set)
-    sample = sample.limit(settings.max_languages * settings.max_examples + 1).toArrow()
-    for lang, excerpt in zip(sample["lang"].to_pylist(), _normalise(sample["excerpt"]), strict=True):
-        by_language[lang].add(excerpt)
-    if len(by_language) > settings.max_languages:
-        raise ValueError(f"the documents have more than {settings.max_languages} languages")
+    for lang, words in zip(sample["lang"].to_pylist(), _normalise(sample["excerpt"]), strict=True):
+        by_language[lang].add(words)
     return LanguageModel(settings, {lang: b" ".join(sorted(found)) for lang, found in sorted(by_language.items())})
 
 
