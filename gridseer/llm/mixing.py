@@ -34,16 +34,12 @@ MAX_TERMS = 2_000_000
 
 @dataclass(frozen=True)
 class Mixing:
-    """``tolerance`` is the share by which a target may be missed before rounding.
-
-    A cell is cut into slices of about ``slice_rows`` documents, and only one of them is sorted. That changes no result.
-    """
+    """``tolerance`` is the share by which a target may be missed before rounding."""
 
     max_copies: int = 3
     seed: int = 0
     tolerance: float = 1e-7
     max_iterations: int = 100
-    slice_rows: int = 50_000
 
 
 def word_count(texts: Column) -> Column:
@@ -172,9 +168,12 @@ def _conjugate_gradients(
 
 
 def _round(draws: DataFrame, cells: DataFrame, mixing: Mixing) -> DataFrame:
-    """``cell`` and its ``plan``: the ``rate``, and one more copy for draws below ``cut`` or equal to ``filler``."""
+    """``cell`` and its ``plan``: the ``rate``, and one more copy for draws below ``cut`` or equal to ``filler``.
+
+    No cell is sorted. Its n draws are summed in about √n slices, and only the slice with the cut is looked into.
+    """
     n_cells, most_rows = cells.agg(F.count("*"), F.max("n_rows")).first()
-    slice_bits = ((most_rows or 0) // mixing.slice_rows).bit_length()
+    slice_bits = (most_rows or 0).bit_length() // 2
     spare = F.round((F.col("rate") - F.floor("rate")) * F.col("tokens")).cast("long")
     cells = cells.select("cell", "rate", F.least(spare, F.col("tokens") - 1).alias("room"))
     draws = draws.withColumn("slice", F.shiftright("draw", 63 - slice_bits))

@@ -52,12 +52,12 @@ def test_rates_meet_crossed_targets_as_a_product_of_two_tilts(spark):
     assert all(abs(row.copies - row.rate) < 1 for row in mixed)
 
 
-def test_copies_depend_on_the_seed_and_not_on_partitions_or_slices(spark):
+def test_copies_depend_on_the_seed_and_not_on_partitions(spark):
     docs, targets = sized(spark, random_rows()), {"source": {"a": 60_000.0, "b": 0.0}}
     first = mix_documents(docs, targets).collect()
     assert {row.copies for row in first if row.source == "b"} == {0}
     assert {row.copies for row in first if row.source is None} == {1}
-    assert bag(mix_documents(docs.repartition(7), targets, Mixing(slice_rows=40))) == bag(first)
+    assert bag(mix_documents(docs.repartition(7), targets)) == bag(first)
     assert bag(mix_documents(docs, targets, Mixing(seed=1))) != bag(first)
 
 
