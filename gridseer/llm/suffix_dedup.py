@@ -21,16 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridseer.llm.arrays import (
-    begins_run,
-    binary_column,
-    byte_window_hashes,
-    flat_bytes,
-    mix,
-    offsets_of,
-    ranges,
-    sliding,
-)
+from gridseer.llm.arrays import begins_run, byte_window_hashes, flat_bytes, mix, offsets_of, ranges, sliding
 from gridseer.llm.documents import KEY_TYPE, document_key, keyed_texts, map_slices, spare_name
 from gridseer.llm.frequencies import BLOCK_TOKENS, with_token_levels
 from gridseer.llm.staging import settle, settle_result
