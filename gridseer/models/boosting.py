@@ -15,7 +15,7 @@ from gridseer.models.fits import Fold
 from gridseer.models.trees import MAX_DEPTH, N_BINS, N_TREES, arranged
 from gridseer.storage.scratch import stage
 
-# Steps are cached, and every so often written out, so that a lost executor costs no more than this many of them.
+# The predictions are written out every so often, so that a step applies at most this many trees to cached rows.
 _STEPS_PER_CHECKPOINT = 10
 
 
@@ -36,22 +36,21 @@ class Boosting:
         own = rows.where(fold.segment.condition).select(*inputs, "label", "copies", "test_folds")
         n_rows = own.where(fold.trains).count()
         start = own.withColumn("prediction", F.lit(float(fold.train.mean[0])))
-        cached, errors = [arranged(start, inputs, "copies", n_rows).persist()], []
+        current = cached = arranged(start, inputs, "copies", n_rows).persist()
+        errors = []
         try:
             while True:
-                train_error, test_error = fold.squared_errors(cached[-1])
+                train_error, test_error = fold.squared_errors(current)
                 errors.append((fold.train.rmse(train_error), fold.test.rmse(test_error)))
                 if len(errors) > min(self.max_trees, best_step(errors) + self.patience):
                     return errors
-                if len(cached) > 1:
-                    cached.pop(0).unpersist()
-                stepped = self._step(cached[-1], fold)
+                current = self._step(current, fold)
                 if len(errors) % _STEPS_PER_CHECKPOINT == 0:
-                    stepped = arranged(stage(stepped.drop("features")), inputs, "copies", n_rows)
-                cached.append(stepped.persist())
+                    written = stage(current.drop("features"))
+                    cached.unpersist()
+                    current = cached = arranged(written, inputs, "copies", n_rows).persist()
         finally:
-            for step in cached:
-                step.unpersist()
+            cached.unpersist()
 
     def _step(self, rows: DataFrame, fold: Fold) -> DataFrame:
         learner = DecisionTreeRegressor(
