@@ -4,14 +4,16 @@ Under any one order of all shingles, two sets that are similar enough share a sh
 Every order here puts rare shingles first, by the logarithm of their corpus counts, and shuffles equally rare ones
 in its own way. The first order brings candidates together; only pairs that pass under all orders are verified.
 
-Pairs are never rows. Documents with equal sets are one *class*. The classes that have a shingle in their first
-prefix meet at the *host* of that shingle, the first class among them. A large meeting is cut into tiles, and a
-tile reports a spanning forest and link counts, one row per class.
+Pairs are never rows. Documents with equal sets are one *class*. Classes that link and differ only in shingles of their
+own, like the pages of one template, are a *family* and are compared as one. Those that have a shingle in their first
+prefix meet at the *host* of that shingle, the first class among them. A large meeting is cut into tiles, and a tile
+reports a spanning forest and link counts, one row per class.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,6 @@ from pyspark.sql import functions as F
 
 from gridseer.llm.arrays import (
     begins_run,
-    binary_column,
     flat_bytes,
     list_sums,
     mix,
@@ -93,9 +94,8 @@ def _links(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         profiles = settle(_profiles(texts, join))
         classes = settle(_classes(profiles))
         sets = settle(_sets_with_prefixes(texts, classes, join))
-        found = settle(_compare_in_tiles(sets, join))
-        edges = found.where("class_id != root").selectExpr("class_id AS node", "root AS neighbour")
-        return _per_document(profiles, classes, found, connected_components(edges, join.block_edges))
+        linked = _link_families(settle(_families(sets)), join)
+        return _per_document(profiles, classes, join_lookup(sets.select("class_id", "family"), linked, ["family"]))
 
     return settle_result(docs.sparkSession, build)
 
@@ -132,7 +132,25 @@ def _sets_with_prefixes(texts: DataFrame, classes: DataFrame, join: JaccardJoin)
         texts.join(firsts.hint("shuffle_hash"), "doc").dropDuplicates(["doc"]),
         "text",
         partial(_take_prefixes, join),
-        "class_id long, n_shingles long, n_copies long, shared array<long>, prefixes array<array<long>>",
+        "class_id long, n_shingles long, n_copies long, family binary, shared array<long>, prefixes array<array<long>>",
+    )
+
+
+def _families(sets: DataFrame) -> DataFrame:
+    """Every family as its first class, with the copies of all."""
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "shared", "prefixes"))
+    return sets.groupBy("family").agg(F.min("class_id").alias("class_id"), F.sum("n_copies").alias("n_copies"), *alike)
+
+
+def _link_families(families: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Every ``family`` with its ``component`` and the ``n_links`` of each of its documents."""
+    found = settle(_compare_in_tiles(families, join))
+    edges = found.where("class_id != root").selectExpr("class_id AS node", "root AS neighbour")
+    components = connected_components(edges, join.block_edges).withColumnRenamed("node", "class_id")
+    outside = found.groupBy("class_id").agg(F.sum("n_links").alias("n_outside"))
+    linked = families.join(components, "class_id", "left").join(outside, "class_id", "left")
+    return linked.selectExpr(
+        "family", "coalesce(component, class_id) AS component", "n_copies - 1 + coalesce(n_outside, 0) AS n_links"
     )
 
 
@@ -167,16 +185,13 @@ def _compare_in_tiles(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     return by_tile.applyInArrow(compare, "class_id long, root long, n_links long")
 
 
-def _per_document(profiles: DataFrame, classes: DataFrame, found: DataFrame, components: DataFrame) -> DataFrame:
-    outside = found.groupBy("class_id").agg(F.sum("n_links").alias("n_outside"))
+def _per_document(profiles: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
     members = settle(
-        classes.join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
-        .join(outside, "class_id", "left")
-        .select(
+        classes.join(linked, "class_id", "left").select(
             "digest",
             "first",
             F.coalesce("component", "class_id").alias("component"),
-            (F.col("n_copies") - 1 + F.coalesce("n_outside", F.lit(0))).alias("n_links"),
+            F.coalesce("n_links", F.col("n_copies") - 1).alias("n_links"),
         )
     )
     leaders = members.groupBy("component").agg(F.min("first")["doc"].alias("leader"))
@@ -210,8 +225,7 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
 
 def _describe_sets(shingle_words: int, rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
     shingles, offsets = _shingle_sets(rows["text"], shingle_words)
-    halves = np.stack([list_sums(hashes, offsets, np.uint64) for hashes in (shingles, mix(shingles))], axis=1)
-    digests = binary_column(halves.ravel(), 2 * np.arange(len(offsets)))
+    digests = pa.array([_digest(len(own), own) for own in np.split(shingles, offsets[1:-1])], pa.binary())
     sizes = np.diff(offsets)
     return pa.record_batch({"doc": rows["doc"], "n_shingles": sizes, "digest": digests}), shingles, sizes
 
@@ -222,22 +236,28 @@ def _take_prefixes(join: JaccardJoin, classes: pa.RecordBatch) -> pa.RecordBatch
     all_shingles, offsets = _shingle_sets(classes["text"], join.shingle_words)
     all_levels = flat_bytes(classes["levels"])[0].astype(np.uint64)
     seeds = np.arange(join.n_orders, dtype=np.uint64)[:, None]
-    kept, shared, prefixes = [], [], []
+    kept, families, shared, prefixes = [], [], [], []
     for row, n_copies in enumerate(classes["n_copies"].to_pylist()):
-        shingles, levels = (values[offsets[row] : offsets[row + 1]] for values in (all_shingles, all_levels))
-        least_overlap = -(-numerator * len(shingles) // denominator)
+        own, levels = (values[offsets[row] : offsets[row + 1]] for values in (all_shingles, all_levels))
         elsewhere = levels >= n_copies.bit_length()
-        shingles, levels = shingles[elsewhere], levels[elsewhere]
+        shingles, least_overlap = own[elsewhere], -(-numerator * len(own) // denominator)
         if len(shingles) >= least_overlap:
-            orders = np.argsort(levels << 58 | mix(shingles + seeds) >> 6, kind="stable")
+            orders = np.argsort(levels[elsewhere] << 58 | mix(shingles + seeds) >> 6, kind="stable")
+            links_to_its_like = denominator * len(shingles) >= numerator * (2 * len(own) - len(shingles))
             kept.append(row)
+            families.append(_digest(len(own), shingles if links_to_its_like else own))
             shared.append(shingles.view(np.int64))
             prefixes.append(list(shared[-1][orders[:, : len(shingles) - least_overlap + 1]]))
     sets = classes.select(["class_id", "n_shingles", "n_copies"]).take(np.array(kept, np.int64))
+    sets = sets.append_column("family", pa.array(families, pa.binary()))
     sets = sets.append_column("shared", pa.array(shared, pa.list_(pa.int64())))
     return sets.append_column("prefixes", pa.array(prefixes, pa.list_(pa.list_(pa.int64()))))
 
 
+def _digest(n_shingles: int, shingles: np.ndarray) -> bytes:
+    return blake2b(n_shingles.to_bytes(8) + shingles.tobytes(), digest_size=16).digest()
+
+
 def _compare(join: JaccardJoin, tile: pa.Table) -> pa.Table:
     """Filter and verify the pairs of one tile. A pair that meets at several hosts counts at the first."""
     numerator, denominator = join.ratio

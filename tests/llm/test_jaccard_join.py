@@ -37,6 +37,8 @@ def families():
             members.append(reworded(chance.choice(members), f"{family} {member}", chance.randint(0, 2)))
         texts += members
     texts += [f"{prose('shared', 60)} {prose(f'tail {n}', n)}" for n in range(25)]
+    texts += [prose("form", 100) + f" field{n}" * (n % 3) + f" {n} {-n}" * (n % 2) for n in range(30)]
+    texts += [" ".join([prose("form", 100), *(f"own{n}.{word}" for word in range(8))]) for n in range(4)]
     chance.shuffle(texts)
     return list(enumerate(texts))
 
@@ -63,6 +65,11 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
     )
 
 
+def test_the_pages_of_one_template_are_not_compared_in_pairs(spark):
+    pages = spark.range(50_000).selectExpr("id AS doc_id", f"concat('{prose(0, 40)} ', id) AS text")
+    assert link_documents(pages).select("component_id", "n_links").distinct().collect() == [(0, 49_999)]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     kept = drop_near_duplicates(docs)
