@@ -7,6 +7,10 @@ from a text that merely has the same frame.
 
 A Bloom filter of the items' windows keeps nearly all windows of the corpus out of the join. It has a fixed greatest
 size; a benchmark that fills it only lets more windows through.
+
+A *stock phrase*, such as "which of the following statements is true of the", stands in many items and is too short
+to be a leak. It is joined only for the documents and items that another window has brought together, so it never
+pairs all its documents with all its items, and still counts towards every leak.
 """
 
 from collections.abc import Iterator
@@ -15,13 +19,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridseer.llm.arrays import offsets_of, window_hashes
 from gridseer.llm.documents import KEY_TYPE, document_key, keyed_texts, map_slices, spare_name
 from gridseer.llm.question_templates import NAME, WORD, Tokens, readings
 from gridseer.llm.staging import settle, settle_result
+from gridseer.operators.joins import join_lookup
 from gridseer.session import on_all_cores
 
 _TOKEN = "struct<first: long, after: long, kind: tinyint, value: long>"
@@ -46,6 +51,10 @@ class Decontamination:
     passage_words: int = 13
     min_consistency: float = 0.8
 
+    def is_long_enough(self, n_matched: Column, n_words: Column) -> Column:
+        """Whether so many matched words of an item with ``n_words`` can be a leak."""
+        return (n_matched / n_words >= self.min_coverage) | (n_matched >= self.passage_words)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Decontamination = Decontamination()) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, whether it is ``contaminated``, and its ``leaks`` in the order of items.
@@ -70,16 +79,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Decontaminat
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Decontamination) -> DataFrame:
     def build() -> DataFrame:
         items = keyed_texts(benchmark.selectExpr("item_id AS doc_id", "text")).distinct()
-        wanted = settle(map_slices(items, "text", partial(_item_windows, rules), f"doc {KEY_TYPE}, {_WINDOW}"))
+        windows = settle(map_slices(items, "text", partial(_item_windows, rules), f"doc {KEY_TYPE}, {_WINDOW}"))
+        wanted = settle(_mark_stock_phrases(windows, rules))
         n_windows, widths = wanted.agg(F.count("*"), F.collect_set(F.size("tokens"))).first()
         probe = partial(_document_windows, _bloom_filter(wanted, n_windows), sorted({*widths, rules.window_tokens}))
         found = map_slices(on_all_cores(keyed_texts(docs)), "text", probe, f"doc {KEY_TYPE}, {_WINDOW}")
-        hits = found.drop("n_words").join(wanted.toDF("item", "window", "n_words", "item_tokens"), "window")
+        hits = _hits(found.drop("n_words"), wanted.withColumnsRenamed({"doc": "item", "tokens": "item_tokens"}))
         return _judge(_occurrences(hits, rules), rules)
 
     return settle_result(docs.sparkSession, build)
 
 
+def _mark_stock_phrases(windows: DataFrame, rules: Decontamination) -> DataFrame:
+    """Add ``is_stock`` to an item's commonest shared windows, as long as they all lie within less than a leak."""
+    counts = windows.groupBy("window").agg(F.count("*").alias("n_uses"))
+    first, after = F.col("tokens")[0]["first"], F.element_at("tokens", -1)["after"]
+    commonest_first = Window.partitionBy("doc").orderBy(F.desc("n_uses"), first)
+    stretch = F.max(after).over(commonest_first) - F.min(first).over(commonest_first)
+    is_stock = (F.col("n_uses") > 1) & ~rules.is_long_enough(stretch, F.col("n_words"))
+    return join_lookup(windows, counts, ["window"], "inner").withColumn("is_stock", is_stock).drop("n_uses")
+
+
+def _hits(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All equal windows of the documents and items that share more than a stock phrase."""
+    stock = wanted.where("is_stock")
+    if stock.isEmpty():
+        return found.join(wanted, "window")
+    found = settle(found)
+    telling = found.join(wanted.where("NOT is_stock"), "window")
+    candidates = telling.select("doc", "item").distinct()
+    return telling.unionByName(candidates.join(stock, "item").join(found, ["doc", "window"]))
+
+
 def _occurrences(hits: DataFrame, rules: Decontamination) -> DataFrame:
     """Number a document's occurrences of an item, and pair every matched token of the item with the document's."""
     hits = hits.withColumn("shift", F.col("tokens")[0]["first"] - F.col("item_tokens")[0]["first"])
@@ -109,7 +140,7 @@ def _judge(pairs: DataFrame, rules: Decontamination) -> DataFrame:
         F.count_if(F.col("asked.value") != F.col("found.value")).alias("changed"),
     )
     judged = judged.withColumns({"item_id": F.col("item.doc_id"), "coverage": F.col("n_matched") / F.col("n_words")})
-    is_long = (F.col("coverage") >= rules.min_coverage) | (F.col("n_matched") >= rules.passage_words)
+    is_long = rules.is_long_enough(F.col("n_matched"), F.col("n_words"))
     return judged.where(is_long & (F.col("consistency") >= rules.min_consistency))
 
 

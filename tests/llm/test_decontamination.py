@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridseer.llm import queries
+from gridseer.llm import decontamination, queries
 from gridseer.llm.decontamination import drop_contaminated, find_leaks
 from gridseer.llm.tables import SCHEMAS, read_corpus_table
 from gridseer.session import local_frame
@@ -69,6 +69,25 @@ def test_short_items_and_items_of_mostly_numbers_must_match_as_they_are(leaks):
     assert leaks["sum"] == [(4, 10, 1, 1, 0)] and leaks["other sum"] == []
 
 
+def test_a_stock_phrase_counts_towards_a_leak_but_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    phrase = "which of the following statements is most likely true of the"
+    items = [(n, f"{phrase} {prose(f'item {n}', 29)}") for n in range(200)]
+    rows = [(n, f"{prose(n, 10)} {phrase} weather") for n in range(300)]
+    # Only with its first window, which all items share, does this document match 13 words.
+    words = items[7][1].split()
+    rows.append((300, " ".join([*words[:8], "indeed", *words[5:13]])))
+    paired, occurrences = set(), decontamination._occurrences
+
+    def watched(hits, rules):
+        paired.update((hit.doc.doc_id, hit.item.doc_id) for hit in hits.select("doc", "item").collect())
+        return occurrences(hits, rules)
+
+    monkeypatch.setattr(decontamination, "_occurrences", watched)
+    found = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert found.where("contaminated").select("doc_id", "leaks").collect() == [(300, [(7, 0, 13 / 40, 1, 0)])]
+    assert paired == {(300, 7)}
+
+
 def test_odd_rows(spark):
     halves = [(8, SHORT[:8]), (9, SHORT[8:])]
     clean = [(1, None), (2, ""), (None, "fine"), (4, "fine"), (4, "fine"), *halves]
