@@ -104,12 +104,7 @@ def format_turns(
     a null ``turn`` come last, rows with the same one are ordered by role and text, and repeated rows are repeated
     turns. All rows with a null ``conv_id`` are one conversation.
     """
-    turns = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.expr(f"turn DIV {block_turns}"), F.lit(2**63 - 1)).alias("block"),
-        "turn",
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
+    turns = _without_nulls(turns).withColumn("block", F.coalesce(F.expr(f"turn DIV {block_turns}"), F.lit(2**63 - 1)))
     blocks = turns.groupBy("conversation", "block").agg(
         F.count("*").alias("n_turns"), F.max(F.struct("turn", "role"))["role"].alias("last_role")
     )
@@ -131,20 +126,27 @@ def format_turns(
     )
 
 
-def assemble_conversations(formatted_turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_turns: int = BLOCK_TURNS
+) -> DataFrame:
     """One training example per conversation: ``conv_id``, ``segments``, their joined ``text``, and the verdicts.
 
     ``first_error`` is the position of the first turn out of order, or null. ``is_complete`` says that there is none
-    and that the last role may end a conversation. An example is one row, so it must fit a task's memory; write the
-    rows of ``format_turns`` for conversations that do not.
+    and that the last role may end a conversation. Nulls, ties and repeats are treated as in ``format_turns``.
+
+    The machine needs only the roles, so the texts are shuffled once, into their example. That is one row and must
+    fit a task's memory; write the rows of ``format_turns`` for conversations that do not.
     """
-    conversations = formatted_turns.groupBy("conv_id").agg(
-        F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"]).alias("segments"),
+    steps = format_turns(turns.withColumn("text", F.lit("")), template, block_turns)
+    verdicts = steps.groupBy(F.struct("conv_id").alias("conversation")).agg(
         F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_error"),
-        F.max_by("role", "position").isin(list(template.last_roles)).alias("may_end"),
+        F.max_by(F.col("role").isin(list(template.last_roles)), "position").alias("may_end"),
     )
-    return conversations.select(
-        "conv_id",
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("comes_last"), "turn", "role", "text")))
+    segments = F.flatten(F.transform(in_order, lambda turn: template.segments(turn["role"], turn["text"])))
+    examples = _without_nulls(turns).groupBy("conversation").agg(segments.alias("segments"))
+    return examples.join(verdicts.hint("shuffle_hash"), "conversation").select(
+        "conversation.conv_id",
         "segments",
         F.array_join("segments.text", "").alias("text"),
         "first_error",
@@ -152,6 +154,12 @@ def assemble_conversations(formatted_turns: DataFrame, template: ChatTemplate =
     )
 
 
+def _without_nulls(turns: DataFrame) -> DataFrame:
+    """Null roles and texts become empty, and the id goes into a struct, in which a null joins with a null."""
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    return turns.select(F.struct("conv_id").alias("conversation"), "turn", *said)
+
+
 def _escape(text: Column, reserved: Sequence[str]) -> Column:
     for digit, string in enumerate(reserved):
         text = F.replace(text, F.lit(string), F.lit(f"{reserved[0]}{digit}"))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gridseer.llm.chat_format import ChatTemplate, assemble_conversations, format_turns
+from gridseer.llm.chat_format import ChatTemplate, format_conversations, format_turns
 from gridseer.llm.tables import SCHEMAS
 from gridseer.session import local_frame
 from tests.llm.corpus import with_clashing_columns
@@ -17,7 +17,7 @@ TAGGED = ChatTemplate(
 
 def examples(spark, rows, template=ChatTemplate(), **options):
     turns = with_clashing_columns(local_frame(spark, rows, SCHEMAS["conversations"]))
-    return assemble_conversations(format_turns(turns, template, **options), template)
+    return format_conversations(turns, template, **options)
 
 
 def test_only_what_the_assistant_says_is_under_the_loss(spark):
@@ -68,6 +68,17 @@ def test_odd_rows(spark):
     assert examples(spark, []).collect() == []
 
 
+def test_single_turns_in_their_positions_make_up_the_examples(spark):
+    chance = random.Random(5)
+    choices = ([None, 1, 2], [None, *range(-9, 30)], [None, "user", "assistant"], [None, "a", "###", "\\", "Z"])
+    rows = [tuple(map(chance.choice, choices)) for _ in range(300)]
+    turns = format_turns(local_frame(spark, rows, SCHEMAS["conversations"]), block_turns=4).sort("position").collect()
+    for example in examples(spark, rows).collect():
+        own = [turn for turn in turns if turn.conv_id == example.conv_id]
+        assert [turn.position for turn in own] == list(range(len(own)))
+        assert [segment for turn in own for segment in turn.segments] == example.segments
+
+
 def test_no_python_runs_on_executors(spark, capsys):
     examples(spark, [(1, 0, "user", "hi")]).explain()
     plan = capsys.readouterr().out
