@@ -4,15 +4,18 @@ MLlib's boosting cannot do this: it gives its first tree full weight, and stops
 not help. So single MLlib trees are fitted here to the residuals of the rows.
 """
 
+import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseer.functions.hashing import SEED
 from gridseer.models.fits import Fold
-from gridseer.models.trees import MAX_DEPTH, N_BINS, N_TREES, arranged
+from gridseer.models.trees import MAX_DEPTH, N_BINS, N_TREES, arranged, in_single_precision
+from gridseer.operators.sketches import feature_bins
 from gridseer.storage.scratch import stage
 
 # The predictions are written out every so often, so that a step applies at most this many trees to cached rows.
@@ -33,9 +36,9 @@ class Boosting:
     def curve(self, rows: DataFrame, fold: Fold) -> list[tuple[float, float]]:
         """The train and test RMSE after 0, 1, 2, ... trees. The fold must have rows on both sides."""
         inputs = fold.segment.target.input_columns
-        own = rows.where(fold.segment.condition).select(*inputs, "label", "copies", "test_folds")
+        own = in_single_precision(rows.where(fold.segment.condition), inputs)
         n_rows = own.where(fold.trains).count()
-        start = own.withColumn("prediction", F.lit(float(fold.train.mean[0])))
+        start = self._in_bins(own, fold, n_rows).withColumn("prediction", F.lit(float(fold.train.mean[0])))
         current = cached = arranged(start, inputs, "copies", n_rows).persist()
         errors = []
         try:
@@ -52,6 +55,19 @@ class Boosting:
         finally:
             cached.unpersist()
 
+    def _in_bins(self, rows: DataFrame, fold: Fold, n_rows: int) -> DataFrame:
+        """Replace the inputs by the numbers of their bins among the train rows, or every tree would find them anew."""
+        target = fold.segment.target
+        inputs = list(target.input_columns)
+        cuts = feature_bins(arranged(rows.where(fold.trains), inputs, "copies", n_rows), self.n_bins).collect()
+        edges = [
+            sorted({-math.inf, math.inf, *(cut.cut_value for cut in cuts if cut.feature == feature)})
+            for feature in target.inputs
+        ]
+        bins = [f"{name}_bin" for name in inputs]
+        binned = Bucketizer(splitsArray=edges, inputCols=inputs, outputCols=bins).transform(rows)
+        return binned.select(*bins, "label", "copies", "test_folds").withColumnsRenamed(dict(zip(bins, inputs)))
+
     def _step(self, rows: DataFrame, fold: Fold) -> DataFrame:
         learner = DecisionTreeRegressor(
             labelCol="residual",

@@ -17,8 +17,9 @@ N_BINS = 256
 MAX_DEPTH = 6
 N_TREES = 100
 
-# MLlib draws per partition, so this is part of a model's definition and not a setting.
-_ROWS_PER_TASK = 50_000
+# MLlib draws per partition, so these are part of a model's definition and not settings.
+_ONE_TASK_ROWS = 10_000
+_FULL_TASK_ROWS = 500_000
 
 _LARGEST_INPUT = float(np.finfo(np.float32).max)
 
@@ -53,10 +54,24 @@ def with_features(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
+def in_single_precision(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Replace the inputs by the finite values that ``with_features`` gives to the trees."""
+    return rows.withColumns({name: F.expr(f"double({_single(name)})") for name in inputs})
+
+
+def n_tasks(n_rows: int) -> int:
+    """Over how many tasks a fit is spread.
+
+    For each level of a tree, a task shuffles histograms whose size does not depend on its rows. So tasks grow both in
+    number and in size with the square root of the rows, until they are full.
+    """
+    return math.ceil(max(math.sqrt(n_rows / _ONE_TASK_ROWS), n_rows / _FULL_TASK_ROWS))
+
+
 def arranged(rows: DataFrame, inputs: Sequence[str], tie_breaker: str, n_rows: int) -> DataFrame:
     """The rows with ``features``, in partitions and an order that follow from their values and ``n_rows`` alone."""
     values = [*(F.expr(_single(name)) for name in inputs), F.col("label"), F.col(tie_breaker)]
-    dealt = rows.repartition(math.ceil(n_rows / _ROWS_PER_TASK), *values)
+    dealt = rows.repartition(n_tasks(n_rows), *values)
     return with_features(dealt.sortWithinPartitions(*values), inputs)
 
 

@@ -19,6 +19,7 @@ from gridseer.models.families import (
     standard_families,
 )
 from gridseer.models.fits import FoldedRows
+from gridseer.models.trees import n_tasks
 from gridseer.operators.copies import expand
 from gridseer.plans.evaluation import feature_importances
 from gridseer.plans.out_of_bag import out_of_bag
@@ -116,6 +117,10 @@ def test_neither_test_rows_nor_partitions_nor_limits_change_a_model(spark, famil
     assert_same_rows(fit.model.transform(asked).select("id", "prediction"), usual)
 
 
+def test_tasks_grow_in_number_and_size_until_they_are_full():
+    assert [n_tasks(10**power) for power in (0, 4, 5, 6, 8, 10)] == [1, 1, 4, 10, 200, 20_000]
+
+
 def test_too_few_rows_for_two_leaves_are_not_split(spark):
     (fit,) = fit_all(signal(spark, NOISY, n=24), leaf_limited_boosting(2))
     assert 30 < fit.fold.train.n < 40 and fit.model.trees.totalNumNodes == 2
@@ -149,6 +154,14 @@ def test_each_boosting_step_removes_its_share_of_a_residual_that_trees_fit_exact
     assert train_errors == pytest.approx([train_errors[0] * 0.7**step for step in range(12)])
 
 
+def test_the_bins_of_a_boosting_curve_come_from_the_train_rows_alone(spark):
+    rows = signal(spark, NOISY).rows.withColumn("f4", F.sin("id"))
+    changed = rows.withColumn("f4", F.expr("IF(test_folds = 1, -id, f4)")).repartition(3)
+    usual, other = (FoldedRows(each, [0]) for each in (rows, changed))
+    curves = [Boosting(max_trees=2).curve(data.rows, data.folds[0]) for data in (usual, other)]
+    assert [train for train, _ in curves[0]] == pytest.approx([train for train, _ in curves[1]])
+
+
 @pytest.mark.parametrize("query", [trees.forest_predictions, trees.gbt_depth_predictions, trees.gbt_leaf_predictions])
 def test_predictions_cover_all_rows_and_keep_up_with_least_squares(spark, folder, sample_folder, query):
     rows, linear = first_fold(folder)
