@@ -46,12 +46,16 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element(NamedTuple):
-    """An element with what it inherits. ``article_depth`` is 2 inside an article, 1 inside only ``main``, else 0."""
+    """An element with what it inherits. ``article_depth`` is 2 inside an article, 1 inside only ``main``, else 0.
+
+    ``article`` is the number of the element that set this depth.
+    """
 
     tag: str = ""
     number: int = 0
     parent: int = 0
     article_depth: int = 0
+    article: int = 0
     is_furniture: bool = False
     is_unseen: bool = False
 
@@ -136,6 +140,7 @@ class _BlockParser(HTMLParser):
             self._n_elements,
             self._holders[-1].number,
             depth,
+            self._n_elements if depth > outer.article_depth else outer.article,
             is_furniture or (outer.is_furniture and tag != "main"),
             outer.is_unseen or is_unseen,
         )

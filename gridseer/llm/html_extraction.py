@@ -4,15 +4,16 @@ The first pass looks at each block alone: its link density, its length and its d
 the clear cases and leaves the rest *doubtful* or *short*. In the second pass those inherit a label from the nearest
 decided blocks on both sides.
 
-Markup helps where a page has it. Blocks in navigation, adverts and the like are boilerplate from the start. The two
-edges of a marked article count as decided content, so that its lists, tables and one-line paragraphs are kept.
+Markup is a hint to the first pass only. Blocks in navigation, adverts and the like are boilerplate from the start, and
+undecided blocks in a marked article rise by one step. Both passes see every block, inside an article or not.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
-from itertools import compress
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,10 +30,14 @@ _PUNCTUATION = ".,;:!?\"'()«»“”¿¡"
 class Label(Enum):
     CONTENT = "content"
     BOILERPLATE = "boilerplate"
+    LIKELY = "likely"
     DOUBTFUL = "doubtful"
     SHORT = "short"
 
 
+_RAISED = {Label.SHORT: Label.LIKELY, Label.DOUBTFUL: Label.CONTENT}
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The limits of the first pass. Lengths are in characters, and densities are shares of characters or words."""
@@ -64,16 +69,12 @@ def main_text(html: Column, rules: BlockRules = BlockRules()) -> Column:
 def content_blocks(html: str, rules: BlockRules = BlockRules()) -> list[Block]:
     """The blocks of one page that both passes leave as content."""
     blocks = text_blocks(html)
-    labels = [_classify(block, rules) for block in blocks]
-    if depth := _article_depth(blocks, labels):
-        inside = [block.holder.article_depth >= depth and not block.holder.is_furniture for block in blocks]
-        blocks, labels = list(compress(blocks, inside)), list(compress(labels, inside))
-    elif Label.CONTENT not in labels:
+    labels = _with_article_hints(blocks, [_classify(block, rules) for block in blocks], rules)
+    if Label.CONTENT not in labels:
         labels = _with_anchor(blocks, labels)
 
-    edge = Label.CONTENT if depth else Label.BOILERPLATE
-    before = _nearest_decided(zip(blocks, labels, strict=True), edge)
-    after = _nearest_decided(zip(blocks[::-1], labels[::-1], strict=True), edge)[::-1]
+    before = _nearest_decided(zip(blocks, labels, strict=True))
+    after = _nearest_decided(zip(blocks[::-1], labels[::-1], strict=True))[::-1]
     judged = zip(blocks, labels, before, after, strict=True)
     return [block for block, label, *neighbours in judged if _is_content(block, label, *neighbours)]
 
@@ -84,8 +85,7 @@ def _extract(rules: BlockRules, pages: pa.Array) -> pa.Array:
 
 
 def _classify(block: Block, rules: BlockRules) -> Label:
-    is_title = block.holder.tag == "h1" and block.holder.article_depth
-    if block.holder.is_furniture or (block.link_density > rules.max_link_density and not is_title):
+    if block.holder.is_furniture or block.link_density > rules.max_link_density:
         return Label.BOILERPLATE
     if len(block.text) < rules.short_chars:
         return Label.SHORT
@@ -96,20 +96,37 @@ def _classify(block: Block, rules: BlockRules) -> Label:
     return Label.DOUBTFUL if stop_density >= rules.low_stop_density else Label.SHORT
 
 
-def _article_depth(blocks: list[Block], labels: list[Label]) -> int:
-    """The narrowest marking that is to be believed: one with much more content outside it marks only a teaser."""
-    for depth in (2, 1):
-        inside = outside = 0
-        for block, label in zip(blocks, labels, strict=True):
-            if block.holder.article_depth >= depth:
-                inside += len(block.text) * (label is not Label.BOILERPLATE)
-                if block.holder.tag == "h1" and label is not Label.BOILERPLATE:
-                    return depth
-            else:
-                outside += len(block.text) * (label is Label.CONTENT)
-        if 4 * inside > outside:
-            return depth
-    return 0
+def _with_article_hints(blocks: list[Block], labels: list[Label], rules: BlockRules) -> list[Label]:
+    """In an article, short blocks are likely, and doubtful ones are content. So is its title, even as a link."""
+    hinted = list(labels)
+    for article in _articles(blocks, labels):
+        raised = {at: _RAISED.get(labels[at], labels[at]) for at in article}
+        anchors = set() if Label.CONTENT in raised.values() else _article_anchors(blocks, raised, rules)
+        for at, label in raised.items():
+            hinted[at] = Label.CONTENT if at in anchors or blocks[at].holder.tag == "h1" else label
+    return hinted
+
+
+def _articles(blocks: list[Block], labels: list[Label]) -> Iterator[list[int]]:
+    """The blocks of every marked element but a teaser, which has no clear content and much more of it outside."""
+    marked = defaultdict(list)
+    for at, block in enumerate(blocks):
+        if block.holder.article and not block.holder.is_furniture:
+            marked[block.holder.article].append(at)
+    content_chars = sum(len(block.text) for block, label in zip(blocks, labels, strict=True) if label is Label.CONTENT)
+    for article in marked.values():
+        own_chars = sum(len(blocks[at].text) for at in article if labels[at] is not Label.BOILERPLATE)
+        if 4 * own_chars > content_chars or any(labels[at] is Label.CONTENT for at in article):
+            yield article
+
+
+def _article_anchors(blocks: list[Block], labels: dict[int, Label], rules: BlockRules) -> set[int]:
+    """Where stop words show no prose in an article, length does: its long blocks, or else its longest run of blocks."""
+    likely = [at for at, label in labels.items() if label is Label.LIKELY]
+    if long := {at for at in likely if len(blocks[at].text) >= rules.long_chars}:
+        return long
+    runs = ({at for _, at in run} for _, run in groupby(enumerate(likely), lambda pair: pair[1] - pair[0]))
+    return max(runs, key=lambda run: sum(len(blocks[at].text) for at in run))
 
 
 def _with_anchor(blocks: list[Block], labels: list[Label]) -> list[Label]:
@@ -119,13 +136,12 @@ def _with_anchor(blocks: list[Block], labels: list[Label]) -> list[Label]:
     return [Label.CONTENT if at == longest else label for at, label in enumerate(labels)]
 
 
-def _nearest_decided(labelled: Iterable[tuple[Block, Label]], edge: Label) -> list[tuple[Label, int | None]]:
+def _nearest_decided(labelled: Iterable[tuple[Block, Label]]) -> list[tuple[Label, int | None]]:
     """For every block, the label and the parent element of the last decided block before it."""
-    nearest, last = [], (edge, None)
+    nearest, last = [], (Label.BOILERPLATE, None)
     for block, label in labelled:
         nearest.append(last)
-        # A list of links in an article interrupts it, but says nothing about what follows.
-        if label is Label.CONTENT or label is edge:
+        if label in (Label.CONTENT, Label.BOILERPLATE):
             last = label, block.holder.parent
     return nearest
 
@@ -135,9 +151,9 @@ def _is_content(block: Block, label: Label, before: tuple[Label, int | None], af
         return label is Label.CONTENT
     if before[0] is after[0]:
         return before[0] is Label.CONTENT
-    # At the border of the content, a block belongs to it as its heading or as a sibling. A short text in a bare
-    # `div` is mostly a byline or a button, and does not.
-    if after[0] is Label.CONTENT and block.holder.tag in HEADINGS:
+    # At the border of the content, a block belongs to it if it is likely, or as its heading or a sibling. A short text
+    # in a bare `div` is mostly a byline or a button, and does not.
+    if label is Label.LIKELY or (after[0] is Label.CONTENT and block.holder.tag in HEADINGS):
         return True
     is_sibling = (Label.CONTENT, block.holder.parent) in (before, after)
     return is_sibling and (label is Label.DOUBTFUL or block.holder.tag != "div")

@@ -55,11 +55,29 @@ def test_furniture_goes_however_much_it_reads_like_prose(furniture, holder):
     assert extract(page) == f"{FIRST} {SECOND}"
 
 
-def test_an_article_keeps_its_short_blocks_and_nothing_outside():
+def test_an_article_keeps_its_short_blocks_and_content_outside_it_stays():
     page = f"""<head><title>Site</title><body class="has-sidebar"><div>{OTHER}</div><div class="with-sidebar"><article>
-        <header><h1><a href="/">Title</a></h1></header>{LINKS}<ul><li>one<li>two</ul>{LINKS}
-        <table><tr><td>3<td>4</table></article></div>"""
-    assert extract(page) == "Title one two 3 4"
+        <header><h1><a href="/">Title</a></h1></header>{LINKS}<ul><li>one<li>two</ul><p>{FIRST}</p>
+        <table><tr><td>3<td>4</table></article></div><div>Sign in</div>"""
+    assert extract(page) == f"{OTHER} Title one two {FIRST} 3 4"
+
+
+@pytest.mark.parametrize("between", ["<p>Sign in</p>", "<ul><li>one<li>two</ul>", f"<p>{'buy cheap pills ' * 20}</p>"])
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_boilerplate_passes_on_its_label_inside_an_article_too(between, holder):
+    page = f"<{holder}><p>{FIRST}</p>{LINKS}{between}{LINKS}<p>{SECOND}</p></{holder}>"
+    assert extract(page) == f"{FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_a_teaser_with_a_linked_title_does_not_displace_the_story(holder):
+    assert extract(f"<article><h1><a href=x>Read next</a></h1></article><{holder}><p>{FIRST}</p></{holder}>") == FIRST
+
+
+def test_an_article_without_stop_words_keeps_its_paragraphs_beside_other_content():
+    long = " ".join(["Toinen kappale."] * 12)
+    page = f"<div>{FIRST}</div>{LINKS}<article><p>{long}</p>{LINKS}<p>{long}<p>Lyhyt.</article>"
+    assert extract(page) == f"{FIRST} {long} {long} Lyhyt."
 
 
 def test_an_unmarked_page_without_stop_words_keeps_its_paragraphs():
