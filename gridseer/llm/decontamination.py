@@ -1,9 +1,10 @@
 """Find benchmark items in documents, also where their numbers, names and units were changed.
 
 Items and documents are read as templates and word for word, and the windows of both readings are joined by hash.
-Hits of one item that lie together in a document are an *occurrence*. Its slots are consistent if values that are equal
-in the item are equal in the document, and different names stay different. That tells a question with new parameters
-from a text that merely has the same frame.
+Hits of one item that lie together in a document are an *occurrence*. An item that repeats a frame, as a list does,
+also hits to either side of its copy, so the tokens of an occurrence are paired one to one, by the best-supported shift.
+Its slots are consistent if values that are equal in the item are equal in the document, and different names stay
+different. That tells a question with new parameters from a text that merely has the same frame.
 
 A Bloom filter of the items' windows keeps nearly all windows of the corpus out of the join. It has a fixed greatest
 size; a benchmark that fills it only lets more windows through.
@@ -30,7 +31,7 @@ from gridseer.operators.joins import join_lookup
 from gridseer.session import on_all_cores
 
 _TOKEN = "struct<first: long, after: long, kind: tinyint, value: long>"
-_WINDOW = f"window long, n_words long, tokens array<{_TOKEN}>"
+_WINDOW = f"window long, n_words long, is_literal boolean, position long, tokens array<{_TOKEN}>"
 
 _FILTER_BITS_PER_WINDOW = 64
 _MOST_FILTER_WORDS = 1 << 21
@@ -42,7 +43,8 @@ class Decontamination:
 
     Long enough is ``min_coverage`` of the item's words, or ``passage_words`` of them. An item shorter than a window
     must match whole. One with fewer than ``min_item_words`` identifies nothing and is ignored, as is a template
-    window with fewer plain words.
+    window with fewer plain words. An unbroken word-for-word match that is long enough is a leak whatever the slots
+    around it hold.
     """
 
     window_tokens: int = 8
@@ -84,8 +86,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Decontamination) -> Dat
         n_windows, widths = wanted.agg(F.count("*"), F.collect_set(F.size("tokens"))).first()
         probe = partial(_document_windows, _bloom_filter(wanted, n_windows), sorted({*widths, rules.window_tokens}))
         found = map_slices(on_all_cores(keyed_texts(docs)), "text", probe, f"doc {KEY_TYPE}, {_WINDOW}")
-        hits = _hits(found.drop("n_words"), wanted.withColumnsRenamed({"doc": "item", "tokens": "item_tokens"}))
-        return _judge(_occurrences(hits, rules), rules)
+        asked = wanted.withColumnsRenamed({"doc": "item", "position": "item_position", "tokens": "item_tokens"})
+        hits = _occurrences(_hits(found.drop("n_words", "is_literal"), asked), rules)
+        return _judge(_aligned_pairs(_with_literal_runs(hits)), rules)
 
     return settle_result(docs.sparkSession, build)
 
@@ -112,13 +115,48 @@ def _hits(found: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _occurrences(hits: DataFrame, rules: Decontamination) -> DataFrame:
-    """Number a document's occurrences of an item, and pair every matched token of the item with the document's."""
+    """Number a document's occurrences of an item."""
     hits = hits.withColumn("shift", F.col("tokens")[0]["first"] - F.col("item_tokens")[0]["first"])
     by_shift = Window.partitionBy("doc", "item").orderBy("shift")
     is_apart = F.col("shift") - F.lag("shift").over(by_shift) >= F.least("n_words", F.lit(rules.window_tokens))
-    numbered = hits.withColumn("is_apart", is_apart).withColumn("occurrence", F.count_if("is_apart").over(by_shift))
-    pairs = F.inline(F.arrays_zip(F.col("item_tokens").alias("asked"), F.col("tokens").alias("found")))
-    return numbered.select("doc", "item", "occurrence", "n_words", pairs).distinct()
+    return hits.withColumn("is_apart", is_apart).withColumn("occurrence", F.count_if("is_apart").over(by_shift))
+
+
+def _with_literal_runs(hits: DataFrame) -> DataFrame:
+    """Add ``n_literal``, the number of words in the unbroken word-for-word match that a hit is part of, or 0."""
+    diagonal = ("doc", "item", "is_literal", "shift")
+    in_order = Window.partitionBy(*diagonal).orderBy("position")
+    hits = hits.withColumn("run", F.col("position") - F.dense_rank().over(in_order))
+    run = Window.partitionBy(*diagonal, "run")
+    length = F.max("position").over(run) - F.min("position").over(run) + F.size("tokens")
+    return hits.withColumn("n_literal", F.when(F.col("is_literal"), length).otherwise(0))
+
+
+def _aligned_pairs(hits: DataFrame) -> DataFrame:
+    """Pair the tokens of item and document one to one, in each reading of an occurrence.
+
+    The shift with the most hits goes first, then that with the most unchanged values, then the nearest to the best.
+    Shifts count tokens here, so that a longer name or number does not move what follows it.
+    """
+    reading = ("doc", "item", "occurrence", "is_literal")
+    hits = hits.withColumn("shift", F.col("position") - F.col("item_position"))
+    is_kept = F.zip_with("item_tokens.value", "tokens.value", lambda asked, found: asked == found)
+    on_shift = Window.partitionBy(*reading, "shift")
+    hits = hits.withColumns(
+        {"support": F.count("*").over(on_shift), "n_kept": F.sum(F.size(F.array_remove(is_kept, False))).over(on_shift)}
+    )
+    strongest = (F.desc("support"), F.desc("n_kept"))
+    whole = Window.partitionBy(*reading).orderBy(*strongest, "shift")
+    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hits = hits.withColumns(
+        {"drift": F.abs(F.col("shift") - F.first("shift").over(whole)), "n_literal": F.max("n_literal").over(whole)}
+    )
+    tokens = F.inline(F.arrays_zip(F.col("item_tokens").alias("asked"), F.col("tokens").alias("found")))
+    pairs = hits.select(*reading, "n_words", "n_literal", "support", "n_kept", "drift", "shift", tokens)
+    for token in ("asked.first", "found.first"):
+        rivals = Window.partitionBy(*reading, token).orderBy(*strongest, "drift", "shift")
+        pairs = pairs.withColumn("choice", F.row_number().over(rivals)).where("choice = 1")
+    return pairs.select("doc", "item", "occurrence", "n_words", "n_literal", "asked", "found")
 
 
 def _judge(pairs: DataFrame, rules: Decontamination) -> DataFrame:
@@ -136,12 +174,14 @@ def _judge(pairs: DataFrame, rules: Decontamination) -> DataFrame:
     judged = pairs.groupBy(*occurrence).agg(
         F.min("found.first").alias("start_word"),
         F.size(words).alias("n_matched"),
+        F.max("n_literal").alias("n_literal"),
         F.coalesce(F.avg(F.when(is_slot, F.col("agrees").cast("int"))), F.lit(1.0)).alias("consistency"),
         F.count_if(F.col("asked.value") != F.col("found.value")).alias("changed"),
     )
     judged = judged.withColumns({"item_id": F.col("item.doc_id"), "coverage": F.col("n_matched") / F.col("n_words")})
     is_long = rules.is_long_enough(F.col("n_matched"), F.col("n_words"))
-    return judged.where(is_long & (F.col("consistency") >= rules.min_consistency))
+    is_quoted = rules.is_long_enough(F.col("n_literal"), F.col("n_words"))
+    return judged.where(is_quoted | (is_long & (F.col("consistency") >= rules.min_consistency)))
 
 
 def _bloom_filter(wanted: DataFrame, n_windows: int) -> np.ndarray:
@@ -204,6 +244,8 @@ def _describe_windows(
             "doc": texts["doc"].take(rows),
             "window": hashes[starts].view(np.int64),
             "n_words": np.diff(text_words)[rows],
+            "is_literal": np.full(len(starts), tokens.is_literal),
+            "position": starts - tokens.offsets[rows],
             "tokens": pa.ListArray.from_arrays(width * np.arange(len(starts) + 1, dtype=np.int32), described),
         }
     )

@@ -45,6 +45,7 @@ class Tokens:
     symbols: np.ndarray
     word_offsets: np.ndarray
     offsets: np.ndarray
+    is_literal: bool = False
 
 
 def readings(texts: pa.Array) -> tuple[Tokens, Tokens]:
@@ -56,7 +57,8 @@ def readings(texts: pa.Array) -> tuple[Tokens, Tokens]:
     """
     words = alphanumeric(texts)
     hashes = words.hashes()
-    literal = Tokens(np.zeros(len(hashes), np.uint8), hashes, hashes, np.arange(len(hashes) + 1), words.offsets)
+    plain = np.zeros(len(hashes), np.uint8)
+    literal = Tokens(plain, hashes, hashes, np.arange(len(hashes) + 1), words.offsets, is_literal=True)
 
     kinds = _kinds(words, hashes)
     begins = ~_continues_slot(words, kinds)

@@ -16,6 +16,11 @@ ASKED = QUESTION.format("Alice", 3, "miles", "Bob", 5, "miles", "Alice", "Bob",
 PASSAGE, SHORT, SUM = prose("item", 60), "name the largest ocean basin", "what is 12 + 15 * 3 - 4 / 2"
 ITEMS = [(1, ASKED), (2, PASSAGE), (2, PASSAGE), (None, SHORT), (4, SUM), (5, None), (6, ""), (7, "the end")]
 
+LIST = "{} has {} apples, {} has {} apples, {} has {} apples. How many apples do they have in all?"
+LISTED = LIST.format("Tom", 3, "Ann", 5, "Bob", 7)
+STORY = "{} met {} at the gate, and {} told {} that the old road was shut for the winter and would not open before {}."
+ITEMS += [(8, LISTED), (9, STORY.format("Ida", "Max", "Ida", "Max", "spring"))]
+
 CASES = {
     "verbatim": ASKED,
     "shouted": ASKED.upper().replace(" ", " ,\n"),
@@ -31,6 +36,14 @@ CASES = {
     "sum": SUM,
     "other sum": "what is 1 + 2 * 3 - 5 / 7",
     "clean": "the end",
+    "list": LISTED,
+    "list twice": f"{LISTED} {LISTED}",
+    "new list": LIST.format("Mary Ann", "1,250", "Tom", 9, "Jean Luc Roy", 4),
+    "list with one name": LIST.format("Carl", 1, "Carl", 2, "Carl", 4),
+    "end of list": LISTED.removeprefix("Tom has 3 apples, "),
+    "start of list": "Tom has 3 apples, Ann has 5 apples",
+    "long quote": STORY.format("Carl", "Dana", "Eve", "Fred", "spring"),
+    "short quote": STORY.format("Carl", "Dana", "Eve", "Fred", "spring").replace("would", "will"),
 }
 
 
@@ -69,6 +82,23 @@ def test_short_items_and_items_of_mostly_numbers_must_match_as_they_are(leaks):
     assert leaks["sum"] == [(4, 10, 1, 1, 0)] and leaks["other sum"] == []
 
 
+def test_an_item_that_repeats_a_frame_is_judged_on_one_alignment(leaks):
+    assert leaks["list"] == [(8, 10, 1, 1, 0)]
+    assert leaks["list twice"] == [(8, 10, 1, 1, 0), (8, 30, 1, 1, 0)]
+    assert leaks["new list"] == [(8, 10, 1, 1, 6)]
+    assert leaks["list with one name"] == []
+
+
+def test_a_word_of_the_document_stands_for_one_word_of_a_repeated_frame(leaks):
+    assert leaks["end of list"] == [(8, 10, 0.8, 1, 0)]
+    assert leaks["start of list"] == []
+
+
+def test_a_long_literal_match_is_a_leak_whatever_the_slots_around_it(leaks):
+    assert leaks["long quote"] == [(9, 10, 1, 0.5, 4)]
+    assert leaks["short quote"] == []
+
+
 def test_a_stock_phrase_counts_towards_a_leak_but_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
     phrase = "which of the following statements is most likely true of the"
     items = [(n, f"{phrase} {prose(f'item {n}', 29)}") for n in range(200)]
