@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license: a one-line ``notice``, a file ``header`` or the operative ``terms``."""
+    """One wording of a license: a one-line ``notice``, a file ``header``, the whole ``terms`` or an ``excerpt``."""
 
     license_id: str
     kind: str
@@ -30,7 +30,7 @@ _NAMES = {
 _CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
-# Passages of the licenses' own texts and recommended headers.
+# The opening passages of the licenses' own texts and recommended headers.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -56,6 +56,36 @@ _GNU = """This program is free software: you can redistribute it and/or modify i
 License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
 version."""
 
+# What follows those passages in the short licenses, to their ends.
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE."""
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_UNLICENSE_DEDICATION = """In jurisdictions that recognize copyright laws, the author or authors of this software
+dedicate any and all copyright interest in the software to the public domain. We make this dedication for the benefit
+of the public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act
+of relinquishment in perpetuity of all present and future rights to this software under copyright law."""
+_UNLICENSE_DISCLAIMER = _MIT_DISCLAIMER.replace(" OR COPYRIGHT HOLDERS", "")
+_UNLICENSE_LINK = "For more information, please refer to https://unlicense.org"
+
+
+def _short_license(license_id: str, opening: str, *rest: str) -> list[Template]:
+    """The opening is often quoted alone. It is too small a part of the terms to match them, but names the license."""
+    return [Template(license_id, "terms", " ".join([opening, *rest])), Template(license_id, "excerpt", opening)]
+
 
 def _creative_commons(combination: str) -> list[Template]:
     title = "-".join(_CONDITIONS[condition] for condition in combination.split("-"))
@@ -68,11 +98,11 @@ STANDARD_TEMPLATES = (
     *(template for combination in _COMBINATIONS for template in _creative_commons(combination)),
     Template("CC0-1.0", "notice", "CC0 1.0 Universal Public Domain Dedication"),
     Template("LicenseRef-all-rights-reserved", "notice", "All rights reserved"),
-    Template("MIT", "terms", _MIT),
-    Template("ISC", "terms", _ISC),
-    Template("BSD-2-Clause", "terms", _BSD),
-    Template("BSD-3-Clause", "terms", f"{_BSD} {_BSD_ENDORSEMENT}"),
-    Template("Unlicense", "terms", _UNLICENSE),
+    *_short_license("MIT", _MIT, _MIT_DISCLAIMER),
+    *_short_license("ISC", _ISC, _ISC_DISCLAIMER),
+    *_short_license("BSD-2-Clause", _BSD, _BSD_DISCLAIMER),
+    *_short_license("BSD-3-Clause", f"{_BSD} {_BSD_ENDORSEMENT}", _BSD_DISCLAIMER),
+    *_short_license("Unlicense", _UNLICENSE, _UNLICENSE_DEDICATION, _UNLICENSE_DISCLAIMER, _UNLICENSE_LINK),
     Template("Apache-2.0", "header", _APACHE),
     Template("MPL-2.0", "header", _MOZILLA),
     Template("GPL-2.0", "header", _GNU.format("General", "2")),

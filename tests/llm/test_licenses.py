@@ -52,6 +52,25 @@ def test_every_template_is_found_as_itself(template):
     assert (match["start"], match["end"]) == (len(before), len(before + template.text.rstrip(".")))
 
 
+@pytest.mark.parametrize(
+    ("license_id", "end_of_opening", "end"),
+    [
+        ("MIT", "portions of the Software", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("ISC", "appear in all copies", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "with the distribution", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "prior written permission", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Unlicense", "by any means", "unlicense.org"),
+    ],
+)
+def test_a_short_license_is_matched_to_its_end_and_its_opening_as_an_excerpt(license_id, end_of_opening, end):
+    (text,) = (" ".join(known.text.split()) for known in STANDARD_TEMPLATES if known[:2] == (license_id, "terms"))
+    whole, shortened, opening = matches(text, text[:-60], "".join(text.partition(end_of_opening)[:2]))
+    assert {match["license_id"] for match in (whole, shortened, opening)} == {license_id}
+    assert (whole["kind"], whole["coverage"]) == ("terms", 1) and text[: whole["end"]].endswith(end)
+    assert shortened["kind"] == "terms" and shortened["coverage"] < 1
+    assert opening["kind"] == "excerpt"
+
+
 def test_edits_lower_the_coverage_and_break_the_spans():
     edited = MIT_TERMS.replace("any person", "any kind and careful person")
     edited = edited.replace("sublicense, ", "").replace("sell", "lend")
