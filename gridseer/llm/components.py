@@ -1,28 +1,24 @@
 """Connected components of a graph that is given by its edges."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseer.llm.staging import settle
 
-# One task finishes a graph, or what is left of it, that has at most this many edges.
-BLOCK_EDGES = 500_000
 
-
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every end of the edges ``(node, neighbour)``; a component is named by a member.
 
     Each round merges the nodes whose neighbourhoods have the same first node in a random order (Łącki, Mirrokni
     and Włodarczyk, 2018). A star or a clique goes in one round and a path shrinks by a constant factor. No node's
-    neighbours are ever gathered: a round is a minimum and two joins.
+    neighbours are ever gathered: a round is a minimum and two joins. Rounds go on until no edge is left.
     """
     edges, merges = settle(edges.select("node", "neighbour")), []
-    while edges.count() > block_edges:
+    while not edges.isEmpty():
         merges.append(settle(_merge_targets(edges, seed=len(merges))))
         edges = settle(_contract(edges, merges[-1]))
-    components = edges.groupBy(F.lit(True).alias("block")).applyInArrow(_finish, "node long, component long")
+    components = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
         merged = merge.join(components.withColumnRenamed("node", "target"), "target", "left")
         components = merged.select("node", F.coalesce("component", "target").alias("component"))
@@ -51,8 +47,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = edges.join(merge.toDF("node", "one"), "node").join(merge.toDF("neighbour", "other"), "neighbour")
     pairs = moved.where("one != other").select(F.least("one", "other"), F.greatest("one", "other"))
     return pairs.toDF("node", "neighbour").distinct()
-
-
-def _finish(edges: pa.Table) -> pa.Table:
-    nodes, ends = np.unique(np.stack([edges["node"], edges["neighbour"]]), return_inverse=True)
-    return pa.table({"node": nodes, "component": nodes[smallest_reachable(len(nodes), *ends.reshape(2, -1))]})

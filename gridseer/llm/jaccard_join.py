@@ -31,7 +31,7 @@ from gridseer.llm.arrays import (
     sort_lists,
     window_hashes,
 )
-from gridseer.llm.components import BLOCK_EDGES, connected_components, smallest_reachable
+from gridseer.llm.components import connected_components, smallest_reachable
 from gridseer.llm.documents import KEY_TYPE, document_key, keyed_texts, map_slices, spare_name
 from gridseer.llm.frequencies import BLOCK_TOKENS, with_token_levels
 from gridseer.llm.staging import settle, settle_result
@@ -53,7 +53,6 @@ class JaccardJoin:
     tile_classes: int = 512
     tile_shingles: int = 500_000
     block_tokens: int = BLOCK_TOKENS
-    block_edges: int = BLOCK_EDGES
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.n_orders) < 1:
@@ -146,7 +145,7 @@ def _link_families(families: DataFrame, join: JaccardJoin) -> DataFrame:
     """Every ``family`` with its ``component`` and the ``n_links`` of each of its documents."""
     found = settle(_compare_in_tiles(families, join))
     edges = found.where("class_id != root").selectExpr("class_id AS node", "root AS neighbour")
-    components = connected_components(edges, join.block_edges).withColumnRenamed("node", "class_id")
+    components = connected_components(edges).withColumnRenamed("node", "class_id")
     outside = found.groupBy("class_id").agg(F.sum("n_links").alias("n_outside"))
     linked = families.join(components, "class_id", "left").join(outside, "class_id", "left")
     return linked.selectExpr(

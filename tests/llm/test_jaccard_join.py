@@ -47,7 +47,7 @@ def families():
     "join",
     [
         JaccardJoin(3, 0.9),
-        JaccardJoin(5, 0.8, tile_classes=4, block_tokens=500, block_edges=20),
+        JaccardJoin(5, 0.8, tile_classes=4, block_tokens=500),
         JaccardJoin(1, 0.5, n_orders=1),
     ],
 )
@@ -89,11 +89,19 @@ def test_a_threshold_of_zero_is_refused():
 def test_components_of_paths_and_stars_that_need_several_rounds(spark):
     path, star = [(n, n + 1) for n in range(40)], [(100, n) for n in range(101, 160)]
     edges = local_frame(spark, [*path, *star, (200, 201)], "node long, neighbour long")
-    found = dict(connected_components(edges, block_edges=12).collect())
+    found = dict(connected_components(edges).collect())
     groups = {frozenset(node for node in found if found[node] == name) for name in found.values()}
     assert groups == {frozenset(range(41)), frozenset(range(100, 160)), frozenset({200, 201})}
 
 
+def test_a_small_graph_is_not_gathered_in_one_group(spark, capsys):
+    components = connected_components(local_frame(spark, [(1, 2), (2, 3), (7, 7)], "node long, neighbour long"))
+    components.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+    found = dict(components.collect())
+    assert found[1] == found[2] == found[3] != found[7] == 7
+
+
 def test_the_query_agrees_with_its_sql(spark, sample_folder):
     expected = corpus_sql(sample_folder, queries_sql.SIMILAR_DOCUMENTS)
     assert bag(queries.similar_documents(spark, sample_folder)) == expected
