@@ -72,3 +72,30 @@ def test_bins_are_even_and_do_not_depend_on_how_the_rows_are_divided():
 
     assert list(cuts(1)) == list(cuts(3)) == list(cuts(50))
     assert list(np.bincount(cuts(1).searchsorted(values))) == pytest.approx([len(values) / 256] * 256, rel=0.2)
+
+
+def test_boosted_trees_are_those_that_mllib_grows(spark):
+    data = signal(spark, NOISY)
+    mllib = families.TreeFamily("mllib", GBTRegressor, {"maxIter": 3, "maxDepth": 6, "stepSize": 0.15}, 5)
+    train = data.rows.where("test_folds = 0")
+    assert_same_rows(*(predictions_of(data, family, train) for family in (families.depth_limited_boosting(3), mllib)))
+
+
+def test_histograms_that_a_shuffle_adds_up_give_the_same_trees(spark, monkeypatch):
+    data, family = signal(spark, NOISY, n=70_000), families.depth_limited_boosting(2)
+    (collected,) = fit_all(data, family)
+    monkeypatch.setattr(binned_rows, "COLLECTED_TASKS", 1)
+    (shuffled,) = fit_all(data, family)
+    assert shuffled.test_error == pytest.approx(collected.test_error, rel=1e-12)
+
+
+@pytest.mark.parametrize(
+    "query, most_jobs",
+    [
+        (trees.export_tree_models, BOOSTING_JOBS),
+    ],
+)
+def test_all_fits_of_a_query_share_their_jobs(spark, region_folder, query, most_jobs):
+    rows, n_jobs = with_tree_jobs(spark, lambda: query(spark, region_folder, n_trees=2))
+    assert len(rows) > 0
+    assert 0 < n_jobs <= most_jobs
