@@ -94,6 +94,7 @@ def test_histograms_that_a_shuffle_adds_up_give_the_same_trees(spark, monkeypatc
     [
         (trees.export_tree_models, BOOSTING_JOBS),
         (serving.forecast_accuracy, BOOSTING_JOBS),
+        (serving.forecast_bands, BOOSTING_JOBS),
     ],
 )
 def test_all_fits_of_a_query_share_their_jobs(spark, region_folder, query, most_jobs):
