@@ -8,7 +8,7 @@ from typing import Any, Protocol
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame
 
 from gridseer.functions.hashing import SEED
@@ -16,6 +16,7 @@ from gridseer.models.binned_rows import BinnedRows
 from gridseer.models.boosting import Booster, boost
 from gridseer.models.ensembles import Ensemble
 from gridseer.models.fits import Fit, Fold, FoldedRows
+from gridseer.models.forests import DRAW_KEY, forest_errors, grow_forests, single_rows, voting_rules
 from gridseer.models.linear import least_squares
 from gridseer.models.trees import MAX_DEPTH, N_BINS, N_TREES, TreeModel, arranged
 from gridseer.operators.copies import expand
@@ -89,6 +90,27 @@ class BoostedFamily(EnsembleFamily):
             yield Fit(folds[place], family.name, TreeModel(grown), *errors[-1])
 
 
+@dataclass(frozen=True)
+class ForestFamily(EnsembleFamily):
+    """A random forest. A smaller or shallower one is part of the largest of its fold, so only that one is grown."""
+
+    @staticmethod
+    def fit_all(rows: DataFrame, folds: Sequence[Fold], families: Sequence[Sequence]) -> Iterator[Fit]:
+        wanted = {(place, line): family for place, own in enumerate(families) for line, family in enumerate(own)}
+        binned = BinnedRows.of(single_rows(rows, folds), folds, N_BINS, DRAW_KEY)
+        n_trees = max(family.n_trees for family in wanted.values())
+        forests = grow_forests(binned, n_trees, max(family.max_depth for family in wanted.values()))
+        models, votes = {}, {}
+        for key, family in wanted.items():
+            trees, grid, depth = forests[key[0]][: family.n_trees], binned.grids[key[0]], family.max_depth
+            votes[key], weights = list(voting_rules(trees, grid, depth).values()), [1.0] * len(trees)
+            kind = RandomForestRegressionModel
+            grown = Ensemble(rows.sparkSession, kind, grid, trees, weights, depth, grid.label_range)
+            models[key] = TreeModel(grown, len(trees) / max(len(votes[key]), 1))
+        for key, errors in forest_errors(binned, votes).items():
+            yield Fit(folds[key[0]], wanted[key].name, models[key], *errors)
+
+
 @dataclass(frozen=True)
 class TreeFamily:
     """An MLlib tree learner for squared error. It finds its bins and its trees from the train rows alone."""
@@ -148,10 +170,9 @@ LINEAR = LinearFamily()
 MEAN = LinearFamily("mean", left_out=tuple(features_of(TARGETS)))
 
 
-def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, name: str = "forest") -> TreeFamily:
+def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, name: str = "forest") -> ForestFamily:
     """A random forest. Each tree sees all features and a bootstrap sample."""
-    parameters = {"numTrees": n_trees, "maxDepth": max_depth, "featureSubsetStrategy": "all"}
-    return TreeFamily(name, RandomForestRegressor, parameters)
+    return ForestFamily(name, n_trees, max_depth)
 
 
 def depth_limited_boosting(n_trees: int = N_TREES, rate: float = 0.3, min_leaf_rows: int = 5) -> BoostedFamily:

@@ -18,6 +18,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _AHEAD_PER_JOB = 8
+_GROUPS_PER_TASK = 500_000
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -42,6 +43,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n_partitions(rows.sparkSession), *keys)
 
 
+def spread_by_size(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition about ``n_rows`` rows so finely that a task can hold a group for each of its own."""
+    return rows.repartition(max(n_partitions(rows.sparkSession), n_rows // _GROUPS_PER_TASK), *keys)
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan whose rows are costly to process, but only if it has too few splits to occupy the cores."""
     return spread(scan) if scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism else scan

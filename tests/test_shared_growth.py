@@ -89,12 +89,20 @@ def test_histograms_that_a_shuffle_adds_up_give_the_same_trees(spark, monkeypatc
     assert shuffled.test_error == pytest.approx(collected.test_error, rel=1e-12)
 
 
+def test_a_forest_cut_from_a_deeper_one_is_the_one_that_grows_alone(spark):
+    data, shallow = signal(spark, NOISY), families.forest(3, 2, "shallow")
+    (alone,), (cut, _) = fit_all(data, shallow), fit_all(data, shallow, families.forest(4, 9))
+    assert_same_rows(*(fit.model.transform(data.rows).select("id", "prediction") for fit in (cut, alone)))
+    assert cut.test_error == pytest.approx(alone.test_error)
+
+
 @pytest.mark.parametrize(
     "query, most_jobs",
     [
         (trees.export_tree_models, BOOSTING_JOBS),
         (serving.forecast_accuracy, BOOSTING_JOBS),
         (serving.forecast_bands, BOOSTING_JOBS),
+        (trees.forest_depth_search, FOREST_JOBS + 2),
     ],
 )
 def test_all_fits_of_a_query_share_their_jobs(spark, region_folder, query, most_jobs):
