@@ -1,29 +1,28 @@
-"""Validate forests without setting rows aside: predict each row by the trees whose sample missed it.
+"""Validate forests without setting rows aside: predict each row by the trees whose sample missed it."""
 
-MLlib's forest does not tell which rows a tree drew. So the draws are made here, from a hash of the row and the
-tree, and MLlib grows each tree with them as weights.
-"""
+from collections.abc import Iterator, Mapping
+from itertools import batched
 
-import math
-from itertools import accumulate
-
-from pyspark.ml import Transformer
-from pyspark.ml.regression import DecisionTreeRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridseer.functions.hashing import SEED
+from gridseer.models.binned_rows import BinnedRows
+from gridseer.models.binning import Grid
+from gridseer.models.fits import FoldedRows
+from gridseer.models.forests import DRAW_KEY, grow_forests, times_drawn, voting_rules
+from gridseer.models.histograms import Rule
 from gridseer.models.prediction import union_in_groups
-from gridseer.models.trees import MAX_DEPTH, N_BINS, N_TREES, arranged, with_features
+from gridseer.models.trees import MAX_DEPTH, N_BINS, N_TREES, in_single_precision
 from gridseer.operators.copies import identified_copies
 from gridseer.operators.pairing import MODEL_ROW_KEYS
 from gridseer.schema import SEGMENT
-from gridseer.session import concurrently
-from gridseer.storage.scratch import stage
-from gridseer.targets import TARGET_BY_NAME, Segment
+from gridseer.settings import MODELS_PER_JOB
+from gridseer.targets import Segment
 
-# The 64-bit hashes at which a Poisson variable with mean 1 steps from 0 to 1, from 1 to 2, and so on.
-_POISSON_STEPS = [int((below - 0.5) * 2**64) for below in accumulate(1 / math.e / math.factorial(n) for n in range(16))]
+_VOTES = "struct<n_trees_out: int, prediction: double, prediction_sd: double>"
 
 
 def out_of_bag(model_rows: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
@@ -31,56 +30,37 @@ def out_of_bag(model_rows: DataFrame, n_trees: int = N_TREES, seed: int = SEED)
 
     A tree that drew no row at all, as may happen with very few, does not count.
     """
-    rows = stage(DataFrame.union(*identified_copies(model_rows, seed)), SEGMENT)
-    kept = (*MODEL_ROW_KEYS, "label")
-
-    def votes_of(segment: Segment) -> DataFrame:
-        own = rows.where(segment.condition)
-        trees = _grow(own, segment, n_trees, seed)
-        voted = with_features(own, segment.target.input_columns)
-        for tree in trees.values():
-            voted = tree.transform(voted)
-        votes = (F.when(_draw(number) < _POISSON_STEPS[0], F.col(f"vote_{number}")) for number in trees)
-        return voted.select(*kept, F.array_compact(F.array(*votes).cast("array<double>")))
-
-    segments = [Segment(region, TARGET_BY_NAME[name]) for region, name in rows.select(*SEGMENT).distinct().collect()]
-    no_votes = rows.limit(0).selectExpr(*kept, "CAST(NULL AS array<double>) AS votes")
-    return (
-        union_in_groups(no_votes, votes_of, segments, models_each=n_trees)
-        .selectExpr("*", "try_divide(aggregate(votes, 0D, (sum, vote) -> sum + vote), size(votes)) AS mean")
-        .selectExpr("*", "aggregate(votes, 0D, (sum, vote) -> sum + pow(vote - mean, 2)) AS scatter")
-        .selectExpr(
-            *kept,
-            "size(votes) AS n_trees_out",
-            "least(greatest(mean, array_min(votes)), array_max(votes)) AS prediction",
-            "sqrt(try_divide(scatter, size(votes))) AS prediction_sd",
-        )
-    )
-
-
-def _grow(rows: DataFrame, segment: Segment, n_trees: int, seed: int) -> dict[int, Transformer]:
-    """The trees that drew any row, by number."""
-    n_rows, *greatest = rows.agg(F.count("*"), *(F.max(_draw(number)) for number in range(n_trees))).first()
-    numbers = [number for number, draw in enumerate(greatest) if draw >= _POISSON_STEPS[0]]
-    train = arranged(rows, segment.target.input_columns, "identity", n_rows).select("features", "label", "identity")
-
-    def grow(number: int) -> Transformer:
-        learner = DecisionTreeRegressor(
-            weightCol="drawn", predictionCol=f"vote_{number}", maxDepth=MAX_DEPTH, maxBins=N_BINS, seed=seed
-        )
-        return learner.fit(train.withColumn("drawn", _times_drawn(number)).where("drawn > 0"))
-
-    train.persist().count()
-    try:
-        return dict(zip(numbers, concurrently(rows.sparkSession, grow, numbers), strict=True))
-    finally:
-        train.unpersist()
-
-
-def _draw(tree: int) -> Column:
-    return F.expr(f"xxhash64(identity, {tree})")
-
-
-def _times_drawn(tree: int) -> Column:
-    steps = " ".join(f"WHEN xxhash64(identity, {tree}) < {step}L THEN {n}" for n, step in enumerate(_POISSON_STEPS))
-    return F.expr(f"CASE {steps} ELSE {len(_POISSON_STEPS)} END")
+    copies = DataFrame.union(*identified_copies(model_rows, seed))
+    carried = [*(name for name in MODEL_ROW_KEYS if name not in SEGMENT), "identity"]
+    data = FoldedRows(copies.withColumns({"copies": F.expr("1L"), "test_folds": F.lit(0)}), [0], carried)
+    rows, kept = data.rows, (*MODEL_ROW_KEYS, "label")
+
+    def forests() -> Iterator[tuple[Segment, Grid, Mapping[int, Rule]]]:
+        for folds in batched(data.folds, max(MODELS_PER_JOB.get(data.spark), 1)):
+            binned = BinnedRows.of(rows, folds, N_BINS, DRAW_KEY)
+            for fold, grid, trees in zip(folds, binned.grids, grow_forests(binned, n_trees, MAX_DEPTH), strict=True):
+                yield fold.segment, grid, voting_rules(trees, grid)
+
+    def votes_of(forest: tuple[Segment, Grid, Mapping[int, Rule]]) -> DataFrame:
+        own = in_single_precision(rows.where(forest[0].condition), forest[0].target.input_columns)
+        return own.select(*kept, _votes(*forest).alias("votes"))
+
+    no_votes = rows.limit(0).selectExpr(*kept, f"CAST(NULL AS {_VOTES}) AS votes")
+    return union_in_groups(no_votes, votes_of, forests()).select(*kept, "votes.*")
+
+
+def _votes(segment: Segment, grid: Grid, rules: Mapping[int, Rule]) -> Column:
+    """How many of the trees missed a row, and the mean and deviation of what they predict for it."""
+
+    def summarise(keys: pa.Array, inputs: pa.Array) -> pa.Array:
+        bins = grid.bins(inputs.flatten().to_numpy().reshape(len(keys), -1).T)
+        votes, missed = np.zeros((len(rules), len(keys))), np.zeros((len(rules), len(keys)), bool)
+        for line, (number, rule) in enumerate(rules.items()):
+            votes[line], missed[line] = rule.predict(bins), times_drawn(keys.to_numpy(), number) == 0
+        counts = missed.sum(axis=0, dtype=np.int32)
+        mean = ((votes * missed).sum(axis=0) / np.maximum(counts, 1)).clip(*grid.label_range)
+        deviation = np.sqrt(np.square((votes - mean) * missed).sum(axis=0) / np.maximum(counts, 1))
+        fields = [pa.array(counts), *(pa.array(values, mask=counts == 0) for values in (mean, deviation))]
+        return pa.StructArray.from_arrays(fields, ["n_trees_out", "prediction", "prediction_sd"])
+
+    return F.arrow_udf(summarise, _VOTES)(F.expr(DRAW_KEY), F.array(*segment.target.input_columns))
