@@ -112,6 +112,7 @@ def test_a_forest_cut_from_a_deeper_one_is_the_one_that_grows_alone(spark):
         (trees.tree_feature_importance, BOOSTING_JOBS),
         (trees.gbt_leaf_predictions, BOOSTING_JOBS),
         (trees.gbt_depth_predictions, BOOSTING_JOBS),
+        (trees.forest_predictions, FOREST_JOBS),
     ],
 )
 def test_all_fits_of_a_query_share_their_jobs(spark, region_folder, query, most_jobs):
