@@ -8,6 +8,7 @@ and joining, which combines before it shuffles.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -175,6 +176,28 @@ class CellRows:
         crowded_totals = self.crowded.where(flag).groupBy(keys).agg(F.expr(f"array(count(*), {aggregates})"))
         return rows.union(self.crowded.where(f"NOT {flag}").selectExpr(*results)), totals.union(crowded_totals)
 
+    def ordinary_means(self, key_sets: Mapping[int, Sequence[str]], values: Sequence[str], flag: str) -> DataFrame:
+        """The groups of the ordinary cells' flagged rows, for numbered sets of keys that each include the cell.
+
+        A group has its keys, none of them null, its ``key_set``, ``n_rows`` and the means of the values.
+        """
+        key_sets, values = {number: list(keys) for number, keys in key_sets.items()}, list(values)
+        all_keys = list(dict.fromkeys(key for keys in key_sets.values() for key in keys))
+        functions = [([], "count_all"), *((name, "mean") for name in values)]
+
+        def finish(cells: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            flagged = pa.table(cells.select([*all_keys, *values]).filter(cells[flag]))
+            for number, keys in key_sets.items():
+                groups = flagged.group_by(keys, use_threads=False).aggregate(functions)
+                groups = groups.filter(reduce(pc.and_, (groups[key].is_valid() for key in keys)))
+                columns = {key: pa.nulls(len(groups), flagged[key].type) for key in all_keys}
+                columns |= {key: groups[key] for key in keys}
+                columns["key_set"] = pa.repeat(pa.scalar(number, pa.int32()), len(groups))
+                columns |= {"n_rows": groups["count_all"], **{name: groups[f"{name}_mean"] for name in values}}
+                yield from pa.table(columns).to_batches()
+
+        return self._by_batch(finish, all_keys, "key_set int", "n_rows bigint", *(f"{name} double" for name in values))
+
     def _by_batch(
         self, finish: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], columns: Sequence[str], *more_fields: str
     ) -> DataFrame:

@@ -6,6 +6,7 @@ the same pass adds up what its means need.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +48,21 @@ def with_statistics(
 
 
 def history_means(enriched: CellRows, tiers: Sequence[Tier] = TIERS, targets: Sequence[Target] = TARGETS) -> DataFrame:
-    """The tiers' lookup tables, from the history rows of ``with_statistics``."""
-    keys = [key for key in LOOKUP_KEYS if any(key in tier.keys for tier in tiers)]
-    return tier_means(enriched.select(["thing_cd", *keys, *features_of(targets)], is_history=True), tiers, targets)
+    """The tiers' lookup tables, from the history rows of ``with_statistics``.
+
+    The tiers within a cell have about as many entries as there are rows, and are made where the cell lies already.
+    """
+    keys, features = [key for key in LOOKUP_KEYS if any(key in tier.keys for tier in tiers)], features_of(targets)
+    parts = []
+    if within := [tier for tier in tiers if tier in TIERS_WITHIN_CELL]:
+        key_sets = {tier.number: ("thing_cd", *tier.keys) for tier in within}
+        parts.append(enriched.ordinary_means(key_sets, features, "is_history").withColumnRenamed("key_set", "tier"))
+        if enriched.crowded is not None:
+            parts.append(tier_means(enriched.crowded.where("is_history"), within, targets))
+    if wider := [tier for tier in tiers if tier not in within]:
+        parts.append(tier_means(enriched.select(["thing_cd", *keys, *features], is_history=True), wider, targets))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.select("thing_cd", "tier", *keys, "n_rows", *features)
 
 
 def match_history(

@@ -11,6 +11,10 @@ from gridseer.settings import BROADCAST_ROWS
 # Spark searches a literal map from its start for every row.
 _LITERAL_REGIONS = 32
 
+# A key sets one bit in each word of its filter's row. With so many keys to a row, about 1% of all others pass too.
+_FILTER_WORDS = 4
+_KEYS_PER_FILTER_ROW = 24
+
 
 def fits_broadcast(spark: SparkSession, n_rows: int | None) -> bool:
     """Whether a table that is known to have at most so many rows may be broadcast."""
@@ -30,6 +34,23 @@ def join_lookup(
     return rows.join(F.broadcast(lookup) if is_small else lookup.hint("rebalance"), list(keys), how)
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
+    """All rows whose keys are among the wanted ones, and a few more, to be shuffled for a join in place of all.
+
+    The keys, which need equal types on both sides, are broadcast as a Bloom filter of bounded size.
+    """
+    size = min(n_wanted // _KEYS_PER_FILTER_ROW + 1, BROADCAST_ROWS.get(rows.sparkSession))
+    if size < 1 or rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        return rows
+    hashed = f"xxhash64({', '.join(keys)})"
+    place = F.expr(f"shiftrightunsigned({hashed}, {6 * _FILTER_WORDS}) % {size}")
+    bits = {f"filter_{word}": f"shiftleft(1L, int({hashed} >> {6 * word} & 63))" for word in range(_FILTER_WORDS)}
+    words = (F.expr(f"bit_or({bit}) AS {name}") for name, bit in bits.items())
+    bloom = wanted.groupBy(place.alias("filter_row")).agg(*words)
+    passes = F.expr(" AND ".join(f"({name} & {bit}) != 0" for name, bit in bits.items()))
+    return rows.join(F.broadcast(bloom), (place == F.col("filter_row")) & passes, "left_semi")
+
+
 def join_local(
     rows: DataFrame, values: Sequence[Sequence], ddl: str, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

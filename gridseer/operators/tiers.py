@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseer.functions.conditions import all_present
-from gridseer.operators.joins import fits_broadcast
+from gridseer.operators.joins import fits_broadcast, possible_matches
 from gridseer.schema import LOOKUP_KEYS, PLACEHOLDER
 from gridseer.targets import TARGETS, Target, features_of
 
@@ -108,14 +108,19 @@ def take_first_offer(rows: DataFrame, carried: Sequence[str], offers: Mapping[Ta
 def match_lookups(rows: DataFrame, lookups: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Add tiers and features from stored ``tier_means``. The rows are read several times, so should be stored too.
 
-    A few rows pick their entries out of the lookups as those are scanned, so nothing is shuffled for them.
+    The rows pick their entries out of the lookups as those are scanned. For a few rows nothing is shuffled, and for
+    many only those entries and each row's first offer.
     """
-    are_few = fits_broadcast(rows.sparkSession, rows.count())
-    offered = rows
+    n_rows = rows.count()
+    offered, offers_of = rows, {target: [] for target in TARGETS}
     for tier in TIERS:
         keys, offers = ["thing_cd", *tier.keys], offers_table(lookups, tier, TARGETS, rules)
-        if are_few:
+        if fits_broadcast(rows.sparkSession, n_rows):
             offers = F.broadcast(offers.join(F.broadcast(rows.select(*keys)), keys, "left_semi"))
-        offered = offered.join(offers, keys, "left")
-    columns = {target: [tier.column(target.name) for tier in TIERS] for target in TARGETS}
-    return take_first_offer(offered, rows.columns, columns)
+        else:
+            offers = possible_matches(offers, rows, keys, n_rows)
+        so_far = [[*earlier, tier.column(target.name)] for target, earlier in offers_of.items()]
+        first = (f"coalesce({', '.join(columns)}) AS {columns[-1]}" for columns in so_far)
+        offered = offered.join(offers, keys, "left").selectExpr(*rows.columns, *first)
+        offers_of = {target: [tier.column(target.name)] for target in TARGETS}
+    return take_first_offer(offered, rows.columns, offers_of)
