@@ -8,7 +8,7 @@ and joining, which combines before it shuffles.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +23,10 @@ from gridseer.operators.joins import join_lookup
 from gridseer.operators.split import split_date
 from gridseer.session import spread
 from gridseer.settings import CROWDED_CELL_ROWS
-from gridseer.storage.scratch import stage
+from gridseer.storage import scratch
+
+# The rows of a cell repeat its statistics, which zstd packs far better than the usual codec.
+stage = partial(scratch.stage, compression="zstd")
 
 # Rows without a cell number share no statistics, so they are scattered; only repeats of a key stay together.
 _CELL = "xxhash64(thing_cd, coalesce(mtr_no, xxhash64(stdr_de, stdr_tm, admd_cd)))"
@@ -211,7 +214,9 @@ class CellRows:
         for grouping in groupings:
             for name, (function, column, _) in grouping.aggregates.items():
                 types[name] = {"mean": "double", "count": "bigint", "max": types[column]}[function]
-        by_cell = self.ordinary.selectExpr("*", f"{_CELL} AS cell").repartition("cell").sortWithinPartitions("cell")
+        # The hash does not compress, so it is computed again after the shuffle and does not travel.
+        shuffled = self.ordinary.repartition(F.expr(_CELL))
+        by_cell = shuffled.selectExpr("*", f"{_CELL} AS cell").sortWithinPartitions("cell")
         return by_cell.mapInArrow(enrich, ", ".join([*(f"{name} {types[name]}" for name in columns), *more_fields]))
 
 

@@ -72,13 +72,12 @@ def pair_targets(counted: DataFrame) -> DataFrame:
     partner is lost.
     """
     is_whole = f"n_alpha = 0 OR (n_beta = 1 AND n_alpha = 1 AND {all_present([BETA.tier, ALPHA.tier])})"
-    rows = stage(
-        counted.where("n_beta > 0").selectExpr(
-            *TRAINING_COLUMNS, "n_beta", "n_alpha", f"{is_whole} AS is_whole", "monotonically_increasing_id() AS row_id"
-        )
-    )
+    marked = counted.where("n_beta > 0").selectExpr(*TRAINING_COLUMNS, "n_beta", "n_alpha", f"{is_whole} AS is_whole")
+    is_single = F.expr("is_whole AND n_beta = 1")
+    repeated = stage(marked.where(~is_single).selectExpr("*", "monotonically_increasing_id() AS row_id"))
+    rows = marked.where(is_single).selectExpr("*", "0L AS row_id").union(repeated)
     whole = rows.where(f"is_whole AND {BETA.tier} IS NOT NULL")
-    paired = _join_sides(rows.where("NOT is_whole"))
+    paired = _join_sides(repeated.where("NOT is_whole"))
     columns = (*TRAINING_COLUMNS, "row_id")
     # The row id lets the sort divide the rows of a much-repeated key among tasks.
     table = whole.selectExpr(*columns).union(paired.selectExpr(*columns)).orderBy(*OBSERVATION_KEY, "row_id")

@@ -50,7 +50,7 @@ class TrainingTables:
         with scratch.scope(self.spark):
             plan = FeaturePlan.of(load_panel(self.spark, known, run_date, self.regions, self.lookback_months))
             table = with_region_text(plan.training_table(), "split_date", plan.census.split_dates)
-            files.write_parquet(table, self._folder(run_date), ["thing_cd"])
+            files.write_parquet(table, self._folder(run_date), ["thing_cd"], compression="zstd")
 
     def read(self, run_dates: Sequence[str]) -> DataFrame:
         """The stored rows of the run dates, with their ``run_date`` and their region's ``split_date``."""

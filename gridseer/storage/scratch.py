@@ -49,9 +49,9 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Compute the rows once, into a fresh folder, and return them as read from there."""
-    return files.write_parquet(rows, f"{new_folder(rows.sparkSession)}/rows", partition_by, **_WRITE_OPTIONS)
+    return files.write_parquet(rows, f"{new_folder(rows.sparkSession)}/rows", partition_by, **_WRITE_OPTIONS | options)
 
 
 @contextmanager

@@ -30,3 +30,12 @@ def test_possible_matches_are_all_matches_and_few_others(spark):
     found = possible_matches(spark.range(100_000), spark.range(0, 100_000, 10), ["id"], 10_000)
     assert found.where("id % 10 = 0").count() == 10_000
     assert found.count() < 12_000
+
+
+def test_only_repeated_keys_are_staged_for_pairing(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(pairing, "stage", lambda rows: staged.append(scratch.stage(rows)) or staged[-1])
+    panel = panel_of(spark, 366, cell="1")
+    table = FeaturePlan.of(panel.union(panel.where("stdr_de = '20241231'"))).training_table()
+    assert table.where("stdr_de = '20241231'").count() == 4 and table.count() > 180
+    assert [rows.count() for rows in staged] == [2]
