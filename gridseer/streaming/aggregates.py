@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridseer.operators import metrics
 from gridseer.schema import CELL
+from gridseer.session import spread
 from gridseer.storage import files
 from gridseer.storage.keyed_table import KeyedTable
 from gridseer.streaming.runner import for_each_batch
@@ -45,9 +46,10 @@ def cell_statistics(panel: DataFrame, root: str) -> RunningAggregate:
     """Each cell's labels at three grains, from a streaming panel: overall, by slot and by weekday."""
     key = (*CELL, "grain", "bucket")
     grains = "stack(3, 'cell', 'all', 'slot', string(stdr_tm), 'weekday', day_nm) AS (grain, bucket)"
+    # A file has few rows of each of very many cells, so combining them before the shuffle would only fill memory.
+    labels = panel.selectExpr(*CELL, grains, BETA.label, ALPHA.label).where("mtr_no IS NOT NULL AND bucket IS NOT NULL")
     groups = (
-        panel.selectExpr(*CELL, grains, BETA.label, ALPHA.label)
-        .where("mtr_no IS NOT NULL AND bucket IS NOT NULL")
+        spread(labels, *key)
         .groupBy(*key)
         .agg(
             F.count("*").alias("n_rows"),

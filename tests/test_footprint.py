@@ -39,3 +39,7 @@ def test_only_repeated_keys_are_staged_for_pairing(spark, monkeypatch):
     table = FeaturePlan.of(panel.union(panel.where("stdr_de = '20241231'"))).training_table()
     assert table.where("stdr_de = '20241231'").count() == 4 and table.count() > 180
     assert [rows.count() for rows in staged] == [2]
+
+
+def test_a_task_that_reads_observations_holds_no_running_statistics(spark, output, capsys):
+    assert "Aggregate" not in before_the_first_shuffle(cell_statistics(panel_of(spark, 5000), output).groups, capsys)
