@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridseer.operators.joins import fits_broadcast, join_lookup
+from gridseer.operators.joins import fits_broadcast, join_lookup, possible_matches
 from gridseer.session import local_frame
 from gridseer.storage import files
 
@@ -47,6 +47,8 @@ class KeyedTable:
         """The stored rows whose keys occur in ``keys``, which must have the partition column too."""
         n_keys, low, high = keys.agg(F.count("*"), F.min(self.partition), F.max(self.partition)).first()
         near = self._stacked(self._layers()).where(F.col(self.partition).between(F.lit(low), F.lit(high)))
+        if not fits_broadcast(self.spark, n_keys):
+            near = possible_matches(near, keys, self.key, n_keys)
         return self._greatest(join_lookup(near, keys.select(*self.key).distinct(), self.key, "left_semi", n_keys))
 
     def merge(self, rows: DataFrame, are_distinct: bool = False) -> None:

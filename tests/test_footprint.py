@@ -43,3 +43,13 @@ def test_only_repeated_keys_are_staged_for_pairing(spark, monkeypatch):
 
 def test_a_task_that_reads_observations_holds_no_running_statistics(spark, output, capsys):
     assert "Aggregate" not in before_the_first_shuffle(cell_statistics(panel_of(spark, 5000), output).groups, capsys)
+
+
+def test_many_keys_do_not_send_the_whole_stored_table_into_a_join(spark, output, monkeypatch):
+    rows, join, joined = spark.range(50_000).selectExpr("id", "0 AS part", "-id AS value"), keyed_table.join_lookup, []
+    table = keyed_table.KeyedTable(spark, output, rows.schema, ("id",), ("value",), "part")
+    table.merge(rows)
+    monkeypatch.setattr(keyed_table, "join_lookup", lambda near, *rest: joined.append(near) or join(near, *rest))
+    with configured(spark, {BROADCAST_ROWS.key: 500}):
+        assert_same_rows(table.rows_for(rows.where("id % 50 = 0")), rows.where("id % 50 = 0"))
+    assert joined[0].count() < 2500
