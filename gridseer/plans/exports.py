@@ -1,17 +1,19 @@
 """Jobs that hand data to people and tools outside a run: a quarantine to look into, folds to learn from."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseer.operators import quality
 from gridseer.operators.copies import expand
-from gridseer.operators.folds import by_fold
+from gridseer.operators.folds import FOLDS, by_fold
 from gridseer.operators.pairing import MODEL_COLUMNS
 from gridseer.schema import CELLS, DELIVERIES, SEGMENT
 from gridseer.sources.tables import Source, read_table
 from gridseer.storage import files
+from gridseer.targets import TARGETS
 
 FOLD_SIDE = (*SEGMENT, "fold_number", "data_set")
 
@@ -26,8 +28,10 @@ def check_source(spark: SparkSession, source: Source, cells: Source, regions: It
 
 def export_folds(folded: DataFrame, root: str) -> DataFrame:
     """Write every fold's rows to ``Folds``, by region, target, fold and side, and describe what is stored."""
-    rows = by_fold(expand(folded)).select(*MODEL_COLUMNS, "fold_number", "data_set")
-    stored = files.write_parquet(rows, files.inside(root, "Folds"), FOLD_SIDE)
+    # A task sorts its rows by folder before it writes them. With all targets and folds in one task that would spill.
+    parts = (by_fold(expand(folded.where(f"target_nm = '{t.name}'")), [fold]) for t in TARGETS for fold in FOLDS)
+    rows = reduce(DataFrame.union, parts).select(*MODEL_COLUMNS, "fold_number", "data_set")
+    stored = files.write_parquet(rows, files.inside(root, "Folds"), FOLD_SIDE, compression="zstd")
     return stored.groupBy(*FOLD_SIDE).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("mtr_no").alias("n_cells"),

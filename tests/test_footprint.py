@@ -65,3 +65,10 @@ def test_a_crowded_cell_gets_the_same_weather_means(spark):
     with configured(spark, {CROWDED_CELL_ROWS.key: 1000}):
         assert take_census(panel, for_training=False).crowded_buckets
         assert_same_rows(weather_table(panel), usual)
+
+
+def test_a_task_writes_one_fold_of_one_target(spark, output):
+    export_folds(keyed_folds(FeaturePlan.of(panel_of(spark, 5000)).model_rows()), output)
+    paths = spark.read.parquet(f"{output}/Folds").inputFiles()
+    written = {re.search(r"target_nm=(\w+)/fold_number=(\d).*/part-(\d+)", path).groups() for path in paths}
+    assert len({task for _, _, task in written}) == len(written) >= 10
