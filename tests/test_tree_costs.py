@@ -1,9 +1,30 @@
 """Growing trees does no work twice, and independent work does not wait."""
 
+import threading
+
+import pytest
+
 from gridseer.models.binned_rows import BinnedRows
+from gridseer.plans.training import TrainingJob
+from gridseer.queries import serving
 from tests.test_trees import NOISY, signal
 
 
+class BothUnderWay(Exception):
+    """Two calls ran at the same time."""
+
+
+def meeting_of_two():
+    """A stand-in that waits for a second call of itself, and then ends both."""
+    barrier = threading.Barrier(2, timeout=20)
+
+    def meet(*arguments):
+        barrier.wait()
+        raise BothUnderWay
+
+    return meet
+
+
 def test_rows_that_no_split_can_part_are_boosted_as_one(spark):
     data = signal(spark, NOISY, n=30_000)
     (fold,) = data.folds
@@ -11,3 +32,9 @@ def test_rows_that_no_split_can_part_are_boosted_as_one(spark):
     assert sum(block.n_train for block in blocks) == 7 * 11 * 13
     assert sum(block.weights[: block.n_train].sum() for block in blocks) == fold.train.n
     assert sum(block.weights[block.n_train :].sum() for block in blocks) == fold.test.n
+
+
+def test_the_linear_bands_do_not_wait_for_the_trees(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(TrainingJob, "run", meeting_of_two())
+    with pytest.raises(BothUnderWay):
+        serving.forecast_bands(spark, awkward_folder)
