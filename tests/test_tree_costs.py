@@ -1,13 +1,16 @@
 """Growing trees does no work twice, and independent work does not wait."""
 
 import threading
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from gridseer.models import boosting
 from gridseer.models.binned_rows import BinnedRows
 from gridseer.plans.training import TrainingJob
 from gridseer.queries import serving
-from tests.test_trees import NOISY, signal
+from tests.test_trees import NOISY, STEP, signal
 
 
 class BothUnderWay(Exception):
@@ -38,3 +41,19 @@ def test_the_linear_bands_do_not_wait_for_the_trees(spark, awkward_folder, monke
     monkeypatch.setattr(TrainingJob, "run", meeting_of_two())
     with pytest.raises(BothUnderWay):
         serving.forecast_bands(spark, awkward_folder)
+
+
+def test_lost_residuals_come_back_from_a_checkpoint_that_is_removed_afterwards(spark, monkeypatch):
+    data, grow, folders = signal(spark, STEP), boosting.grow, []
+
+    def grow_and_lose_the_cache(blocks, *rest):
+        grow(blocks, *rest)
+        folders.append(blocks.getCheckpointFile())
+        blocks.unpersist(blocking=True)
+
+    monkeypatch.setattr(boosting, "grow", grow_and_lose_the_cache)
+    monkeypatch.setattr(boosting, "_STEPS_PER_CHECKPOINT", 2)
+    curve = boosting.Boosting(max_trees=6, max_depth=2).curve(data.rows, data.folds[0])
+    assert [train for train, _ in curve] == pytest.approx([curve[0][0] * 0.7**step for step in range(7)])
+    assert [step for step, folder in enumerate(folders) if folder] == [2, 4]
+    assert not any(Path(urlparse(folder).path).exists() for folder in folders if folder)
