@@ -57,3 +57,9 @@ def test_lost_residuals_come_back_from_a_checkpoint_that_is_removed_afterwards(s
     assert [train for train, _ in curve] == pytest.approx([curve[0][0] * 0.7**step for step in range(7)])
     assert [step for step, folder in enumerate(folders) if folder] == [2, 4]
     assert not any(Path(urlparse(folder).path).exists() for folder in folders if folder)
+
+
+def test_the_two_runs_of_a_trial_are_trained_side_by_side(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(TrainingJob, "run", meeting_of_two())
+    with pytest.raises(BothUnderWay):
+        serving.promote_models(spark, awkward_folder)
