@@ -6,11 +6,11 @@ from urllib.parse import urlparse
 
 import pytest
 
-from gridseer.models import boosting
+from gridseer.models import boosting, families
 from gridseer.models.binned_rows import BinnedRows
 from gridseer.plans.training import TrainingJob
 from gridseer.queries import serving
-from tests.test_trees import NOISY, STEP, signal
+from tests.test_trees import NOISY, STEP, fit_all, signal
 
 
 class BothUnderWay(Exception):
@@ -63,3 +63,9 @@ def test_the_two_runs_of_a_trial_are_trained_side_by_side(spark, awkward_folder,
     monkeypatch.setattr(TrainingJob, "run", meeting_of_two())
     with pytest.raises(BothUnderWay):
         serving.promote_models(spark, awkward_folder)
+
+
+def test_forests_and_boosted_trees_grow_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(BinnedRows, "of", meeting_of_two())
+    with pytest.raises(BothUnderWay):
+        fit_all(signal(spark, NOISY), *families.standard_families())
