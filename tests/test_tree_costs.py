@@ -4,9 +4,10 @@ import threading
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
-from gridseer.models import boosting, families
+from gridseer.models import binning, boosting, families
 from gridseer.models.binned_rows import BinnedRows
 from gridseer.plans.training import TrainingJob
 from gridseer.queries import serving
@@ -69,3 +70,16 @@ def test_forests_and_boosted_trees_grow_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(BinnedRows, "of", meeting_of_two())
     with pytest.raises(BothUnderWay):
         fit_all(signal(spark, NOISY), *families.standard_families())
+
+
+def test_one_sort_of_a_column_gives_every_fold_its_own_cuts_and_bins(monkeypatch):
+    values, unique, sorts = np.random.default_rng(0).normal(size=60_000).round(4), np.unique, []
+    monkeypatch.setattr(np, "unique", lambda *given, **options: sorts.append(1) or unique(*given, **options))
+    column = binning.SharedColumn(values)
+    for fold in range(5):
+        weights = (np.arange(len(values)) + fold) % 5.0
+        train = values[weights > 0]
+        cuts = binning.Ranges.merge(binning.Ranges(train, train, weights[weights > 0])).cuts(256)
+        assert np.array_equal(column.ranges(weights).cuts(256), cuts)
+        assert np.array_equal(column.bins(cuts), cuts.searchsorted(values))
+    assert len(sorts) == 1
