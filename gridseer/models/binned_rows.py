@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseer.functions.regions import in_regions
 from gridseer.models.binning import Grid, Ranges, SharedColumn
 from gridseer.models.fits import Fold
-from gridseer.models.histograms import BIN_SLOTS, Probe, Tree, count_rows
+from gridseer.models.histograms import BIN_SLOTS, Probe, Rows, Tree, count_rows, pick
 from gridseer.models.trees import in_single_precision
 from gridseer.operators.joins import join_local
 from gridseer.schema import SEGMENT, SEGMENT_DDL
@@ -58,7 +58,7 @@ class Block(NamedTuple):
 
 
 # From a block, the number of a tree and some rows: how often each row counts for that tree, and its sum of labels.
-Weigh = Callable[[Block, int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+Weigh = Callable[[Block, int, Rows], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -217,7 +217,7 @@ def _histograms(probes: Mapping[tuple[int, int], Probe], weigh: Weigh, blocks: I
                 if key not in sums:
                     sums[key] = np.zeros((len(block.bins), len(probe.nodes) * BIN_SLOTS), complex)
                 rows, places = probe.select(block.bins[:, : block.n_train])
-                count_rows(sums[key], block.bins.take(rows, axis=1), places, *weigh(block, key[1], rows))
+                count_rows(sums[key], [pick(line, rows) for line in block.bins], places, *weigh(block, key[1], rows))
     return ((key, _packed(own)) for key, own in sums.items())
 
 

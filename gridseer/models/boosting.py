@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from gridseer.models.binned_rows import CACHED, BinnedRows, Block, add_errors, grow, share
 from gridseer.models.fits import Fold
-from gridseer.models.histograms import Rule, Tree
+from gridseer.models.histograms import Rows, Rule, Tree, pick
 from gridseer.models.trees import MAX_DEPTH, N_BINS, N_TREES
 from gridseer.storage import scratch
 
@@ -134,8 +134,8 @@ def _subtract(step: Broadcast, places: set[int], blocks: Iterable[Block]) -> Ite
             yield block._replace(labels=residuals)
 
 
-def _weigh(block: Block, line: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return block.weights.take(rows), block.labels[line].take(rows)
+def _weigh(block: Block, line: int, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+    return pick(block.weights, rows), pick(block.labels[line], rows)
 
 
 def _squared_errors(blocks: RDD, keys: set[tuple[int, int]]) -> Mapping[tuple[int, int], Errors]:

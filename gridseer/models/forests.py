@@ -14,7 +14,7 @@ from gridseer.functions.hashing import SEED
 from gridseer.models.binned_rows import CACHED, COLLECTED_TASKS, BinnedRows, Block, add_errors, grow, share
 from gridseer.models.binning import Grid
 from gridseer.models.fits import Fold
-from gridseer.models.histograms import Rule, Tree
+from gridseer.models.histograms import Rows, Rule, Tree, pick
 from gridseer.models.trees import in_single_precision
 from gridseer.operators.copies import expand
 from gridseer.operators.folds import is_tested
@@ -98,6 +98,6 @@ def times_drawn(draw_keys: np.ndarray, tree: int) -> np.ndarray:
     return times
 
 
-def _weigh(block: Block, tree: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    times = times_drawn(block.weights.take(rows), tree)
-    return times, times * block.labels[0].take(rows)
+def _weigh(block: Block, tree: int, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+    times = times_drawn(pick(block.weights, rows), tree)
+    return times, times * pick(block.labels[0], rows)

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from gridseer.models import binning, boosting, families
+from gridseer.models import binning, boosting, families, histograms
 from gridseer.models.binned_rows import BinnedRows
 from gridseer.plans.training import TrainingJob
 from gridseer.queries import serving
@@ -83,3 +83,10 @@ def test_one_sort_of_a_column_gives_every_fold_its_own_cuts_and_bins(monkeypatch
         assert np.array_equal(column.ranges(weights).cuts(256), cuts)
         assert np.array_equal(column.bins(cuts), cuts.searchsorted(values))
     assert len(sorts) == 1
+
+
+def test_the_rows_of_a_root_are_counted_without_being_copied():
+    bins = np.arange(20, dtype=np.uint8).reshape(2, 10)
+    rows, places = histograms.Tree(6).probe.select(bins[:, :8])
+    assert np.shares_memory(bins[0][rows], bins)
+    assert list(histograms.pick(bins[0], rows)) == list(range(8)) and list(places) == [0] * 8
