@@ -12,6 +12,9 @@ import numpy as np
 BIN_SLOTS = 256
 NO_CUT = BIN_SLOTS - 1
 
+# With more splits in a level than this, it pays to look up each row's own.
+_NARROW_LEVEL = 8
+
 Rows = np.ndarray | slice
 
 
@@ -33,9 +36,9 @@ class Probe(NamedTuple):
         if not self.levels:
             return slice(bins.shape[1]), np.zeros(bins.shape[1], np.uint8)
         reached = route(self.levels, bins)
-        places = np.zeros_like(reached)
-        for place, node in enumerate(self.nodes, start=1):
-            places += (reached == node).view(np.uint8) * places.dtype.type(place)
+        by_node = np.zeros(2 ** len(self.levels), reached.dtype)
+        by_node[list(self.nodes)] = np.arange(1, len(self.nodes) + 1)
+        places = _look_up(by_node, reached)
         rows = np.flatnonzero(places > 0)
         return rows, pick(places, rows) - 1
 
@@ -124,12 +127,24 @@ def means(totals: np.ndarray) -> np.ndarray:
 
 
 def route(levels: Sequence[Level], bins: np.ndarray) -> np.ndarray:
-    """The node that each row reaches. Comparing all rows' bytes for every node is faster than indexing by row."""
+    """The node that each row reaches. All rows are compared once per node of a narrow level, else once per input."""
     reached = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(levels) - 1))
     for level in levels:
         goes_right = np.zeros(len(reached), bool)
-        for node, (place, cut) in enumerate(zip(*level, strict=True)):
-            if cut != NO_CUT:
+        splits = {node: (place, cut) for node, (place, cut) in enumerate(zip(*level, strict=True)) if cut != NO_CUT}
+        if len(splits) <= _NARROW_LEVEL:
+            for node, (place, cut) in splits.items():
                 goes_right |= (reached == node) & (bins[place] > cut)
+        else:
+            inputs, cuts = (_look_up(np.frombuffer(by_node, np.uint8), reached) for by_node in level)
+            for place in {place for place, _ in splits.values()}:
+                goes_right |= (inputs == place) & (bins[place] > cuts)
         reached += reached + goes_right.view(np.uint8)
     return reached
+
+
+def _look_up(by_node: np.ndarray, reached: np.ndarray) -> np.ndarray:
+    """The entry of each row's node. Translating bytes is faster than indexing with them."""
+    if reached.itemsize > 1:
+        return pick(by_node, reached)
+    return np.frombuffer(bytearray(reached).translate(by_node.tobytes().ljust(256)), np.uint8)

@@ -90,3 +90,25 @@ def test_the_rows_of_a_root_are_counted_without_being_copied():
     rows, places = histograms.Tree(6).probe.select(bins[:, :8])
     assert np.shares_memory(bins[0][rows], bins)
     assert list(histograms.pick(bins[0], rows)) == list(range(8)) and list(places) == [0] * 8
+
+
+@pytest.mark.parametrize("depth", [6, 8, 10])
+def test_routing_costs_passes_by_depth_and_not_by_nodes(depth):
+    random, passes = np.random.default_rng(0), []
+
+    class CountedBins(np.ndarray):
+        def __getitem__(self, place):
+            passes.append(place)
+            return np.asarray(self)[place]
+
+    bins, expected, levels = random.integers(256, size=(4, 3000), dtype=np.uint8), np.zeros(3000, int), []
+    for level in range(depth):
+        inputs, cuts = (random.integers(limit, size=2**level, dtype=np.uint8) for limit in (4, 256))
+        levels.append(histograms.Level(inputs.tobytes(), cuts.tobytes()))
+        expected = 2 * expected + (bins[inputs[expected], np.arange(3000)] > cuts[expected])
+    assert np.array_equal(histograms.route(levels, bins.view(CountedBins)), expected)
+    assert len(passes) <= 4 * depth
+
+    nodes = list(range(2**depth - 1, 0, -2))
+    rows, places = histograms.Probe(levels, nodes).select(bins)
+    assert np.array_equal(rows, np.flatnonzero(expected % 2)) and np.array_equal(np.take(nodes, places), expected[rows])
