@@ -141,12 +141,20 @@ def _merge_equal(segments: DataFrame, dedup: SuffixDedup, reach: int) -> tuple[D
     """The first of every set of equal segments, and the byte ranges that go because whole segments are equal."""
     place = F.struct("doc", "start")
     kinds = settle(segments.groupBy("key", "bytes").agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    copies = segments.join(kinds.where("first != last"), ["key", "bytes"])
-    if dedup.keep_first:
-        copies = copies.where(place != F.col("first"))
+    spared = (kinds if dedup.keep_first else kinds.where("first = last")).select("first.*", "bytes")
     crowds = kinds.groupBy("key").agg(((F.count("*") > dedup.crowded_segments) & F.lit(reach > 1)).alias("crowded"))
     firsts = join_lookup(kinds, crowds, ["key"], "inner").select("first.*", "bytes", "key", "crowded")
-    return settle(firsts), copies.selectExpr("doc", "start", "start + length(bytes) AS end")
+    return settle(firsts), _ranges_except(segments, spared)
+
+
+def _ranges_except(segments: DataFrame, spared: DataFrame) -> DataFrame:
+    """The byte ranges of all segments but the spared ones.
+
+    They meet by place and without their text, so the copies of one passage stay spread over the tasks.
+    """
+    columns = ("doc", "start", "start + length(bytes) AS end")
+    marked = segments.selectExpr(*columns, "true AS goes").union(spared.selectExpr(*columns, "false AS goes"))
+    return marked.groupBy("doc", "start", "end").agg(F.bool_and("goes").alias("goes")).where("goes").drop("goes")
 
 
 def _sort_in_blocks(segments: DataFrame, dedup: SuffixDedup) -> DataFrame:

@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from gridseer.llm import queries
+from gridseer.llm import queries, suffix_dedup
 from gridseer.llm.suffix_arrays import longest_previous_factors, suffix_array
 from gridseer.llm.suffix_dedup import SuffixDedup, find_repeats, remove_repeats
 from gridseer.llm.tables import read_corpus_table
 from tests.llm.corpus import bag, documents, prose, repeats_by_dictionary, reworded, with_clashing_columns
+from tests.support import configured
 
 PASSAGE = prose("passage", 70)
 SMALL_BLOCKS = {"block_suffixes": 2000, "crowded_segments": 4, "piece_bytes": 700, "block_tokens": 300}
@@ -65,6 +67,18 @@ def test_later_copies_are_cut_out_at_character_boundaries(spark):
     assert bag(cleaned.select("doc_id", "text")) == bag([rows[0], (2, "xèy"), *rows[3:]])
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_the_copies_of_one_passage_do_not_meet_in_one_task(spark, keep_first):
+    doc = "struct(id AS doc_id, 0L AS text_hash) AS doc"
+    segments = spark.range(4000).selectExpr(doc, "0L AS start", "binary(repeat('x', 250)) AS bytes", "1L AS key")
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, as_if_large):
+        _, removed = suffix_dedup._merge_equal(segments, SuffixDedup(keep_first=keep_first), reach=1)
+        sizes = [size for _, size in removed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 - keep_first
+    assert max(sizes) < 1000
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert find_repeats(documents(spark, [])).collect() == []
 
