@@ -7,10 +7,10 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from gridseer.models import binning, boosting, families, histograms
+from gridseer.models import binning, boosting, families, fits, histograms
 from gridseer.models.binned_rows import BinnedRows
 from gridseer.plans.training import TrainingJob
-from gridseer.queries import serving
+from gridseer.queries import serving, training
 from tests.test_trees import NOISY, STEP, fit_all, signal
 
 
@@ -112,3 +112,10 @@ def test_routing_costs_passes_by_depth_and_not_by_nodes(depth):
     nodes = list(range(2**depth - 1, 0, -2))
     rows, places = histograms.Probe(levels, nodes).select(bins)
     assert np.array_equal(rows, np.flatnonzero(expected % 2)) and np.array_equal(np.take(nodes, places), expected[rows])
+
+
+def test_a_run_with_trees_deals_its_rows_into_folds_once(spark, awkward_folder, monkeypatch, capsys):
+    monkeypatch.setattr(fits, "collect_moments", lambda rows, part: rows.explain() or {})
+    training.train_beta_models(spark, awkward_folder)
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
