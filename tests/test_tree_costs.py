@@ -9,8 +9,11 @@ import pytest
 
 from gridseer.models import binning, boosting, families, fits, histograms
 from gridseer.models.binned_rows import BinnedRows
+from gridseer.plans.evaluation import feature_importances
 from gridseer.plans.training import TrainingJob
 from gridseer.queries import serving, training
+from gridseer.storage.model_store import FitRecord, KeptModels, ModelStore
+from gridseer.targets import ALPHA, Segment
 from tests.test_trees import NOISY, STEP, fit_all, signal
 
 
@@ -119,3 +122,10 @@ def test_a_run_with_trees_deals_its_rows_into_folds_once(spark, awkward_folder,
     training.train_beta_models(spark, awkward_folder)
     plan = capsys.readouterr().out
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_importances_load_the_models_of_several_regions_at_a_time(spark, output, monkeypatch):
+    monkeypatch.setattr(ModelStore, "load", meeting_of_two())
+    saved = {Segment(region, ALPHA): [FitRecord("gbt_depth", 0, 0, 0, None, None, "model")] for region in (1, 2)}
+    with pytest.raises(BothUnderWay):
+        feature_importances(KeptModels(ModelStore(spark, output, "20250101"), saved))
