@@ -60,6 +60,9 @@ class Block(NamedTuple):
 # From a block, the number of a tree and some rows: how often each row counts for that tree, and its sum of labels.
 Weigh = Callable[[Block, int, Rows], tuple[np.ndarray, np.ndarray]]
 
+# From a block and the number of a tree: which train rows count for that tree at all.
+Sample = Callable[[Block, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class BinnedRows:
@@ -90,10 +93,10 @@ class BinnedRows:
         return cls(rows.sparkSession, dealt.mapPartitions(_gathered).map(_as_block), grids)
 
 
-def grow(blocks: RDD, trees: Mapping[tuple[int, int], Tree], weigh: Weigh) -> None:
+def grow(blocks: RDD, trees: Mapping[tuple[int, int], Tree], weigh: Weigh, sample: Sample | None = None) -> None:
     """Grow trees, which are given by their fold's place and a number, in one Spark job per level."""
     while probes := {key: tree.probe for key, tree in trees.items() if tree.probe}:
-        parts = blocks.mapPartitions(partial(_histograms, probes, weigh))
+        parts = blocks.mapPartitions(partial(_histograms, probes, weigh, sample))
         if blocks.getNumPartitions() > COLLECTED_TASKS:
             n_tasks = min(len(probes), blocks.context.defaultParallelism)
             parts = parts.reduceByKey(lambda one, other: _packed(_unpacked([one, other])), n_tasks)
@@ -209,14 +212,16 @@ def _as_block(piece: tuple[int, Columns]) -> Block:
     return Block(place, int(np.count_nonzero(~tested)), bins, weights, labels[None], np.bincount(tested, scatter, 2))
 
 
-def _histograms(probes: Mapping[tuple[int, int], Probe], weigh: Weigh, blocks: Iterable[Block]) -> Iterator[tuple]:
+def _histograms(
+    probes: Mapping[tuple[int, int], Probe], weigh: Weigh, sample: Sample | None, blocks: Iterable[Block]
+) -> Iterator[tuple]:
     sums = {}
     for block in blocks:
         for key, probe in probes.items():
             if key[0] == block.place:
                 if key not in sums:
                     sums[key] = np.zeros((len(block.bins), len(probe.nodes) * BIN_SLOTS), complex)
-                rows, places = probe.select(block.bins[:, : block.n_train])
+                rows, places = probe.select(block.bins[:, : block.n_train], sample and sample(block, key[1]))
                 count_rows(sums[key], [pick(line, rows) for line in block.bins], places, *weigh(block, key[1], rows))
     return ((key, _packed(own)) for key, own in sums.items())
 

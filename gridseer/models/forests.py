@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate, batched
 
@@ -57,7 +58,8 @@ def grow_forests(rows: BinnedRows, n_trees: int, max_depth: int) -> list[list[Tr
     rows.blocks.persist(CACHED)
     try:
         for numbers in batched(range(n_trees), max(4 * _NODES_PER_JOB // (n_parts << max_depth), 1)):
-            grow(rows.blocks, {(place, n): forests[place][n] for place in range(n_folds) for n in numbers}, _weigh)
+            trees = {(place, n): forests[place][n] for place in range(n_folds) for n in numbers}
+            grow(rows.blocks, trees, _weigh, _sample)
     finally:
         rows.blocks.unpersist()
     return forests
@@ -90,14 +92,22 @@ def forest_errors(rows: BinnedRows, forests: dict[tuple[int, int], list[Rule]])
 
 def times_drawn(draw_keys: np.ndarray, tree: int) -> np.ndarray:
     """How often a tree's bootstrap sample holds each row."""
-    multiplier = np.uint64(int.from_bytes(hashlib.sha256(str(tree).encode()).digest()[:8]) | 1)
-    draws = (draw_keys.astype(np.uint64, copy=False) * multiplier >> 32).astype(np.uint32)
+    draws = _draws(draw_keys, tree)
     times = np.zeros(len(draws), np.uint8)
-    for step in _POISSON_STEPS:
+    for step in _POISSON_STEPS[: bisect_right(_POISSON_STEPS, draws.max(initial=0))]:
         times += (draws >= step).view(np.uint8)
     return times
 
 
+def _draws(draw_keys: np.ndarray, tree: int) -> np.ndarray:
+    multiplier = np.uint64(int.from_bytes(hashlib.sha256(str(tree).encode()).digest()[:8]) | 1)
+    return (draw_keys.astype(np.uint64, copy=False) * multiplier >> 32).astype(np.uint32)
+
+
+def _sample(block: Block, tree: int) -> np.ndarray:
+    return _draws(block.weights[: block.n_train], tree) >= _POISSON_STEPS[0]
+
+
 def _weigh(block: Block, tree: int, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
     times = times_drawn(pick(block.weights, rows), tree)
     return times, times * pick(block.labels[0], rows)

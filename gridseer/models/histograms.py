@@ -31,15 +31,15 @@ class Probe(NamedTuple):
     levels: Sequence[Level]
     nodes: Sequence[int]
 
-    def select(self, bins: np.ndarray) -> tuple[Rows, np.ndarray]:
-        """The rows that reach one of the nodes, and for each its node's place among them."""
-        if not self.levels:
+    def select(self, bins: np.ndarray, sampled: np.ndarray | None = None) -> tuple[Rows, np.ndarray]:
+        """The rows, or just the ``sampled`` ones, that reach one of the nodes, and their nodes' places among them."""
+        if not self.levels and sampled is None:
             return slice(bins.shape[1]), np.zeros(bins.shape[1], np.uint8)
         reached = route(self.levels, bins)
         by_node = np.zeros(2 ** len(self.levels), reached.dtype)
         by_node[list(self.nodes)] = np.arange(1, len(self.nodes) + 1)
         places = _look_up(by_node, reached)
-        rows = np.flatnonzero(places > 0)
+        rows = np.flatnonzero(places > 0 if sampled is None else sampled & (places > 0))
         return rows, pick(places, rows) - 1
 
 

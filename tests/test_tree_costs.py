@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from gridseer.models import binning, boosting, families, fits, histograms
+from gridseer.models import binned_rows, binning, boosting, families, fits, forests, histograms
 from gridseer.models.binned_rows import BinnedRows
 from gridseer.plans.evaluation import feature_importances
 from gridseer.plans.training import TrainingJob
@@ -129,3 +129,17 @@ def test_importances_load_the_models_of_several_regions_at_a_time(spark, output,
     saved = {Segment(region, ALPHA): [FitRecord("gbt_depth", 0, 0, 0, None, None, "model")] for region in (1, 2)}
     with pytest.raises(BothUnderWay):
         feature_importances(KeptModels(ModelStore(spark, output, "20250101"), saved))
+
+
+def test_a_tree_of_a_forest_counts_only_the_rows_that_it_drew(spark, monkeypatch):
+    data, grow = signal(spark, NOISY), binned_rows.grow
+    rows = BinnedRows.of(forests.single_rows(data.rows, data.folds), data.folds, 256, forests.DRAW_KEY)
+
+    def each_once(block, tree, chosen):
+        return np.ones(len(block.weights[chosen])), block.labels[0][chosen]
+
+    monkeypatch.setattr(forests, "grow", lambda blocks, trees, weigh, *rest: grow(blocks, trees, each_once, *rest))
+    (trees,) = forests.grow_forests(rows, 3, 1)
+    keys = np.concatenate([block.weights[: block.n_train] for block in rows.blocks.collect()])
+    drawn = [np.count_nonzero(forests.times_drawn(keys, number)) for number in range(3)]
+    assert [tree.totals[0][0].real for tree in trees] == drawn
